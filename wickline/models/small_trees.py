@@ -1,0 +1,87 @@
+"""Squared-error boosting for one short series, inside a task.
+
+Spark ML spends hundreds of jobs on a model, which is too many for each of thousands of small
+symbols. Trees are complete and stored level by level: the children of node ``n`` are ``2n + 1``
+and ``2n + 2``. Splits don't depend on the scale of an input, so no scaler is needed.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def _split_points(values: np.ndarray, bins: int) -> np.ndarray:
+    """Midpoints between neighbouring values, thinned to quantiles if there are too many."""
+    distinct = np.unique(values)
+    below = np.arange(len(distinct) - 1)
+    if len(distinct) > bins:
+        quantiles = np.quantile(values, np.arange(1, bins) / bins, method="lower")
+        below = np.unique(np.searchsorted(distinct, quantiles).clip(max=below[-1]))
+    return distinct[below] / 2 + distinct[below + 1] / 2
+
+
+def _best_splits(
+    cells: np.ndarray, residuals: np.ndarray, shape: tuple[int, int, int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the input and the last bin on the left that remove the most squared error.
+
+    A node that no split improves gets the last bin, which sends all of its rows left.
+    """
+    nodes, inputs, width = shape
+    size = nodes * inputs * width
+    counts = np.bincount(cells, minlength=size).reshape(shape).cumsum(axis=2, dtype=float)
+    sums = np.bincount(cells, residuals, minlength=size).reshape(shape).cumsum(axis=2)
+    rows = counts[:, :, -1:]
+    surplus = sums - counts * (sums[:, :, -1:] / np.maximum(rows, 1))
+    balance = counts * (rows - counts)
+    gains = np.divide(surplus * surplus, balance, out=np.zeros(shape), where=balance > 0)
+    gains = gains.reshape(nodes, -1)
+    best = gains.argmax(axis=1)
+    return best // width, np.where(gains[np.arange(nodes), best] > 0, best % width, width - 1)
+
+
+def fit(
+    inputs: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float, bins: int
+) -> dict:
+    """Fit to one row of ``inputs`` per label. The result is what ``predict`` takes."""
+    points = [_split_points(column, bins) for column in inputs.T]
+    binned = np.stack([np.searchsorted(p, column) for p, column in zip(points, inputs.T)])
+    count, width = len(points), max(map(len, points)) + 1
+    thresholds = np.stack([np.pad(p, (0, width - len(p)), constant_values=np.inf) for p in points])
+    cells = binned + width * np.arange(count)[:, None]
+    rows, residuals = np.arange(len(labels)), labels - labels.mean()
+    split_inputs, split_values, leaves = [], [], []
+    for _ in range(trees):
+        node, repeated = np.zeros(len(labels), dtype=int), np.tile(residuals, count)
+        for level in range(depth):
+            in_nodes = (cells + node * (count * width)).ravel()
+            chosen, last_left = _best_splits(in_nodes, repeated, (2**level, count, width))
+            split_inputs.append(chosen)
+            split_values.append(thresholds[chosen, last_left])
+            node = 2 * node + (binned[chosen[node], rows] > last_left[node])
+        sizes = np.bincount(node, minlength=2**depth)
+        leaves.append(rate * np.bincount(node, residuals, 2**depth) / np.maximum(sizes, 1))
+        residuals = residuals - leaves[-1][node]
+    return {
+        "depth": depth,
+        "mean_label": labels.mean(),
+        "split_inputs": np.concatenate(split_inputs),
+        "split_values": np.concatenate(split_values),
+        "leaves": np.concatenate(leaves),
+    }
+
+
+def predict(model: dict, inputs: np.ndarray) -> np.ndarray:
+    """The output for each row of ``inputs``."""
+    splits = 2 ** model["depth"] - 1
+    rows, outputs = np.arange(len(inputs)), np.full(len(inputs), model["mean_label"])
+    for chosen, values, leaves in zip(
+        np.reshape(model["split_inputs"], (-1, splits)),
+        np.reshape(model["split_values"], (-1, splits)),
+        np.reshape(model["leaves"], (-1, splits + 1)),
+    ):
+        node = np.zeros(len(inputs), dtype=int)
+        for _ in range(model["depth"]):
+            node = 2 * node + 1 + (inputs[rows, chosen[node]] > values[node])
+        outputs += leaves[node - splits]
+    return outputs
