@@ -23,9 +23,9 @@ def change_pct(before: str, after: str) -> Column:
 
 
 def trading_signal(change: Column) -> Column:
-    """The signal for a percent change. The thresholds are strict, and null gives null."""
+    """The signal for a percent change. Thresholds are strict; null gives null, NaN HOLD."""
     side = F.when(change > 0, "BUY").otherwise("SELL")
-    size = F.abs(change)
+    size = F.abs(F.nanvl(change, F.lit(0.0)))
     return (
         F.when(size > STRONG_SIGNAL_PCT, F.concat(F.lit("STRONG "), side))
         .when(size > SIGNAL_PCT, side)

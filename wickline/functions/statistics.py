@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An estimated quantile is one of the values, with a rank that is off by at most n / ACCURACY.
-QUANTILE_ACCURACY = 5_000
+QUANTILE_ACCURACY = 2_000
 
 # Errors up to this share of the label are rounding noise.
 NOISE = 1e-12

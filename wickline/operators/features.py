@@ -110,8 +110,8 @@ def _near_new_rows(candles: DataFrame) -> DataFrame:
         passed_at_new = F.max(F.when(F.col("has_new"), F.col("passed"))).over(passed)
         rows_between = F.col("passed") - F.col("rows") - passed_at_new
         hours = hours.withColumn(side, rows_between < CLOSE_LOOKBACK)
-    near = hours.where(F.col("after_new") | F.col("before_new"))
-    return candles.join(near, ["symbol", "hour"], "left_semi").drop("hour")
+    near = hours.where(F.col("after_new") | F.col("before_new")).select("symbol", "hour")
+    return candles.join(materialize(near), near.columns, "left_semi").drop("hour")
 
 
 def affected_indicators(candles: DataFrame, is_new: Column) -> DataFrame:
@@ -120,7 +120,7 @@ def affected_indicators(candles: DataFrame, is_new: Column) -> DataFrame:
     Only the surroundings of new candles are sorted and computed. Where two surroundings meet
     across left-out hours, the rows at the seam serve as context and are not returned.
     """
-    context = materialize(_near_new_rows(candles.withColumn("is_new", is_new)))
+    context = _near_new_rows(candles.withColumn("is_new", is_new))
     flags = {f"_new_{back}": F.lag("is_new", back) for back in range(1, CLOSE_LOOKBACK + 1)}
     rows = indicator_series(context).with_neighbours(context, {**_lookbacks(), **flags})
     affected = rows.where(F.greatest("is_new", *flags)).drop("is_new", SLICE, *flags)

@@ -9,6 +9,7 @@ from wickline.functions.candles import NUMBERS, batch_statistics, latest_candle
 from wickline.functions.numbers import all_of
 from wickline.functions.times import bucket_start
 from wickline.operators.series import SLICE, Series
+from wickline.storage.workspace import materialize
 
 
 def latest_versions(candles: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def in_newest_hours(candles: DataFrame, count: int) -> DataFrame:
     """
     hours = candles.select("symbol", bucket_start("ts", "1h").alias("ts")).distinct()
     starts = newest_candles(hours, count, "ts").groupBy("symbol").agg(F.min("ts").alias("_since"))
-    return candles.join(starts, "symbol").where(F.col("ts") >= F.col("_since")).drop("_since")
+    bounded = candles.join(materialize(starts), "symbol")
+    return bounded.where(F.col("ts") >= F.col("_since")).drop("_since")
 
 
 def symbol_statistics(candles: DataFrame) -> DataFrame:

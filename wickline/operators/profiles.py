@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.indicators import FEATURES, proxy_indicators
+from wickline.functions.numbers import clip
 from wickline.functions.statistics import is_constant, mean_absolute_error, quantiles, r_squared
 from wickline.operators.features import TEST, TRAIN, in_split
 
@@ -122,18 +125,59 @@ def drift(rows: DataFrame) -> DataFrame:
     return report.dropna(subset=["n_train", "n_test"])
 
 
+def _co_moments(rows: DataFrame) -> DataFrame:
+    """Per task and pair ``a``, ``b`` of column numbers: rows, means, extremes and co-moments.
+
+    One matrix product per Arrow batch replaces over a hundred SQL aggregates, which are more
+    than Spark compiles well. Batches are merged by the update of Chan, Golub and LeVeque (1979).
+    """
+    width = len(rows.columns)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, mean, moments = 0, np.zeros(width), np.zeros((width, width))
+        least, most = np.full(width, np.inf), np.full(width, -np.inf)
+        for batch in filter(len, batches):
+            values = np.stack([column.to_numpy() for column in batch.columns])
+            centre, share = values.mean(axis=1), len(batch) / (count + len(batch))
+            centred, shift = values - centre[:, None], centre - mean
+            moments += centred @ centred.T + np.outer(shift, shift) * count * share
+            count, mean = count + len(batch), mean + shift * share
+            least, most = np.fmin(least, values.min(axis=1)), np.fmax(most, values.max(axis=1))
+        if count:
+            a, b = np.triu_indices(width, 1)
+            sides = [(n, mean[n], moments[n, n], least[n], most[n]) for n in (a, b)]
+            columns = [np.full(len(a), count), moments[a, b], *sides[0], *sides[1]]
+            yield pa.record_batch(columns, names=list(map(str, range(len(columns)))))
+
+    side = "{0} bigint, mean_{0} double, moment_{0} double, least_{0} double, most_{0} double"
+    schema = f"n bigint, moment_ab double, {side.format('a')}, {side.format('b')}"
+    return rows.mapInArrow(summarize, schema)
+
+
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every two of the columns; null where one is constant."""
-    spread = {name: F.when(~is_constant(name), F.stddev_pop(name)) for name in columns}
-    pairs = [
-        F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            F.try_divide(F.covar_pop(a, b), spread[a] * spread[b]).alias("correlation"),
-        )
-        for a, b in combinations(sorted(columns), 2)
-    ]
-    wide = rows.agg(F.count("*").alias("n_rows"), F.array(*pairs).alias("pairs"))
-    return wide.select("n_rows", F.inline("pairs")).select(
-        "column_a", "column_b", "n_rows", "correlation"
+    names, n, pair = sorted(columns), F.col("n"), Window.partitionBy("a", "b")
+    shifts = {
+        f"shift_{x}": F.col(f"mean_{x}")
+        - F.sum(n * F.col(f"mean_{x}")).over(pair) / F.sum(n).over(pair)
+        for x in "ab"
+    }
+
+    def pooled(moment: str, x: str, y: str) -> Column:
+        return F.sum(F.col(moment) + n * F.col(f"shift_{x}") * F.col(f"shift_{y}"))
+
+    def spread(x: str) -> Column:
+        return F.when(F.min(f"least_{x}") < F.max(f"most_{x}"), F.sqrt(pooled(f"moment_{x}", x, x)))
+
+    correlation = F.try_divide(pooled("moment_ab", "a", "b"), spread("a") * spread("b"))
+    measured = (
+        _co_moments(rows.select(*names))
+        .withColumns(shifts)
+        .groupBy("a", "b")
+        .agg(F.sum(n).alias("n_rows"), clip(correlation, 1.0).alias("correlation"))
+    )
+    pairs = rows.sparkSession.createDataFrame(
+        [(*a, *b) for a, b in combinations(enumerate(names), 2)],
+        "a bigint, column_a string, b bigint, column_b string",
     )
+    return pairs.join(measured, ["a", "b"], "left").drop("a", "b").fillna(0, ["n_rows"])

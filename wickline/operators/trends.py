@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wickline.functions.indicators import AVERAGE_ROWS
 from wickline.operators.features import indicator_series, with_indicators
 from wickline.operators.series import SLICE, Series
+from wickline.session import evaluate_once
 from wickline.storage.workspace import materialize
 
 # Averages closer than this share of the slow one are level: rounding makes no crossing.
@@ -21,9 +22,9 @@ def crossovers(candles: DataFrame) -> DataFrame:
     lead, margin = F.col("ma_5") - F.col("ma_20"), LEVEL_TOLERANCE * F.abs("ma_20")
     direction, previous = F.col("direction"), F.col("previous")
     columns = ["seq", "symbol", "ts", "direction", "close", "ma_5", "ma_20"]
+    side = F.when(lead > margin, "up").when(-lead > margin, "down")
     turns = (
-        with_indicators(candles, series)
-        .withColumn("direction", F.when(lead > margin, "up").when(-lead > margin, "down"))
+        evaluate_once(with_indicators(candles, series), direction=side)
         .where(direction.isNotNull())
         .select(*columns, SLICE, F.lag(direction).over(series.within_slice).alias("previous"))
         .where(~direction.eqNullSafe(previous))

@@ -21,13 +21,17 @@ from wickline.sources.exchange import fetch_replies
 from wickline.sources.klines import decode_replies, display_symbol, kline_rows
 from wickline.sources.messages import decode_payloads, encode_messages, message_candles
 from wickline.sources.results import result_document
-from wickline.sources.tables import read_table, read_usable_candles
+from wickline.sources.tables import read_table, read_texts, read_usable_candles
 from wickline.sources.topic import FolderTopic
 from wickline.storage.files import Location
 from wickline.storage.table import KeyedTable, Table
 from wickline.storage.workspace import materialize, output_folder
 
 
+class InvalidRun(ValueError):
+    """The collector was started with an unknown interval or a limit out of range."""
+
+
 def list_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tickers that the collector knows."""
     return read_table(spark, data_dir, "pair_catalog")
@@ -69,7 +73,7 @@ def decode_klines(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Writes them all to ``klines``, and the bad ones with their reason to ``quarantine``.
     """
     folder = output_folder(spark, output_dir)
-    rows = kline_rows(decode_replies(read_table(spark, data_dir, "kline_responses")))
+    rows = kline_rows(decode_replies(read_texts(spark, data_dir, "kline_responses")))
     symbol, ok = display_symbol("exchange_symbol").alias("symbol"), F.isnull("reason").alias("ok")
     klines = Table(folder / "klines").replace(
         rows.select("response_id", "idx", symbol, ok, "ts", *NUMBERS, "reason")
@@ -82,7 +86,7 @@ def decode_klines(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every reply of the exchange whether it can be used, and if not, why."""
-    return decode_replies(read_table(spark, data_dir, "kline_responses")).select(
+    return decode_replies(read_texts(spark, data_dir, "kline_responses")).select(
         "response_id",
         "run_id",
         "exchange_symbol",
@@ -106,7 +110,7 @@ def upsert_fetched_candles(
         key=("exchange_symbol", "interval_code", "ts"),
         precedence=("fetched_at", "response_id"),
     )
-    replies = decode_replies(read_table(spark, data_dir, "kline_responses"))
+    replies = decode_replies(read_texts(spark, data_dir, "kline_responses"))
     fields = [f"latest.{name}" for name in (*NUMBERS, "response_id", "fetched_at")]
     daily = materialize(
         kline_rows(replies.where(F.col("outcome") == "ok"))
@@ -259,7 +263,7 @@ def collect_pairs(
     run = collector.single_run(spark, run_id, pairs, interval, limit, direct)
     status = collector.check_runs(run).first().status
     if status != "ok":
-        raise ValueError(f"{status}: interval {interval!r}, limit {limit!r}")
+        raise InvalidRun(f"{status}: interval {interval!r}, limit {limit!r}")
     model = serving_model(spark, data_dir, model_dir, Boosting()) if model_dir or direct else None
     if endpoint:
         fetches = fetch_replies(collector.pairs_to_fetch(run, catalog), endpoint)

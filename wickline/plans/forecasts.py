@@ -15,7 +15,7 @@ from wickline.plans.trained import history_model, history_rows, serving_model
 from wickline.settings import Boosting
 from wickline.sources.requests import PREDICT, PREDICT_SINGLE, decode_requests
 from wickline.sources.results import forecast_replies
-from wickline.sources.tables import read_table, read_usable_candles
+from wickline.sources.tables import read_texts, read_usable_candles
 from wickline.storage.files import Location
 from wickline.storage.table import Table, json_table
 from wickline.storage.workspace import output_folder
@@ -36,7 +36,7 @@ def request_forecast(
 ) -> DataFrame:
     """Answer the requests that send a list of candles. Writes ``forecasts`` and ``replies``."""
     model = serving_model(spark, data_dir, model_dir, settings)
-    decoded = decode_requests(read_table(spark, data_dir, "api_requests"), PREDICT)
+    decoded = decode_requests(read_texts(spark, data_dir, "api_requests"), PREDICT)
     return _reply(model, decoded, output_folder(spark, output_dir))
 
 
@@ -49,7 +49,7 @@ def single_forecast(
 ) -> DataFrame:
     """Answer the requests that send one candle. Writes ``forecasts`` and ``replies``."""
     model = serving_model(spark, data_dir, model_dir, settings)
-    decoded = decode_requests(read_table(spark, data_dir, "api_requests"), PREDICT_SINGLE)
+    decoded = decode_requests(read_texts(spark, data_dir, "api_requests"), PREDICT_SINGLE)
     answers = _reply(model, decoded, output_folder(spark, output_dir))
     return answers.select("request_id", "status", "symbol", *FORECAST)
 

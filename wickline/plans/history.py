@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.candles import close_in_range, verdict
-from wickline.functions.times import format_iso
 from wickline.operators import history, quality
+from wickline.operators.incremental import stored_near
 from wickline.operators.ingest import CLOSE_OUT_OF_RANGE
 from wickline.session import cached, concurrently
 from wickline.settings import CsvFormat, Limits
 from wickline.sources.history_csv import CsvExport, load_history, read_history_files
-from wickline.sources.messages import decode_payloads, encode_messages, refused_messages
-from wickline.sources.tables import read_table, read_usable_candles
+from wickline.sources.messages import decode_payloads, refused_messages
+from wickline.sources.tables import read_table, read_texts, read_usable_candles
 from wickline.sources.topic import FolderTopic, Topic
 from wickline.storage.table import KeyedTable, Table
 from wickline.storage.workspace import output_folder
@@ -30,7 +30,7 @@ def load_history_csv(
     if csv_path:
         files = read_history_files(spark, csv_path, dialect)
     else:
-        files = read_table(spark, data_dir, "history_files")
+        files = read_texts(spark, data_dir, "history_files")
     return load_history(files, output_folder(spark, output_dir), dialect)
 
 
@@ -42,8 +42,7 @@ def export_history_csv(
 ) -> DataFrame:
     """Write the usable candles to ``csv``, symbol by symbol, and return what the files hold."""
     export = CsvExport(output_folder(spark, output_dir) / "csv", dialect)
-    export.write(read_usable_candles(spark, data_dir).where(F.col("symbol") != ""))
-    return export.read()
+    return export.write(read_usable_candles(spark, data_dir).where(F.col("symbol") != ""))
 
 
 def validate_history(
@@ -80,15 +79,12 @@ def merge_topic_into_history(
     if not table.exists():
         stored = history.latest_versions(read_usable_candles(spark, data_dir))
         table.replace(stored.drop("seq").withColumn("action", F.lit("kept")))
-    decoded = decode_payloads(read_table(spark, data_dir, "topic_messages"))
+    decoded = decode_payloads(read_texts(spark, data_dir, "topic_messages"))
     reason = F.coalesce("reason", F.when(~close_in_range(), CLOSE_OUT_OF_RANGE))
     with cached(decoded.withColumn("reason", reason)) as messages:
+        Table(folder / "quarantine").replace(refused_messages(messages))
         valid = messages.where(F.col("reason").isNull())
-        concurrently(
-            spark,
-            lambda: Table(folder / "quarantine").replace(refused_messages(messages)),
-            lambda: table.upsert(history.merge_changes(table.read(), valid)),
-        )
+        table.upsert(history.merge_changes(stored_near(table, valid, "ts"), valid))
     return table.read()
 
 
@@ -96,10 +92,8 @@ def replay_history_to_topic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: Topic | None = None
 ) -> DataFrame:
     """Publish the usable candles, each symbol's in order of time, to backfill a consumer."""
-    candles = read_usable_candles(spark, data_dir).withColumn("timestamp_text", format_iso("ts"))
-    messages = encode_messages(candles, "seq", "ts", "timestamp_text")
     topic = topic or FolderTopic(output_folder(spark, output_dir) / "topic")
-    published = topic.publish_in_order(messages, ("ts", "seq"))
+    published = topic.backfill(read_usable_candles(spark, data_dir))
     return published.select("seq", "message_key", "timestamp_text", "payload")
 
 

@@ -12,7 +12,7 @@ from wickline.operators.quality import arrival_lags
 from wickline.session import cached, concurrently
 from wickline.sources.messages import decode_payloads, message_candles, refused_messages
 from wickline.sources.requests import ADD, BATCH, LIST_FIELDS, candle_rows, decode_requests
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_texts
 from wickline.sources.topic import FolderTopic, Topic
 from wickline.storage.files import Location
 from wickline.storage.table import Table
@@ -21,7 +21,7 @@ from wickline.storage.workspace import output_folder
 
 def request_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the candles of all requests, and say of each whether it fits the candle schema."""
-    return candle_rows(decode_requests(read_table(spark, data_dir, "api_requests"), *LIST_FIELDS))
+    return candle_rows(decode_requests(read_texts(spark, data_dir, "api_requests"), *LIST_FIELDS))
 
 
 def _ingest(
@@ -45,7 +45,7 @@ def ingest_single_candles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: Topic | None = None
 ) -> DataFrame:
     """Publish each valid candle that was posted alone. Writes ``reports`` and ``quarantine``."""
-    decoded = decode_requests(read_table(spark, data_dir, "api_requests"), ADD)
+    decoded = decode_requests(read_texts(spark, data_dir, "api_requests"), ADD)
     return _ingest(decoded, ingest.single_reports, output_folder(spark, output_dir), topic)
 
 
@@ -53,7 +53,7 @@ def ingest_candle_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: Topic | None = None
 ) -> DataFrame:
     """Publish the valid candles of each upload. Writes ``reports`` and ``quarantine``."""
-    decoded = decode_requests(read_table(spark, data_dir, "api_requests"), BATCH)
+    decoded = decode_requests(read_texts(spark, data_dir, "api_requests"), BATCH)
     return _ingest(decoded, ingest.batch_reports, output_folder(spark, output_dir), topic)
 
 
@@ -61,7 +61,7 @@ def decode_messages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Turn the topic's messages into typed candles. Writes ``messages`` and ``quarantine``."""
     folder = output_folder(spark, output_dir)
     decoded = Table(folder / "messages").replace(
-        decode_payloads(read_table(spark, data_dir, "topic_messages"))
+        decode_payloads(read_texts(spark, data_dir, "topic_messages"))
     )
     Table(folder / "quarantine").replace(refused_messages(decoded))
     return decoded.select("message_id", "ok", "symbol", "ts", *NUMBERS, "reason")
@@ -69,5 +69,5 @@ def decode_messages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late candles reach the topic, as a guide to the delay that a stream should allow."""
-    records = read_table(spark, data_dir, "topic_messages")
+    records = read_texts(spark, data_dir, "topic_messages")
     return arrival_lags(message_candles(decode_payloads(records)))

@@ -9,7 +9,7 @@ from wickline.operators import outcomes
 from wickline.operators.ingest import batch_reports
 from wickline.sources.requests import BATCH, decode_requests
 from wickline.sources.results import parse_documents, readable
-from wickline.sources.tables import read_table, read_usable_candles
+from wickline.sources.tables import read_texts, read_usable_candles
 from wickline.storage.table import KeyedTable, Table
 from wickline.storage.workspace import materialize, output_folder
 
@@ -17,7 +17,7 @@ _HEADLINE = ("batch_id", "symbol", "predicted_price", "trading_signal")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readable(parse_documents(read_table(spark, data_dir, "result_files")))
+    return readable(parse_documents(read_texts(spark, data_dir, "result_files")))
 
 
 def read_result_documents(
@@ -26,7 +26,7 @@ def read_result_documents(
     """Flatten the result files into rows. Writes ``files``, and the unreadable to ``skipped``."""
     folder = output_folder(spark, output_dir)
     parsed = Table(folder / "files").replace(
-        parse_documents(read_table(spark, data_dir, "result_files"))
+        parse_documents(read_texts(spark, data_dir, "result_files"))
     )
     skipped = parsed.select("file_id", "request_id", "file_name", "reason")
     Table(folder / "skipped").replace(skipped.where(F.col("reason").isNotNull()))
@@ -43,7 +43,7 @@ def replace_run_results(
     """
     store = KeyedTable(output_folder(spark, output_dir) / "results", ["request_id"])
     columns = ["file_id", "request_id", "attempt", "file_name", *_HEADLINE, "reason"]
-    parsed = parse_documents(read_table(spark, data_dir, "result_files")).select(*columns)
+    parsed = parse_documents(read_texts(spark, data_dir, "result_files")).select(*columns)
     files = materialize(parsed, partition_by="attempt").select(*columns)
     for (attempt,) in sorted(files.select("attempt").distinct().collect()):
         store.upsert(files.where(F.col("attempt") == attempt))
@@ -52,14 +52,14 @@ def replace_run_results(
 
 def attach_batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to each completed upload's report the documents of its last attempt."""
-    files = read_table(spark, data_dir, "result_files")
+    files = read_texts(spark, data_dir, "result_files")
     last_attempts = files.groupBy("request_id").agg(F.max("attempt").alias("attempt"))
     documents = readable(parse_documents(files)).join(last_attempts, ["request_id", "attempt"])
     in_file_order = F.sort_array(
         F.collect_list(F.struct("file_name", "file_id", F.struct(*_HEADLINE).alias("result")))
     )
     results = documents.groupBy("request_id").agg(in_file_order["result"].alias("batch_results"))
-    reports = batch_reports(decode_requests(read_table(spark, data_dir, "api_requests"), BATCH))
+    reports = batch_reports(decode_requests(read_texts(spark, data_dir, "api_requests"), BATCH))
     return (
         reports.where(F.col("status") == "completed")
         .join(results, "request_id", "left")

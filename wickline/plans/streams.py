@@ -15,7 +15,7 @@ from wickline.plans.trained import start_forecaster
 from wickline.settings import Boosting
 from wickline.sources.messages import as_sent
 from wickline.sources.requests import ADD, BATCH, decode_requests
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_table, read_texts
 from wickline.sources.topic import FolderTopic, Topic
 from wickline.storage.workspace import output_folder
 from wickline.streaming import candles, indicators, outcomes, service, windows
@@ -24,7 +24,7 @@ from wickline.streaming.replay import Feed, replay, with_closing_heartbeat
 
 
 def _topic_feed(job: StreamJob, data_dir: str, batches: int) -> Feed:
-    records = read_table(job.spark, data_dir, "topic_messages")
+    records = read_texts(job.spark, data_dir, "topic_messages")
     if isinstance(job, windows.WindowJob):
         records = with_closing_heartbeat(records)
     return Feed(records, F.unix_micros("arrived_at"), job.folder / "topic_feed", batches)
@@ -39,7 +39,7 @@ def stream_ingest(
 ) -> DataFrame:
     """Publish the good candles of ingest requests as they come, and return them from the topic."""
     folder = output_folder(spark, output_dir)
-    topic, requests = FolderTopic(folder / "topic"), read_table(spark, data_dir, "api_requests")
+    topic, requests = FolderTopic(folder / "topic"), read_texts(spark, data_dir, "api_requests")
     feed = Feed(requests, F.unix_micros("received_at"), folder / "request_feed", batches)
     replay(service.Ingest(folder, topic), feed)
     return as_sent(topic.read(), "request_id", "idx")
@@ -113,7 +113,7 @@ def stream_forecast_outcomes(
 ) -> DataFrame:
     """Settle each result document by the first candle on the topic in the hour after it."""
     job = outcomes.LiveOutcomes(output_folder(spark, output_dir))
-    files = read_table(spark, data_dir, "result_files")
+    files = read_texts(spark, data_dir, "result_files")
     file_feed = Feed(files, F.col("file_id"), job.folder / "file_feed", batches)
     return replay(job, file_feed, _topic_feed(job, data_dir, batches))
 
@@ -176,7 +176,7 @@ def live_broker_forecast(
     model, _ = start_forecaster(spark, data_dir, model_dir, settings)
     job = service.TriggerForecasts(output_folder(spark, output_dir), model)
     topic = topic or FolderTopic(job.folder / "topic")
-    requests = decode_requests(read_table(spark, data_dir, "api_requests"), ADD, BATCH)
+    requests = decode_requests(read_texts(spark, data_dir, "api_requests"), ADD, BATCH)
     (consumer,) = job.start(topic.stream(), every=every)
     try:
         # The consumer must have fixed its first offset before anything is published.

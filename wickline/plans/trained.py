@@ -6,13 +6,14 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.functions.indicators import CLOSE_LOOKBACK
 from wickline.models.forecaster import Forecaster
 from wickline.models.store import ModelStore
 from wickline.operators.features import TRAIN, in_split, labelled
 from wickline.operators.series import Series
 from wickline.settings import Boosting
 from wickline.sources.history_csv import load_history
-from wickline.sources.tables import read_table, read_usable_candles, table_path
+from wickline.sources.tables import read_texts, read_usable_candles, table_path
 from wickline.storage.files import Location
 from wickline.storage.workspace import materialize, output_folder, scratch
 
@@ -30,9 +31,10 @@ def model_store(
 
 
 def csv_rows(files: DataFrame, folder: Location) -> DataFrame:
-    """The labelled rows of CSV texts. A file is one series, and small enough for one task."""
+    """The labelled rows of CSV texts. Each file is one series, in the order of its lines."""
     lines = load_history(files, folder).drop("symbol", "ts")
-    return materialize(labelled(lines, Series(keys=("file_id",), order=("line_no",))))
+    series = Series.cut(lines, ("file_id",), ("line_no",), lookback=CLOSE_LOOKBACK)
+    return materialize(labelled(lines, series))
 
 
 def fit_csv_rows(rows: DataFrame, settings: Boosting) -> Forecaster:
@@ -52,7 +54,7 @@ def start_forecaster(
     """
 
     def train() -> Forecaster:
-        files = read_table(spark, data_dir, "history_files")
+        files = read_texts(spark, data_dir, "history_files")
         return fit_csv_rows(csv_rows(files, output_folder(spark, model_dir) / "input"), settings)
 
     store = model_store(spark, model_dir, table_path(data_dir, "history_files"), settings)

@@ -24,7 +24,7 @@ from wickline.plans.trained import (
 from wickline.session import concurrently
 from wickline.settings import Boosting
 from wickline.sources.history_csv import read_history_files
-from wickline.sources.tables import read_table, table_path
+from wickline.sources.tables import read_texts, table_path
 from wickline.storage.table import Table
 from wickline.storage.workspace import materialize, output_folder
 
@@ -48,7 +48,7 @@ def train_from_csv(
     if csv_path:
         files = read_history_files(spark, csv_path)
     else:
-        files = read_table(spark, data_dir, "history_files")
+        files = read_texts(spark, data_dir, "history_files")
     rows = csv_rows(files, folder)
     model = fit_csv_rows(rows, settings)
     source = csv_path or table_path(data_dir, "history_files")

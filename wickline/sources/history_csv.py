@@ -12,6 +12,7 @@ from wickline.session import configure, evaluate_once
 from wickline.settings import CsvFormat
 from wickline.storage.files import Location
 from wickline.storage.table import Table
+from wickline.storage.workspace import materialize
 
 HEADER = ("timestamp", "symbol", *NUMBERS)
 
@@ -100,8 +101,7 @@ def parse_history(files: DataFrame, dialect: CsvFormat = CsvFormat()) -> DataFra
 
 def load_history(files: DataFrame, folder: Location, dialect: CsvFormat = CsvFormat()) -> DataFrame:
     """Parse CSV texts, put what is unusable into ``quarantine`` and return the candle rows."""
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
-    parsed = Table(folder / "lines").replace(parse_history(spread, dialect))
+    parsed = Table(folder / "lines").replace(parse_history(files, dialect))
     refused = F.col("reason").isNotNull()
     Table(folder / "quarantine").replace(
         parsed.where(refused).select("file_id", "line_no", "reason", "line")
@@ -139,20 +139,23 @@ class CsvExport:
         }
         self.table = Table(root, "csv", options)
 
-    def write(self, candles: DataFrame) -> None:
-        """Replace the export. A long series is spread over many tasks and files, each in order.
+    def write(self, candles: DataFrame) -> DataFrame:
+        """Replace the export, and return its files' rows as ``read`` would.
 
-        Folder names pair a readable stem with a hash, since symbols may be too long for a file
-        system or differ only in case and punctuation.
+        A long series is spread over many tasks and files, each in order. Folder names pair a
+        readable stem with a hash, since symbols may be too long for a file system or differ
+        only in case and punctuation.
         """
         stem = F.left(F.regexp_replace("symbol", "[^A-Za-z0-9]+", ""), F.lit(32))
-        named = candles.withColumn("pair", F.concat_ws("_", stem, F.hex(F.xxhash64("symbol"))))
-        ordered = named.repartitionByRange("symbol", "ts", "seq").sortWithinPartitions(
-            "pair", "ts", "seq"
-        )
+        pair = F.concat_ws("_", stem, F.hex(F.xxhash64("symbol")))
+        folders = materialize(candles.select("symbol").distinct().withColumn("pair", pair))
+        ordered = candles.join(folders, "symbol").orderBy("pair", "ts", "seq")
         lines = ordered.select(format_iso("ts").alias("timestamp"), "symbol", *NUMBERS, "pair")
-        self.table.replace(lines, partition_by="pair")
+        return _as_candles(self.table.replace(lines, partition_by="pair"))
 
     def read(self) -> DataFrame:
-        ts = F.col("timestamp").cast("timestamp").alias("ts")
-        return self.table.read().select("symbol", ts, *NUMBERS)
+        return _as_candles(self.table.read())
+
+
+def _as_candles(lines: DataFrame) -> DataFrame:
+    return lines.select("symbol", F.col("timestamp").cast("timestamp").alias("ts"), *NUMBERS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.candles import NUMBERS, numbers_are_finite
 from wickline.functions.json_text import json_string, with_json
-from wickline.functions.times import parse_iso
+from wickline.functions.times import format_iso, parse_iso
 from wickline.session import evaluate_once
 
 # The symbol stays a variant because a string field would accept any JSON value as its text.
@@ -32,6 +32,12 @@ def encode_messages(candles: DataFrame, *kept: str) -> DataFrame:
     return candles.select(*kept, F.col("symbol").alias("message_key"), payload.alias("payload"))
 
 
+def encode_stored(candles: DataFrame) -> DataFrame:
+    """Stored candles as messages, beside their ``seq`` and their time as ``timestamp_text``."""
+    spelled = candles.withColumn("timestamp_text", format_iso("ts"))
+    return encode_messages(spelled, "seq", "timestamp_text")
+
+
 def decode_payloads(records: DataFrame) -> DataFrame:
     """Add ``ok``, and replace the ``payload`` by ``symbol``, ``ts`` and the five numbers.
 

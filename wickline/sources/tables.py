@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.candles import NUMBERS, is_usable
 from wickline.session import configure
+from wickline.storage.files import Location
 
 SCHEMAS = {
     "pair_catalog": (
@@ -35,6 +36,9 @@ SCHEMAS = {
     ),
 }
 
+_MIN_TASK_BYTES = 256 * 1024
+_ROW_GROUP_BYTES = 32 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -45,6 +49,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of JSON or CSV texts that is about to be parsed.
+
+    Parsing costs far more than reading. A table too small to give each core a row group of its
+    own is therefore spread out first; a large one needs no shuffle.
+    """
+    rows = read_table(spark, data_dir, name)
+    size = Location(spark, table_path(data_dir, name)).size()
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    if tasks > 1 and size < cores * _ROW_GROUP_BYTES:
+        return rows.repartition(tasks, rows.columns[0])
+    return rows
+
+
 def read_usable_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored candles that analyses and models may use, repeats included."""
     candles = read_table(spark, data_dir, "candles")

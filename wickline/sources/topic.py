@@ -6,7 +6,6 @@ the ``topic_messages`` table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from hashlib import sha256
 from typing import Protocol
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.operators.series import SLICE, Series
+from wickline.sources.messages import encode_stored
 from wickline.sources.tables import SCHEMAS
 from wickline.storage.files import Location
 from wickline.storage.workspace import materialize
@@ -30,8 +30,8 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Send messages. A topic that can tell ignores a ``label`` that it has seen before."""
 
-    def publish_in_order(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Send messages so that those of one key arrive in the given order, and return them."""
+    def backfill(self, candles: DataFrame) -> DataFrame:
+        """Send stored candles, each symbol's by ``ts`` and ``seq``, and return the messages."""
 
     def stream(self) -> DataFrame:
         """The topic's records as they arrive."""
@@ -86,9 +86,9 @@ class FolderTopic:
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         self._inbox.deliver(_stamped(messages), label and sha256(label.encode()).hexdigest())
 
-    def publish_in_order(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
+    def backfill(self, candles: DataFrame) -> DataFrame:
         """All messages of one call arrive at the same time, so their ids give their order."""
-        return self._inbox.deliver(_stamped(messages.orderBy("message_key", *order)))
+        return self._inbox.deliver(_stamped(encode_stored(candles.orderBy("symbol", "ts", "seq"))))
 
     def stream(self) -> DataFrame:
         return self._inbox.stream(SCHEMAS["topic_messages"])
@@ -130,15 +130,14 @@ class KafkaTopic:
         records = messages.select("message_key", "payload").toDF("key", "value")
         records.write.format("kafka").options(topic=self._name, **self._connection).save()
 
-    def publish_in_order(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
+    def backfill(self, candles: DataFrame) -> DataFrame:
         """Only one producer at a time can keep a key's order, so long series go slice by slice."""
-        series = Series.cut(messages, ("message_key",), order)
-        slices = materialize(series.sliced(messages), partition_by=SLICE)
+        slices = materialize(Series.cut(candles).sliced(candles), partition_by=SLICE)
         last = slices.agg(F.max(SLICE)).first()[0] or 0
         for number in range(last + 1):
-            wave = slices.where(F.col(SLICE) == number)
-            self.publish(wave.repartition("message_key").sortWithinPartitions(*order))
-        return slices.drop(SLICE)
+            wave = slices.where(F.col(SLICE) == number).repartition("symbol")
+            self.publish(encode_stored(wave.sortWithinPartitions("ts", "seq")))
+        return encode_stored(slices)
 
     def stream(self) -> DataFrame:
         source = self._spark.readStream.format("kafka").options(

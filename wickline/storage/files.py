@@ -37,11 +37,14 @@ class Location:
         """The sorted names of the folder's children."""
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def fingerprint(self) -> str:
         """A text that changes when the content is rewritten or extended."""
-        size = self._system.getContentSummary(self._path).getLength()
         modified = self._system.getFileStatus(self._path).getModificationTime()
-        return f"{self.path}:{size}:{modified}"
+        return f"{self.path}:{self.size()}:{modified}"
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -52,7 +52,9 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to the scratch space and read them back.
 
     For results that are costly and used several times. Unlike a cache, the copy outlives any
-    executor, and each later use reads only the columns and partitions that it needs.
+    executor, and each later use reads only the columns and partitions that it needs. Also for
+    the smaller side of a join: Spark then knows its true size before it shuffles the other
+    side, and broadcasts it only if that is under ``spark.sql.autoBroadcastJoinThreshold``.
     """
     spark = rows.sparkSession
     path = scratch(spark).fresh("rows").path

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.candles import NUMBERS, latest_candle
 from wickline.functions.times import HOUR, bucket_start, shifted
+from wickline.operators.incremental import unseen, with_stored
 from wickline.operators.resample import (
     distinct_trades,
     merge_trade_totals,
@@ -17,7 +18,7 @@ from wickline.session import cached
 from wickline.sources.messages import decode_payloads, message_candles
 from wickline.storage.files import Location
 from wickline.storage.table import KeyedTable, Table
-from wickline.streaming.job import Flow, MessageJob, StreamJob, unseen, with_stored
+from wickline.streaming.job import Flow, MessageJob, StreamJob
 
 
 class LatestCandles(StreamJob):

@@ -7,14 +7,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.session import cached, concurrently, configure
 from wickline.sources.messages import decode_payloads, message_candles, refused_messages
 from wickline.storage.files import Location
-from wickline.storage.table import KeyedTable, Table
+from wickline.storage.table import Table
 from wickline.storage.workspace import runs_locally
 
 DEFAULT_TRIGGER = "10 seconds"
@@ -94,6 +93,12 @@ class StreamJob(ABC):
         if any(map(_dropped_rows, queries)):
             raise OutOfOrderInput(f"the results in {self.folder} lack messages that came too late")
 
+    def compact(self) -> None:
+        """Fold each table's many batches into one write. Call this while the job is stopped."""
+        for table in vars(self).values():
+            if isinstance(table, Table) and len(table.folders()) > 1:
+                table.compact()
+
     def _start(self, flow: Flow, trigger: dict) -> StreamingQuery:
         return (
             flow.rows.writeStream.outputMode(flow.output_mode)
@@ -125,38 +130,3 @@ class MessageJob(StreamJob):
                 lambda: self.quarantine.append(refused_messages(decoded), label),
                 lambda: self.process(message_candles(decoded), label),
             )
-
-
-@dataclass(frozen=True)
-class TimeRange:
-    """The span of a batch's times in microseconds; both ends are None for an empty batch."""
-
-    first: int | None
-    last: int | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, time: str) -> TimeRange:
-        return cls(*rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first())
-
-    def holds(self, time: str, earlier: int = 0, later: int = 0) -> Column:
-        """A filter for the range, widened as given, which lets a scan skip other files."""
-        if self.first is None:
-            return F.lit(False)
-        bounds = (self.first - earlier, self.last + later)
-        return F.col(time).between(*[F.timestamp_micros(F.lit(bound)) for bound in bounds])
-
-
-def unseen(rows: DataFrame, seen: Table, identity: list[str], time: str) -> DataFrame:
-    """The rows that a table doesn't hold yet. Equal ``identity`` must imply equal ``time``."""
-    if not seen.exists():
-        return rows
-    nearby = seen.read().where(TimeRange.of(rows, time).holds(time))
-    return rows.join(nearby, identity, "left_anti").select(*rows.columns)
-
-
-def with_stored(totals: DataFrame, stored: KeyedTable, time: str) -> DataFrame:
-    """A batch's totals together with the stored totals of the same keys, ready to be merged."""
-    if not stored.exists():
-        return totals
-    nearby = stored.read().where(TimeRange.of(totals, time).holds(time))
-    return totals.unionByName(nearby.join(totals, stored.key, "left_semi"))

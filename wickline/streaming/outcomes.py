@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import HOUR, micros_between
 from wickline.operators.asof import MATCH, first_after
+from wickline.operators.incremental import TimeSpans
 from wickline.operators.outcomes import issued
 from wickline.session import cached
 from wickline.sources.messages import decode_payloads, message_candles
 from wickline.sources.results import parse_documents, readable
 from wickline.storage.files import Location
 from wickline.storage.table import KeyedTable, Table
-from wickline.streaming.job import Flow, StreamJob, TimeRange
+from wickline.streaming.job import Flow, StreamJob
 
 _FORECAST = ("file_id", "symbol", "written_at", "predicted_price")
 _CANDLE = ("ts", "arrived_at", "message_id", "close")
@@ -46,13 +47,13 @@ class LiveOutcomes(StreamJob):
             self.candles.append(candles, label)
             forecasts = batch.where(is_forecast).select(*_FORECAST)
             if self.forecasts.exists():
-                reopened = TimeRange.of(candles, "ts").holds("written_at", earlier=self.horizon)
+                reopened = TimeSpans.of(candles, "ts").hold("written_at", earlier=self.horizon)
                 forecasts = forecasts.unionByName(self.forecasts.read().where(reopened).drop(MATCH))
             with cached(forecasts):
                 self.forecasts.upsert(self._settled(forecasts), label)
 
     def _settled(self, forecasts: DataFrame) -> DataFrame:
-        in_reach = TimeRange.of(forecasts, "written_at").holds("ts", later=self.horizon)
+        in_reach = TimeSpans.of(forecasts, "written_at").hold("ts", later=self.horizon)
         candles = self.candles.read().where(in_reach)
         matched = first_after(forecasts, candles, ["symbol"], "written_at", F.struct(*_CANDLE))
         soon_enough = micros_between("written_at", F.col(MATCH)["ts"]) <= self.horizon
