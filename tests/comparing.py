@@ -62,3 +62,21 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
         differing = [name for name in got if not close_enough(got[name], wanted[name])]
         assert not differing, f"{differing} differ:\n{got}\n{wanted}"
+
+
+def values_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns of every row, sorted by them."""
+    return [tuple(row.values()) for row in rows_of(result.select(*columns).orderBy(*columns))]
+
+
+def grouped(rows: list[dict], *keys: str) -> dict[tuple, list[dict]]:
+    groups: dict[tuple, list[dict]] = {}
+    for row in rows:
+        groups.setdefault(tuple(row[key] for key in keys), []).append(row)
+    return groups
+
+
+def in_series(rows: list[dict]) -> dict[str, list[dict]]:
+    """Each symbol's rows by time and sequence number."""
+    ordered = sorted(rows, key=lambda row: (row["ts"], row["seq"]))
+    return {symbol: series for (symbol,), series in grouped(ordered, "symbol").items()}

@@ -70,7 +70,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
     elif get_origin(kind) is Sequence:
         command.add_argument(flag, nargs="+", default=default)
     elif Topic in (kind, *get_args(kind)):
-        command.add_argument(flag, required=required, help=f"{KAFKA_SCHEME}SERVERS/NAME or a folder")
+        command.add_argument(flag, required=required, help="kafka://SERVERS/NAME or a folder")
     else:
         convert, *_ = get_args(kind) or [kind]
         note = None if required or default is None else "default: %(default)s"

@@ -30,8 +30,9 @@ def _grid_centres(points: DataFrame, count: int, seed: int) -> list[Centre]:
     arranged = cells.select("weight", *AXES).repartition(1).sortWithinPartitions(*AXES)
     assembler = VectorAssembler(inputCols=list(AXES), outputCol="features")
     with cached(assembler.transform(arranged)) as grid:
-        if grid.isEmpty():
-            return []
+        first_cells = grid.select(*AXES).take(count + 1)
+        if len(first_cells) <= count:
+            return [tuple(cell) for cell in first_cells]
         model = KMeans(k=count, weightCol="weight", seed=seed, tol=_SETTLED / 2, maxIter=200)
         return [tuple(centre.tolist()) for centre in model.fit(grid).clusterCenters()]
 

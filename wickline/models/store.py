@@ -42,8 +42,7 @@ class ModelStore:
 
     def promote(self, version: str) -> None:
         """Serve a version that was staged or has served before."""
-        if version not in [commit.folder for commit in self._log.current()]:
-            self._log.add(Commit(version, replaces=True))
+        self._log.add(Commit(version, replaces=True), len(self._log))
 
     def save(self, model: Forecaster) -> None:
         self.promote(self.stage(model))

@@ -62,7 +62,7 @@ def symbol_statistics(candles: DataFrame) -> DataFrame:
 
 
 def merge_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """The last message of each symbol and time, with the ``action`` that it means for ``stored``."""
+    """The last message of each symbol and time, with its ``action`` on the ``stored`` candles."""
     incoming = messages.groupBy("symbol", "ts").agg(latest_candle("arrived_at", "message_id"))
     known = stored.select("symbol", "ts", F.struct(*NUMBERS).alias("stored"))
     new, old = F.col("latest"), F.col("stored")

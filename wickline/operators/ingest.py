@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +67,18 @@ def batch_reports(decoded: DataFrame) -> DataFrame:
         failed.alias("failed"),
         F.when(failed > 0, F.col("errors")).alias("errors"),
     )
+
+
+def with_results(reports: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The counts of the completed uploads, with the ``fields`` of their documents in file order.
+
+    Documents are joined before they are listed, so no list is built that isn't returned.
+    """
+    entry = F.struct("file_name", "file_id", F.struct(*fields).alias("result"))
+    in_file_order = F.sort_array(F.collect_list("entry"))["result"]
+    return (
+        reports.where(F.col("status") == "completed")
+        .join(documents.select("request_id", entry.alias("entry")), "request_id", "left")
+        .groupBy("request_id", "total_records", "successful", "failed")
+        .agg(F.when(F.count("entry") > 0, in_file_order).alias("batch_results"))
+    )

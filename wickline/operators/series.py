@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.session import cached, evaluate_once
+from wickline.session import cached, estimated_bytes, evaluate_once
 from wickline.storage.workspace import materialize
 
 SLICE = "_slice"
@@ -35,6 +35,9 @@ DEFAULT_SLICE_ROWS = 131_072
 MAX_CUTS = 131_072
 SAMPLES_PER_SLICE = 256
 
+# A table whose size would make it a single slice of such rows isn't even sampled.
+_ROW_BYTES = 48
+
 _OWN, _MARKS, _PASSED, _PLACE = "_own", "_marks", "_passed", "_place"
 
 Aggregate = Callable[[Column], Column]
@@ -75,6 +78,8 @@ class Series:
         """
         setting = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))
         slice_rows = max(int(setting), lookback + 1)
+        if estimated_bytes(rows) <= slice_rows * _ROW_BYTES:
+            return cls(keys, order)
         step = min(slice_rows, max(SAMPLES_PER_SLICE, 4 * lookback))
         with cached(rows.select(*keys, *order).sample(step / slice_rows, seed=0)) as sample:
             sizes = sample.groupBy(*keys).count()
@@ -127,7 +132,7 @@ class Series:
         return self._overlapped(rows).withColumns(columns).where(_OWN).drop(_OWN)
 
     def numbered(self, rows: DataFrame, functions: Mapping[str, Column] | None = None) -> DataFrame:
-        """As ``with_neighbours``, plus each row's ``POSITION`` from 0 and its series' ``LENGTH``."""
+        """As ``with_neighbours``, plus the ``POSITION`` from 0 and the series' ``LENGTH``."""
         window, own_rows = self.within_slice, F.count_if(_OWN)
         columns = {name: function.over(window) for name, function in (functions or {}).items()}
         columns[POSITION] = own_rows.over(before(window))

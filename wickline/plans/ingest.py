@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.functions.candles import NUMBERS
 from wickline.operators import ingest
 from wickline.operators.quality import arrival_lags
-from wickline.session import cached, concurrently
+from wickline.session import cached
 from wickline.sources.messages import decode_payloads, message_candles, refused_messages
 from wickline.sources.requests import ADD, BATCH, LIST_FIELDS, candle_rows, decode_requests
 from wickline.sources.tables import read_texts
@@ -32,13 +32,9 @@ def _ingest(
 ) -> DataFrame:
     topic = topic or FolderTopic(folder / "topic")
     with cached(decoded):
-        reports, *_ = concurrently(
-            folder.spark,
-            lambda: Table(folder / "reports").replace(report(decoded)),
-            lambda: Table(folder / "quarantine").replace(ingest.refusals(decoded)),
-            lambda: topic.publish(ingest.accepted_messages(decoded)),
-        )
-    return reports
+        topic.publish(ingest.accepted_messages(decoded))
+        Table(folder / "quarantine").replace(ingest.refusals(decoded))
+        return Table(folder / "reports").replace(report(decoded))
 
 
 def ingest_single_candles(

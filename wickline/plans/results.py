@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators import outcomes
-from wickline.operators.ingest import batch_reports
+from wickline.operators.ingest import batch_reports, with_results
 from wickline.sources.requests import BATCH, decode_requests
 from wickline.sources.results import parse_documents, readable
-from wickline.sources.tables import read_texts, read_usable_candles
+from wickline.sources.tables import read_table, read_texts, read_usable_candles
 from wickline.storage.table import KeyedTable, Table
 from wickline.storage.workspace import materialize, output_folder
 
@@ -52,19 +52,11 @@ def replace_run_results(
 
 def attach_batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to each completed upload's report the documents of its last attempt."""
-    files = read_texts(spark, data_dir, "result_files")
+    uploads = decode_requests(read_texts(spark, data_dir, "api_requests"), BATCH)
+    files = read_table(spark, data_dir, "result_files")
     last_attempts = files.groupBy("request_id").agg(F.max("attempt").alias("attempt"))
-    documents = readable(parse_documents(files)).join(last_attempts, ["request_id", "attempt"])
-    in_file_order = F.sort_array(
-        F.collect_list(F.struct("file_name", "file_id", F.struct(*_HEADLINE).alias("result")))
-    )
-    results = documents.groupBy("request_id").agg(in_file_order["result"].alias("batch_results"))
-    reports = batch_reports(decode_requests(read_texts(spark, data_dir, "api_requests"), BATCH))
-    return (
-        reports.where(F.col("status") == "completed")
-        .join(results, "request_id", "left")
-        .select("request_id", "total_records", "successful", "failed", "batch_results")
-    )
+    documents = _documents(spark, data_dir).join(last_attempts, ["request_id", "attempt"])
+    return with_results(batch_reports(uploads), documents, _HEADLINE)
 
 
 def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH incoming AS (
     SELECT * FROM message_candles
     WHERE close BETWEEN low AND high
-    QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY arrived_at DESC, message_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY symbol, ts
+                               ORDER BY arrived_at DESC, message_id DESC) = 1
 )
 SELECT symbol, ts, coalesce(m.open, h.open) AS open, coalesce(m.high, h.high) AS high,
        coalesce(m.low, h.low) AS low, coalesce(m.close, h.close) AS close,

@@ -17,4 +17,5 @@ SELECT file_id, request_id, attempt, doc ->> 'batch_id' AS batch_id,
        doc ->> '$.prediction.trading_signal' AS trading_signal
 FROM (SELECT *, try_cast(file_text AS JSON) AS doc, doc ->> 'timestamp' AS time_text
       FROM result_files)
-WHERE starts_with(file_name, 'batch_') AND ends_with(file_name, '.json') AND json_type(doc) = 'OBJECT'
+WHERE starts_with(file_name, 'batch_') AND ends_with(file_name, '.json')
+  AND json_type(doc) = 'OBJECT'

@@ -1,7 +1,8 @@
 -- uses: request_lists
 WITH fields AS (
     SELECT *,
-           [CASE WHEN regexp_full_match(field, '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?|NaN|[-+]?Infinity')
+           [CASE WHEN regexp_full_match(field,
+                          '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?|NaN|[-+]?Infinity')
                  THEN try_cast(field AS DOUBLE) END
             FOR field IN json_extract_string(item, ['open', 'high', 'low', 'close', 'volume'])] AS n
     FROM (SELECT request_id, route, unnest(elements) AS item,

@@ -1,6 +1,8 @@
 -- uses: resample_candles
 WITH hours AS (
-    SELECT symbol, bucket_start, close FROM resample_candles WHERE interval_code = '1h' AND close > 0
+    SELECT symbol, bucket_start, close
+    FROM resample_candles
+    WHERE interval_code = '1h' AND close > 0
 ), gains AS (
     SELECT h.symbol, h.bucket_start, h.close / p.close - 1 AS gain
     FROM hours h

@@ -12,7 +12,8 @@ WITH quotes AS (
     FROM quotes
     WINDOW series AS (PARTITION BY symbol ORDER BY n)
 ), valued AS (
-    SELECT *, product(if(was_in, ratio, 1)) OVER (PARTITION BY symbol ORDER BY n) AS equity FROM held
+    SELECT *, product(if(was_in, ratio, 1)) OVER (PARTITION BY symbol ORDER BY n) AS equity
+    FROM held
 )
 SELECT symbol, count(*) AS n_forecasts, count(*) FILTER (buys AND NOT was_in) AS n_entries,
        arg_max(equity, n) AS final_equity, arg_max(price, n) / arg_min(price, n) AS hold_equity,

@@ -1,7 +1,7 @@
 -- uses: message_candles
 WITH marked AS (
-    SELECT *, arrived_at > INTERVAL 2 HOUR
-                           + lag(arrived_at) OVER (PARTITION BY symbol ORDER BY arrived_at) AS begins
+    SELECT *, arrived_at > lag(arrived_at) OVER (PARTITION BY symbol ORDER BY arrived_at)
+                           + INTERVAL 2 HOUR AS begins
     FROM message_candles
 ), numbered AS (
     SELECT *, count(*) FILTER (begins) OVER (PARTITION BY symbol ORDER BY arrived_at) AS session_no

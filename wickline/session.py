@@ -18,6 +18,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+
+# For sessions that the library starts itself: no web page, no call-site capture while plans are
+# built, and generated code that is shared between the queries of a job.
+APPLICATION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -30,7 +40,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "wickline") -> SparkSession:
     """Start a session. Master, memory and ``spark.checkpoint.dir`` come from the deployment."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=APPLICATION_SETTINGS)
     return configure(builder.getOrCreate())
 
 
@@ -44,6 +54,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate of the size of the rows, by which it also chooses its joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' caches for the duration of a ``with`` block."""

@@ -8,8 +8,10 @@ job may read the table that it is about to change. One job writes to a table at
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,49 +20,71 @@ from pyspark.sql.types import StructType
 from wickline.storage.files import Location
 
 _COMMIT_NUMBER = "_commit"
+_CACHED_COMMITS = 10_000
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. ``replaces`` tells whether it supersedes all earlier ones."""
+    """One finished write. ``replaces`` tells whether it supersedes all earlier ones.
+
+    ``layout`` holds the arguments that the table was made with, for readers that don't know them.
+    """
 
     folder: str
     replaces: bool
     label: str | None = None
     schema: dict | None = None
+    layout: dict | None = None
 
 
 class CommitLog:
-    """The finished writes under one folder, oldest first."""
+    """The finished writes under one folder, numbered from 0 without holes.
+
+    A stream adds thousands a day, so the log is never listed and only read from its end.
+    """
 
     def __init__(self, root: Location):
         self._folder = root / "_commits"
-        self._known: list[Commit] = []
+        self._length = 0
+        self._read = lru_cache(_CACHED_COMMITS)(
+            lambda number: Commit(**json.loads(self._file(number).read_text()))
+        )
 
-    def _next_file(self) -> Location:
-        return self._folder / f"{len(self._known):010d}.json"
+    def _file(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.json"
 
-    def all(self) -> list[Commit]:
-        while (file := self._next_file()).exists():
-            self._known.append(Commit(**json.loads(file.read_text())))
-        return list(self._known)
+    def _is_unused(self, number: int) -> bool:
+        return not self._file(number).exists()
+
+    def __len__(self) -> int:
+        known, ahead = self._length, 0
+        while not self._is_unused(known + ahead):
+            ahead = 2 * ahead + 1
+        self._length = known + bisect_left(range(known, known + ahead), True, key=self._is_unused)
+        return self._length
+
+    def newest_first(self) -> Iterator[Commit]:
+        return map(self._read, reversed(range(len(self))))
 
     def current(self) -> list[Commit]:
-        """The commits that no later one supersedes."""
-        commits = self.all()
-        return commits[max((n for n, c in enumerate(commits) if c.replaces), default=0) :]
+        """The commits that no later one supersedes, oldest first."""
+        commits = []
+        for commit in self.newest_first():
+            commits.append(commit)
+            if commit.replaces:
+                break
+        return commits[::-1]
 
-    def add(self, commit: Commit) -> None:
-        """Record a write. Fails if another writer has committed since the log was last read."""
-        self._next_file().create_text(json.dumps(asdict(commit)))
-        self._known.append(commit)
+    def add(self, commit: Commit, number: int) -> None:
+        """Record a write under the next number. Fails if another writer has taken that since."""
+        self._file(number).create_text(json.dumps(asdict(commit)))
 
 
 class Table:
     """A stored DataFrame that changes in atomic steps.
 
-    A write may carry a ``label``, such as a stream's batch number. Repeating a label writes
-    nothing, which makes a replayed batch harmless. Writes return their rows as stored.
+    A write may carry a ``label``, such as a stream's batch number. Repeating the last label
+    writes nothing, which makes a replayed batch harmless. Writes return their rows as stored.
     """
 
     def __init__(
@@ -69,10 +93,11 @@ class Table:
         self.root = root
         self._format = file_format
         self._options = dict(options or {})
+        self._layout = {"file_format": file_format, "options": self._options}
         self._log = CommitLog(root)
 
     def exists(self) -> bool:
-        return bool(self._log.all())
+        return len(self._log) > 0
 
     def folders(self) -> list[str]:
         """The folders that hold the table now. All others below the root may be cleaned away."""
@@ -98,13 +123,16 @@ class Table:
     def _write(
         self, rows: DataFrame, replaces: bool, label: str | None, partition_by: str | None = None
     ) -> DataFrame:
-        repeated = [commit for commit in self._log.all() if label and commit.label == label]
-        if repeated:
-            return self._load(repeated)
+        number = len(self._log)
+        previous = label and next((c for c in self._log.newest_first() if c.label), None)
+        if previous and previous.label == label:
+            # A stream's state advances only while its batch is computed, so that can't be skipped.
+            rows.write.format("noop").mode("append").save()
+            return self._load([previous])
         folder = self.root.fresh("data")
         rows.write.save(folder.path, self._format, partitionBy=partition_by, **self._options)
-        commit = Commit(folder.name, replaces, label, rows.schema.jsonValue())
-        self._log.add(commit)
+        commit = Commit(folder.name, replaces, label, rows.schema.jsonValue(), self._layout)
+        self._log.add(commit, number)
         return self._load([commit])
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
@@ -132,6 +160,7 @@ class KeyedTable(Table):
         super().__init__(root)
         self.key = list(key)
         self._precedence = list(precedence)
+        self._layout = {"key": self.key, "precedence": self._precedence}
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert the rows of new keys and replace those of stored ones."""
@@ -153,5 +182,11 @@ class KeyedTable(Table):
     def _write(
         self, rows: DataFrame, replaces: bool, label: str | None, partition_by: str | None = None
     ) -> DataFrame:
-        numbered = rows.withColumn(_COMMIT_NUMBER, F.lit(len(self._log.all())))
+        numbered = rows.withColumn(_COMMIT_NUMBER, F.lit(len(self._log)))
         return super()._write(numbered, replaces, label, partition_by).drop(_COMMIT_NUMBER)
+
+
+def open_table(root: Location) -> Table:
+    """The table that a job has written to a folder, with the format and key that it was given."""
+    layout = next((commit.layout for commit in CommitLog(root).newest_first()), {})
+    return KeyedTable(root, **layout) if "key" in layout else Table(root, **layout)

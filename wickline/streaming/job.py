@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.session import cached, concurrently, configure
+from wickline.session import cached, configure
 from wickline.sources.messages import decode_payloads, message_candles, refused_messages
 from wickline.storage.files import Location
 from wickline.storage.table import Table
@@ -125,8 +125,5 @@ class MessageJob(StreamJob):
 
     def _handle(self, decoded: DataFrame, label: str) -> None:
         with cached(decoded):
-            concurrently(
-                self.spark,
-                lambda: self.quarantine.append(refused_messages(decoded), label),
-                lambda: self.process(message_candles(decoded), label),
-            )
+            self.quarantine.append(refused_messages(decoded), label)
+            self.process(message_candles(decoded), label)

@@ -9,7 +9,7 @@ from wickline.functions.candles import batch_statistics, latest_candle
 from wickline.models.answers import forecast_latest
 from wickline.models.forecaster import Forecaster
 from wickline.operators.ingest import accepted_messages, refusals
-from wickline.session import cached, concurrently
+from wickline.session import cached
 from wickline.sources.requests import ADD, BATCH, decode_requests
 from wickline.sources.results import result_document
 from wickline.sources.topic import Topic
@@ -31,11 +31,8 @@ class Ingest(StreamJob):
 
     def _handle(self, decoded: DataFrame, label: str) -> None:
         with cached(decoded):
-            concurrently(
-                self.spark,
-                lambda: self.topic.publish(accepted_messages(decoded), f"{self.folder}/{label}"),
-                lambda: self.quarantine.append(refusals(decoded), label),
-            )
+            self.topic.publish(accepted_messages(decoded), f"{self.folder}/{label}")
+            self.quarantine.append(refusals(decoded), label)
 
     def result(self) -> DataFrame:
         """What was refused. The accepted candles are on the topic."""
