@@ -64,6 +64,12 @@ def test_one_run_from_arguments(spark, data):
         collector.collect_pairs(spark, data, run_id=1, limit=0)
 
 
+def test_common_coins_are_known_without_a_catalog_table(spark, tmp_path):
+    catalog = collector.list_pairs(spark, str(tmp_path))
+    pairs = pairs_to_fetch(single_run(spark, 1, ["eth", "avax"]), catalog)
+    assert values_of(pairs, "exchange_symbol", "listed") == [("AVAX", False), ("ETHUSDT", True)]
+
+
 def test_unknown_tickers_pass_through_in_upper_case(spark, tables):
     tickers = ["avaxusdt", "AVAX", "USDTTRY", " btc", "straße", "ı"]
     data = tables(pair_catalog=CATALOG, fetch_runs=[(1, at(), tickers, None, None, True)])

@@ -44,7 +44,7 @@ def test_a_request_is_refused_whole_or_forecast_from_its_last_candle(
     ]
     assert all(value is None for row in refused for value in list(row.values())[1:])
     reply, *others = rows_of(json_table(out / "replies").read().orderBy("request_id"))
-    assert len(others) == 5 and reply["message"] == "Forecast from 2 candles"
+    assert len(others) == 5 and reply["message"] == "Forecast from 2 candle(s)"
     assert reply["batch_stats"] == {name: good[name] for name in STATISTICS}
     for name in ("current_price", "predicted_price", "expected_change_pct"):
         assert reply[name] == round(good[name], 2)
@@ -62,6 +62,19 @@ def test_single_candles(spark, tables, serving_dir, predict):
     ]
 
 
+def test_replies_cover_both_routes_and_say_what_is_wrong(spark, tables, serving_dir):
+    single = (9, at(), "/predict/single", json.dumps(wire(close=2.675)))
+    bodies = [{"ohlcv_data": [wire(), wire(high=1.0)]}, {"ohlcv_data": []}, {}]
+    data = tables(api_requests=[*requests("/predict", *bodies), single])
+    replies = forecasts.forecast_response(spark, data, serving_dir)
+    assert values_of(replies, "request_id", "current_price", "message") == [
+        (0, None, "Candle 1 is invalid"),
+        (1, None, "The request holds no candles"),
+        (2, None, "The request breaks the candle schema"),
+        (9, 2.67, "Forecast from 1 candle(s)"),
+    ]
+
+
 def runs_with_replies(direct: bool, **klines_by_run: list) -> dict:
     runs = {int(name.removeprefix("run")): klines for name, klines in klines_by_run.items()}
     return {

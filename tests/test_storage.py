@@ -2,11 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import values_of
+from wickline.operators.incremental import stored_near
 from wickline.storage import workspace
 from wickline.storage.table import Commit, CommitLog, KeyedTable, Table, json_table, open_table
 
@@ -96,6 +98,20 @@ def test_a_table_can_be_opened_without_knowing_its_format_or_key(out, rows):
         assert content(open_table(table.root)) == content(table)
 
 
+def test_stored_times_have_statistics_and_the_session_keeps_its_settings(spark, out):
+    stored = Table(out).append(spark.sql("SELECT timestamp '2024-03-01' AS ts"))
+    (file,) = stored.inputFiles()
+    assert pq.read_metadata(file).row_group(0).column(0).statistics.has_min_max
+    assert all(spark.conf.get(name, None) is None for name in workspace.PARQUET_SETTINGS)
+
+
+def test_one_very_late_row_does_not_widen_what_a_batch_reads(spark, out):
+    days = spark.range(400).select("id", F.timestamp_seconds(F.col("id") * 86_400).alias("ts"))
+    Table(out).append(days)
+    batch = days.where("id = 3 OR id >= 370")
+    assert values_of(stored_near(Table(out), batch, "ts"), "id") == values_of(batch, "id")
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, rows):
     root = workspace.checkpoint_root(spark).removeprefix("file:")
     files = workspace.materialize(rows((1, "a"))).inputFiles()

@@ -85,13 +85,13 @@ class SymbolModels:
         is_short = F.col(_SHELF) == _SHORT_SERIES
         short = _spread(train.where(is_short), "symbol").groupBy("symbol")
         long_symbols = train.where(~is_short).select("symbol").distinct().collect()
-        long = spark.createDataFrame(
-            concurrently(spark, *[partial(fit_long, symbol) for (symbol,) in long_symbols]),
-            "symbol string, folder string",
-        )
-        self.table.replace(
-            short.applyInPandas(fit_short, _SMALL_MODEL).unionByName(long, allowMissingColumns=True)
+        short_models, *saved = concurrently(
+            spark,
+            partial(materialize, short.applyInPandas(fit_short, _SMALL_MODEL)),
+            *[partial(fit_long, symbol) for (symbol,) in long_symbols],
         )
+        long_models = spark.createDataFrame(saved, "symbol string, folder string")
+        self.table.replace(short_models.unionByName(long_models, allowMissingColumns=True))
 
     def load(self, symbol: str) -> Forecaster | dict:
         """One symbol's model: a ``Forecaster``, or the trees for ``small_trees.predict``."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.candles import close_in_range
-from wickline.sources.messages import encode_messages
+from wickline.sources.messages import encode_messages, wire_candle
 from wickline.sources.requests import candle_rows
 
 SCHEMA_ERROR = "schema_error"
@@ -21,15 +21,21 @@ def accepted_messages(decoded: DataFrame) -> DataFrame:
     return encode_messages(candles.where(close_in_range()), "request_id", "idx")
 
 
+def _refused_candle(candle: Column, idx: Column) -> Column:
+    payload = F.to_json(wire_candle(candle["timestamp_text"], candle["symbol"], candle))
+    refusal = F.struct(idx.alias("idx"), candle["symbol"].alias("symbol"), payload.alias("payload"))
+    return F.when(~close_in_range(candle), refusal)
+
+
 def refusals(decoded: DataFrame) -> DataFrame:
-    """Ill-formed requests and, by ``idx``, failed candles, each with its ``reason`` and text."""
-    requests = decoded.where(~F.col("well_formed")).select(
-        "request_id", F.col("body").alias("payload"), F.lit(SCHEMA_ERROR).alias("reason")
-    )
-    failed = candle_rows(decoded.where("well_formed")).where(~close_in_range())
-    candles = encode_messages(failed, "request_id", "idx", "symbol").drop("message_key")
-    return candles.withColumn("reason", F.lit(CLOSE_OUT_OF_RANGE)).unionByName(
-        requests, allowMissingColumns=True
+    """Ill-formed requests and, by ``idx``, failed candles, each with its text and ``reason``."""
+    well_formed, body, nothing = F.col("well_formed"), F.col("body"), F.lit(None)
+    request = F.struct(nothing.alias("idx"), nothing.alias("symbol"), body.alias("payload"))
+    candles = F.array_compact(F.transform("candles", _refused_candle))
+    return decoded.select(
+        "request_id",
+        F.inline(F.when(well_formed, candles).otherwise(F.array(request))),
+        F.when(well_formed, CLOSE_OUT_OF_RANGE).otherwise(SCHEMA_ERROR).alias("reason"),
     )
 
 

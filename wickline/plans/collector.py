@@ -21,7 +21,7 @@ from wickline.sources.exchange import fetch_replies
 from wickline.sources.klines import decode_replies, display_symbol, kline_rows
 from wickline.sources.messages import decode_payloads, encode_messages, message_candles
 from wickline.sources.results import result_document
-from wickline.sources.tables import read_table, read_texts, read_usable_candles
+from wickline.sources.tables import read_catalog, read_table, read_texts, read_usable_candles
 from wickline.sources.topic import FolderTopic
 from wickline.storage.files import Location
 from wickline.storage.table import KeyedTable, Table
@@ -34,7 +34,7 @@ class InvalidRun(ValueError):
 
 def list_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tickers that the collector knows."""
-    return read_table(spark, data_dir, "pair_catalog")
+    return read_catalog(spark, data_dir)
 
 
 def check_fetch_specs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,18 @@ def single_forecast(
     return answers.select("request_id", "status", "symbol", *FORECAST)
 
 
+def forecast_response(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: Boosting = Boosting(),
+) -> DataFrame:
+    """Give both kinds of forecast request their reply as a client gets it: rounded, with a text."""
+    model = serving_model(spark, data_dir, model_dir, settings)
+    decoded = decode_requests(read_texts(spark, data_dir, "api_requests"), PREDICT, PREDICT_SINGLE)
+    return forecast_replies(answer_requests(model, decoded))
+
+
 def symbol_forecasts(
     spark: SparkSession,
     data_dir: str,

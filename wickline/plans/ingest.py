@@ -53,6 +53,12 @@ def ingest_candle_batches(
     return _ingest(decoded, ingest.batch_reports, output_folder(spark, output_dir), topic)
 
 
+def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which requests and candles an ingest would refuse, and why, without publishing."""
+    decoded = decode_requests(read_texts(spark, data_dir, "api_requests"), ADD, BATCH)
+    return ingest.refusals(decoded).drop("payload")
+
+
 def decode_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the topic's messages into typed candles. Writes ``messages`` and ``quarantine``."""
     folder = output_folder(spark, output_dir)

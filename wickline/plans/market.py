@@ -10,7 +10,7 @@ from wickline.models.regimes import assign_regimes
 from wickline.operators import history, market, resample, trends
 from wickline.operators.collector import DEFAULT_CANDLE_LIMIT
 from wickline.operators.features import with_indicators
-from wickline.sources.tables import read_table, read_usable_candles
+from wickline.sources.tables import read_catalog, read_table, read_usable_candles
 
 
 def symbol_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,7 @@ def top_movers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFram
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each symbol's hourly returns to those of every catalog pair."""
-    catalog = read_table(spark, data_dir, "pair_catalog")
-    benchmarks = catalog.select(F.col("display_symbol").alias("symbol"))
+    benchmarks = read_catalog(spark, data_dir).select(F.col("display_symbol").alias("symbol"))
     return market.benchmark_correlations(read_usable_candles(spark, data_dir), benchmarks)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -44,6 +44,19 @@ def build_session(app_name: str = "wickline") -> SparkSession:
     return configure(builder.getOrCreate())
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply those settings that the user has left open, for the duration of a ``with`` block."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row, however often it is used.
 

@@ -48,7 +48,7 @@ def forecast_replies(answers: DataFrame) -> DataFrame:
     """The reply to each answered request: prices and change rounded, statistics as they are."""
     status = F.col("status")
     message = (
-        F.when(status == "success", F.format_string("Forecast from %d candles", "num_messages"))
+        F.when(status == "success", F.format_string("Forecast from %d candle(s)", "num_messages"))
         .when(status == "invalid", F.format_string("Candle %d is invalid", "bad_idx"))
         .when(status == "empty", "The request holds no candles")
         .otherwise("The request breaks the candle schema")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.candles import NUMBERS, is_usable
-from wickline.session import configure
+from wickline.session import configure, estimated_bytes
 from wickline.storage.files import Location
 
 SCHEMAS = {
@@ -36,6 +36,22 @@ SCHEMAS = {
     ),
 }
 
+# The tickers that the collector knows without a catalog table, with their coins' names.
+COMMON_COINS = {
+    "BTC": "Bitcoin",
+    "ETH": "Ethereum",
+    "XRP": "Ripple",
+    "BNB": "Binance Coin",
+    "ADA": "Cardano",
+    "SOL": "Solana",
+    "DOGE": "Dogecoin",
+    "LTC": "Litecoin",
+    "DOT": "Polkadot",
+    "LINK": "Chainlink",
+    "UNI": "Uniswap",
+    "MATIC": "Polygon",
+}
+
 _MIN_TASK_BYTES = 256 * 1024
 _ROW_GROUP_BYTES = 32 * 1024 * 1024
 
@@ -49,21 +65,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of JSON or CSV texts that is about to be parsed.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table out to the cores by its first column, its id. A large one stays as it is.
 
-    Parsing costs far more than reading. A table too small to give each core a row group of its
-    own is therefore spread out first; a large one needs no shuffle.
+    A table of only a few row groups would otherwise be parsed by only a few tasks.
     """
-    rows = read_table(spark, data_dir, name)
-    size = Location(spark, table_path(data_dir, name)).size()
-    cores = spark.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)
     if tasks > 1 and size < cores * _ROW_GROUP_BYTES:
         return rows.repartition(tasks, rows.columns[0])
     return rows
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of JSON or CSV texts, which cost far more to parse than to read."""
+    return spread(read_table(spark, data_dir, name))
+
+
+def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``pair_catalog`` table or, where there is none, the ``COMMON_COINS`` against USDT."""
+    if Location(spark, table_path(data_dir, "pair_catalog")).exists():
+        return read_table(spark, data_dir, "pair_catalog")
+    pairs = [(coin, f"{coin}USDT", f"{coin}/USDT", name) for coin, name in COMMON_COINS.items()]
+    return configure(spark).createDataFrame(pairs, SCHEMAS["pair_catalog"])
+
+
 def read_usable_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored candles that analyses and models may use, repeats included."""
     candles = read_table(spark, data_dir, "candles")

@@ -6,6 +6,7 @@ the ``topic_messages`` table.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from hashlib import sha256
 from typing import Protocol
 
@@ -111,7 +112,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector, ``spark-sql-kafka-0-10``.
 
-    Spark delivers to Kafka at least once: a retried task sends its messages again.
+    Spark delivers to Kafka at least once: a retried task sends its messages again. A new
+    consumer starts at the latest offset. ``options`` go to the connector, for example
+    ``kafka.acks``, ``startingOffsets``, ``maxOffsetsPerTrigger`` or ``minPartitions``.
     """
 
     def __init__(
@@ -119,16 +122,15 @@ class KafkaTopic:
         spark: SparkSession,
         bootstrap_servers: str,
         name: str = DEFAULT_TOPIC,
-        starting_offsets: str = "latest",
+        options: Mapping[str, str] | None = None,
     ):
         self._spark = spark
         self._name = name
-        self._starting_offsets = starting_offsets
-        self._connection = {"kafka.bootstrap.servers": bootstrap_servers}
+        self._options = {"kafka.bootstrap.servers": bootstrap_servers, **(options or {})}
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         records = messages.select("message_key", "payload").toDF("key", "value")
-        records.write.format("kafka").options(topic=self._name, **self._connection).save()
+        records.write.format("kafka").options(topic=self._name, **self._options).save()
 
     def backfill(self, candles: DataFrame) -> DataFrame:
         """Only one producer at a time can keep a key's order, so long series go slice by slice."""
@@ -140,7 +142,5 @@ class KafkaTopic:
         return encode_stored(slices)
 
     def stream(self) -> DataFrame:
-        source = self._spark.readStream.format("kafka").options(
-            subscribe=self._name, startingOffsets=self._starting_offsets, **self._connection
-        )
-        return from_kafka_records(source.load())
+        options = {"subscribe": self._name, "startingOffsets": "latest", **self._options}
+        return from_kafka_records(self._spark.readStream.format("kafka").options(**options).load())

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wickline.session import with_defaults
 from wickline.storage.files import Location
+from wickline.storage.workspace import PARQUET_SETTINGS
 
 _COMMIT_NUMBER = "_commit"
 _CACHED_COMMITS = 10_000
@@ -130,7 +132,8 @@ class Table:
             rows.write.format("noop").mode("append").save()
             return self._load([previous])
         folder = self.root.fresh("data")
-        rows.write.save(folder.path, self._format, partitionBy=partition_by, **self._options)
+        with with_defaults(rows.sparkSession, PARQUET_SETTINGS):
+            rows.write.save(folder.path, self._format, partitionBy=partition_by, **self._options)
         commit = Commit(folder.name, replaces, label, rows.schema.jsonValue(), self._layout)
         self._log.add(commit, number)
         return self._load([commit])

@@ -7,10 +7,14 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.session import with_defaults
 from wickline.storage.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark's default encoding of times has no statistics, so a scan could skip nothing by time.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _scratch_paths: dict[tuple[str, str], str] = {}
 _scratch_lock = Lock()
 
@@ -58,5 +62,6 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch(spark).fresh("rows").path
-    rows.write.parquet(path, partitionBy=partition_by)
+    with with_defaults(spark, PARQUET_SETTINGS):
+        rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

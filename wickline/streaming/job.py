@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.session import cached, configure
+from wickline.session import cached, configure, with_defaults
 from wickline.sources.messages import decode_payloads, message_candles, refused_messages
 from wickline.storage.files import Location
 from wickline.storage.table import Table
@@ -18,8 +17,6 @@ from wickline.storage.workspace import runs_locally
 
 DEFAULT_TRIGGER = "10 seconds"
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class OutOfOrderInput(RuntimeError):
     """Messages came so far out of arrival order that their windows were already closed."""
@@ -35,17 +32,16 @@ class Flow:
     output_mode: str = "append"
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On one machine, replace Spark's default of 200 state stores, which never coalesce."""
-    adjust = runs_locally(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
-    if adjust:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if adjust:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
+def _stream_settings(spark: SparkSession) -> dict[str, object]:
+    """What a query takes along when it starts.
+
+    Sessions are merged before the shuffle, or all messages of a busy symbol would go to one
+    task. State stores never coalesce, so one machine gets one per core rather than 200.
+    """
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
+    if runs_locally(spark):
+        return {**settings, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    return settings
 
 
 def _dropped_rows(query: StreamingQuery) -> int:
@@ -78,7 +74,7 @@ class StreamJob(ABC):
     ) -> list[StreamingQuery]:
         """Run a batch ``every`` so often or, with None, until the input now there is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_partitions(self.spark):
+        with with_defaults(self.spark, _stream_settings(self.spark)):
             return [self._start(flow, trigger) for flow in self.flows(*streams)]
 
     def catch_up(self, *streams: DataFrame) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wickline.functions.statistics import quantiles
 from wickline.functions.times import DAY, shifted
 from wickline.sources.messages import HEARTBEAT
+from wickline.sources.tables import spread
 from wickline.sources.topic import Inbox
 from wickline.storage.files import Location
 from wickline.streaming.job import StreamJob
@@ -40,8 +41,8 @@ class Feed:
         self._inbox, self._staged = Inbox(folder), folder / "staged"
         if not self._staged.exists():
             number = _batch_number(archive, arrival, min_batches)
-            draft = folder.fresh("rows")
-            archive.withColumn("batch", number).write.parquet(draft.path, partitionBy="batch")
+            numbered, draft = spread(archive).withColumn("batch", number), folder.fresh("rows")
+            numbered.write.parquet(draft.path, partitionBy="batch")
             draft.move_to(self._staged)
         staged = [name.partition("=")[2] for name in self._staged.names() if "=" in name]
         self._waiting = sorted(map(int, staged))

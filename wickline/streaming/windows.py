@@ -115,10 +115,6 @@ class FeedSessions(WindowJob):
     """The periods in which each symbol's messages kept coming."""
 
     def aggregate(self, records: DataFrame) -> DataFrame:
-        # Without this, every message of a busy symbol would be shuffled to the same task.
-        self.spark.conf.set(
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", True
-        )
         sessions = self.by_arrival(records).groupBy(
             "symbol", F.session_window("arrived_at", MAX_SILENCE)
         )
