@@ -1,7 +1,10 @@
 """Decoding of JSON and CSV texts. The broken texts here are made up for the tests."""
 
+import csv
 import json
 import math
+from collections.abc import Iterator
+from contextlib import suppress
 
 from tests.building import START, at, document, kline, wire
 from tests.comparing import assert_same_rows, rows_of, sql_rows, values_of
@@ -9,6 +12,7 @@ from wickline.functions.candles import NUMBERS
 from wickline.plans import collector, history, ingest, results
 from wickline.settings import CsvFormat
 from wickline.sources.results import parse_documents, read_result_files, readable
+from wickline.sources.tables import read_table
 from wickline.storage.table import Table
 
 
@@ -201,3 +205,21 @@ def test_result_files_on_disk(spark, tmp_path):
     assert values_of(documents, "request_id", "file_name", "current_price") == [
         (4, "batch_1.json", 12.5)
     ]
+
+
+def candle_lines(text: str) -> Iterator[tuple]:
+    """The usable lines of a CSV text according to Python's own reader."""
+    header, *lines = [next(csv.reader([line]), []) for line in text.lstrip("\ufeff").split("\n")]
+    for line_no, cells in enumerate(lines, 2):
+        with suppress(KeyError, ValueError):
+            fields = dict(zip(header, cells, strict=True))
+            values = [float(fields[name]) for name in NUMBERS]
+            if all(map(math.isfinite, values)):
+                yield line_no, fields.get("symbol") or None, *values
+
+
+def test_the_sample_csv_files_read_as_python_reads_them(spark, large_data):
+    files = values_of(read_table(spark, large_data, "history_files"), "file_id", "file_text")
+    expected = [(file_id, *line) for file_id, text in files for line in candle_lines(text or "")]
+    loaded = history.load_history_csv(spark, large_data)
+    assert values_of(loaded, "file_id", "line_no", "symbol", *NUMBERS) == expected

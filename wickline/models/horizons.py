@@ -73,9 +73,10 @@ def with_bands(model: Forecaster, rows: DataFrame, percent: int = 90) -> DataFra
         "symbol", "seq", F.abs(predicted - F.col("label")).alias("width")
     )
     ranked = Series.cut(errors, order=("width", "seq")).numbered(errors)
-    widths = ranked.where(F.col(POSITION) == whole_quotient(F.col(LENGTH) * percent - 1, 100))
+    at_percentile = F.col(POSITION) == whole_quotient(F.col(LENGTH) * percent - 1, 100)
+    widths = materialize(ranked.where(at_percentile).select("symbol", "width"))
     width = F.when(F.col("phase") == "evaluate", F.col("width"))
-    return scored.join(widths.select("symbol", "width"), "symbol", "left").select(
+    return scored.join(widths, "symbol", "left").select(
         *scored.columns,
         (predicted - width).alias("lower_price"),
         (predicted + width).alias("upper_price"),

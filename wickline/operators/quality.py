@@ -11,7 +11,7 @@ from wickline.functions.statistics import named_percentiles
 from wickline.functions.times import DAY, SECOND, bucket_start, micros_between
 from wickline.operators.collector import MAX_CANDLE_LIMIT
 from wickline.operators.resample import in_buckets
-from wickline.operators.series import Series
+from wickline.operators.series import SLICE, Series
 
 # 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -48,23 +48,29 @@ def daily_faults(candles: DataFrame, late_after: int = DAY) -> DataFrame:
 
 
 def gaps(candles: DataFrame) -> DataFrame:
-    """The holes in each symbol's history, measured in its most frequent step between candles."""
+    """The holes in each symbol's history, measured in its most frequent step between candles.
+
+    The step is handed to each of the symbol's slices, so the candles aren't shuffled again.
+    """
     times = candles.select("symbol", "ts", "seq")
+    series = Series.cut(times)
     steps = (
-        Series.cut(times)
-        .with_neighbours(times, {"after_ts": F.lag("ts")})
+        series.with_neighbours(times, {"after_ts": F.lag("ts")})
         .withColumn("distance", micros_between("after_ts", "ts"))
         .where(F.col("distance") > 0)
     )
     usual = (
         steps.groupBy("symbol", "distance")
-        .count()
+        .agg(F.count("*").alias("count"), F.max(SLICE).alias("last_slice"))
         .groupBy("symbol")
-        .agg(F.min_by("distance", F.struct(-F.col("count"), "distance")).alias("step_us"))
+        .agg(
+            F.min_by("distance", F.struct(-F.col("count"), "distance")).alias("step_us"),
+            F.explode(F.sequence(F.lit(0), F.max("last_slice"))).alias(SLICE),
+        )
     )
     missing = whole_quotient(F.col("distance"), F.col("step_us")) - 1
     return (
-        steps.join(usual, "symbol")
+        steps.join(usual, series.slice_keys)
         .where(missing > 0)
         .select(
             "symbol",

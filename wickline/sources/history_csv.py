@@ -112,7 +112,10 @@ def load_history(files: DataFrame, folder: Location, dialect: CsvFormat = CsvFor
 def read_history_files(
     spark: SparkSession, path: str, dialect: CsvFormat = CsvFormat()
 ) -> DataFrame:
-    """The CSV files at or below a path, in the shape of the ``history_files`` table."""
+    """The CSV files at or below a path, in the shape of the ``history_files`` table.
+
+    A file becomes one value, so a long history must come in many files, as ``CsvExport`` writes it.
+    """
     reader = configure(spark).read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
     return reader.load(path, "binaryFile").select(
         F.xxhash64("path").alias("file_id"),
