@@ -14,11 +14,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wickline.functions.candles import NUMBERS
+from wickline.operators.series import SLICE_ROWS_SETTING
 from wickline.sources.tables import SCHEMAS
 
 START = datetime(2024, 2, 26)
 ODD_SYMBOLS = ("", " HOT/USDT", "hot/usdt", 'A,"b"', "ŻØ／USDT", "\U0001f680", "L" * 300)
 
+# Makes jobs cut even these short series, as they would cut long ones on a cluster.
+TINY_SLICES = {SLICE_ROWS_SETTING: 25}
+
 
 def at(minutes: float = 0, **more: float) -> datetime:
     return START + timedelta(minutes=minutes, **more)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -80,3 +82,15 @@ def in_series(rows: list[dict]) -> dict[str, list[dict]]:
     """Each symbol's rows by time and sequence number."""
     ordered = sorted(rows, key=lambda row: (row["ts"], row["seq"]))
     return {symbol: series for (symbol,), series in grouped(ordered, "symbol").items()}
+
+
+def side_by_side(request, run: Callable[[str], DataFrame]) -> dict[str, Future[list[dict]]]:
+    """For a fixture: the rows of ``run(name)`` for each selected test that uses the fixture.
+
+    A job on a few rows mostly waits, so running several at once saves minutes. A job's error
+    is raised in the test that asks for its result.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in users]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda name=name: rows_of(run(name))) for name in names}

@@ -7,13 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.building import csv_text, odd_tables, wave, write_tables
+from tests.building import TINY_SLICES, csv_text, odd_tables, wave, write_tables
 from tests.comparing import values_of
 from wickline.functions.indicators import FEATURES
 from wickline.models.store import ModelStore
-from wickline.operators.series import SLICE_ROWS_SETTING
 from wickline.plans.trained import start_forecaster
-from wickline.session import APPLICATION_SETTINGS, configure
+from wickline.session import APPLICATION_SETTINGS, configure, with_defaults
 from wickline.settings import Boosting
 from wickline.storage.files import Location
 
@@ -75,10 +74,8 @@ def out(spark, tmp_path) -> Location:
 
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
-    """Cut series as a cluster would, although they are short."""
-    spark.conf.set(SLICE_ROWS_SETTING, 25)
-    yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    with with_defaults(spark, TINY_SLICES):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -6,10 +6,11 @@ import math
 from collections.abc import Iterator
 from contextlib import suppress
 
-from tests.building import START, at, document, kline, wire
+from tests.building import START, at, csv_text, document, kline, wave, wire
 from tests.comparing import assert_same_rows, rows_of, sql_rows, values_of
 from wickline.functions.candles import NUMBERS
 from wickline.plans import collector, history, ingest, results
+from wickline.session import with_defaults
 from wickline.settings import CsvFormat
 from wickline.sources.results import parse_documents, read_result_files, readable
 from wickline.sources.tables import read_table
@@ -179,6 +180,17 @@ def test_csv_files_on_disk_in_another_dialect(spark, tables, tmp_path):
     assert values_of(rows, "line_no", "symbol", "volume") == [(2, "É|'x'", 5), (3, "B", 6)]
 
 
+def test_a_file_that_is_read_in_many_blocks_keeps_its_header_and_line_numbers(spark, tables, out):
+    text = "\ufeff" + csv_text(wave(300)).replace("52.0\n", "52.0\r\n\n").replace(",53.0", "")
+    (out / "long.csv").create_text(text)
+    data = tables(history_files=[(1, "long.csv", text)])
+    with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        from_disk = history.load_history_csv(spark, data, csv_path=out.path)
+    assert from_disk.count() > 250
+    from_table = history.load_history_csv(spark, data)
+    assert_same_rows(from_disk.drop("file_id"), from_table.drop("file_id"))
+
+
 def test_an_unreadable_value_leaves_the_rest_of_its_document(spark, tables):
     documents = [
         {"batch_id": 7, "batch_statistics": [1], "prediction": {"symbol": " A ", "x": {}}},

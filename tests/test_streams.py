@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.building import at, document, lone_features, message, wire
-from tests.comparing import assert_same_rows, grouped, rows_of, sql_rows, values_of
+from tests.comparing import assert_same_rows, grouped, rows_of, side_by_side, sql_rows, values_of
 from wickline.cli import jobs
 from wickline.functions.candles import STATISTICS
 from wickline.models.forecaster import NoTrainingRows
@@ -16,7 +16,8 @@ from wickline.plans import sql, streams
 from wickline.sources.messages import HEARTBEAT
 from wickline.sources.tables import SCHEMAS, read_table
 from wickline.sources.topic import Inbox
-from wickline.storage.table import CommitLog, Table, json_table
+from wickline.storage.files import Location
+from wickline.storage.table import Table, json_table
 from wickline.streaming.candles import DistinctCandles
 from wickline.streaming.job import OutOfOrderInput
 from wickline.streaming.outcomes import LiveOutcomes
@@ -25,23 +26,47 @@ from wickline.streaming.windows import BatchStatistics
 JOBS = {n: job for n, job in jobs().items() if n in sql.names() and n.startswith("stream_")}
 
 
-@pytest.fixture
-def stopping_once(monkeypatch):
+@pytest.fixture(scope="module")
+def stopping_once(spark):
     """Run a job, stop it right after its second batch has written to a table, and run it again."""
-    add = CommitLog.add
+    create_text, doomed = Location.create_text, set()
 
-    def add_and_stop(log, commit, number):
-        add(log, commit, number)
-        if commit.label and commit.label.endswith("-1"):
+    def create_and_stop(file: Location, text: str) -> None:
+        create_text(file, text)
+        if str(Path(file.path).parents[2]) in doomed and json.loads(text)["label"].endswith("-1"):
             raise ConnectionError("made-up loss of the machine")
 
-    def run(job, *arguments, **options):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(CommitLog, "add", add_and_stop)
-            job(*arguments, **options)
-        return job(*arguments, **options)
+    def run(job, data_dir: str, output_dir: str, **options):
+        doomed.add(output_dir)
+        with pytest.raises(StreamingQueryException, match="made-up loss"):
+            job(spark, data_dir, output_dir, **options)
+        doomed.remove(output_dir)
+        return job(spark, data_dir, output_dir, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "create_text", create_and_stop)
+        yield run
+
+
+@pytest.fixture(scope="module")
+def hard_data(small_data, odd_data):
+    """The odd tables for every job whose input they hold."""
+    return lambda name: small_data if name == "stream_ingest" else odd_data
+
+
+@pytest.fixture(scope="module")
+def uncut_results(request, spark, small_data):
+    return side_by_side(request, lambda name: JOBS[name](spark, small_data, batches=1))
+
+
+@pytest.fixture(scope="module")
+def resumed_results(request, hard_data, stopping_once, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("resumed")
+
+    def run(name: str):
+        return stopping_once(JOBS[name], hard_data(name), str(folder / name), batches=3)
 
-    return run
+    return side_by_side(request, run)
 
 
 @pytest.fixture
@@ -59,15 +84,13 @@ def inbox(spark, tables, out):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_in_one_batch(spark, small_data, name):
-    assert_same_rows(JOBS[name](spark, small_data, batches=1), sql_rows(small_data, name))
+def test_in_one_batch(uncut_results, small_data, name):
+    assert_same_rows(uncut_results[name].result(), sql_rows(small_data, name))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_in_three_batches_with_a_stop(spark, small_data, odd_data, out, stopping_once, name):
-    data = small_data if name == "stream_ingest" else odd_data
-    result = stopping_once(JOBS[name], spark, data, out.path, batches=3)
-    assert_same_rows(result, sql_rows(data, name))
+def test_in_three_batches_with_a_stop(resumed_results, hard_data, name):
+    assert_same_rows(resumed_results[name].result(), sql_rows(hard_data(name), name))
 
 
 def test_indicators_of_a_symbol_that_is_cut_into_slices(spark, odd_data, tiny_slices):
@@ -170,10 +193,9 @@ def assert_one_document_each(rows: list[dict], out) -> None:
     assert_same_rows(written, rounded)
 
 
-def test_one_forecast_for_every_ten_seconds(
-    spark, odd_data, out, serving_dir, stopping_once, predict
-):
-    rows = rows_of(stopping_once(streams.stream_forecast, spark, odd_data, out.path, serving_dir))
+def test_one_forecast_for_every_ten_seconds(odd_data, out, serving_dir, stopping_once, predict):
+    forecasts = stopping_once(streams.stream_forecast, odd_data, out.path, model_dir=serving_dir)
+    rows = rows_of(forecasts)
     messages = [
         m | {"batch_start": m["arrived_at"] - (m["arrived_at"] - at()) % timedelta(seconds=10)}
         for m in sql_rows(odd_data, "message_candles")

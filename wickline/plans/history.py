@@ -11,7 +11,7 @@ from wickline.operators.incremental import stored_near
 from wickline.operators.ingest import CLOSE_OUT_OF_RANGE
 from wickline.session import cached, concurrently
 from wickline.settings import CsvFormat, Limits
-from wickline.sources.history_csv import CsvExport, load_history, read_history_files
+from wickline.sources.history_csv import CsvExport, load_history
 from wickline.sources.messages import decode_payloads, refused_messages
 from wickline.sources.tables import read_table, read_texts, read_usable_candles
 from wickline.sources.topic import FolderTopic, Topic
@@ -27,11 +27,7 @@ def load_history_csv(
     dialect: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Read the CSV history, or the files at ``csv_path``. Writes ``lines`` and ``quarantine``."""
-    if csv_path:
-        files = read_history_files(spark, csv_path, dialect)
-    else:
-        files = read_texts(spark, data_dir, "history_files")
-    return load_history(files, output_folder(spark, output_dir), dialect)
+    return load_history(spark, data_dir, output_folder(spark, output_dir), csv_path, dialect)
 
 
 def export_history_csv(

@@ -13,7 +13,7 @@ from wickline.operators.features import TRAIN, in_split, labelled
 from wickline.operators.series import Series
 from wickline.settings import Boosting
 from wickline.sources.history_csv import load_history
-from wickline.sources.tables import read_texts, read_usable_candles, table_path
+from wickline.sources.tables import read_usable_candles, table_path
 from wickline.storage.files import Location
 from wickline.storage.workspace import materialize, output_folder, scratch
 
@@ -30,9 +30,11 @@ def model_store(
     return ModelStore(scratch(spark) / f"models-{sha256(recipe.encode()).hexdigest()}")
 
 
-def csv_rows(files: DataFrame, folder: Location) -> DataFrame:
-    """The labelled rows of CSV texts. Each file is one series, in the order of its lines."""
-    lines = load_history(files, folder).drop("symbol", "ts")
+def csv_rows(
+    spark: SparkSession, data_dir: str, folder: Location, csv_path: str | None = None
+) -> DataFrame:
+    """The labelled rows of the CSV history. Each file is one series, in the order of its lines."""
+    lines = load_history(spark, data_dir, folder, csv_path).drop("symbol", "ts")
     series = Series.cut(lines, ("file_id",), ("line_no",), lookback=CLOSE_LOOKBACK)
     return materialize(labelled(lines, series))
 
@@ -54,8 +56,8 @@ def start_forecaster(
     """
 
     def train() -> Forecaster:
-        files = read_texts(spark, data_dir, "history_files")
-        return fit_csv_rows(csv_rows(files, output_folder(spark, model_dir) / "input"), settings)
+        rows = csv_rows(spark, data_dir, output_folder(spark, model_dir) / "input")
+        return fit_csv_rows(rows, settings)
 
     store = model_store(spark, model_dir, table_path(data_dir, "history_files"), settings)
     return store.load_or_train(train)

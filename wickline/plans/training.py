@@ -23,8 +23,7 @@ from wickline.plans.trained import (
 )
 from wickline.session import concurrently
 from wickline.settings import Boosting
-from wickline.sources.history_csv import read_history_files
-from wickline.sources.tables import read_texts, table_path
+from wickline.sources.tables import table_path
 from wickline.storage.table import Table
 from wickline.storage.workspace import materialize, output_folder
 
@@ -45,11 +44,7 @@ def train_from_csv(
     Writes each split's errors to ``report``, and unusable files and lines to ``quarantine``.
     """
     folder = output_folder(spark, output_dir)
-    if csv_path:
-        files = read_history_files(spark, csv_path)
-    else:
-        files = read_texts(spark, data_dir, "history_files")
-    rows = csv_rows(files, folder)
+    rows = csv_rows(spark, data_dir, folder, csv_path)
     model = fit_csv_rows(rows, settings)
     source = csv_path or table_path(data_dir, "history_files")
     model_store(spark, model_dir, source, settings).save(model)

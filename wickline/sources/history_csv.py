@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.candles import NUMBERS, numbers_are_finite
 from wickline.functions.numbers import all_of, spell_decimals
 from wickline.functions.times import format_iso, parse_iso
+from wickline.operators.series import so_far
 from wickline.session import configure, evaluate_once
 from wickline.settings import CsvFormat
+from wickline.sources.tables import read_texts
 from wickline.storage.files import Location
 from wickline.storage.table import Table
 from wickline.storage.workspace import materialize
 
 HEADER = ("timestamp", "symbol", *NUMBERS)
 
-# Keeps every exported file small enough to be read by one task, or as one text.
+# Keeps every exported file small enough to be read back by one task.
 MAX_LINES_PER_FILE = 250_000
 
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 _LINE_END = r"\r?\n"
+_LAYOUT = ("places", "width", "fault")
 
 
 def _split_fields(line: Column, dialect: CsvFormat) -> Column:
@@ -41,41 +44,72 @@ def _unquoted(field: Column, dialect: CsvFormat) -> Column:
     return F.when(is_quoted, inner).otherwise(field)
 
 
-def _data_lines(files: DataFrame, dialect: CsvFormat) -> DataFrame:
-    """One row per line after a header, with the ``places`` of the ``HEADER`` columns in it.
-
-    A file that cannot be used gives a single row, for its first line, with a ``file_fault``.
-    """
-    lines, names = F.col("lines"), F.col("names")
-    header = F.regexp_replace(F.get(lines, 0), _BYTE_ORDER_MARK, "")
-    files = evaluate_once(files, lines=F.split("file_text", _LINE_END))
-    files = evaluate_once(
-        files, names=F.transform(_split_fields(header, dialect), lambda f: _unquoted(f, dialect))
-    )
+def _with_layout(files: DataFrame, first_line: Column, dialect: CsvFormat) -> DataFrame:
+    """Add what a header says: the ``places`` of the columns, the ``width`` and any ``fault``."""
+    header = _split_fields(F.regexp_replace(first_line, _BYTE_ORDER_MARK, ""), dialect)
+    named = evaluate_once(files, names=F.transform(header, lambda name: _unquoted(name, dialect)))
+    names = F.col("names")
     has_numbers = all_of(F.array_contains(names, name) for name in NUMBERS)
-    files = evaluate_once(
-        files,
+    return evaluate_once(
+        named,
         places=F.struct(*[(F.array_position(names, n) - 1).cast("int").alias(n) for n in HEADER]),
         width=F.size(names),
-        file_fault=F.when(lines.isNull(), "no_text").when(~has_numbers, "missing_column"),
+        fault=F.when(names.isNull(), "no_text").when(~has_numbers, "missing_column"),
+    )
+
+
+def _lines_of_texts(files: DataFrame, dialect: CsvFormat) -> DataFrame:
+    """The numbered lines of each ``file_text``, with their file's layout."""
+    split = evaluate_once(files, lines=F.split("file_text", _LINE_END))
+    listed = F.posexplode_outer("lines").alias("place", "line")
+    lines = _with_layout(split, F.get("lines", 0), dialect).select("file_id", *_LAYOUT, listed)
+    return lines.withColumn("line_no", F.coalesce("place", F.lit(0)) + 1)
+
+
+def _lines_of_files(spark: SparkSession, path: str, dialect: CsvFormat) -> DataFrame:
+    """The same for the CSV files at or below a path, of which a large one is read by many tasks.
+
+    Each task numbers the lines of its blocks, and one summary per block supplies the rest: the
+    number of lines before it, and the header. The encoding must be a superset of ASCII.
+    """
+    texts = spark.read.text(path, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    lines = materialize(
+        texts.select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("counter"),
+            F.decode(F.col("value").cast("binary"), dialect.encoding).alias("line"),
+        )
+    )
+    summaries = lines.groupBy("file_id", "block").agg(
+        F.count("*").alias("length"),
+        F.max("counter").alias("last_counter"),
+        F.min_by("line", "counter").alias("first_line"),
     )
-    usable = F.col("file_fault").isNull()
-    listed = F.posexplode(F.when(usable, lines).otherwise(F.array(header))).alias("place", "line")
-    return (
-        files.select("file_id", "places", "width", "file_fault", listed)
-        .where(~usable | ((F.col("place") > 0) & (F.col("line") != "")))
-        .withColumn("line_no", F.col("place") + 1)
+    in_file = so_far(Window.partitionBy("file_id").orderBy("block"))
+    blocks = summaries.withColumns(
+        {
+            "header": F.first("first_line").over(in_file),
+            "shift": F.sum("length").over(in_file) - F.col("last_counter"),
+        }
+    )
+    described = _with_layout(blocks, F.col("header"), dialect)
+    located = lines.join(
+        materialize(described.select("file_id", "block", "shift", *_LAYOUT)), ["file_id", "block"]
     )
+    return located.withColumn("line_no", F.col("counter") + F.col("shift"))
 
 
-def parse_history(files: DataFrame, dialect: CsvFormat = CsvFormat()) -> DataFrame:
-    """Turn ``file_id`` and ``file_text`` into one row per non-blank line after the header.
+def _parse(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
+    """One row per non-blank line after a usable header, and one for each unusable header.
 
-    A usable line has ``symbol``, ``ts`` and the five numbers. Any other, like an unusable file,
-    has a ``reason`` and keeps its text in ``line``. Spark's CSV reader cannot do this: it binds
-    all files by position to one header, and it does not number lines.
+    A usable line has ``symbol``, ``ts`` and the five numbers. Any other has a ``reason`` and
+    keeps its text in ``line``.
     """
-    lines = evaluate_once(_data_lines(files, dialect), fields=_split_fields(F.col("line"), dialect))
+    is_header = F.col("line_no") == 1
+    is_data = ~is_header & (F.col("line") != "")
+    lines = lines.where(F.when(F.col("fault").isNull(), is_data).otherwise(is_header))
+    lines = evaluate_once(lines, fields=_split_fields(F.col("line"), dialect))
     cells = {name: _unquoted(F.get("fields", F.col("places")[name]), dialect) for name in HEADER}
     lines = evaluate_once(
         lines,
@@ -88,7 +122,7 @@ def parse_history(files: DataFrame, dialect: CsvFormat = CsvFormat()) -> DataFra
     line_fault = F.when(F.size("fields") != F.col("width"), "wrong_field_count").when(
         ~(numbers_are_finite() & spell_decimals(texts.values())), "bad_number"
     )
-    return evaluate_once(lines, reason=F.coalesce("file_fault", line_fault)).select(
+    return evaluate_once(lines, reason=F.coalesce("fault", line_fault)).select(
         "file_id",
         "line_no",
         F.nullif(F.col("symbol"), F.lit("")).alias("symbol"),
@@ -99,9 +133,23 @@ def parse_history(files: DataFrame, dialect: CsvFormat = CsvFormat()) -> DataFra
     )
 
 
-def load_history(files: DataFrame, folder: Location, dialect: CsvFormat = CsvFormat()) -> DataFrame:
-    """Parse CSV texts, put what is unusable into ``quarantine`` and return the candle rows."""
-    parsed = Table(folder / "lines").replace(parse_history(files, dialect))
+def load_history(
+    spark: SparkSession,
+    data_dir: str,
+    folder: Location,
+    csv_path: str | None = None,
+    dialect: CsvFormat = CsvFormat(),
+) -> DataFrame:
+    """The candle rows of the ``history_files`` table or, if given, of the files at ``csv_path``.
+
+    What is unusable goes to ``quarantine`` in the folder. Spark's CSV reader cannot do this
+    job: it binds all files by position to one header, and it does not number lines.
+    """
+    if csv_path:
+        lines = _lines_of_files(configure(spark), csv_path, dialect)
+    else:
+        lines = _lines_of_texts(read_texts(spark, data_dir, "history_files"), dialect)
+    parsed = Table(folder / "lines").replace(_parse(lines, dialect))
     refused = F.col("reason").isNotNull()
     Table(folder / "quarantine").replace(
         parsed.where(refused).select("file_id", "line_no", "reason", "line")
@@ -109,21 +157,6 @@ def load_history(files: DataFrame, folder: Location, dialect: CsvFormat = CsvFor
     return parsed.where(~refused).drop("reason", "line")
 
 
-def read_history_files(
-    spark: SparkSession, path: str, dialect: CsvFormat = CsvFormat()
-) -> DataFrame:
-    """The CSV files at or below a path, in the shape of the ``history_files`` table.
-
-    A file becomes one value, so a long history must come in many files, as ``CsvExport`` writes it.
-    """
-    reader = configure(spark).read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return reader.load(path, "binaryFile").select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.decode("content", dialect.encoding).alias("file_text"),
-    )
-
-
 class CsvExport:
     """The candle history as CSV files with headers, in a folder of its own for each symbol."""
 
