@@ -11,6 +11,7 @@ from tests.comparing import values_of
 from wickline.operators.collector import pairs_to_fetch, single_run
 from wickline.plans import collector
 from wickline.sources.exchange import fetch_replies
+from wickline.sources.topic import FolderTopic
 from wickline.storage.table import Table
 
 CATALOG = [("BTC", "BTCUSDT", "BTC/USDT", "Made-up coin")]
@@ -57,8 +58,10 @@ def test_a_collection_accounts_for_every_run_and_pair(spark, data, out):
     assert (run_id, json.loads(body)) == (1, {"data": pair * 2})
 
 
-def test_one_run_from_arguments(spark, data):
-    candles = collector.collect_pairs(spark, data, run_id=1, pairs=["Btc"], interval="4h", limit=2)
+def test_one_run_from_arguments(spark, data, out):
+    topic = FolderTopic(out)
+    candles = collector.collect_pairs(spark, data, 1, ["Btc"], interval="4h", limit=2, topic=topic)
+    assert values_of(topic.read(), "idx", "message_key") == [(0, "BTC/USDT"), (1, "BTC/USDT")]
     assert values_of(candles, "idx", "close") == [(0, 12), (1, 11)]
     with pytest.raises(collector.InvalidRun, match="bad_limit"):
         collector.collect_pairs(spark, data, run_id=1, limit=0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import values_of
 from wickline.operators.incremental import stored_near
+from wickline.session import with_defaults
 from wickline.storage import workspace
 from wickline.storage.table import Commit, CommitLog, KeyedTable, Table, json_table, open_table
 
@@ -109,7 +110,18 @@ def test_one_very_late_row_does_not_widen_what_a_batch_reads(spark, out):
     days = spark.range(400).select("id", F.timestamp_seconds(F.col("id") * 86_400).alias("ts"))
     Table(out).append(days)
     batch = days.where("id = 3 OR id >= 370")
-    assert values_of(stored_near(Table(out), batch, "ts"), "id") == values_of(batch, "id")
+    assert values_of(stored_near(Table(out, time="ts"), batch), "id") == values_of(batch, "id")
+
+
+def test_compaction_leaves_files_that_cover_separate_times(spark, out):
+    table = Table(out, time="ts")
+    for first in (0, 1):
+        table.append(spark.range(first, 400, 2).select(F.timestamp_seconds("id").alias("ts")))
+    with with_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        table.compact()
+    files = table.read().groupBy("_metadata.file_name").agg(F.min("ts"), F.max("ts"))
+    ends = [end for span in values_of(files, "min(ts)", "max(ts)") for end in span]
+    assert len(ends) > 2 and ends == sorted(ends)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, rows):

@@ -14,6 +14,7 @@ from wickline.functions.candles import STATISTICS
 from wickline.models.forecaster import NoTrainingRows
 from wickline.plans import sql, streams
 from wickline.sources.messages import HEARTBEAT
+from wickline.sources.results import parse_documents, read_written_documents
 from wickline.sources.tables import SCHEMAS, read_table
 from wickline.sources.topic import Inbox
 from wickline.storage.files import Location
@@ -191,6 +192,8 @@ def assert_one_document_each(rows: list[dict], out) -> None:
     ]
     assert set(STATISTICS) < set(written[0])
     assert_same_rows(written, rounded)
+    read_back = parse_documents(read_written_documents(json_table(out / "documents"), request_id=1))
+    assert_same_rows(read_back.dropna(subset="written_at").select(*written[0]), rounded)
 
 
 def test_one_forecast_for_every_ten_seconds(odd_data, out, serving_dir, stopping_once, predict):

@@ -2,64 +2,27 @@
 
 from __future__ import annotations
 
-import operator
-from dataclasses import dataclass
-from functools import reduce
-from heapq import nlargest
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from wickline.functions.times import bucket_start
+from wickline.storage.spans import TimeSpans
 from wickline.storage.table import KeyedTable, Table
 
-MAX_SPANS = 16
-
-
-@dataclass(frozen=True)
-class TimeSpans:
-    """A few closed spans, in microseconds, that hold all times of a batch.
-
-    With a single span, one candle that comes weeks late would make a batch read weeks of data.
-    """
-
-    spans: tuple[tuple[int, int], ...]
-
-    @classmethod
-    def of(cls, rows: DataFrame, time: str) -> TimeSpans:
-        """Take each day's first and last time, and bridge all but the widest gaps between days."""
-        micros = F.unix_micros(time)
-        extents = rows.groupBy(bucket_start(time, "1d")).agg(F.min(micros), F.max(micros))
-        days = sorted((first, last) for _, first, last in extents.collect())
-        widest = nlargest(MAX_SPANS - 1, range(1, len(days)), lambda n: days[n][0] - days[n - 1][1])
-        edges = sorted({0, *widest, len(days)})
-        return cls(tuple((days[a][0], days[b - 1][1]) for a, b in zip(edges, edges[1:])))
-
-    def hold(self, time: str, earlier: int = 0, later: int = 0) -> Column:
-        """A filter for the spans, widened as given, which lets a scan skip other row groups."""
-
-        def within(first: int, last: int) -> Column:
-            ends = (F.timestamp_micros(F.lit(end)) for end in (first - earlier, last + later))
-            return F.col(time).between(*ends)
-
-        return reduce(operator.or_, (within(*span) for span in self.spans), F.lit(False))
-
 
-def stored_near(table: Table, rows: DataFrame, time: str) -> DataFrame:
-    """A part of the table that has all its rows whose ``time`` also occurs in ``rows``."""
-    return table.read().where(TimeSpans.of(rows, time).hold(time))
+def stored_near(table: Table, rows: DataFrame) -> DataFrame:
+    """A part of the table that has all its rows whose time also occurs in ``rows``."""
+    return table.read_times(TimeSpans.of(rows, table.time).hold(table.time))
 
 
-def unseen(rows: DataFrame, seen: Table, identity: list[str], time: str) -> DataFrame:
-    """The rows that a table doesn't hold yet. Equal ``identity`` must imply equal ``time``."""
+def unseen(rows: DataFrame, seen: Table, identity: list[str]) -> DataFrame:
+    """The rows that a table doesn't hold yet. Equal ``identity`` must imply an equal time."""
     if not seen.exists():
         return rows
-    return rows.join(stored_near(seen, rows, time), identity, "left_anti").select(*rows.columns)
+    return rows.join(stored_near(seen, rows), identity, "left_anti").select(*rows.columns)
 
 
-def with_stored(totals: DataFrame, stored: KeyedTable, time: str) -> DataFrame:
+def with_stored(totals: DataFrame, stored: KeyedTable) -> DataFrame:
     """A batch's totals together with the stored totals of the same keys, ready to be merged."""
     if not stored.exists():
         return totals
     keys = totals.select(*stored.key).distinct()
-    return totals.unionByName(stored_near(stored, totals, time).join(keys, stored.key, "left_semi"))
+    return totals.unionByName(stored_near(stored, totals).join(keys, stored.key, "left_semi"))

@@ -22,7 +22,7 @@ from wickline.sources.klines import decode_replies, display_symbol, kline_rows
 from wickline.sources.messages import decode_payloads, encode_messages, message_candles
 from wickline.sources.results import result_document
 from wickline.sources.tables import read_catalog, read_table, read_texts, read_usable_candles
-from wickline.sources.topic import FolderTopic
+from wickline.sources.topic import FolderTopic, Topic
 from wickline.storage.files import Location
 from wickline.storage.table import KeyedTable, Table
 from wickline.storage.workspace import materialize, output_folder
@@ -128,7 +128,7 @@ class Collection:
     """One pass of the collector over a table of runs and the exchange's replies to them.
 
     Making it records ``refused_runs``, whose settings are bad, and ``empty_pairs``, which gave
-    no candles, each with the reason. The methods deliver the candles in one of three ways.
+    no candles, each with the reason. The methods then deliver the candles.
     """
 
     def __init__(self, runs: DataFrame, catalog: DataFrame, replies: DataFrame, folder: Location):
@@ -161,6 +161,17 @@ class Collection:
         self._write("uploads", collector.upload_bodies(self.fetched))
         return self.candles.drop("n_fetched")
 
+    def publish(self, topic: Topic) -> None:
+        """Put the valid candles on a topic, and the others in ``quarantine``."""
+        valid = self.candles.where(close_in_range()).withColumn("timestamp_text", format_iso("ts"))
+        failed = self.candles.where(~close_in_range()).drop("n_fetched")
+        reason = F.lit(CLOSE_OUT_OF_RANGE)
+        concurrently(
+            self.folder.spark,
+            lambda: topic.publish(encode_messages(valid, "run_id", "idx")),
+            lambda: self._write("quarantine", failed.withColumn("reason", reason)),
+        )
+
     def forecast_directly(self, model: Forecaster) -> DataFrame:
         """Write and return ``forecasts``; ``runs_without_forecast`` accounts for the other runs."""
         answers = self._write("forecasts", answer_runs(model, self.candles))
@@ -176,8 +187,10 @@ class Collection:
         In ``results``, each of these runs replaces its own earlier document, by null if it has
         no forecast now; other runs keep theirs.
         """
+        topic = FolderTopic(self.folder.fresh("topic"))
+        self.publish(topic)
         batches = (
-            message_candles(decode_payloads(self._publish().read()))
+            message_candles(decode_payloads(topic.read()))
             .groupBy("run_id")
             .agg(*batch_statistics(), latest_candle("ts", "idx", also=("symbol",)))
         )
@@ -194,19 +207,6 @@ class Collection:
         )
         return reports
 
-    def _publish(self) -> FolderTopic:
-        """Put the valid candles on a topic of this pass's own, and the others in ``quarantine``."""
-        topic = FolderTopic(self.folder.fresh("topic"))
-        valid = self.candles.where(close_in_range()).withColumn("timestamp_text", format_iso("ts"))
-        failed = self.candles.where(~close_in_range()).drop("n_fetched")
-        reason = F.lit(CLOSE_OUT_OF_RANGE)
-        concurrently(
-            self.folder.spark,
-            lambda: topic.publish(encode_messages(valid, "run_id", "idx")),
-            lambda: self._write("quarantine", failed.withColumn("reason", reason)),
-        )
-        return topic
-
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
         return Table(self.folder / name).replace(rows)
 
@@ -250,6 +250,7 @@ def collect_pairs(
     limit: int | None = None,
     direct: bool = False,
     endpoint: str | None = None,
+    topic: Topic | None = None,
     output_dir: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
@@ -257,7 +258,8 @@ def collect_pairs(
 
     Replies are fetched from the exchange's kline ``endpoint`` and kept in ``replies``; without
     one, those stored for ``run_id`` are used. A ``direct`` run forecasts at once. Any other
-    goes through the topic to a forecast if there is a ``model_dir``, or ends with its upload.
+    publishes its candles to the ``topic``, if one is given. With a ``model_dir`` it then runs
+    the whole chain to a forecast; without one it ends with its upload.
     """
     folder, catalog = output_folder(spark, output_dir), list_pairs(spark, data_dir)
     run = collector.single_run(spark, run_id, pairs, interval, limit, direct)
@@ -273,4 +275,6 @@ def collect_pairs(
     collection = Collection(run, catalog, replies, folder)
     if direct:
         return collection.forecast_directly(model)
+    if topic:
+        collection.publish(topic)
     return collection.forecast_through_topic(model) if model else collection.upload()

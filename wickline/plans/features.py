@@ -62,7 +62,7 @@ def refresh_features(
     last_load = candles.agg(F.unix_micros(F.max("loaded_at"))).first()[0] or 0
     is_new = F.col("loaded_at") > F.timestamp_micros(F.lit(last_load - new_hours * HOUR))
     usable = candles.where(is_usable())
-    table = KeyedTable(output_folder(spark, output_dir) / "features", ["seq"])
+    table = KeyedTable(output_folder(spark, output_dir) / "features", ["seq"], time="ts")
     if not table.exists():
         table.replace(stored(with_indicators(usable.where(~is_new)), refreshed=False))
     table.upsert(stored(affected_indicators(usable, is_new), refreshed=True))

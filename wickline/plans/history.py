@@ -71,7 +71,7 @@ def merge_topic_into_history(
     last merge did to it. Messages that cannot be merged go to ``quarantine``.
     """
     folder = output_folder(spark, output_dir)
-    table = KeyedTable(folder / "history", ["symbol", "ts"])
+    table = KeyedTable(folder / "history", ["symbol", "ts"], time="ts")
     if not table.exists():
         stored = history.latest_versions(read_usable_candles(spark, data_dir))
         table.replace(stored.drop("seq").withColumn("action", F.lit("kept")))
@@ -80,7 +80,7 @@ def merge_topic_into_history(
     with cached(decoded.withColumn("reason", reason)) as messages:
         Table(folder / "quarantine").replace(refused_messages(messages))
         valid = messages.where(F.col("reason").isNull())
-        table.upsert(history.merge_changes(stored_near(table, valid, "ts"), valid))
+        table.upsert(history.merge_changes(stored_near(table, valid), valid))
     return table.read()
 
 

@@ -9,7 +9,7 @@ from wickline.functions.candles import NUMBERS, numbers_are_finite
 from wickline.functions.numbers import all_of, spell_decimals
 from wickline.functions.times import format_iso, parse_iso
 from wickline.operators.series import so_far
-from wickline.session import configure, evaluate_once
+from wickline.session import configure, evaluate_once, with_defaults
 from wickline.settings import CsvFormat
 from wickline.sources.tables import read_texts
 from wickline.storage.files import Location
@@ -21,6 +21,9 @@ HEADER = ("timestamp", "symbol", *NUMBERS)
 # Keeps every exported file small enough to be read back by one task.
 MAX_LINES_PER_FILE = 250_000
 
+# By default Spark lists a table's folders with one task each, which is slow for many symbols.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 _LINE_END = r"\r?\n"
 _LAYOUT = ("places", "width", "fault")
@@ -70,7 +73,8 @@ def _lines_of_files(spark: SparkSession, path: str, dialect: CsvFormat) -> DataF
     """The same for the CSV files at or below a path, of which a large one is read by many tasks.
 
     Each task numbers the lines of its blocks, and one summary per block supplies the rest: the
-    number of lines before it, and the header. The encoding must be a superset of ASCII.
+    number of lines before it, and the header. The encoding must be a superset of ASCII, and
+    ``file_id`` is the ``xxhash64`` of the path.
     """
     texts = spark.read.text(path, pathGlobFilter="*.csv", recursiveFileLookup=True)
     lines = materialize(
@@ -187,7 +191,9 @@ class CsvExport:
         folders = materialize(candles.select("symbol").distinct().withColumn("pair", pair))
         ordered = candles.join(folders, "symbol").orderBy("pair", "ts", "seq")
         lines = ordered.select(format_iso("ts").alias("timestamp"), "symbol", *NUMBERS, "pair")
-        return _as_candles(self.table.replace(lines, partition_by="pair"))
+        spark = candles.sparkSession
+        with with_defaults(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+            return _as_candles(self.table.replace(lines, partition_by="pair"))
 
     def read(self) -> DataFrame:
         return _as_candles(self.table.read())

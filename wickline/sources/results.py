@@ -10,6 +10,7 @@ from wickline.functions.json_text import json_string, with_json
 from wickline.functions.numbers import to_cents
 from wickline.functions.times import format_iso, parse_iso
 from wickline.session import configure
+from wickline.storage.table import Table
 
 FILE_PREFIX, FILE_SUFFIX = "batch_", ".json"
 
@@ -91,19 +92,30 @@ def readable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("reason")
 
 
+def _as_result_files(files: DataFrame, request_id: int, attempt: int) -> DataFrame:
+    return files.select(
+        F.xxhash64(F.lit(request_id), F.lit(attempt), "file_name").alias("file_id"),
+        F.lit(request_id).cast("bigint").alias("request_id"),
+        F.lit(attempt).alias("attempt"),
+        "file_name",
+        "file_text",
+    )
+
+
 def read_result_files(
     spark: SparkSession, path: str, request_id: int, attempt: int = 1
 ) -> DataFrame:
-    """The files of one ingest's results folder, in the shape of the ``result_files`` table."""
-    file_name = F.col("_metadata.file_name")
-    return (
-        configure(spark)
-        .read.text(path, wholetext=True)
-        .select(
-            F.xxhash64(F.lit(request_id), F.lit(attempt), file_name).alias("file_id"),
-            F.lit(request_id).cast("bigint").alias("request_id"),
-            F.lit(attempt).alias("attempt"),
-            file_name.alias("file_name"),
-            F.col("value").alias("file_text"),
-        )
+    """A folder with one file per document, in the shape of the ``result_files`` table."""
+    texts = configure(spark).read.text(path, wholetext=True)
+    files = texts.select("_metadata.file_name", F.col("value").alias("file_text"))
+    return _as_result_files(files, request_id, attempt)
+
+
+def read_written_documents(documents: Table, request_id: int, attempt: int = 1) -> DataFrame:
+    """A forecasting stream's ``documents`` table, in the shape of the ``result_files`` table."""
+    batch_id = F.get_json_object("value", "$.batch_id")
+    files = documents.root.spark.read.text(documents.folders()).select(
+        F.concat(F.lit(FILE_PREFIX), batch_id, F.lit(FILE_SUFFIX)).alias("file_name"),
+        F.col("value").alias("file_text"),
     )
+    return _as_result_files(files, request_id, attempt)

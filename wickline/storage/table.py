@@ -13,12 +13,13 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.session import with_defaults
 from wickline.storage.files import Location
+from wickline.storage.spans import TimeSpans
 from wickline.storage.workspace import PARQUET_SETTINGS
 
 _COMMIT_NUMBER = "_commit"
@@ -87,15 +88,21 @@ class Table:
 
     A write may carry a ``label``, such as a stream's batch number. Repeating the last label
     writes nothing, which makes a replayed batch harmless. Writes return their rows as stored.
+    ``time`` names the column, if any, by which readers narrow their scans; it must not be null.
     """
 
     def __init__(
-        self, root: Location, file_format: str = "parquet", options: Mapping | None = None
+        self,
+        root: Location,
+        file_format: str = "parquet",
+        options: Mapping | None = None,
+        time: str | None = None,
     ):
         self.root = root
+        self.time = time
         self._format = file_format
         self._options = dict(options or {})
-        self._layout = {"file_format": file_format, "options": self._options}
+        self._layout = {"file_format": file_format, "options": self._options, "time": time}
         self._log = CommitLog(root)
 
     def exists(self) -> bool:
@@ -108,6 +115,10 @@ class Table:
     def read(self) -> DataFrame:
         return self._load(self._log.current())
 
+    def read_times(self, wanted: Column) -> DataFrame:
+        """The rows that pass a filter on the ``time`` column."""
+        return self.read().where(wanted)
+
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows to the table."""
         return self._write(rows, replaces=False, label=label)
@@ -119,8 +130,10 @@ class Table:
         return self._write(rows, replaces=True, label=label, partition_by=partition_by)
 
     def compact(self) -> None:
-        """Rewrite the outcome of many small writes as one, so that reading is cheap again."""
-        self.replace(self.read().hint("rebalance"))
+        """Fold many small writes into one, in order of ``time`` if there is one."""
+        if len(self._log.current()) > 1:
+            rows = self.read()
+            self.replace(rows.orderBy(self.time) if self.time else rows.hint("rebalance"))
 
     def _write(
         self, rows: DataFrame, replaces: bool, label: str | None, partition_by: str | None = None
@@ -157,27 +170,52 @@ class KeyedTable(Table):
     An upsert writes only its own rows, and reading hides those that they replace, so its cost
     does not grow with the table. With ``precedence`` columns, the row that is greatest in those
     wins instead, whenever it was written. Keys must not be null.
+
+    A ``time`` must be the same in all rows of a key. Rows from times that no upsert has touched
+    are then read without a join.
     """
 
-    def __init__(self, root: Location, key: Sequence[str], precedence: Sequence[str] = ()):
-        super().__init__(root)
+    def __init__(
+        self,
+        root: Location,
+        key: Sequence[str],
+        precedence: Sequence[str] = (),
+        time: str | None = None,
+    ):
+        super().__init__(root, time=time)
         self.key = list(key)
         self._precedence = list(precedence)
-        self._layout = {"key": self.key, "precedence": self._precedence}
+        self._layout = {"key": self.key, "precedence": self._precedence, "time": time}
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert the rows of new keys and replace those of stored ones."""
         return self.append(rows, label)
 
     def read(self) -> DataFrame:
+        rows, challengers = self._contenders()
+        if challengers is None or not self.time:
+            return self._unbeaten(rows, challengers)
+        touched = TimeSpans.of(challengers, self.time).hold(self.time)
+        untouched = rows.where(~touched).drop(_COMMIT_NUMBER)
+        return untouched.union(self._unbeaten(rows.where(touched), challengers))
+
+    def read_times(self, wanted: Column) -> DataFrame:
+        rows, challengers = self._contenders()
+        return self._unbeaten(rows.where(wanted), challengers and challengers.where(wanted))
+
+    def _contenders(self) -> tuple[DataFrame, DataFrame | None]:
+        """All written rows, and those among them that may replace others."""
         commits = self._log.current()
         rows = self._load(commits)
-        if len(commits) > 1:
+        if len(commits) == 1:
+            return rows, None
+        return rows, self._load(commits if self._precedence else commits[1:])
+
+    def _unbeaten(self, rows: DataFrame, challengers: DataFrame | None) -> DataFrame:
+        if challengers is not None:
             rank = F.struct(*self._precedence, _COMMIT_NUMBER)
-            challengers = self._load(commits if self._precedence else commits[1:])
-            winners = challengers.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.key]).agg(
-                F.max(rank).alias("_winner")
-            )
+            by_key = challengers.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.key])
+            winners = by_key.agg(F.max(rank).alias("_winner"))
             same_key = [F.col(k) == F.col(f"_key_{k}") for k in self.key]
             rows = rows.join(winners, [*same_key, rank < F.col("_winner")], "left_anti")
         return rows.drop(_COMMIT_NUMBER)

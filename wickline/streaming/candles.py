@@ -47,7 +47,7 @@ class DistinctCandles(MessageJob):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self.candles = Table(folder / "candles")
+        self.candles = Table(folder / "candles", time="ts")
 
     def process(self, candles: DataFrame, label: str) -> None:
         identity = ["symbol", "ts", *NUMBERS]
@@ -56,7 +56,7 @@ class DistinctCandles(MessageJob):
             .agg(F.min(F.struct("arrived_at", "message_id")).alias("first"))
             .select("first.message_id", "first.arrived_at", *identity)
         )
-        self.candles.append(unseen(firsts, self.candles, identity, "ts"), label)
+        self.candles.append(unseen(firsts, self.candles, identity), label)
 
     def result(self) -> DataFrame:
         return self.candles.read()
@@ -76,7 +76,7 @@ class SlidingStatistics(MessageJob):
     def __init__(self, folder: Location, hours: int = 24):
         super().__init__(folder)
         self.hours = hours
-        self.totals = KeyedTable(folder / "totals", ["symbol", "window_start"])
+        self.totals = KeyedTable(folder / "totals", ["symbol", "window_start"], time="window_start")
 
     def process(self, candles: DataFrame, label: str) -> None:
         """Messages are totalled by hour first; only those totals are copied into each window."""
@@ -87,7 +87,7 @@ class SlidingStatistics(MessageJob):
                 .withColumn("window_start", shifted("window_start", F.col("age") * -HOUR))
                 .drop("age")
             )
-            merged = _merge_window_totals(with_stored(shares, self.totals, "window_start"))
+            merged = _merge_window_totals(with_stored(shares, self.totals))
             self.totals.upsert(merged, label)
 
     def result(self) -> DataFrame:
@@ -109,15 +109,15 @@ class TradeCandles(StreamJob):
     def __init__(self, folder: Location, interval: str = "5m"):
         super().__init__(folder)
         self.interval = interval
-        self.totals = KeyedTable(folder / "totals", ["symbol", "ts"])
-        self.counted = Table(folder / "counted_trades")
+        self.totals = KeyedTable(folder / "totals", ["symbol", "ts"], time="ts")
+        self.counted = Table(folder / "counted_trades", time="traded_at")
 
     def flows(self, ticks: DataFrame) -> list[Flow]:
         return [Flow("trades", ticks, self._handle)]
 
     def _handle(self, ticks: DataFrame, label: str) -> None:
-        with cached(unseen(distinct_trades(ticks), self.counted, ["trade_id"], "traded_at")) as new:
-            totals = with_stored(trade_totals(new, self.interval), self.totals, "ts")
+        with cached(unseen(distinct_trades(ticks), self.counted, ["trade_id"])) as new:
+            totals = with_stored(trade_totals(new, self.interval), self.totals)
             self.totals.upsert(merge_trade_totals(totals), label)
             self.counted.append(new.select("trade_id", "traded_at"), label)
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import HOUR, micros_between
 from wickline.operators.asof import MATCH, first_after
-from wickline.operators.incremental import TimeSpans
 from wickline.operators.outcomes import issued
 from wickline.session import cached
 from wickline.sources.messages import decode_payloads, message_candles
 from wickline.sources.results import parse_documents, readable
 from wickline.storage.files import Location
+from wickline.storage.spans import TimeSpans
 from wickline.storage.table import KeyedTable, Table
 from wickline.streaming.job import Flow, StreamJob
 
@@ -31,8 +31,8 @@ class LiveOutcomes(StreamJob):
     def __init__(self, folder: Location, horizon: int = HOUR):
         super().__init__(folder)
         self.horizon = horizon
-        self.forecasts = KeyedTable(folder / "forecasts", ["written_at", "file_id"])
-        self.candles = Table(folder / "candles")
+        self.forecasts = KeyedTable(folder / "forecasts", ["file_id"], time="written_at")
+        self.candles = Table(folder / "candles", time="ts")
 
     def flows(self, files: DataFrame, records: DataFrame) -> list[Flow]:
         forecasts = issued(readable(parse_documents(files)), "predicted_price").select(*_FORECAST)
@@ -48,13 +48,13 @@ class LiveOutcomes(StreamJob):
             forecasts = batch.where(is_forecast).select(*_FORECAST)
             if self.forecasts.exists():
                 reopened = TimeSpans.of(candles, "ts").hold("written_at", earlier=self.horizon)
-                forecasts = forecasts.unionByName(self.forecasts.read().where(reopened).drop(MATCH))
+                forecasts = forecasts.unionByName(self.forecasts.read_times(reopened).drop(MATCH))
             with cached(forecasts):
                 self.forecasts.upsert(self._settled(forecasts), label)
 
     def _settled(self, forecasts: DataFrame) -> DataFrame:
         in_reach = TimeSpans.of(forecasts, "written_at").hold("ts", later=self.horizon)
-        candles = self.candles.read().where(in_reach)
+        candles = self.candles.read_times(in_reach)
         matched = first_after(forecasts, candles, ["symbol"], "written_at", F.struct(*_CANDLE))
         soon_enough = micros_between("written_at", F.col(MATCH)["ts"]) <= self.horizon
         return matched.withColumn(MATCH, F.when(soon_enough, F.col(MATCH)))
