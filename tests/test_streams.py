@@ -22,6 +22,7 @@ from wickline.storage.table import Table, json_table
 from wickline.streaming.candles import DistinctCandles
 from wickline.streaming.job import OutOfOrderInput
 from wickline.streaming.outcomes import LiveOutcomes
+from wickline.streaming.replay import ArchiveChanged
 from wickline.streaming.windows import BatchStatistics
 
 JOBS = {n: job for n, job in jobs().items() if n in sql.names() and n.startswith("stream_")}
@@ -104,6 +105,17 @@ def test_an_empty_archive_gives_no_rows(spark, tables, name):
     assert JOBS[name](spark, tables()).isEmpty()
 
 
+def test_a_finished_replay_adds_nothing_and_refuses_another_archive(spark, tables, out):
+    def latest(*rows):
+        table = streams.stream_latest_candles(spark, tables(topic_messages=rows), out.path)
+        return values_of(table, "message_id", "n_messages")
+
+    first = message(1, at(), at())
+    assert latest(first) == latest(first) == [(1, 1)]
+    with pytest.raises(ArchiveChanged):
+        latest(first, message(2, at(1), at(1)))
+
+
 def test_a_silence_of_exactly_two_hours_continues_a_session(spark, tables):
     arrivals = [at(), at(hours=2), at(hours=4), at(hours=6, microseconds=1)]
     data = tables(topic_messages=[message(n, time, at()) for n, time in enumerate(arrivals)])

@@ -28,13 +28,20 @@ from wickline.session import build_session
 from wickline.sources.topic import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from wickline.storage.files import Location
 from wickline.streaming.job import OutOfOrderInput
+from wickline.streaming.replay import ArchiveChanged
 
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (collector, ingest, history, market, features, results, training, forecasts, streams)
 KAFKA_SCHEME = "kafka://"
 
-_EXPECTED_FAILURES = (collector.InvalidRun, ModelUnavailable, NoTrainingRows, OutOfOrderInput)
+_EXPECTED_FAILURES = (
+    ArchiveChanged,
+    collector.InvalidRun,
+    ModelUnavailable,
+    NoTrainingRows,
+    OutOfOrderInput,
+)
 
 
 def jobs() -> dict[str, Job]:

@@ -25,19 +25,20 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node, the input and the last bin on the left that remove the most squared error.
 
-    A node that no split improves gets the last bin, which sends all of its rows left.
+    ``shape`` is nodes by inputs by bins. A node that no split improves gets the last bin, which
+    sends all of its rows left. The arithmetic is in place because allocating would cost more.
     """
     nodes, inputs, width = shape
-    size = nodes * inputs * width
-    counts = np.bincount(cells, minlength=size).reshape(shape).cumsum(axis=2, dtype=float)
-    sums = np.bincount(cells, residuals, minlength=size).reshape(shape).cumsum(axis=2)
-    rows = counts[:, :, -1:]
-    surplus = sums - counts * (sums[:, :, -1:] / np.maximum(rows, 1))
-    balance = counts * (rows - counts)
-    gains = np.divide(surplus * surplus, balance, out=np.zeros(shape), where=balance > 0)
-    gains = gains.reshape(nodes, -1)
-    best = gains.argmax(axis=1)
-    return best // width, np.where(gains[np.arange(nodes), best] > 0, best % width, width - 1)
+    counts = np.bincount(cells, minlength=nodes * inputs * width).reshape(shape)
+    sums = np.bincount(cells, residuals, minlength=counts.size).reshape(shape)
+    left_rows, left_sums = counts.cumsum(axis=2, out=counts), sums.cumsum(axis=2, out=sums)
+    rows = left_rows[:, :, -1:].copy()
+    left_sums -= left_rows * (left_sums[:, :, -1:] / np.maximum(rows, 1))
+    balance = np.multiply(left_rows, rows - left_rows, out=left_rows)
+    gains = np.square(left_sums, out=left_sums)
+    gains /= np.maximum(balance, 1, out=balance)
+    chosen, last_left = np.divmod(gains.reshape(nodes, -1).argmax(axis=1), width)
+    return chosen, np.where(gains[np.arange(nodes), chosen, last_left] > 0, last_left, width - 1)
 
 
 def fit(

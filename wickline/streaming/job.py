@@ -52,9 +52,8 @@ def _dropped_rows(query: StreamingQuery) -> int:
 class StreamJob(ABC):
     """A job whose tables and checkpoints share one folder; started there again, it resumes.
 
-    Handlers label their writes, and write a table that they also read after all others. A
-    batch that is replayed after a stop thus sees what it saw before, and adds only what is
-    missing.
+    Handlers label their writes, so a batch that is replayed after a stop adds only what is
+    missing. They update what they remember last, so that the replay computes the same output.
     """
 
     def __init__(self, folder: Location):
@@ -92,7 +91,7 @@ class StreamJob(ABC):
     def compact(self) -> None:
         """Fold each table's many batches into one write. Call this while the job is stopped."""
         for table in vars(self).values():
-            if isinstance(table, Table) and len(table.folders()) > 1:
+            if isinstance(table, Table):
                 table.compact()
 
     def _start(self, flow: Flow, trigger: dict) -> StreamingQuery:

@@ -19,12 +19,16 @@ ROWS_PER_CORE_SETTING = "spark.wickline.replayRowsPerCore"
 DEFAULT_ROWS_PER_CORE = 1_000_000
 
 
-def _batch_number(archive: DataFrame, arrival: Column, min_batches: int) -> Column:
+class ArchiveChanged(RuntimeError):
+    """A replay was resumed on another archive than the one that it began with."""
+
+
+def _batch_number(archive: DataFrame, size: int, arrival: Column, min_batches: int) -> Column:
     """Cut the archive into batches of about equal size, none too large for the cluster."""
     spark = archive.sparkSession
     per_core = int(spark.conf.get(ROWS_PER_CORE_SETTING, str(DEFAULT_ROWS_PER_CORE)))
     capacity = per_core * spark.sparkContext.defaultParallelism
-    batches = max(min_batches, math.ceil(archive.count() / capacity))
+    batches = max(min_batches, math.ceil(size / capacity))
     shares = [number / batches for number in range(1, batches)]
     ends = shares and archive.agg(quantiles(arrival, shares)).first()[0]
     return F.size(F.filter(F.lit(ends), lambda end: end < arrival)) if ends else F.lit(0)
@@ -38,12 +42,15 @@ class Feed:
     """
 
     def __init__(self, archive: DataFrame, arrival: Column, folder: Location, min_batches: int):
-        self._inbox, self._staged = Inbox(folder), folder / "staged"
+        self._inbox, self._staged, size = Inbox(folder), folder / "staged", archive.count()
         if not self._staged.exists():
-            number = _batch_number(archive, arrival, min_batches)
+            number = _batch_number(archive, size, arrival, min_batches)
             numbered, draft = spread(archive).withColumn("batch", number), folder.fresh("rows")
             numbered.write.parquet(draft.path, partitionBy="batch")
+            (draft / "_size").create_text(str(size))
             draft.move_to(self._staged)
+        elif int((self._staged / "_size").read_text()) != size:
+            raise ArchiveChanged(f"{folder} replays an archive of another size; use a new folder")
         staged = [name.partition("=")[2] for name in self._staged.names() if "=" in name]
         self._waiting = sorted(map(int, staged))
         if not self._waiting:
