@@ -35,7 +35,8 @@ def stopping_once(spark):
 
     def create_and_stop(file: Location, text: str) -> None:
         create_text(file, text)
-        if str(Path(file.path).parents[2]) in doomed and json.loads(text)["label"].endswith("-1"):
+        is_watched = any(Path(file.path).match(f"{job}/*/_commits/*") for job in list(doomed))
+        if is_watched and json.loads(text)["label"].endswith("-1"):
             raise ConnectionError("made-up loss of the machine")
 
     def run(job, data_dir: str, output_dir: str, **options):

@@ -11,6 +11,7 @@ from wickline.functions.times import HOUR
 from wickline.operators import profiles
 from wickline.operators.features import TRAIN, affected_indicators, in_split, with_indicators
 from wickline.plans.trained import history_rows
+from wickline.session import with_defaults
 from wickline.sources.tables import read_table, read_usable_candles
 from wickline.storage.table import KeyedTable, Table
 from wickline.storage.workspace import materialize, output_folder
@@ -34,7 +35,9 @@ def training_set(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Write ``training_set``: features and next closes, with a folder for each split."""
     rows = history_rows(spark, data_dir).select(*_IDENTITY, "close", *FEATURES, "label", "split")
     table = Table(output_folder(spark, output_dir) / "training_set")
-    return table.replace(rows, partition_by="split")
+    # With a file open for each split, tasks needn't sort their rows by it.
+    with with_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": 4}):
+        return table.replace(rows, partition_by="split")
 
 
 def standardize_features(
