@@ -34,6 +34,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, for readers that assume a local one."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def fresh(self, prefix: str) -> Location:
         """A child whose name nobody has used."""
         return self / f"{prefix}-{uuid4().hex}"
@@ -59,11 +64,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create the file so that readers see all of it or nothing. Fails if it exists."""
         draft = Location(self.spark, self.path.rpartition("/")[0]).fresh("_draft")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

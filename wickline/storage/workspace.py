@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+from collections.abc import Iterator
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from threading import Lock
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +22,8 @@ PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _scratch_paths: dict[tuple[str, str], str] = {}
 _scratch_lock = Lock()
+_shipped_to: set[str] = set()
+_shipping_lock = Lock()
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -65,3 +72,27 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     with with_defaults(spark, PARQUET_SETTINGS):
         rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
+    for child in folder.iterdir():
+        if child.is_dir():
+            yield from _modules(child, f"{path}/{child.name}")
+        elif child.name.endswith(".py"):
+            yield f"{path}/{child.name}", child.read_bytes()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library even where it is not installed."""
+    context = spark.sparkContext
+    with _shipping_lock:
+        if context.applicationId in _shipped_to:
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w") as archive:
+            for path, source in _modules(files("wickline"), "wickline"):
+                archive.writestr(path, source)
+        target = scratch(spark) / "wickline-workers.zip"
+        target.create_bytes(content.getvalue())
+        context.addPyFile(target.uri)
+        _shipped_to.add(context.applicationId)
