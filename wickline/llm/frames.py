@@ -6,7 +6,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,10 +26,18 @@ SAVING = LARGE_ROWS | {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+IDENTITY = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
+
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[object]
 
 
+def identity() -> Column:
+    """Tells documents apart and orders them: by ``doc_id``, a null last, then by a text hash."""
+    doc_id = F.col("doc_id").cast("bigint")
+    return F.struct(doc_id.isNull(), doc_id, F.xxhash64("text")).cast(IDENTITY)
+
+
 def save(rows: DataFrame) -> DataFrame:
     """Cut lineage: write the rows to the shared scratch folder and read them from there."""
     with with_defaults(rows.sparkSession, SAVING):
@@ -59,3 +67,19 @@ def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) ->
     """A small table that, unlike one from ``createDataFrame``, needs no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+
+
+def let(body: str, /, **values: str) -> str:
+    """SQL that evaluates each value once, in order, and then ``body``, which may name them all.
+
+    Catalyst would otherwise evaluate a value again for every element of an array that a lambda
+    visits. The names hide columns of the same name, so they cannot clash with any.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def sql_string(text: str) -> str:
+    """The text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
