@@ -6,15 +6,69 @@ can be compared cheaply. Call the operators themselves for the content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.llm.jaccard import jaccard_join
+from wickline.llm.licenses import with_licenses
+from wickline.llm.mixing import cycling_weights, mix_sources
+from wickline.llm.neighbours import nearest_neighbours
 from wickline.llm.packing import pack_documents
-from wickline.llm.tables import read_documents
+from wickline.llm.pii import SpanModel, fit_span_model, with_personal_data
+from wickline.llm.pii_candidates import CERTAIN_KINDS
+from wickline.llm.pii_examples import generated_examples
+from wickline.llm.pivot_search import top_inner_products
+from wickline.llm.repeats import remove_repeats
+from wickline.llm.tables import read_documents, read_embeddings, read_labels
 from wickline.llm.token_files import read_token_files, write_token_files
 from wickline.llm.tokenizing import tokenizer_file
+from wickline.llm.toxicity import TOXIC_SCORE, ToxicityModel, fit_toxicity_model, with_toxicity
 from wickline.storage.workspace import output_folder
 
+SOURCE_WEIGHTS = (1, 2, 3)
+
+
+def span_model(spark: SparkSession) -> SpanModel:
+    """The personal-data model for a corpus without annotations."""
+    return fit_span_model(generated_examples(spark))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of the folder's labels, a third of which is held out for testing."""
+    labels = read_labels(spark, data_dir).where(~_is_held_out())
+    return fit_toxicity_model(read_documents(spark, data_dir), labels)
+
+
+def pack(documents: DataFrame) -> DataFrame:
+    """The pieces of sequences of 1,024 byte-level tokens, with the checksum of their ids."""
+    pieces = pack_documents(documents, tokenizer_file("byte_bpe_50k.json"), end_id=0, window=1024)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    place = "doc_tokens", "sequence_id", "offset"
+    return pieces.select("doc_id", "start", "length", checksum, *place, "row_key", "ids")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint")
+
+    found = with_personal_data(read_documents(spark, data_dir), span_model(spark))
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in CERTAIN_KINDS],
+        F.sha2(listed(F.filter("spans", lambda span: span.certain)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
 
 def coded_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the corpus as range-coded token files, and describe each document as read back."""
@@ -27,9 +81,61 @@ def coded_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 1,024 tokens, and say where each piece lies."""
-    vocabulary = tokenizer_file("byte_bpe_50k.json")
-    pieces = pack_documents(read_documents(spark, data_dir), vocabulary, end_id=0, window=1024)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    return pack(read_documents(spark, data_dir)).drop("row_key", "ids")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    scored = with_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100 bytes that also occur earlier are removed."""
+    return remove_repeats(read_documents(spark, data_dir), window=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes of documents whose three-word shingles are at least 90 percent alike."""
+    documents = read_documents(spark, data_dir)
+    return jaccard_join(documents, n_words=3, similarity=0.9, count_links=False)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best-supported licence, if any, and the names of all that it holds."""
+    best = F.get("licenses", 0)
+    return with_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *[best[name].alias(name) for name in ("license", "category", "dice")],
+        F.array_join("licenses.license", ",").alias("all_licenses"),
     )
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 highest inner products on a grid of 1/64."""
+    on_grid = F.transform("embedding", lambda x: 64 * x.cast("double"))
+    # Spark's floor would turn NaN and infinity into ordinary integers.
+    floored = F.transform(on_grid, lambda x: F.when(F.abs(x) < 2**62, F.floor(x)).otherwise(x))
+    vectors = read_embeddings(spark, data_dir).select("vec_id", floored.alias("embedding"))
+    found = top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+    return found.withColumn("score", F.col("score").try_cast("bigint"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of each document when the sources weigh 1, 2 and 3 in turn."""
+    mixed = mix_sources(read_documents(spark, data_dir), cycling_weights(SOURCE_WEIGHTS))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the 10 nearest that multiprobe hashing finds."""
+    vectors = read_embeddings(spark, data_dir)
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
