@@ -76,14 +76,14 @@ def fit_span_model(
     return SpanModel(classifier, thresholds)
 
 
-def _spans_sql(model: SpanModel) -> str:
+def _selection_sql(candidates: str, model: SpanModel) -> str:
     inputs = [f"features[{index}]" for index in range(N_FEATURES)]
     probability = let(
         model.classifier.probability_sql("margin"),
         features="span.features",
         margin=model.classifier.margin_sql(inputs),
     )
-    scored = f"""transform({candidates_sql("text")}, span -> named_struct(
+    scored = f"""transform({candidates}, span -> named_struct(
         'start', span.start, 'rank', span.rank, 'end', span.end, 'kind', span.kind,
         'byte_start', span.byte_start, 'byte_end', span.byte_end, 'certain', span.certain,
         'probability', if(span.certain, 1D, {probability})))"""
@@ -104,7 +104,8 @@ def with_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     but an uncertain one that lies within an earlier one is left out. A null or empty text has
     none. An input column named ``spans`` is replaced; all others, and repeated rows, stay.
     """
-    return documents.withColumn("spans", F.expr(_spans_sql(model)))
+    proposed = documents.withColumn("spans", F.expr(candidates_sql("text")))
+    return proposed.withColumn("spans", F.expr(_selection_sql("spans", model)))
 
 
 def redact_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
@@ -121,5 +122,6 @@ def redact_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
         bytes="binary(text)",
         covered=_COVERED,
     )
-    redacted = let(f"if(size(selected) = 0, text, {rewritten})", selected=_spans_sql(model))
-    return documents.withColumn("text", F.expr(redacted))
+    redacted = F.expr(let(f"if(size(selected) = 0, text, {rewritten})", selected="spans"))
+    found = with_personal_data(documents.select(F.struct("*").alias("row"), "text"), model)
+    return found.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
