@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.llm.frames import literal_table
 
-# What the placeholders of a shape stand for. ``~`` is a word, ``?`` an IBAN check digit.
+# What the placeholders of a shape stand for. ``~`` is a word; ``?`` and ``!`` are the check digits
+# of an IBAN and of a card.
 _ALPHABETS = {
     "#": string.digits,
     "%": "23456789",
@@ -21,11 +22,11 @@ _ALPHABETS = {
     "^": string.ascii_uppercase,
     "*": string.ascii_letters + string.digits,
 }
-_CARDS = ["#" * 16, "#### #### #### ####", "####-####-####-####"]
+_CARDS = ["#### #### #### ####", "####-####-####-####"]
 _PHONES = ["(%##) %##-####", "%##-%##-####", "%##.%##.####", "0# ## ## ## ##", "0### #######"]
 _IDENTITIES = ["4##-%#-%###", "2## %# %###"]
 _DIGESTS = ["&" * 32, "&" * 40, "&" * 64]
-_LONG_NUMBERS = ["%" + "#" * n for n in (8, 9, 11, 12, 17)]
+_LONG_NUMBERS = ["%" + "#" * n for n in (8, 9, 11, 12, 15, 17)]
 
 # Rows of: whether it is personal, the shapes of the value, the words that may stand before it.
 _FAMILIES = [
@@ -33,7 +34,8 @@ _FAMILIES = [
     (True, ["~ at ~.com", "~ @ ~.net"], ["e-mail:", "contact"]),
     (True, [":".join(["&&&&"] * 8), "fe80::&&&:&&&&", ":".join(["&&"] * 6)], ["", "address"]),
     (True, _CARDS, ["", "", "card", "visa no."]),
-    (True, _LONG_NUMBERS, ["account", "bank account no.", "passport", "phone"]),
+    (True, ["#" * 15 + "!"], ["", "", "card"]),
+    (True, _LONG_NUMBERS, ["account", "bank account no.", "card", "passport", "phone"]),
     (True, _PHONES, ["", "call", "tel.", "fax:"]),
     (True, ["%##-####"], ["call", "phone"]),
     (True, _IDENTITIES, ["", "ssn", "social security no."]),
@@ -63,6 +65,9 @@ def _value(shape: str, random: Random) -> str:
     if "??" in value:
         number = "".join(str(int(c, 36)) for c in value[4:].replace(" ", "") + value[:2] + "00")
         value = value.replace("??", f"{98 - int(number) % 97:02}")
+    if value.endswith("!"):
+        doubled = (int(digit) * (2 - place % 2) for place, digit in enumerate(value[-2::-1]))
+        value = value.replace("!", str(-sum(sum(divmod(n, 10)) for n in doubled) % 10))
     return value
 
 
