@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm import queries
+from wickline.llm import production
 from wickline.llm.frames import save
 from wickline.llm.jaccard import drop_near_duplicates
 from wickline.llm.mixing import cycling_weights, mix_sources, repeat_copies
@@ -20,7 +20,7 @@ from wickline.llm.toxicity import drop_toxic
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model fitted on the folder's labelled documents calls toxic."""
-    return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
+    return drop_toxic(docs, production.toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks of its kind, and bring ``n_chars`` up to date."""
-    redacted = redact_personal_data(docs, queries.span_model(spark))
+    redacted = redact_personal_data(docs, production.span_model(spark))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -39,13 +39,13 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until the sources have their weights. Copies keep their id."""
     wrapped = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
-    mixed = mix_sources(wrapped, cycling_weights(queries.SOURCE_WEIGHTS))
+    mixed = mix_sources(wrapped, cycling_weights(production.SOURCE_WEIGHTS))
     return repeat_copies(mixed.select("document", "copies")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents and their copies, with their ids and places in the sequences."""
-    return queries.pack(docs)
+    return production.pack(docs)
 
 
 STAGES = [

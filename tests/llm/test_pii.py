@@ -1,39 +1,17 @@
 """Personal data. All addresses, numbers and keys here are made up for the tests."""
 
-import re
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, values_of
+from tests.llm.brute_force import certain_spans
 from tests.llm.building import ODD_TEXTS, documents, prose, with_clashes
 from wickline.llm.pii import fit_span_model, redact_personal_data, with_personal_data
 from wickline.llm.pii_examples import generated_examples
 
 
-def passes_luhn(digits: str) -> bool:
-    return sum(sum(divmod(int(d) * (1 + n % 2), 10)) for n, d in enumerate(digits[::-1])) % 10 == 0
-
-
-FORMATS = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found, digits: max(map(float, found.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 13 < len(digits) < 20 and passes_luhn(digits)),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found, digits: 10 <= len(digits) <= 15),
-}
-
-
-def certain_spans(text: str | None) -> list[tuple]:
-    spans = [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in FORMATS.items()
-        for match in re.finditer(pattern, text or "")
-        if is_valid(match[0], re.sub("[^0-9]", "", match[0]))
-    ]
-    return sorted(spans, key=lambda span: span[1])
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_span_model(generated_examples(spark))
@@ -59,7 +37,7 @@ def test_a_long_run_of_address_characters_takes_linear_time(spark, model):
 def test_the_trees_judge_held_out_examples(spark, model):
     unseen = generated_examples(spark, 4000).exceptAll(generated_examples(spark))
     judged = with_personal_data(unseen.withColumnRenamed("spans", "truth"), model)
-    right = (F.col("spans.start") == F.col("truth.start")) & (F.col("spans.end") == F.col("truth.end"))
+    right = F.expr("spans.start = truth.start AND spans.end = truth.end")
     assert judged.agg(F.avg(right.cast("int"))).first()[0] > 0.97
 
 

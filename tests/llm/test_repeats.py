@@ -10,27 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import rows_of
+from tests.llm.brute_force import without_repeats
 from tests.llm.building import ODD_TEXTS, documents, edited, prose, with_clashes
-from wickline.llm.arrays import bounds_of, runs
+from wickline.llm.arrays import bounds_of
 from wickline.llm.repeats import remove_repeats
 from wickline.llm.run_index import RunIndex, joined_text
 
 
-def brute_force(rows: list[tuple], window: int) -> list[tuple]:
-    """Per row in the given order: its id, its size, the removed spans and the kept bytes."""
-    seen, results = set(), []
-    for doc_id, text in rows:
-        data = (text or "").encode()
-        removed = np.zeros(len(data), bool)
-        for start in range(len(data) - window + 1):
-            if data[start : start + window] in seen:
-                removed[start : start + window] = True
-            seen.add(data[start : start + window])
-        kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
-        results.append((doc_id, len(data), tuple(zip(*runs(removed))), kept))
-    return results
-
-
 def outcome(table, *arguments) -> Counter:
     return Counter(
         (row["doc_id"], row["n_bytes"], tuple(tuple(s.values()) for s in row["spans"]), row["kept"])
@@ -82,7 +68,7 @@ def test_removal_equals_brute_force_however_the_work_is_divided(spark, window, m
     Random(0).shuffle(texts)
     rows = [*enumerate(texts, -5), (None, f"last of all {passage}")]
     table = with_clashes(documents(spark, rows[::-1] + rows[:3]))
-    expected = brute_force(rows, window)
+    expected = without_repeats(rows, window)
     assert outcome(table, window, max_places) == Counter(expected + expected[:3])
 
 

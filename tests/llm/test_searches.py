@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import values_of
+from tests.llm.brute_force import nearest_rows
 from tests.llm.building import with_clashes
 from wickline.llm import pivot_search
 from wickline.llm.multiprobe import Hashing, probe_order
@@ -27,17 +28,6 @@ def every(table, step):
     return table.where(F.coalesce(F.col("vec_id") % step <= 0, F.lit(True)))
 
 
-def brute_force(vectors: np.ndarray, step: int, k: int, by_distance: bool) -> list[tuple]:
-    rows = []
-    for query in range(0, len(vectors), step):
-        distances = np.sqrt(np.square(vectors - vectors[query]).sum(1))
-        scores = distances if by_distance else vectors @ vectors[query]
-        order = np.argsort(scores if by_distance else -scores, kind="stable")
-        best = order[order != query][:k].tolist()
-        rows += [(query, rank, row, scores[row]) for rank, row in enumerate(best, 1)]
-    return rows
-
-
 def recall(found: list[tuple], truth: list[tuple]) -> float:
     return len({row[::2] for row in found} & {row[::2] for row in truth}) / len(truth)
 
@@ -56,7 +46,7 @@ def test_inner_products_are_exact_with_ties_copies_and_odd_rows(spark, ring_rows
     stored = [vector[:2] if n == 28 else vector for n, vector in enumerate(vectors)]
     table = table_of(spark, stored, [*UNUSABLE, (35, vectors[35].tolist())])
     found = top_inner_products(table, every(table, 7), 6, ring_rows)
-    assert values_of(found, *RESULT) == brute_force(vectors, 7, 6, by_distance=False)
+    assert values_of(found, *RESULT) == nearest_rows(vectors, 7, 6, by_distance=False)
 
 
 def test_queries_visit_few_of_the_rings_of_clustered_vectors(spark, monkeypatch):
@@ -70,7 +60,7 @@ def test_queries_visit_few_of_the_rings_of_clustered_vectors(spark, monkeypatch)
     vectors = clusters(3000, 8)
     table = table_of(spark, vectors)
     found = top_inner_products(table, every(table, 20), 5, ring_rows=128)
-    assert values_of(found, *RESULT) == brute_force(vectors, 20, 5, by_distance=False)
+    assert values_of(found, *RESULT) == nearest_rows(vectors, 20, 5, by_distance=False)
     assert max(shares) < 0.3
 
 
@@ -90,7 +80,7 @@ def test_hashing_finds_most_true_neighbours_and_ranks_them_by_exact_distance(spa
     vectors[1::3] = vectors[1]
     table = table_of(spark, vectors, [*UNUSABLE, (-5, [0.0, -0.0]), (-6, [])])
     found = values_of(nearest_neighbours(table, every(table, 25), 10, block_rows=500), *RESULT)
-    truth = brute_force(vectors, 25, 10, by_distance=True)
+    truth = nearest_rows(vectors, 25, 10, by_distance=True)
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert recall(found, truth) >= 0.93
     assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
@@ -105,4 +95,4 @@ def test_a_query_with_few_candidates_gets_them_all(spark, n_rows):
     table = table_of(spark, vectors)
     for search, by_distance in (top_inner_products, False), (nearest_neighbours, True):
         found = values_of(search(table, table, 10), *RESULT)
-        assert found == brute_force(vectors, 1, 10, by_distance)
+        assert found == nearest_rows(vectors, 1, 10, by_distance)

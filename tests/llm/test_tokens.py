@@ -1,6 +1,5 @@
 """Tokenizing, range coding, token files and packing, against the tokenizer library itself."""
 
-import zlib
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
@@ -13,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from tests.comparing import grouped, rows_of
+from tests.llm.brute_force import token_ids
 from tests.llm.building import ODD_TEXTS, documents, prose, with_clashes
 from wickline.llm import tokenizing
 from wickline.llm.packing import assemble_sequences, pack_documents
@@ -22,13 +22,8 @@ from wickline.llm.token_files import read_token_files, write_token_files
 from wickline.llm.tokenizing import ID_TYPE, WordTokenizer, tokenizer_file
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = [" ", "  ", "\n", "\t", " ", " ", "\u0085", "\x1c", "'s", "É", "é", "Σ"]
-AWKWARD += ["́", "word", "12", "?!", "日本", "😀", "<|endoftext|>", "\x00"]
-
-
-def library(name: str):
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+AWKWARD = [" ", "  ", "\n", "\t", " ", " ", "\u0085", "\x1c", "'s", "É", "é", "Σ"]
+AWKWARD += ["́", "word", "12", "?!", ".", ",", "日本", "😀", "<|endoftext|>", "\x00"]
 
 
 def as_list(ids: bytes) -> list[int]:
@@ -38,7 +33,7 @@ def as_list(ids: bytes) -> list[int]:
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
 def test_cached_words_give_the_ids_of_whole_texts_also_when_the_cache_overflows(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MAX_KNOWN_WORDS", 20)
-    cached, encode = WordTokenizer(Path(tokenizer_file(name)).read_text()), library(name)
+    cached, encode = WordTokenizer(Path(tokenizer_file(name)).read_text()), token_ids(name)
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.none() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1))
@@ -101,7 +96,7 @@ def test_token_files_hold_every_row_in_order_of_id(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     read = rows_of(read_token_files(spark, path).orderBy("start"))
-    encode = library(WORD_BPE)
+    encode = token_ids(WORD_BPE)
     rows.sort(key=lambda row: (row[0] is None, row[0]))
     expected = [(doc_id, [*encode(text), 1]) for doc_id, text in rows]
     assert [(row["doc_id"], as_list(row["ids"])) for row in read] == expected
@@ -139,7 +134,7 @@ def test_a_plan_places_every_piece_without_overlap_and_with_little_padding(windo
         for slot in slots
         for n in range(slot.n_pieces)
     )
-    wanted = [(length, rank) for length, n in Counter(lengths.tolist()).items() for rank in range(n)]
+    wanted = [(size, rank) for size, n in Counter(lengths.tolist()).items() for rank in range(n)]
     assert sorted(piece[1:] for piece in placed) == sorted(wanted)
     end = 0
     for position, length, _ in placed:
@@ -152,7 +147,7 @@ def test_packing_puts_every_id_of_every_row_in_one_gapless_sequence(spark):
     rows += [rows[-1], (None, "without an id"), *((1000 + n, prose(5, 17)) for n in range(150))]
     table = with_clashes(documents(spark, rows))
     packed = pack_documents(table, tokenizer_file(BYTE_BPE), end_id=0, window=64)
-    pieces, encode = rows_of(packed.orderBy("start")), library(BYTE_BPE)
+    pieces, encode = rows_of(packed.orderBy("start")), token_ids(BYTE_BPE)
     rebuilt = Counter()
     for (doc_id, _, total), parts in grouped(pieces, "doc_id", "row_key", "doc_tokens").items():
         starts = accumulate((part["length"] for part in parts), initial=0)

@@ -63,6 +63,16 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def bounded_sample(rows: DataFrame, draw: Column, size: int, n_rows: int) -> DataFrame:
+    """The ``size`` rows of least ``draw``, a 64-bit hash, in that order.
+
+    Of the ``n_rows``, only a few times as many as wanted leave their task.
+    """
+    share = (2 * size + 100) / max(n_rows, 1)
+    likely = rows if share >= 1 else rows.where(draw < int(share * 2**64) - 2**63)
+    return likely.orderBy(draw).limit(size)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A small table that, unlike one from ``createDataFrame``, needs no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.frames import broadcast_if_small, literal_table, save
+from wickline.session import evaluate_once
 
 MAX_STRATA = 64
 
@@ -58,6 +59,54 @@ def cycling_weights(weights: Sequence[float]) -> Weigh:
     return weigh
 
 
+def _described(documents: DataFrame, size: Column, strata: Column | None, seed: int) -> DataFrame:
+    """Each ``row`` with what decides about it. As a struct, even a null source is a join key."""
+    rows = documents.select(
+        F.struct("*").alias("row"),
+        F.struct("source").alias("key"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+        *([] if strata is None else [strata.alias("stratum")]),
+        # Catalyst never looks behind a generator, so the text is measured only once.
+        F.explode(F.array(F.greatest(size.cast("bigint"), F.lit(0)))).alias("size"),
+    )
+    stratum = F.floor(F.log2("size") / 2) if strata is None else F.col("stratum")
+    size_class = F.floor(F.log2("size") * _CLASSES_PER_DOUBLING)
+    return rows.withColumns({"stratum": stratum.cast("string"), "size_class": size_class})
+
+
+def _number_strata(measured: DataFrame) -> tuple[Column, np.ndarray]:
+    """The number of a row's stratum, and each stratum's share of all tokens."""
+    totals = measured.groupBy("stratum").agg(F.sum("size")).orderBy("stratum")
+    names, tokens = zip(*totals.limit(MAX_STRATA + 1).collect() or [(None, 0)])
+    if len(names) > MAX_STRATA:
+        raise ValueError(f"more than {MAX_STRATA} strata")
+    numbers = [F.when(F.col("stratum").eqNullSafe(name), n) for n, name in enumerate(names)]
+    return F.coalesce(*numbers), np.array(tokens) / max(sum(tokens), 1)
+
+
+def _weighed_sources(measured: DataFrame, n_strata: int, weigh: Weigh) -> DataFrame:
+    """Per source its ``weight``, its ``tokens`` by stratum, and its classes as ``cells``."""
+    cell = F.struct("size_class", "stratum", "n_docs", "tokens")
+    in_stratum = [F.when(F.col("stratum") == n, F.col("tokens")) for n in range(n_strata)]
+    sources = save(
+        measured.groupBy("key", "stratum", "size_class")
+        .agg(F.count("*").alias("n_docs"), F.sum("size").alias("tokens"))
+        .groupBy("key")
+        .agg(
+            F.sum("tokens").alias("source_size"),
+            F.sort_array(F.collect_list(F.when(F.col("tokens") > 0, cell)), False).alias("cells"),
+            F.array(*[F.sum(tokens.otherwise(0)) for tokens in in_stratum]).alias("tokens"),
+        )
+    )
+    weights = (
+        weigh(sources.select("key.source"))
+        .groupBy(F.struct("source").alias("key"))
+        .agg(F.max(F.nanvl(F.col("weight").cast("double"), F.lit(0.0))).alias("weight"))
+    )
+    weighed = sources.join(weights, "key", "left")
+    return save(weighed.withColumn("weight", F.greatest("weight", F.lit(0.0))))
+
+
 def _with_targets(sources: DataFrame, budget: float, cap: int) -> DataFrame:
     """Share the budget by weight, and share again what exceeds a source's cap until none does."""
     weight, most = F.col("weight"), cap * F.col("source_size")
@@ -96,8 +145,8 @@ def _with_rates(sources: DataFrame, multipliers: np.ndarray, cap: int) -> DataFr
         step = F.try_divide(F.col("target") - taken, _total(F.array_compact(slopes)))
         return scale + F.coalesce(step, F.lit(0.0))
 
-    solved = sources.select("*", F.explode(F.array(F.aggregate(tilts, F.lit(0.0), newton_step))))
-    return solved.withColumn("rates", rates(F.col("col"))).drop("col")
+    solved = evaluate_once(sources, scale=F.aggregate(tilts, F.lit(0.0), newton_step))
+    return solved.withColumn("rates", rates(F.col("scale")))
 
 
 def _stratum_multipliers(sources: DataFrame, shares: np.ndarray, cap: int) -> np.ndarray:
@@ -210,28 +259,12 @@ def mix_sources(
     A null size is 0, and a document of size 0 is not taken. Rows that repeat both ``doc_id`` and
     ``text`` all count and are rounded the same way. No rows give no rows.
     """
-    size = F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0))
-    rows = documents.select(
-        F.struct("*").alias("row"),
-        F.struct("source").alias("key"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-        (F.lit(None) if strata is None else strata).cast("string").alias("stratum"),
-        F.explode(F.array(size)).alias("size"),
-    )
-    if strata is None:
-        rows = rows.withColumn("stratum", F.floor(F.log2("size") / 2).cast("string"))
-    rows = rows.withColumn("size_class", F.floor(F.log2("size") * _CLASSES_PER_DOUBLING))
+    rows = _described(documents, word_count() if size is None else size, strata, seed)
     measured = save(rows.drop("row"))
+    number, shares = _number_strata(measured)
+    rows, measured = (table.withColumn("stratum", number) for table in (rows, measured))
 
-    by_stratum = measured.groupBy("stratum").agg(F.sum("size")).orderBy("stratum")
-    names, tokens = zip(*by_stratum.limit(MAX_STRATA + 1).collect() or [(None, 0)])
-    if len(names) > MAX_STRATA:
-        raise ValueError(f"more than {MAX_STRATA} strata")
-    numbers = [F.when(F.col("stratum").eqNullSafe(name), n) for n, name in enumerate(names)]
-    rows, measured = (t.withColumn("stratum", F.coalesce(*numbers)) for t in (rows, measured))
-
-    sources = _with_targets(_weighed_sources(measured, len(names), weigh), budget, max_copies)
-    shares = np.array(tokens) / max(sum(tokens), 1)
+    sources = _with_targets(_weighed_sources(measured, len(shares), weigh), budget, max_copies)
     rated = _with_rates(sources, _stratum_multipliers(sources, shares, max_copies), max_copies)
     classes = save(_rounded(rated))
     n_classes = classes.count()
@@ -250,29 +283,6 @@ def mix_sources(
     )
 
 
-def _weighed_sources(measured: DataFrame, n_strata: int, weigh: Weigh) -> DataFrame:
-    """Per source its ``weight``, its ``tokens`` by stratum, and its classes as ``cells``."""
-    cell = F.struct("size_class", "stratum", "n_docs", "tokens")
-    in_stratum = [F.when(F.col("stratum") == n, F.col("tokens")) for n in range(n_strata)]
-    sources = save(
-        measured.groupBy("key", "stratum", "size_class")
-        .agg(F.count("*").alias("n_docs"), F.sum("size").alias("tokens"))
-        .groupBy("key")
-        .agg(
-            F.sum("tokens").alias("source_size"),
-            F.sort_array(F.collect_list(F.when(F.col("tokens") > 0, cell)), False).alias("cells"),
-            F.array(*[F.sum(tokens.otherwise(0)) for tokens in in_stratum]).alias("tokens"),
-        )
-    )
-    weights = (
-        weigh(sources.select("key.source"))
-        .groupBy(F.struct("source").alias("key"))
-        .agg(F.max(F.nanvl(F.col("weight").cast("double"), F.lit(0.0))).alias("weight"))
-    )
-    weighed = sources.join(weights, "key", "left")
-    return save(weighed.withColumn("weight", F.greatest("weight", F.lit(0.0))))
-
-
 def repeat_copies(mixed: DataFrame) -> DataFrame:
     """Each row of ``mix_sources`` as many times as its ``copies`` say."""
     rows = F.array_repeat(F.struct("*"), F.col("copies"))

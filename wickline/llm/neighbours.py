@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by multiprobe hashing, reranked by exact Euclidean distance.
 
-Every vector is indexed in each table, and the buckets are dealt out to cells of about one block.
+Each table indexes all vectors, and the buckets are dealt out to cells of about one block.
 A query travels once to each cell in which it probes. The hashing is tuned for the data at hand:
 a few sampled vectors are searched by brute force among all rows, and the cheapest setting that
 finds the wanted share of their neighbours is used.
@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import changes, ranges
-from wickline.llm.frames import Batches, Columns, map_batches, save
+from wickline.llm.frames import Batches, Columns, broadcast_if_small, map_batches, save
 from wickline.llm.multiprobe import Hashing, tune
 from wickline.llm.vectors import (
     BLOCK_ROWS,
+    FOUND,
     Candidates,
+    few_at_a_time,
     first_per_query,
     matrix,
     meet,
@@ -35,7 +37,6 @@ from wickline.llm.vectors import (
 TUNING_QUERIES = 256
 TUNING_SAMPLE = 8192
 
-_QUERIES_AT_ONCE = 256
 _VALUES_AT_ONCE = 1 << 17
 
 
@@ -54,14 +55,10 @@ def _rerank(
     return query_ids[query[kept]], ids[row[kept]], distances[kept]
 
 
-def _few_at_a_time(rows: pa.RecordBatch) -> Batches:
-    return (rows.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(rows), _QUERIES_AT_ONCE))
-
-
 def _scan(dimension: int, k: int, queries: pa.RecordBatch, block: pa.RecordBatch) -> list[Columns]:
     """Brute force: a matrix product rules out what is too far by more than its rounding error."""
     vectors, results = matrix(block["embedding"], dimension), []
-    for asking in _few_at_a_time(queries):
+    for asking in few_at_a_time([queries]):
         points = matrix(asking["embedding"], dimension)
         norms = (points**2).sum(1)[:, None] + (vectors**2).sum(1)
         squared, error = norms - 2 * points @ vectors.T, 1e-10 * norms
@@ -86,7 +83,7 @@ class _Tables:
                 yield keys % self.n_cells, keys, batch["vec_id"], batch["embedding"]
 
     def visits(self, batches: Batches) -> Iterator[Columns]:
-        for asking in (rows for batch in batches for rows in _few_at_a_time(batch)):
+        for asking in few_at_a_time(batches):
             keys = self.hashing.probes(matrix(asking["embedding"], self.dimension))
             query, keys = np.repeat(np.arange(len(asking)), keys[0].size), keys.ravel()
             keys = keys[np.lexsort([keys % self.n_cells, query])]
@@ -97,7 +94,7 @@ class _Tables:
 
     def probe(self, queries: pa.RecordBatch, block: pa.RecordBatch) -> Iterator[Columns]:
         buckets = block["key"].to_numpy()
-        for asking in _few_at_a_time(queries):
+        for asking in few_at_a_time([queries]):
             keys = asking["probes"].flatten().to_numpy()
             query = np.repeat(np.arange(len(asking)), asking["probes"].value_lengths())
             first = buckets.searchsorted(keys)
@@ -127,10 +124,15 @@ def _brute_force(candidates: Candidates, queries: DataFrame, k: int, block_rows:
 
 def _tuned(candidates: Candidates, k: int, n_tables: int, recall: float) -> Hashing:
     sample = candidates.sample(TUNING_SAMPLE).toArrow()
-    asking = sample[:TUNING_QUERIES]
-    queries = candidates.rows.where(F.col("vec_id").isin(asking["vec_id"].to_pylist()))
-    truth = save(_brute_force(candidates, queries, k, BLOCK_ROWS))
-    truth = candidates.rows.join(F.broadcast(truth), "vec_id").toArrow()
+    asking = sample.take(np.arange(min(TUNING_QUERIES, len(sample))))
+    scan_block = partial(_scan, candidates.dimension, k, asking)
+
+    def scan(batches: Batches) -> Iterator[Columns]:
+        for block in few_at_a_time(batches, BLOCK_ROWS):
+            yield from scan_block(block)
+
+    truth = ranked(map_batches(candidates.rows, scan, FOUND), F.asc("score"), k)
+    truth = candidates.rows.join(broadcast_if_small(truth, k * len(asking)), "vec_id").toArrow()
     asker = pc.index_in(truth["query_id"], asking["vec_id"]).to_numpy()
     points, nearest = (matrix(rows["embedding"], candidates.dimension) for rows in (sample, truth))
     return tune(points[: len(asking)], asker, nearest, points, candidates.count, n_tables, recall)

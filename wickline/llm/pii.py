@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.boosting import Classifier, fit_classifier
-from wickline.llm.frames import let
+from wickline.llm.frames import bounded_sample, let, save
 from wickline.llm.pii_candidates import KINDS, N_FEATURES, candidates_sql, running
 
 MAX_TRAINING_SPANS = 50_000
@@ -54,7 +54,7 @@ def fit_span_model(
     """
     span = F.col("span")
     is_right = F.exists("spans", lambda s: (s.start <= span.start) & (span.end <= s.end))
-    rows = (
+    candidates = save(
         examples.select("text", "spans", F.explode(F.expr(candidates_sql("text"))).alias("span"))
         .where(~span.certain)
         .select(
@@ -64,10 +64,9 @@ def fit_span_model(
             F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold"),
             F.xxhash64("text", span.start, span.rank).alias("draw"),
         )
-        .orderBy("draw")
-        .limit(max_training_spans)
-        .collect()
     )
+    sample = bounded_sample(candidates, F.col("draw"), max_training_spans, candidates.count())
+    rows = sample.collect()
     features = np.array([row["features"] for row in rows]).reshape(-1, N_FEATURES)
     labels, ranks, folds = np.array([row[1:4] for row in rows], int).reshape(-1, 3).T
     classifier, held_out = fit_classifier(features, labels, folds, _TREES, _DEPTH)

@@ -25,6 +25,7 @@ from wickline.llm.frames import Batches, Columns, map_batches, save
 from wickline.llm.vectors import (
     BLOCK_ROWS,
     Candidates,
+    few_at_a_time,
     first_per_query,
     from_payload,
     matrix,
@@ -79,7 +80,7 @@ class _Index:
 
     def keyed(self, are_queries: bool, batches: Batches) -> Iterator[Columns]:
         lift = self._lift_queries if are_queries else self.lift
-        for batch in batches:
+        for batch in few_at_a_time(batches, BLOCK_ROWS):
             distances = self.distances(lift(matrix(batch["embedding"], self.dimension)))
             yield distances.argmin(1), distances.min(1), batch["vec_id"], batch["embedding"]
 

@@ -13,43 +13,17 @@ from wickline.llm.jaccard import jaccard_join
 from wickline.llm.licenses import with_licenses
 from wickline.llm.mixing import cycling_weights, mix_sources
 from wickline.llm.neighbours import nearest_neighbours
-from wickline.llm.packing import pack_documents
-from wickline.llm.pii import SpanModel, fit_span_model, with_personal_data
+from wickline.llm.pii import with_personal_data
 from wickline.llm.pii_candidates import CERTAIN_KINDS
-from wickline.llm.pii_examples import generated_examples
 from wickline.llm.pivot_search import top_inner_products
+from wickline.llm.production import SOURCE_WEIGHTS, is_held_out, pack, span_model, toxicity_model
 from wickline.llm.repeats import remove_repeats
-from wickline.llm.tables import read_documents, read_embeddings, read_labels
+from wickline.llm.tables import read_documents, read_embeddings
 from wickline.llm.token_files import read_token_files, write_token_files
 from wickline.llm.tokenizing import tokenizer_file
-from wickline.llm.toxicity import TOXIC_SCORE, ToxicityModel, fit_toxicity_model, with_toxicity
+from wickline.llm.toxicity import TOXIC_SCORE, with_toxicity
 from wickline.storage.workspace import output_folder
 
-SOURCE_WEIGHTS = (1, 2, 3)
-
-
-def span_model(spark: SparkSession) -> SpanModel:
-    """The personal-data model for a corpus without annotations."""
-    return fit_span_model(generated_examples(spark))
-
-
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-
-
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The toxicity model of the folder's labels, a third of which is held out for testing."""
-    labels = read_labels(spark, data_dir).where(~_is_held_out())
-    return fit_toxicity_model(read_documents(spark, data_dir), labels)
-
-
-def pack(documents: DataFrame) -> DataFrame:
-    """The pieces of sequences of 1,024 byte-level tokens, with the checksum of their ids."""
-    pieces = pack_documents(documents, tokenizer_file("byte_bpe_50k.json"), end_id=0, window=1024)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    place = "doc_tokens", "sequence_id", "offset"
-    return pieces.select("doc_id", "start", "length", checksum, *place, "row_key", "ids")
-
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the certain spans, and all spans."""
@@ -88,7 +62,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and verdict, and whether its label was held out."""
     scored = with_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from wickline.llm.arrays import changes, portion_slices, portions
 from wickline.llm.boosting import Classifier, fit_classifier
-from wickline.llm.frames import Batches, Columns, broadcast_if_small, map_batches, save
+from wickline.llm.frames import (
+    Batches,
+    Columns,
+    bounded_sample,
+    broadcast_if_small,
+    map_batches,
+    save,
+)
 from wickline.llm.toxicity_features import FEATURES, Lexicon, Prose
 from wickline.storage.workspace import ship_library
 
@@ -54,12 +61,8 @@ class ToxicityModel:
 def _training_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """A repeatable sample of labelled texts. Copies count once, so none is in two folds."""
     known = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
-    drawn = (
-        known.groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
+    known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    drawn = bounded_sample(known, F.xxhash64("doc_id"), max_rows, known.count())
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return save(
         texts.join(broadcast_if_small(drawn, max_rows), "doc_id")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import changes
-from wickline.llm.frames import Batches, Columns, map_batches, save
+from wickline.llm.frames import Batches, Columns, bounded_sample, map_batches, save
 
 BLOCK_ROWS = 4096
 FOUND = "query_id bigint, vec_id bigint, score double"
@@ -58,7 +58,7 @@ class Candidates:
 
     def sample(self, size: int) -> DataFrame:
         """At most this many rows, the same on every run."""
-        return self.rows.orderBy(F.xxhash64("vec_id")).limit(size)
+        return bounded_sample(self.rows, F.xxhash64("vec_id"), size, self.count)
 
 
 def matrix(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -71,6 +71,11 @@ def matrix(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     return rows
 
 
+def few_at_a_time(batches: Iterable[pa.RecordBatch], size: int = 256) -> Batches:
+    """Slices so short that a matrix of them against a whole block stays small."""
+    return (rows.slice(start, size) for rows in batches for start in range(0, len(rows), size))
+
+
 def to_payload(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as writer:
