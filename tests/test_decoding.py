@@ -23,7 +23,8 @@ def without(fields: dict, name: str) -> dict:
 
 def damaged(text: str) -> list[str]:
     """Every cut of a JSON text, and the text with something before or after it."""
-    extended = [text + tail for tail in (" x", "}", "]", ",", ",1", text)]
+    tails = [" x", "}", "]", ",", ",1", text, ",null]", ",{}]", ",null] junk"]
+    extended = [text + tail for tail in [*tails, ",1]", ",[1]]", ',{"_seal":1}]', ",[", ',"']]
     cuts = [text[:end] for end in range(len(text))]
     return [*cuts, *extended, "x" + text, text.replace('"', "'")]
 

@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from wickline.session import evaluate_once
 
+_SEAL = "_seal"
+
+
+def _sealed(schema: DataType) -> tuple[DataType, str, str, Callable[[Column], Column]]:
+    """A type for both value and seal, the JSON before and after a seal, and how to read one."""
+    if isinstance(schema, StructType):
+        return schema.add(_SEAL, "long"), f'{{"{_SEAL}":', "}", lambda item: item[_SEAL]
+    if isinstance(schema, ArrayType):
+        return schema, "[", "]", lambda item: json_integer(F.get(item, 0))
+    return schema, "", "", json_integer
+
 
 def with_json(rows: DataFrame, name: str, text: Column | str, schema: str) -> DataFrame:
     """Add the parsed text as column ``name``; null unless it is exactly one complete JSON value.
 
-    ``from_json`` stops after the first value and salvages what it can from a cut one. Framing
-    the text as the first of two list items makes trailing matter and missing ends syntax errors.
+    ``schema`` is a struct, a variant or an array of variants. ``from_json`` stops after the first
+    value and salvages what it can from a cut one, so the text is framed as the first of two list
+    items. The second is the text's own hash: a text cannot hold that, and so cannot close the list.
     """
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    items = F.from_json(framed, f"array<{schema}>", {"allowSingleQuotes": "false"})
-    parsed = evaluate_once(rows, **{name: items})
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    kind, opening, closing, seal_of = _sealed(DataType.fromDDL(schema))
+    seal = F.xxhash64(text)
+    framed = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
+    items = F.from_json(framed, ArrayType(kind), {"allowSingleQuotes": "false"})
+    is_whole = (F.size(name) == 2) & (seal_of(F.get(name, 1)) == F.col(_SEAL))
+    parsed = evaluate_once(rows, **{name: items, _SEAL: seal})
+    return parsed.withColumn(name, F.when(is_whole, F.get(name, 0))).drop(_SEAL)
 
 
 def json_string(value: Column) -> Column:
