@@ -67,6 +67,16 @@ def test_one_run_from_arguments(spark, data, out):
         collector.collect_pairs(spark, data, run_id=1, limit=0)
 
 
+def test_a_run_with_a_model_forecasts_from_the_one_topic(spark, data, out, serving_dir):
+    topic = FolderTopic(out / "shared")
+    for _ in range(2):
+        report = collector.collect_pairs(
+            spark, data, 1, ["btc"], topic=topic, output_dir=out.path, model_dir=serving_dir
+        )
+        assert report.first().num_messages == topic.read().count() == 2
+    assert not (out / "topic").exists()
+
+
 def test_common_coins_are_known_without_a_catalog_table(spark, tmp_path):
     catalog = collector.list_pairs(spark, str(tmp_path))
     pairs = pairs_to_fetch(single_run(spark, 1, ["eth", "avax"]), catalog)
@@ -112,3 +122,5 @@ def test_an_older_fetch_never_replaces_a_newer_one(spark, tables, out):
     expected = [("1M", at(), 5), ("1h", at(), 3), ("1h", at(60), 4)]
     assert load(older, monthly) == expected
     assert load(older, newer) == expected
+    assert len(Table(out / "candles").folders()) == 1
+    assert Table(out / "candles").read().count() == len(expected)

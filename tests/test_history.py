@@ -129,6 +129,22 @@ def test_refreshing_twice_changes_nothing(spark, odd_data, out):
     assert_same_rows(features.refresh_features(spark, odd_data, out.path), once)
 
 
+def test_refreshes_ten_days_apart_lose_nothing_and_rewrite_only_affected_rows(spark, tables, out):
+    def refresh(rows: list[tuple]) -> list[int]:
+        data = tables(candles=rows)
+        stored = features.refresh_features(spark, data, out.path).drop("refreshed")
+        assert_same_rows(stored, features.technical_features(spark, data).select(*stored.columns))
+        written = spark.read.parquet(Table(out / "features").folders()[-1])
+        return [seq for (seq,) in values_of(written, "seq")]
+
+    daily = [candle(n, at(days=n), 10.0 + n * n % 7, loaded_at=at(days=n)) for n in range(20)]
+    assert refresh(daily[:10]) == [7, 8, 9]
+    late = candle(99, at(days=7.5), loaded_at=at(days=10))
+    assert refresh([*daily, late]) == [*range(8, 20), 99]
+    back_dated = candle(100, at(days=2.5), loaded_at=at(days=3))
+    assert refresh([*daily, late, back_dated]) == [17, 18, 19]
+
+
 def test_the_splits_are_stored_apart_and_their_scaling_is_saved(spark, tables, out):
     data = tables(candles=[candle(n, at(n), 10.0 + n) for n in range(6)])
     features.training_set(spark, data, out.path)

@@ -51,3 +51,13 @@ def test_every_single_candle_is_answered_and_either_published_or_kept(spark, tab
     kept = values_of(Table(out / "quarantine").read(), "request_id", "payload")
     assert [request_id for request_id, _ in kept] == [1, 2, 3, 4]
     assert kept[-1] == (4, '"candle"')
+
+
+def test_reruns_publish_each_accepted_candle_once_under_rising_ids(spark, tables, out):
+    topic, bodies = FolderTopic(out / "shared"), [{"data": [wire(), wire()]}] * 2
+    for folder, n_uploads in ("a", 1), ("a", 1), ("b", 1), ("a", 2):
+        data = tables(api_requests=requests("/ohlcv/batch", *bodies[:n_uploads]))
+        ingest.ingest_candle_batches(spark, data, f"{out}/{folder}", topic)
+    published = values_of(topic.read(), "message_id", "request_id", "idx")
+    assert [row[1:] for row in published] == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    assert len({row[0] for row in published}) == 4

@@ -1,5 +1,6 @@
 """Tables change in atomic steps, and scratch space lies in the shared checkpoint folder."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import values_of
 from wickline.operators.incremental import stored_near
 from wickline.session import with_defaults
+from wickline.storage import table as tables_module
 from wickline.storage import workspace
 from wickline.storage.table import Commit, CommitLog, KeyedTable, Table, json_table, open_table
 
@@ -124,6 +126,49 @@ def test_compaction_leaves_files_that_cover_separate_times(spark, out):
     assert len(ends) > 2 and ends == sorted(ends)
 
 
+def daily(spark, days: range, value: str = "first"):
+    rows = spark.range(days.start, days.stop, numPartitions=1).withColumnRenamed("id", "key")
+    return rows.withColumns({"value": F.lit(value), "ts": F.timestamp_seconds(rows.key * 86_400)})
+
+
+def test_settling_rewrites_only_the_files_of_touched_times(spark, out, monkeypatch):
+    monkeypatch.setattr(tables_module, "_MIN_FILE_ROWS", 1)
+    table = KeyedTable(out, ["key"], time="ts")
+    for first in (0, 10, 20):
+        table.upsert(daily(spark, range(first, first + 10)))
+        table.compact()
+    before = set(table.read().inputFiles())
+    table.upsert(daily(spark, range(12, 13), "second"))
+    table.compact()
+    assert len(before) == 3 and len(before & set(table.read().inputFiles())) == 2
+    assert content(table) == [(n, "second" if n == 12 else "first") for n in range(30)]
+
+
+def test_a_batch_opens_few_folders_after_2000_commits(spark, out):
+    table, log = KeyedTable(out, ["key"], time="ts", private=True), CommitLog(out)
+    table.upsert(daily(spark, range(1)))
+    table.compact()
+    # The made-up past names folders that do not exist, so opening any of them would fail.
+    (settled,) = log.current()
+    past = [[-day, -day, 1, f"made-up-{day}/part"] for day in range(2000, 0, -1)]
+    for number in range(2, 1998):
+        (Path(out.path) / f"_commits/{number:010d}.json").write_text("never read")
+    log.add(Commit("made-up-write", replaces=False), 1998)
+    log.add(replace(settled, settled=past + settled.settled), 1999)
+    for day in range(1, 21):
+        table.upsert(daily(spark, range(day - 1, day + 1), str(day)), f"batch-{day}")
+        near = stored_near(table, daily(spark, range(day + 1)))
+        assert len(near.inputFiles()) <= tables_module.MAX_UNSETTLED_WRITES + 1
+    assert values_of(near, "key", "value") == [(n, str(min(n + 1, 20))) for n in range(21)]
+    assert len(out.names()) < 20
+
+
+def test_only_folders_that_the_application_named_can_be_removed(out):
+    (out / "given").make_folder()
+    with pytest.raises(PermissionError):
+        (out / "given").remove()
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, rows):
     root = workspace.checkpoint_root(spark).removeprefix("file:")
     files = workspace.materialize(rows((1, "a"))).inputFiles()

@@ -12,18 +12,23 @@ from tests.comparing import assert_same_rows, grouped, rows_of, side_by_side, sq
 from wickline.cli import jobs
 from wickline.functions.candles import STATISTICS
 from wickline.models.forecaster import NoTrainingRows
+from wickline.models.store import ModelStore
 from wickline.plans import sql, streams
-from wickline.sources.messages import HEARTBEAT
 from wickline.sources.results import parse_documents, read_written_documents
 from wickline.sources.tables import SCHEMAS, read_table
-from wickline.sources.topic import Inbox
+from wickline.sources.topic import FolderTopic, Inbox
 from wickline.storage.files import Location
-from wickline.storage.table import Table, json_table
+from wickline.storage.table import Table, open_table
 from wickline.streaming.candles import DistinctCandles
-from wickline.streaming.job import OutOfOrderInput
+from wickline.streaming.indicators import LiveIndicators
 from wickline.streaming.outcomes import LiveOutcomes
 from wickline.streaming.replay import ArchiveChanged
-from wickline.streaming.windows import BatchStatistics
+from wickline.streaming.windows import (
+    BatchForecasts,
+    BatchStatistics,
+    FeedSessions,
+    HourlyStatistics,
+)
 
 JOBS = {n: job for n, job in jobs().items() if n in sql.names() and n.startswith("stream_")}
 
@@ -36,7 +41,7 @@ def stopping_once(spark):
     def create_and_stop(file: Location, text: str) -> None:
         create_text(file, text)
         is_watched = any(Path(file.path).match(f"{job}/*/_commits/*") for job in list(doomed))
-        if is_watched and json.loads(text)["label"].endswith("-1"):
+        if is_watched and (json.loads(text)["label"] or "").endswith("-1"):
             raise ConnectionError("made-up loss of the machine")
 
     def run(job, data_dir: str, output_dir: str, **options):
@@ -113,8 +118,9 @@ def test_a_finished_replay_adds_nothing_and_refuses_another_archive(spark, table
 
     first = message(1, at(), at())
     assert latest(first) == latest(first) == [(1, 1)]
-    with pytest.raises(ArchiveChanged):
-        latest(first, message(2, at(1), at(1)))
+    for other in [first, message(2, at(1), at(1))], [message(1, at(), at(), close=11.0)]:
+        with pytest.raises(ArchiveChanged):
+            latest(*other)
 
 
 def test_a_silence_of_exactly_two_hours_continues_a_session(spark, tables):
@@ -137,17 +143,51 @@ def test_messages_that_are_not_on_time_are_set_aside(spark, tables, out):
     ]
 
 
-def test_a_heartbeat_closes_a_window_and_disorder_is_not_hidden(inbox, out):
-    job, (stream, deliver) = BatchStatistics(out), inbox("topic_messages")
-    deliver(message(1, at(), at()))
-    job.catch_up(stream)
-    assert job.result().isEmpty()
-    deliver((2, 0, at(5), HEARTBEAT))
-    job.catch_up(stream)
-    assert job.result().count() == 1 and job.quarantine.read().isEmpty()
-    deliver(message(3, at(), at()))
-    with pytest.raises(OutOfOrderInput):
+@pytest.mark.parametrize(
+    ("kind", "column", "idle", "corrected"),
+    [
+        (BatchStatistics, "num_messages", [1, 1], [1, 1, 2]),
+        (HourlyStatistics, "num_messages", [1, 1], [1, 1, 2]),
+        (BatchForecasts, "num_messages", [1, 1], [1, 1, 2]),
+        (FeedSessions, "n_messages", [1, 1], [4]),
+    ],
+)
+def test_a_live_job_holds_nothing_back_and_counts_messages_read_out_of_step(
+    spark, inbox, out, serving_dir, capsys, kind, column, idle, corrected
+):
+    model = [ModelStore(Location(spark, serving_dir)).load()] if kind is BatchForecasts else []
+    job, (stream, deliver) = kind(out, *model), inbox("topic_messages")
+    (query,) = job.start(stream, every="0.1 seconds")
+
+    def counts_after(*rows) -> list[int]:
+        deliver(*rows)
+        query.processAllAvailable()
+        return [count for (count,) in values_of(job.result(), column)]
+
+    try:
+        assert counts_after(message(1, at(), at()), message(2, at(230), at(230))) == idle
+        late = message(3, at(), at()), message(4, at(115), at(115))
+        assert counts_after(*late, (5, 0, at(), '{"heartbeat":true}')) == corrected
+        query.explain()
+    finally:
+        query.stop()
+    assert capsys.readouterr().out.count("from_json(") == 1
+    assert values_of(job.quarantine.read(), "payload") == [('{"heartbeat":true}',)]
+    if model:
+        assert_one_document_each(rows_of(job.result()), out)
+
+
+def test_a_batch_rewrites_the_recent_candles_of_its_own_symbols_only(spark, inbox, out):
+    job, (stream, deliver) = LiveIndicators(out), inbox("topic_messages")
+    for rows in (
+        [message(1, at(), at(), close=10.0), message(2, at(), at(), symbol="B", close=30.0)],
+        [message(3, at(1), at(1), close=20.0)],
+        [message(4, at(2), at(2), symbol="B", close=40.0)],
+    ):
+        deliver(*rows)
         job.catch_up(stream)
+    assert values_of(spark.read.parquet(job.recent.folders()[-1]), "message_id") == [(2,), (4,)]
+    assert values_of(job.result(), "message_id", "ma_5") == [(1, 10), (2, 30), (3, 15), (4, 35)]
 
 
 def test_a_repeat_is_known_a_year_later_and_after_compaction(inbox, out):
@@ -155,7 +195,7 @@ def test_a_repeat_is_known_a_year_later_and_after_compaction(inbox, out):
     for days in (range(20), range(20, 40)):
         deliver(*[message(day, at(days=day), at(days=day * day)) for day in days])
         job.catch_up(stream)
-    job.compact()
+    job.candles.compact()
     later = at(days=400)
     respelled = message(100, later, at(), timestamp="2024-02-26 01:00:00+01:00", close=10, more=1)
     resent = [message(200 + day, later, at(days=day * day)) for day in range(40)]
@@ -193,7 +233,10 @@ def assert_forecasts_latest(rows: list[dict], groups: dict, keys: list[str], pre
 
 
 def assert_one_document_each(rows: list[dict], out) -> None:
-    folders = json_table(out / "documents").folders()
+    table = open_table(out / "documents")
+    read_back = parse_documents(read_written_documents(table, request_id=1))
+    table.compact()
+    folders = table.folders()
     files = [file for folder in folders for file in Path(folder).glob("*.json")]
     documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert len({document["batch_id"] for document in documents}) == len(rows)
@@ -205,7 +248,6 @@ def assert_one_document_each(rows: list[dict], out) -> None:
     ]
     assert set(STATISTICS) < set(written[0])
     assert_same_rows(written, rounded)
-    read_back = parse_documents(read_written_documents(json_table(out / "documents"), request_id=1))
     assert_same_rows(read_back.dropna(subset="written_at").select(*written[0]), rounded)
 
 
@@ -241,11 +283,19 @@ def test_forecasts_from_live_indicators_equal_batch_scoring(spark, odd_data, ser
     assert values_of(live, "message_id", "predicted_price") == expected
 
 
-def test_the_live_forecaster_answers_what_is_published(spark, tables, out, serving_dir, predict):
+def test_the_live_forecaster_answers_each_trigger_from_its_start_on(
+    spark, tables, out, serving_dir, predict
+):
     candles = [wire(at(2), 15.0, symbol="B"), wire(at(1)), wire(high=1.0), wire(timestamp="")]
-    data = tables(api_requests=[(1, at(), "/ohlcv/batch", json.dumps({"data": candles}))])
-    live = streams.live_broker_forecast(spark, data, out.path, serving_dir, every="0.2 seconds")
-    expected = [(2, "B", *predict([lone_features(candles[0])]))]
+    upload = 1, at(), "/ohlcv/batch", json.dumps({"data": candles})
+    data = tables(api_requests=[upload, (2, at(1), "/ohlcv/add", json.dumps(wire()))])
+    topic, earlier = FolderTopic(out / "shared"), [("OLD", json.dumps(wire(symbol="OLD")))]
+    topic.publish(spark.createDataFrame(earlier, ["message_key", "payload"]))
+    live = streams.live_broker_forecast(
+        spark, data, out.path, serving_dir, topic=topic, every="0.2 seconds"
+    )
+    prices = predict([lone_features(wire()), lone_features(candles[0])])
+    expected = [(1, "A", prices[0]), (2, "B", prices[1])]
     assert values_of(live, "num_messages", "symbol", "predicted_price") == expected
     assert_one_document_each(rows_of(live), out)
 

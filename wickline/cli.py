@@ -7,6 +7,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
+from types import ModuleType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,6 @@ from wickline.plans import (
 from wickline.session import build_session
 from wickline.sources.topic import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from wickline.storage.files import Location
-from wickline.streaming.job import OutOfOrderInput
 from wickline.streaming.replay import ArchiveChanged
 
 Job = Callable[..., DataFrame]
@@ -35,20 +35,14 @@ Job = Callable[..., DataFrame]
 JOB_MODULES = (collector, ingest, history, market, features, results, training, forecasts, streams)
 KAFKA_SCHEME = "kafka://"
 
-_EXPECTED_FAILURES = (
-    ArchiveChanged,
-    collector.InvalidRun,
-    ModelUnavailable,
-    NoTrainingRows,
-    OutOfOrderInput,
-)
+_EXPECTED_FAILURES = (ArchiveChanged, collector.InvalidRun, ModelUnavailable, NoTrainingRows)
 
 
-def jobs() -> dict[str, Job]:
-    """All jobs by name."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """The public functions of these modules by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -84,10 +78,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
         command.add_argument(flag, type=convert, default=default, required=required, help=note)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wickline", description="Run a market candle job.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wickline", description="Run one job.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about, kinds = inspect.getdoc(job).replace("``", ""), get_type_hints(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -110,9 +104,9 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run one job, and save its result as Parquet or show its first rows."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(modules).parse_args(argv)
     spark = build_session(f"wickline {options.job.__name__}")
     try:
         result = options.job(spark, **_arguments(spark, options))

@@ -54,10 +54,13 @@ def shifted(time: Column | str, micros: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros)
 
 
+def span_start(time: Column | str, length: int) -> Column:
+    """The start of the left-closed span of so many microseconds that holds the time."""
+    micros = F.unix_micros(time)
+    return F.timestamp_micros(micros - F.pmod(micros - _FIRST_MONDAY, F.lit(length)))
+
+
 def bucket_start(time: Column | str, interval: str) -> Column:
     """The start of the left-closed bucket that holds the time. Weeks begin on Monday."""
     length = INTERVALS[interval]
-    if length is None:
-        return F.date_trunc("month", time)
-    micros = F.unix_micros(time)
-    return F.timestamp_micros(micros - F.pmod(micros - _FIRST_MONDAY, F.lit(length)))
+    return F.date_trunc("month", time) if length is None else span_start(time, length)

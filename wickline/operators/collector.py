@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.candles import NUMBERS, latest_candle
 from wickline.functions.times import INTERVALS, format_iso
 from wickline.operators.series import before
-from wickline.sources.klines import decode_replies, display_symbol
+from wickline.sources.klines import decode_replies, display_symbol, kline_rows
 from wickline.sources.messages import wire_candle
+from wickline.storage.workspace import materialize
 
 # What a run fetches unless told otherwise, and the most candles that one fetch can return.
 DEFAULT_TICKER = "BTC"
@@ -18,6 +20,8 @@ DEFAULT_INTERVAL = "1h"
 DEFAULT_CANDLE_LIMIT = 10
 MAX_CANDLE_LIMIT = 1000
 
+KLINE_KEY = ("exchange_symbol", "interval_code", "ts")
+
 
 def single_run(
     spark: SparkSession,
@@ -77,7 +81,8 @@ def fetched_pairs(pairs: DataFrame, replies: DataFrame) -> DataFrame:
     """Each pair with the ``outcome`` of its last reply and, if that is ``ok``, its ``candles``."""
     fetch = ["run_id", "exchange_symbol"]
     last_replies = (
-        replies.groupBy(*fetch)
+        replies.join(materialize(pairs.select("run_id").distinct()), "run_id", "left_semi")
+        .groupBy(*fetch)
         .agg(F.max_by(F.struct("http_status", "body"), "response_id").alias("reply"))
         .select(*fetch, "reply.*")
     )
@@ -92,6 +97,14 @@ def fetched_pairs(pairs: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def latest_klines(decoded: DataFrame, *keys: Column) -> DataFrame:
+    """Per ``KLINE_KEY`` and further keys, the kline that the usable replies fetched last."""
+    klines = kline_rows(decoded.where(F.col("outcome") == "ok"))
+    last = klines.groupBy(*KLINE_KEY, *keys).agg(latest_candle("fetched_at", "response_id", "idx"))
+    fields = [f"latest.{name}" for name in (*NUMBERS, "response_id", "fetched_at")]
+    return last.select("*", *fields).drop("latest")
+
+
 def run_candles(fetched: DataFrame) -> DataFrame:
     """One row per fetched candle, with its ``idx`` among its run's ``n_fetched`` candles.
 

@@ -10,7 +10,7 @@ from wickline.storage.table import KeyedTable, Table
 
 def stored_near(table: Table, rows: DataFrame) -> DataFrame:
     """A part of the table that has all its rows whose time also occurs in ``rows``."""
-    return table.read_times(TimeSpans.of(rows, table.time).hold(table.time))
+    return table.read(TimeSpans.of(rows, table.time))
 
 
 def unseen(rows: DataFrame, seen: Table, identity: list[str]) -> DataFrame:
@@ -25,4 +25,4 @@ def with_stored(totals: DataFrame, stored: KeyedTable) -> DataFrame:
     if not stored.exists():
         return totals
     keys = totals.select(*stored.key).distinct()
-    return totals.unionByName(stored_near(stored, totals).join(keys, stored.key, "left_semi"))
+    return totals.unionByName(stored.read(TimeSpans.of(totals, stored.time), keys))

@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.candles import close_in_range
+from wickline.functions.times import SECOND, micros_between, shifted, span_start
 from wickline.sources.messages import encode_messages, wire_candle
 from wickline.sources.requests import candle_rows
 
 SCHEMA_ERROR = "schema_error"
 CLOSE_OUT_OF_RANGE = "close_out_of_range"
 
+# How long an upload waits for a result document.
+MAX_WAIT = 30 * SECOND
 
-def accepted_messages(decoded: DataFrame) -> DataFrame:
+
+def accepted_messages(decoded: DataFrame, *kept: str) -> DataFrame:
     """One topic message for each candle of a well-formed request whose close is in range."""
-    candles = candle_rows(decoded.where("well_formed"))
-    return encode_messages(candles.where(close_in_range()), "request_id", "idx")
+    candles = candle_rows(decoded.where("well_formed"), *kept)
+    return encode_messages(candles.where(close_in_range()), "request_id", "idx", *kept)
 
 
 def _refused_candle(candle: Column, idx: Column) -> Column:
@@ -60,7 +64,7 @@ def _error(candle: Column, idx: Column) -> Column:
     return F.when(~close_in_range(candle), failure)
 
 
-def batch_reports(decoded: DataFrame) -> DataFrame:
+def batch_reports(decoded: DataFrame, *kept: str) -> DataFrame:
     """The answer to each upload: its counts and its failed candles, unless it is ill-formed."""
     candles = F.when(F.col("well_formed"), F.col("candles"))
     judged = decoded.withColumn("errors", F.array_compact(F.transform(candles, _error)))
@@ -72,6 +76,7 @@ def batch_reports(decoded: DataFrame) -> DataFrame:
         (total - failed).alias("successful"),
         failed.alias("failed"),
         F.when(failed > 0, F.col("errors")).alias("errors"),
+        *kept,
     )
 
 
@@ -88,3 +93,21 @@ def with_results(reports: DataFrame, documents: DataFrame, fields: Sequence[str]
         .groupBy("request_id", "total_records", "successful", "failed")
         .agg(F.when(F.count("entry") > 0, in_file_order).alias("batch_results"))
     )
+
+
+def with_next_document(reports: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each report with the first document written within ``MAX_WAIT`` after its ``received_at``.
+
+    Documents are joined by spans of that length, so a report meets only those of a minute.
+    """
+    document = F.struct("written_at", *documents.drop("written_at").columns).alias("document")
+    own_span = span_start("written_at", MAX_WAIT)
+    spans = F.explode(F.array(own_span, shifted(own_span, -MAX_WAIT))).alias("span")
+    firsts = (
+        reports.withColumn("span", span_start("received_at", MAX_WAIT))
+        .join(documents.select(spans, document), "span")
+        .where(micros_between("received_at", "document.written_at").between(1, MAX_WAIT))
+        .groupBy("request_id")
+        .agg(F.min("document").alias("document"))
+    )
+    return reports.join(firsts, "request_id", "left").select(*reports.columns, "document.*")

@@ -15,7 +15,7 @@ from wickline.operators import collector
 from wickline.operators.ingest import CLOSE_OUT_OF_RANGE
 from wickline.operators.serving import serve_pairs
 from wickline.plans.trained import serving_model, start_forecaster
-from wickline.session import concurrently
+from wickline.session import concurrently, fingerprint
 from wickline.settings import Boosting
 from wickline.sources.exchange import fetch_replies
 from wickline.sources.klines import decode_replies, display_symbol, kline_rows
@@ -103,24 +103,21 @@ def upsert_fetched_candles(
 ) -> DataFrame:
     """Load the good replies into ``candles`` day by day, finished candles replacing open ones.
 
-    The newest fetch of a candle wins whenever it is loaded, so loads may be repeated or reordered.
+    Each day is merged into the files of the times that it touches. The newest fetch of a candle
+    wins whenever it is loaded, so loads may be repeated or reordered.
     """
     table = KeyedTable(
         output_folder(spark, output_dir) / "candles",
-        key=("exchange_symbol", "interval_code", "ts"),
+        key=collector.KLINE_KEY,
         precedence=("fetched_at", "response_id"),
+        time="ts",
     )
     replies = decode_replies(read_texts(spark, data_dir, "kline_responses"))
-    fields = [f"latest.{name}" for name in (*NUMBERS, "response_id", "fetched_at")]
-    daily = materialize(
-        kline_rows(replies.where(F.col("outcome") == "ok"))
-        .groupBy(F.to_date("fetched_at").alias("day"), *table.key)
-        .agg(latest_candle("fetched_at", "response_id", "idx"))
-        .select(*table.key, *fields, "day"),
-        partition_by="day",
-    )
+    latest = collector.latest_klines(replies, F.to_date("fetched_at").alias("day"))
+    daily = materialize(latest, partition_by="day")
     for (day,) in sorted(daily.select("day").distinct().collect()):
         table.upsert(daily.where(F.col("day") == day).drop("day"))
+        table.compact()
     return table.read() if table.exists() else daily.drop("day")
 
 
@@ -161,16 +158,17 @@ class Collection:
         self._write("uploads", collector.upload_bodies(self.fetched))
         return self.candles.drop("n_fetched")
 
-    def publish(self, topic: Topic) -> None:
-        """Put the valid candles on a topic, and the others in ``quarantine``."""
+    def publish(self, topic: Topic) -> DataFrame:
+        """Put the valid candles on a topic and return them; the others go to ``quarantine``."""
         valid = self.candles.where(close_in_range()).withColumn("timestamp_text", format_iso("ts"))
         failed = self.candles.where(~close_in_range()).drop("n_fetched")
-        reason = F.lit(CLOSE_OUT_OF_RANGE)
-        concurrently(
+        reason, (label,) = F.lit(CLOSE_OUT_OF_RANGE), valid.agg(fingerprint(valid)).first()
+        messages, _ = concurrently(
             self.folder.spark,
-            lambda: topic.publish(encode_messages(valid, "run_id", "idx")),
+            lambda: topic.publish(encode_messages(valid, "run_id", "idx"), label),
             lambda: self._write("quarantine", failed.withColumn("reason", reason)),
         )
+        return messages
 
     def forecast_directly(self, model: Forecaster) -> DataFrame:
         """Write and return ``forecasts``; ``runs_without_forecast`` accounts for the other runs."""
@@ -181,16 +179,15 @@ class Collection:
         self._write("runs_without_forecast", runs.where(F.col("reason") != "success"))
         return answers
 
-    def forecast_through_topic(self, model: Forecaster) -> DataFrame:
+    def forecast_through_topic(self, model: Forecaster, topic: Topic | None = None) -> DataFrame:
         """Publish the candles, forecast from the messages, and write and return ``reports``.
 
         In ``results``, each of these runs replaces its own earlier document, by null if it has
         no forecast now; other runs keep theirs.
         """
-        topic = FolderTopic(self.folder.fresh("topic"))
-        self.publish(topic)
+        messages = self.publish(topic or FolderTopic(self.folder / "topic"))
         batches = (
-            message_candles(decode_payloads(topic.read()))
+            message_candles(decode_payloads(messages))
             .groupBy("run_id")
             .agg(*batch_statistics(), latest_candle("ts", "idx", also=("symbol",)))
         )
@@ -234,11 +231,12 @@ def collect_ingest_forecast(
     output_dir: str | None = None,
     model_dir: str | None = None,
     settings: Boosting = Boosting(),
+    topic: Topic | None = None,
 ) -> DataFrame:
     """Take each run that isn't direct from its replies through the topic to a forecast."""
     model, _ = start_forecaster(spark, data_dir, model_dir, settings)
     collection = Collection.of_tables(spark, data_dir, output_dir, direct=False)
-    return collection.forecast_through_topic(model)
+    return collection.forecast_through_topic(model, topic)
 
 
 def collect_pairs(
@@ -275,6 +273,8 @@ def collect_pairs(
     collection = Collection(run, catalog, replies, folder)
     if direct:
         return collection.forecast_directly(model)
+    if model:
+        return collection.forecast_through_topic(model, topic)
     if topic:
         collection.publish(topic)
-    return collection.forecast_through_topic(model) if model else collection.upload()
+    return collection.upload()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.candles import NUMBERS, is_usable
@@ -52,23 +52,33 @@ def standardize_features(
 def refresh_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, new_hours: int = 72
 ) -> DataFrame:
-    """Update ``features`` with the candles of the last ``new_hours`` of loading.
+    """Update ``features`` with all candles that were loaded since its last update.
 
-    The first run builds the table from the older loads. The update rewrites only the new rows
-    and those whose windows hold one, and marks them as ``refreshed``.
+    The first run builds the table without the last ``new_hours`` of loading and then adds those.
+    An update rewrites only the new rows and those whose windows hold one, and marks them as
+    ``refreshed``. If candles have been back-dated or removed since, the table is built anew.
     """
 
     def stored(rows: DataFrame, refreshed: bool) -> DataFrame:
         return rows.select(*_IDENTITY, "close", *INDICATORS, F.lit(refreshed).alias("refreshed"))
 
+    def is_covered(facts: dict) -> Column:
+        return F.col("loaded_at") <= F.timestamp_micros(F.lit(facts.get("loaded_until", 0)))
+
+    def coverage(loaded_until: int) -> dict:
+        facts = {"loaded_until": loaded_until}
+        return facts | {"n_candles": candles.where(is_covered(facts)).count()}
+
     candles = read_table(spark, data_dir, "candles")
-    last_load = candles.agg(F.unix_micros(F.max("loaded_at"))).first()[0] or 0
-    is_new = F.col("loaded_at") > F.timestamp_micros(F.lit(last_load - new_hours * HOUR))
     usable = candles.where(is_usable())
+    last_load = candles.agg(F.unix_micros(F.max("loaded_at"))).first()[0] or 0
     table = KeyedTable(output_folder(spark, output_dir) / "features", ["seq"], time="ts")
-    if not table.exists():
-        table.replace(stored(with_indicators(usable.where(~is_new)), refreshed=False))
-    table.upsert(stored(affected_indicators(usable, is_new), refreshed=True))
+    if not table.facts() or table.facts() != coverage(table.facts()["loaded_until"]):
+        facts = coverage(last_load - new_hours * HOUR)
+        table.replace(stored(with_indicators(usable.where(is_covered(facts))), False), facts=facts)
+    if table.facts()["loaded_until"] < last_load:
+        affected = affected_indicators(usable, ~is_covered(table.facts()))
+        table.upsert(stored(affected, True), facts=coverage(last_load))
     return table.read()
 
 

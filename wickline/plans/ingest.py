@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.functions.candles import NUMBERS
 from wickline.operators import ingest
 from wickline.operators.quality import arrival_lags
-from wickline.session import cached
+from wickline.session import cached, concurrently, fingerprint
 from wickline.sources.messages import decode_payloads, message_candles, refused_messages
 from wickline.sources.requests import ADD, BATCH, LIST_FIELDS, candle_rows, decode_requests
 from wickline.sources.tables import read_texts
@@ -24,16 +25,30 @@ def request_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return candle_rows(decode_requests(read_texts(spark, data_dir, "api_requests"), *LIST_FIELDS))
 
 
+def _publish_new(messages: DataFrame, topic: Topic, published: Table) -> None:
+    """Publish the messages that no earlier run has. Their label covers a stop before the record."""
+    identity = ["request_id", "idx", "digest"]
+    new = messages.withColumn("digest", F.xxhash64("payload"))
+    if published.exists():
+        new = new.join(published.read(), identity, "left_anti")
+    record = new.select(*identity)
+    topic.publish(new.select(*messages.columns), record.agg(fingerprint(record)).first()[0])
+    published.append(record)
+
+
 def _ingest(
     decoded: DataFrame,
     report: Callable[[DataFrame], DataFrame],
     folder: Location,
     topic: Topic | None,
 ) -> DataFrame:
-    topic = topic or FolderTopic(folder / "topic")
+    topic, published = topic or FolderTopic(folder / "topic"), Table(folder / "published")
     with cached(decoded):
-        topic.publish(ingest.accepted_messages(decoded))
-        Table(folder / "quarantine").replace(ingest.refusals(decoded))
+        concurrently(
+            folder.spark,
+            lambda: _publish_new(ingest.accepted_messages(decoded), topic, published),
+            lambda: Table(folder / "quarantine").replace(ingest.refusals(decoded)),
+        )
         return Table(folder / "reports").replace(report(decoded))
 
 

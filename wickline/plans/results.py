@@ -1,4 +1,8 @@
-"""Jobs that keep the forecaster's result documents and judge the forecasts in them."""
+"""Jobs that keep the forecaster's result documents and judge the forecasts in them.
+
+The documents are those of the ``result_files`` table or, where a job is given a ``results_dir``,
+those in that folder: the ``documents`` of a forecasting stream, or one file for each.
+"""
 
 from __future__ import annotations
 
@@ -8,26 +12,35 @@ from pyspark.sql import functions as F
 from wickline.operators import outcomes
 from wickline.operators.ingest import batch_reports, with_results
 from wickline.sources.requests import BATCH, decode_requests
-from wickline.sources.results import parse_documents, readable
-from wickline.sources.tables import read_table, read_texts, read_usable_candles
+from wickline.sources.results import parse_documents, read_results_folder, readable
+from wickline.sources.tables import read_texts, read_usable_candles
 from wickline.storage.table import KeyedTable, Table
 from wickline.storage.workspace import materialize, output_folder
 
 _HEADLINE = ("batch_id", "symbol", "predicted_price", "trading_signal")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readable(parse_documents(read_texts(spark, data_dir, "result_files")))
+def _files(
+    spark: SparkSession, data_dir: str, results_dir: str | None, request_id: int = 0
+) -> DataFrame:
+    if results_dir:
+        return read_results_folder(spark, results_dir, request_id)
+    return read_texts(spark, data_dir, "result_files")
+
+
+def _documents(spark: SparkSession, data_dir: str, results_dir: str | None) -> DataFrame:
+    return readable(parse_documents(_files(spark, data_dir, results_dir)))
 
 
 def read_result_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    results_dir: str | None = None,
 ) -> DataFrame:
     """Flatten the result files into rows. Writes ``files``, and the unreadable to ``skipped``."""
     folder = output_folder(spark, output_dir)
-    parsed = Table(folder / "files").replace(
-        parse_documents(read_texts(spark, data_dir, "result_files"))
-    )
+    parsed = Table(folder / "files").replace(parse_documents(_files(spark, data_dir, results_dir)))
     skipped = parsed.select("file_id", "request_id", "file_name", "reason")
     Table(folder / "skipped").replace(skipped.where(F.col("reason").isNotNull()))
     return readable(parsed).drop("file_name")
@@ -50,35 +63,47 @@ def replace_run_results(
     return readable(store.read() if store.exists() else files)
 
 
-def attach_batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add to each completed upload's report the documents of its last attempt."""
+def attach_batch_results(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, request_id: int = 0
+) -> DataFrame:
+    """Add to each completed upload's report the documents of its last attempt.
+
+    The documents of a ``results_dir`` belong to the upload ``request_id``.
+    """
     uploads = decode_requests(read_texts(spark, data_dir, "api_requests"), BATCH)
-    files = read_table(spark, data_dir, "result_files")
+    files = _files(spark, data_dir, results_dir, request_id)
     last_attempts = files.groupBy("request_id").agg(F.max("attempt").alias("attempt"))
-    documents = _documents(spark, data_dir).join(last_attempts, ["request_id", "attempt"])
+    documents = readable(parse_documents(files)).join(last_attempts, ["request_id", "attempt"])
     return with_results(batch_reports(uploads), documents, _HEADLINE)
 
 
-def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_outcomes(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Hold every stored forecast against the next candle of its symbol."""
-    return outcomes.with_outcomes(_documents(spark, data_dir), read_usable_candles(spark, data_dir))
+    documents = _documents(spark, data_dir, results_dir)
+    return outcomes.with_outcomes(documents, read_usable_candles(spark, data_dir))
 
 
-def signal_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_hit_rates(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Count how often each issued signal met each signal that would have been right."""
-    return outcomes.hit_rates(forecast_outcomes(spark, data_dir))
+    return outcomes.hit_rates(forecast_outcomes(spark, data_dir, results_dir))
 
 
-def signal_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_threshold_sweep(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Try signal thresholds from 0.1 to 2 percent on the stored forecasts."""
-    return outcomes.threshold_sweep(forecast_outcomes(spark, data_dir))
+    return outcomes.threshold_sweep(forecast_outcomes(spark, data_dir, results_dir))
 
 
-def signal_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_streaks(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Show from when to when each symbol kept the same signal."""
-    return outcomes.streaks(_documents(spark, data_dir))
+    return outcomes.streaks(_documents(spark, data_dir, results_dir))
 
 
-def signal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_returns(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Compare, per symbol, trading on the stored signals with buying and holding."""
-    return outcomes.strategy_returns(_documents(spark, data_dir))
+    return outcomes.strategy_returns(_documents(spark, data_dir, results_dir))

@@ -10,23 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.operators.ingest import accepted_messages
+from wickline.functions.candles import STATISTICS
+from wickline.functions.signals import FORECAST
+from wickline.operators.ingest import accepted_messages, with_next_document
 from wickline.plans.trained import start_forecaster
-from wickline.settings import Boosting
+from wickline.settings import Boosting, CsvFormat
 from wickline.sources.messages import as_sent
 from wickline.sources.requests import ADD, BATCH, decode_requests
+from wickline.sources.results import parse_documents, read_results_folder, readable
 from wickline.sources.tables import read_table, read_texts
-from wickline.sources.topic import FolderTopic, Topic
-from wickline.storage.workspace import output_folder
+from wickline.sources.topic import ORIGIN, FolderTopic, Topic
+from wickline.storage.files import Location
+from wickline.storage.table import Table
+from wickline.storage.workspace import materialize, output_folder
 from wickline.streaming import candles, indicators, outcomes, service, windows
 from wickline.streaming.job import DEFAULT_TRIGGER, StreamJob
-from wickline.streaming.replay import Feed, replay, with_closing_heartbeat
+from wickline.streaming.replay import Feed, batch_number, replay
 
 
 def _topic_feed(job: StreamJob, data_dir: str, batches: int) -> Feed:
     records = read_table(job.spark, data_dir, "topic_messages")
-    if isinstance(job, windows.WindowJob):
-        records = with_closing_heartbeat(records)
     return Feed(records, F.unix_micros("arrived_at"), job.folder / "topic_feed", batches)
 
 
@@ -34,15 +37,58 @@ def _replay_topic(job: StreamJob, data_dir: str, batches: int) -> DataFrame:
     return replay(job, _topic_feed(job, data_dir, batches))
 
 
+def _request_feed(job: StreamJob, data_dir: str, batches: int) -> Feed:
+    requests = read_table(job.spark, data_dir, "api_requests")
+    return Feed(requests, F.unix_micros("received_at"), job.folder / "request_feed", batches)
+
+
 def stream_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 2,
+    topic: Topic | None = None,
+) -> DataFrame:
+    """Publish the good candles of ingest requests as they come, and return what the topic holds."""
+    folder = output_folder(spark, output_dir)
+    job = service.Ingest(folder, topic or FolderTopic(folder / "topic"))
+    replay(job, _request_feed(job, data_dir, batches))
+    return as_sent(job.topic.read(), *ORIGIN)
+
+
+def ingest_forecast_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: Boosting = Boosting(),
+    csv_path: str | None = None,
+    dialect: CsvFormat = CsvFormat(),
+    topic: Topic | None = None,
+    results_dir: str | None = None,
+    batches: int = 2,
 ) -> DataFrame:
-    """Publish the good candles of ingest requests as they come, and return them from the topic."""
+    """Run ingest and forecaster on one topic, and answer each upload with the next forecast.
+
+    The forecaster writes a document for every ten seconds of the topic to ``results_dir``. Each
+    completed upload gets the first one of the 30 seconds after it, whoever sent its candles.
+    Writes these answers, with each upload's errors, to ``reports``.
+    """
+    model, _ = start_forecaster(spark, data_dir, model_dir, settings, csv_path, dialect)
     folder = output_folder(spark, output_dir)
-    topic, requests = FolderTopic(folder / "topic"), read_table(spark, data_dir, "api_requests")
-    feed = Feed(requests, F.unix_micros("received_at"), folder / "request_feed", batches)
-    replay(service.Ingest(folder, topic), feed)
-    return as_sent(topic.read(), "request_id", "idx")
+    results = Location(spark, results_dir) if results_dir else folder / "results"
+    ingest = service.Ingest(folder / "ingest", topic or FolderTopic(folder / "topic"))
+    forecaster = windows.BatchForecasts(folder / "forecaster", model, results)
+    feed = _request_feed(ingest, data_dir, batches)
+    for _ in range(max(1, len(feed))):
+        feed.advance()
+        ingest.catch_up(feed.stream)
+        forecaster.catch_up(ingest.topic.stream())
+    documents = readable(parse_documents(read_results_folder(spark, results.path)))
+    uploads = ingest.reports.read().where(F.col("status") == "completed")
+    fields = ["written_at", *STATISTICS, "symbol", *FORECAST]
+    answers = with_next_document(uploads, documents.select(*fields))
+    return Table(folder / "reports").replace(answers).drop("status", "errors", "received_at")
 
 
 def stream_batch_stats(
@@ -65,7 +111,7 @@ def stream_sliding_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Keep each symbol's statistics over 24 hours, for windows that begin on every hour."""
-    job = candles.SlidingStatistics(output_folder(spark, output_dir))
+    job = windows.SlidingStatistics(output_folder(spark, output_dir))
     return _replay_topic(job, data_dir, batches)
 
 
@@ -168,21 +214,27 @@ def live_broker_forecast(
     settings: Boosting = Boosting(),
     topic: Topic | None = None,
     every: str = DEFAULT_TRIGGER,
+    batches: int = 3,
 ) -> DataFrame:
-    """Start the live forecaster, publish the ingest requests' candles and await its answer.
+    """Start the live forecaster at the topic's end, and feed it the ingest requests' candles.
 
-    Without a ``topic``, a folder stands in for the broker.
+    The candles are published in the order of their requests, one batch for each trigger. Without
+    a ``topic``, a folder stands in for the broker.
     """
     model, _ = start_forecaster(spark, data_dir, model_dir, settings)
     job = service.TriggerForecasts(output_folder(spark, output_dir), model)
     topic = topic or FolderTopic(job.folder / "topic")
-    requests = decode_requests(read_texts(spark, data_dir, "api_requests"), ADD, BATCH)
-    (consumer,) = job.start(topic.stream(), every=every)
+    requests = read_texts(spark, data_dir, "api_requests")
+    number = batch_number(requests, requests.count(), F.unix_micros("received_at"), batches)
+    decoded = decode_requests(requests.withColumn("batch", number), ADD, BATCH)
+    messages = materialize(accepted_messages(decoded, "batch"), partition_by="batch")
+    (consumer,) = job.start(topic.stream(subscriber=job.folder), every=every)
     try:
         # The consumer must have fixed its first offset before anything is published.
         consumer.processAllAvailable()
-        topic.publish(accepted_messages(requests))
-        consumer.processAllAvailable()
+        for (batch,) in sorted(messages.select("batch").distinct().collect()) or [(0,)]:
+            topic.publish(messages.where(F.col("batch") == batch), f"{job.folder}/{batch}")
+            consumer.processAllAvailable()
     finally:
         consumer.stop()
     return job.result()
@@ -195,11 +247,13 @@ def serve_topic(
     topic: Topic,
     model_dir: str | None = None,
     settings: Boosting = Boosting(),
+    csv_path: str | None = None,
+    dialect: CsvFormat = CsvFormat(),
     every: str = DEFAULT_TRIGGER,
 ) -> DataFrame:
     """Load or train the model, then forecast from a live topic until the job is stopped."""
-    model, _ = start_forecaster(spark, data_dir, model_dir, settings)
+    model, _ = start_forecaster(spark, data_dir, model_dir, settings, csv_path, dialect)
     job = service.TriggerForecasts(output_folder(spark, output_dir), model)
-    (consumer,) = job.start(topic.stream(), every=every)
+    (consumer,) = job.start(topic.stream(subscriber=job.folder), every=every)
     consumer.awaitTermination()
     return job.result()

@@ -72,6 +72,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fingerprint(rows: DataFrame) -> Column:
+    """An aggregate that differs between tables with different rows, whatever their order."""
+    hashes = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28)")
+    return F.concat_ws(":", F.count("*"), F.sum(hashes))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' caches for the duration of a ``with`` block."""

@@ -16,11 +16,16 @@ class Limits:
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """The dialect of history CSV files."""
+    """The dialect of history CSV files.
+
+    A file is one series. With ``series_per_folder``, a folder's files continue each other in the
+    order of their names and must have the same header.
+    """
 
     encoding: str = "utf-8"
     delimiter: str = ","
     quote: str = '"'
+    series_per_folder: bool = False
 
 
 @dataclass(frozen=True)

@@ -16,9 +16,6 @@ MESSAGE_SCHEMA = (
     "open: double, high: double, low: double, close: double, volume: double>"
 )
 
-# A message without a candle. Its arrival tells consumers of a quiet topic that time has passed.
-HEARTBEAT = '{"heartbeat":true}'
-
 
 def wire_candle(timestamp_text: Column, symbol: Column, candle: Column | None = None) -> Column:
     """A struct of the seven wire fields, with the numbers of a struct or, by default, the row."""
@@ -64,14 +61,13 @@ def decode_payloads(records: DataFrame) -> DataFrame:
 
 
 def message_candles(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that hold a candle, without their payloads."""
-    return decoded.where("ok").drop("ok", "reason", "payload")
+    """The decoded messages that have no ``reason``, without their payloads."""
+    return decoded.where(F.col("reason").isNull()).drop("ok", "reason", "payload")
 
 
 def refused_messages(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that have a ``reason``. Heartbeats are no faults."""
-    refused = F.col("reason").isNotNull() & ~F.col("payload").eqNullSafe(HEARTBEAT)
-    return decoded.where(refused).drop("ok")
+    """The decoded messages that have a ``reason``."""
+    return decoded.where(F.col("reason").isNotNull()).drop("ok")
 
 
 def as_sent(records: DataFrame, *kept: str) -> DataFrame:

@@ -66,8 +66,8 @@ def decode_requests(requests: DataFrame, *routes: str) -> DataFrame:
     return judged.withColumn("body", F.when(~F.col("well_formed"), F.col("body")))
 
 
-def candle_rows(decoded: DataFrame) -> DataFrame:
+def candle_rows(decoded: DataFrame, *kept: str) -> DataFrame:
     """One row per element of decoded requests, with its position and its own ``well_formed``."""
-    rows = decoded.select("request_id", "route", F.posexplode("candles").alias("idx", "candle"))
+    rows = decoded.select("*", F.posexplode("candles").alias("idx", "candle"))
     well_formed = F.col("candle").isNotNull().alias("well_formed")
-    return rows.select("request_id", "idx", "route", well_formed, "candle.*")
+    return rows.select("request_id", "idx", "route", well_formed, "candle.*", *kept)

@@ -10,7 +10,8 @@ from wickline.functions.json_text import json_string, with_json
 from wickline.functions.numbers import to_cents
 from wickline.functions.times import format_iso, parse_iso
 from wickline.session import configure
-from wickline.storage.table import Table
+from wickline.storage.files import Location
+from wickline.storage.table import Table, open_table
 
 FILE_PREFIX, FILE_SUFFIX = "batch_", ".json"
 
@@ -113,9 +114,16 @@ def read_result_files(
 
 def read_written_documents(documents: Table, request_id: int, attempt: int = 1) -> DataFrame:
     """A forecasting stream's ``documents`` table, in the shape of the ``result_files`` table."""
-    batch_id = F.get_json_object("value", "$.batch_id")
-    files = documents.root.spark.read.text(documents.folders()).select(
-        F.concat(F.lit(FILE_PREFIX), batch_id, F.lit(FILE_SUFFIX)).alias("file_name"),
-        F.col("value").alias("file_text"),
-    )
+    name = F.concat_ws("", F.lit(FILE_PREFIX), "batch_id", F.lit(FILE_SUFFIX))
+    text = F.when(F.col("batch_id").isNotNull(), F.to_json(F.struct("*")))
+    rows = documents.read().withColumn("timestamp", format_iso(F.try_to_timestamp("timestamp")))
+    files = rows.select(name.alias("file_name"), text.alias("file_text"))
     return _as_result_files(files, request_id, attempt)
+
+
+def read_results_folder(spark: SparkSession, path: str, request_id: int = 0) -> DataFrame:
+    """The documents in a folder, whether a stream's table or one file for each."""
+    table = open_table(Location(configure(spark), path))
+    if table.exists():
+        return read_written_documents(table, request_id)
+    return read_result_files(spark, path, request_id)

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from hashlib import sha256
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,24 +18,35 @@ from wickline.operators.series import SLICE, Series
 from wickline.sources.messages import encode_stored
 from wickline.sources.tables import SCHEMAS
 from wickline.storage.files import Location
+from wickline.storage.table import Commit, CommitLog
 from wickline.storage.workspace import materialize
 
 DEFAULT_TOPIC = "ohlcv"
 FOLDER_PARTITIONS = 3
 
-# A Kafka record's id is its offset with the partition in these low bits.
+# Where a posted candle came from. A folder topic hands these on to its consumers.
+ORIGIN = {"request_id": "bigint", "idx": "int"}
+
+# A record's id is its offset, with its partition or the task that wrote it in these low bits.
 _PARTITION_BITS = 16
+_TASK_BITS = 22
+
+# The bits in which ``monotonically_increasing_id`` counts the rows of a task.
+_ROW_BITS = 33
 
 
 class Topic(Protocol):
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Send messages. A topic that can tell ignores a ``label`` that it has seen before."""
+    def publish(self, messages: DataFrame, label: str | None = None) -> DataFrame:
+        """Send messages and return them. A topic that can tell ignores a repeated ``label``."""
 
     def backfill(self, candles: DataFrame) -> DataFrame:
         """Send stored candles, each symbol's by ``ts`` and ``seq``, and return the messages."""
 
-    def stream(self) -> DataFrame:
-        """The topic's records as they arrive."""
+    def stream(self, subscriber: Location | None = None) -> DataFrame:
+        """All records as they arrive, or those since the job in a folder first subscribed."""
+
+    def read(self) -> DataFrame:
+        """Everything that has been published."""
 
 
 class Inbox:
@@ -45,21 +56,24 @@ class Inbox:
         self.root = root
         self._delivered = root / "delivered"
 
-    def deliver(self, rows: DataFrame, name: str | None = None) -> DataFrame:
-        """Add rows, unless a delivery of this name is already there; return them as stored."""
+    def holds(self, name: str) -> bool:
+        return (self._delivered / name).exists()
+
+    def deliver(self, rows: DataFrame, name: str | None = None) -> None:
+        """Add rows, unless a delivery of this name is already there."""
         draft = self.root.fresh("rows")
-        name = name or draft.name
-        if not (self._delivered / name).exists():
+        if not self.holds(name or draft.name):
             rows.write.parquet(draft.path)
-            self.take(draft, name)
-        return self.root.spark.read.schema(rows.schema).parquet(f"{self._delivered}/{name}")
+            self.take(draft, name or draft.name)
 
     def take(self, folder: Location, name: str) -> None:
         """Add a folder of Parquet files by moving it in."""
         folder.move_to(self._delivered / name)
 
-    def read(self) -> DataFrame:
-        return self.root.spark.read.parquet(self._delivered.path, recursiveFileLookup=True)
+    def read(self, name: str = "") -> DataFrame:
+        """The rows of one delivery, or of all."""
+        path = (self._delivered / name).path
+        return self.root.spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=not name)
 
     def stream(self, schema: StructType | str) -> DataFrame:
         self._delivered.make_folder()
@@ -67,35 +81,58 @@ class Inbox:
         return reader.parquet(self._delivered.path, recursiveFileLookup=True)
 
 
-def _stamped(messages: DataFrame) -> DataFrame:
-    """Add what a broker would: a position, a partition that follows from the key, and the time."""
-    return messages.withColumns(
-        {
-            "message_id": F.monotonically_increasing_id(),
-            "partition_no": F.pmod(F.hash("message_key"), F.lit(FOLDER_PARTITIONS)),
-            "arrived_at": F.current_timestamp(),
-        }
-    )
-
-
 class FolderTopic:
-    """A topic of Parquet files. Further columns of the messages are stored beside them."""
+    """A topic of Parquet files. Further columns of the messages are stored beside them.
+
+    Messages arrive now, unless they bring an ``arrived_at``. A log reserves each delivery's ids
+    before it appears, so ids are unique and rise from one delivery to the next.
+    """
 
     def __init__(self, root: Location):
         self._inbox = Inbox(root)
+        self._log = CommitLog(root)
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        self._inbox.deliver(_stamped(messages), label and sha256(label.encode()).hexdigest())
+    def _next_id(self) -> int:
+        return self._log.facts().get("next_id", 0)
+
+    def _deliver(self, messages: DataFrame, position: Column, name: str | None) -> DataFrame:
+        number, first_id, draft = len(self._log), self._next_id(), self._inbox.root.fresh("rows")
+        name = name or draft.name
+        if not self._inbox.holds(name):
+            has_time = "arrived_at" in messages.columns
+            stamps = {
+                "message_id": first_id + position,
+                "partition_no": F.pmod(F.hash("message_key"), F.lit(FOLDER_PARTITIONS)),
+                "arrived_at": F.col("arrived_at") if has_time else F.current_timestamp(),
+            }
+            messages.withColumns(stamps).write.parquet(draft.path)
+            ids = draft.spark.read.schema("message_id bigint").parquet(draft.path)
+            next_id = ids.agg(F.max("message_id") + 1).first()[0] or first_id
+            self._log.add(Commit(name, replaces=False, facts={"next_id": next_id}), number)
+            self._inbox.take(draft, name)
+        return self._inbox.read(name)
+
+    def publish(self, messages: DataFrame, label: str | None = None) -> DataFrame:
+        row = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+        position = F.shiftleft(row, _TASK_BITS) + F.spark_partition_id()
+        return self._deliver(messages, position, label and sha256(label.encode()).hexdigest())
 
     def backfill(self, candles: DataFrame) -> DataFrame:
         """All messages of one call arrive at the same time, so their ids give their order."""
-        return self._inbox.deliver(_stamped(encode_stored(candles.orderBy("symbol", "ts", "seq"))))
-
-    def stream(self) -> DataFrame:
-        return self._inbox.stream(SCHEMAS["topic_messages"])
+        ordered = encode_stored(candles.orderBy("symbol", "ts", "seq"))
+        return self._deliver(ordered, F.monotonically_increasing_id(), None)
+
+    def stream(self, subscriber: Location | None = None) -> DataFrame:
+        origin = (f"{name} {kind}" for name, kind in ORIGIN.items())
+        records = self._inbox.stream(", ".join([SCHEMAS["topic_messages"], *origin]))
+        if subscriber is None:
+            return records
+        start = subscriber / "first_message_id"
+        if not start.exists():
+            start.create_text(str(self._next_id()))
+        return records.where(F.col("message_id") >= int(start.read_text()))
 
     def read(self) -> DataFrame:
-        """Everything that has been published."""
         return self._inbox.read()
 
 
@@ -112,9 +149,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector, ``spark-sql-kafka-0-10``.
 
-    Spark delivers to Kafka at least once: a retried task sends its messages again. A new
-    consumer starts at the latest offset. ``options`` go to the connector, for example
-    ``kafka.acks``, ``startingOffsets``, ``maxOffsetsPerTrigger`` or ``minPartitions``.
+    Spark delivers to Kafka at least once: a retried task sends its messages again. ``options``
+    go to the connector, for example ``kafka.acks``, ``maxOffsetsPerTrigger`` or ``minPartitions``.
     """
 
     def __init__(
@@ -128,9 +164,10 @@ class KafkaTopic:
         self._name = name
         self._options = {"kafka.bootstrap.servers": bootstrap_servers, **(options or {})}
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
+    def publish(self, messages: DataFrame, label: str | None = None) -> DataFrame:
         records = messages.select("message_key", "payload").toDF("key", "value")
         records.write.format("kafka").options(topic=self._name, **self._options).save()
+        return messages
 
     def backfill(self, candles: DataFrame) -> DataFrame:
         """Only one producer at a time can keep a key's order, so long series go slice by slice."""
@@ -141,6 +178,12 @@ class KafkaTopic:
             self.publish(encode_stored(wave.sortWithinPartitions("ts", "seq")))
         return encode_stored(slices)
 
-    def stream(self) -> DataFrame:
-        options = {"subscribe": self._name, "startingOffsets": "latest", **self._options}
+    def stream(self, subscriber: Location | None = None) -> DataFrame:
+        start = "latest" if subscriber else "earliest"
+        options = {"subscribe": self._name, "startingOffsets": start, **self._options}
         return from_kafka_records(self._spark.readStream.format("kafka").options(**options).load())
+
+    def read(self) -> DataFrame:
+        reader = self._spark.read.format("kafka").options(subscribe=self._name, **self._options)
+        unknown = {name: F.lit(None).cast(kind) for name, kind in ORIGIN.items()}
+        return from_kafka_records(reader.load()).withColumns(unknown)

@@ -15,6 +15,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._is_own = False
 
     @cached_property
     def _path(self) -> JavaObject:
@@ -41,7 +42,9 @@ class Location:
 
     def fresh(self, prefix: str) -> Location:
         """A child whose name nobody has used."""
-        return self / f"{prefix}-{uuid4().hex}"
+        child = self / f"{prefix}-{uuid4().hex}"
+        child._is_own = True
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -87,6 +90,12 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete a folder that ``fresh`` has named. Any other path is refused."""
+        if not self._is_own:
+            raise PermissionError(f"{self} was not made by this application")
+        self._system.delete(self._path, True)
+
     def temporary_folder(self, prefix: str) -> Location:
         """Create a new child folder that lasts until the Spark application exits."""
         folder = self.fresh(prefix)

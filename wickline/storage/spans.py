@@ -28,17 +28,23 @@ class TimeSpans:
     def of(cls, rows: DataFrame, time: str) -> TimeSpans:
         """Take each day's first and last time, and bridge all but the widest gaps between days."""
         micros = F.unix_micros(time)
-        extents = rows.groupBy(bucket_start(time, "1d")).agg(F.min(micros), F.max(micros))
+        extents = rows.groupBy(bucket_start(time, "1d")).agg(F.min(micros), F.max(micros)).dropna()
         days = sorted((first, last) for _, first, last in extents.collect())
         widest = nlargest(MAX_SPANS - 1, range(1, len(days)), lambda n: days[n][0] - days[n - 1][1])
         edges = sorted({0, *widest, len(days)})
         return cls(tuple((days[a][0], days[b - 1][1]) for a, b in zip(edges, edges[1:])))
 
-    def hold(self, time: str, earlier: int = 0, later: int = 0) -> Column:
-        """A filter for the spans, widened as given, which lets a scan skip other row groups."""
+    def widened(self, earlier: int = 0, later: int = 0) -> TimeSpans:
+        return TimeSpans(tuple((first - earlier, last + later) for first, last in self.spans))
 
-        def within(first: int, last: int) -> Column:
-            ends = (F.timestamp_micros(F.lit(end)) for end in (first - earlier, last + later))
-            return F.col(time).between(*ends)
+    def meet(self, first: int, last: int) -> bool:
+        """Whether any span overlaps this one."""
+        return any(start <= last and first <= end for start, end in self.spans)
+
+    def hold(self, time: str) -> Column:
+        """A filter for the spans, which lets a scan skip other row groups."""
+
+        def within(*ends: int) -> Column:
+            return F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
 
         return reduce(operator.or_, (within(*span) for span in self.spans), F.lit(False))

@@ -1,19 +1,25 @@
 """Job outputs that a stop cannot damage and a retry cannot double.
 
 Every write goes to a new folder, and counts only once a small numbered file in ``_commits``
-names it. Nothing is overwritten or deleted: a reader keeps the state that it began with, and a
-job may read the table that it is about to change. One job writes to a table at a time.
+names it. Nothing is overwritten: a reader keeps the state that it began with, and a job may read
+the table that it is about to change. One job writes to a table at a time.
+
+Every few writes, a table with a time or a key *settles* them: it merges them into those of its
+files whose range of time they touch. A batch therefore opens a few recent folders and the files
+of its own times, however old the table is.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import lru_cache, reduce
+from itertools import islice
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +28,28 @@ from wickline.storage.files import Location
 from wickline.storage.spans import TimeSpans
 from wickline.storage.workspace import PARQUET_SETTINGS
 
-_COMMIT_NUMBER = "_commit"
-_CACHED_COMMITS = 10_000
+MAX_UNSETTLED_WRITES = 8
+
+# The layout of a table of JSON documents, one per line, in which null fields are spelled out.
+JSON_LINES = {
+    "file_format": "json",
+    "options": {"ignoreNullFields": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss"},
+}
+
+_WRITE_NUMBER = "_write"
+_CACHED_COMMITS = 64
+
+# The newest settled file is filled up to this many rows before another is begun.
+_MIN_FILE_ROWS = 1_000_000
+
+
+class SettledFile(NamedTuple):
+    """A file below the table's root, with the first and last time in it in microseconds."""
+
+    first: int
+    last: int
+    n_rows: int
+    path: str
 
 
 @dataclass(frozen=True)
@@ -31,6 +57,8 @@ class Commit:
     """One finished write. ``replaces`` tells whether it supersedes all earlier ones.
 
     ``layout`` holds the arguments that the table was made with, for readers that don't know them.
+    A commit with ``settled`` files stands for those, which may also lie in earlier folders.
+    ``facts`` are what the writer wants to remember together with the rows.
     """
 
     folder: str
@@ -38,6 +66,8 @@ class Commit:
     label: str | None = None
     schema: dict | None = None
     layout: dict | None = None
+    settled: list[SettledFile] | None = None
+    facts: dict = field(default_factory=dict)
 
 
 class CommitLog:
@@ -69,6 +99,10 @@ class CommitLog:
     def newest_first(self) -> Iterator[Commit]:
         return map(self._read, reversed(range(len(self))))
 
+    def facts(self) -> dict:
+        """The ``facts`` of the last commit."""
+        return next((commit.facts for commit in self.newest_first()), {})
+
     def current(self) -> list[Commit]:
         """The commits that no later one supersedes, oldest first."""
         commits = []
@@ -89,6 +123,9 @@ class Table:
     A write may carry a ``label``, such as a stream's batch number. Repeating the last label
     writes nothing, which makes a replayed batch harmless. Writes return their rows as stored.
     ``time`` names the column, if any, by which readers narrow their scans; it must not be null.
+
+    A ``private`` table has no reader but its job, so it removes the folders that this very object
+    wrote once they are out of use.
     """
 
     def __init__(
@@ -97,6 +134,7 @@ class Table:
         file_format: str = "parquet",
         options: Mapping | None = None,
         time: str | None = None,
+        private: bool = False,
     ):
         self.root = root
         self.time = time
@@ -104,127 +142,185 @@ class Table:
         self._options = dict(options or {})
         self._layout = {"file_format": file_format, "options": self._options, "time": time}
         self._log = CommitLog(root)
+        self._settles = time is not None
+        self._private = private
+        self._own_folders: list[Location] = []
 
     def exists(self) -> bool:
         return len(self._log) > 0
 
+    def facts(self) -> dict:
+        """The ``facts`` of the last write that gave any."""
+        return self._log.facts()
+
     def folders(self) -> list[str]:
         """The folders that hold the table now. All others below the root may be cleaned away."""
-        return [f"{self.root}/{commit.folder}" for commit in self._log.current()]
+        files, folders = self._parts()
+        names = dict.fromkeys([*(file.path.partition("/")[0] for file in files), *folders])
+        return [f"{self.root}/{name}" for name in names]
 
-    def read(self) -> DataFrame:
-        return self._load(self._log.current())
+    def read(self, spans: TimeSpans | None = None) -> DataFrame:
+        """All rows, or those whose ``time`` lies in the spans."""
+        files, folders = self._parts(spans)
+        return self._load([*(file.path for file in files), *folders], spans)
 
-    def read_times(self, wanted: Column) -> DataFrame:
-        """The rows that pass a filter on the ``time`` column."""
-        return self.read().where(wanted)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, label: str | None = None, facts: dict | None = None
+    ) -> DataFrame:
         """Add rows to the table."""
-        return self._write(rows, replaces=False, label=label)
+        stored = self._write(rows, False, label, facts)
+        if self._settles and len(self._parts()[1]) > MAX_UNSETTLED_WRITES:
+            self.compact()
+        return stored
 
     def replace(
-        self, rows: DataFrame, label: str | None = None, partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        partition_by: str | None = None,
+        facts: dict | None = None,
     ) -> DataFrame:
         """Make these rows the whole table."""
-        return self._write(rows, replaces=True, label=label, partition_by=partition_by)
+        return self._write(rows, True, label, facts, partition_by)
 
     def compact(self) -> None:
-        """Fold many small writes into one, in order of ``time`` if there is one."""
-        if len(self._log.current()) > 1:
-            rows = self.read()
-            self.replace(rows.orderBy(self.time) if self.time else rows.hint("rebalance"))
+        """Settle the recent writes now. Without a ``time``, that rewrites the whole table."""
+        self._remove_unused()
+        files, folders = self._parts()
+        if self.time and folders:
+            self._settle(files, folders)
+        elif len(folders) > 1:
+            self.replace(self.read().hint("rebalance"))
+
+    def _settle(self, files: list[SettledFile], folders: list[str]) -> None:
+        spans = TimeSpans.of(self._load(folders), self.time)
+        touched = {file for file in files if spans.meet(file.first, file.last)}
+        touched |= {file for file in files[-1:] if file.n_rows < _MIN_FILE_ROWS}
+        rows = self._combined([file.path for file in touched], folders, self._load)
+        folder, micros = self._store(rows.orderBy(self.time)), F.unix_micros(self.time)
+        extents = (
+            self._load([folder])
+            .groupBy("_metadata.file_name")
+            .agg(F.min(micros), F.max(micros), F.count("*"))
+        )
+        new = {SettledFile(*extent, f"{folder}/{name}") for name, *extent in extents.collect()}
+        settled, schema = sorted(set(files) - touched | new), rows.schema.jsonValue()
+        commit = Commit(folder, True, None, schema, self._layout, settled, self.facts())
+        self._log.add(commit, len(self._log))
+
+    def _combined(
+        self, files: list[str], folders: list[str], load: Callable[[list[str]], DataFrame]
+    ) -> DataFrame:
+        """The rows that settled files and later writes amount to."""
+        return load(files + folders)
+
+    def _parts(self, spans: TimeSpans | None = None) -> tuple[list[SettledFile], list[str]]:
+        """The settled files, or those that meet the spans, and the folders written since."""
+        commits = self._log.current()
+        files = [SettledFile(*file) for commit in commits for file in commit.settled or ()]
+        wanted = [file for file in files if not spans or spans.meet(file.first, file.last)]
+        return wanted, [commit.folder for commit in commits if commit.settled is None]
 
     def _write(
-        self, rows: DataFrame, replaces: bool, label: str | None, partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        replaces: bool,
+        label: str | None,
+        facts: dict | None,
+        partition_by: str | None = None,
     ) -> DataFrame:
         number = len(self._log)
-        previous = label and next((c for c in self._log.newest_first() if c.label), None)
+        # At most one compaction can have followed the last write.
+        previous = label and next((c for c in islice(self._log.newest_first(), 2) if c.label), None)
         if previous and previous.label == label:
             # A stream's state advances only while its batch is computed, so that can't be skipped.
             rows.write.format("noop").mode("append").save()
-            return self._load([previous])
+            return self._load([previous.folder])
+        folder, schema = self._store(rows, partition_by), rows.schema.jsonValue()
+        commit = Commit(folder, replaces, label, schema, self._layout, None, facts or self.facts())
+        self._log.add(commit, number)
+        return self._load([folder])
+
+    def _store(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = self.root.fresh("data")
         with with_defaults(rows.sparkSession, PARQUET_SETTINGS):
             rows.write.save(folder.path, self._format, partitionBy=partition_by, **self._options)
-        commit = Commit(folder.name, replaces, label, rows.schema.jsonValue(), self._layout)
-        self._log.add(commit, number)
-        return self._load([commit])
-
-    def _load(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
+        if self._private:
+            self._own_folders.append(folder)
+        return folder.name
+
+    def _remove_unused(self) -> None:
+        in_use = set(self.folders())
+        for folder in [own for own in self._own_folders if own.path not in in_use]:
+            folder.remove()
+            self._own_folders.remove(folder)
+
+    def _load(self, paths: Sequence[str], spans: TimeSpans | None = None) -> DataFrame:
+        last = next(self._log.newest_first(), None)
+        if last is None:
             raise FileNotFoundError(f"nothing has been written to {self.root}")
-        schema = StructType.fromJson(commits[-1].schema)
-        paths = [f"{self.root}/{commit.folder}" for commit in commits]
-        return self.root.spark.read.load(paths, self._format, schema, **self._options)
+        schema, located = StructType.fromJson(last.schema), [f"{self.root}/{p}" for p in paths]
+        rows = self.root.spark.read.load(located, self._format, schema, **self._options)
+        return rows.where(spans.hold(self.time)) if spans else rows
 
 
 def json_table(root: Location) -> Table:
-    """A table of JSON documents, one per line, in which null fields are spelled out."""
-    return Table(root, "json", {"ignoreNullFields": False})
+    """A table of ``JSON_LINES``."""
+    return Table(root, **JSON_LINES)
 
 
 class KeyedTable(Table):
     """A table in which a write replaces the stored rows of the keys that it holds.
 
-    An upsert writes only its own rows, and reading hides those that they replace, so its cost
-    does not grow with the table. With ``precedence`` columns, the row that is greatest in those
-    wins instead, whenever it was written. Keys must not be null.
-
-    A ``time`` must be the same in all rows of a key. Rows from times that no upsert has touched
-    are then read without a join.
+    An upsert writes only its own rows, and reading hides those that they replace until they are
+    settled. With ``precedence`` columns, the row that is greatest in those wins instead, whenever
+    it was written. Keys must not be null, and a ``time`` must be the same in all rows of a key.
     """
 
     def __init__(
-        self,
-        root: Location,
-        key: Sequence[str],
-        precedence: Sequence[str] = (),
-        time: str | None = None,
+        self, root: Location, key: Sequence[str], precedence: Sequence[str] = (), **layout
     ):
-        super().__init__(root, time=time)
+        super().__init__(root, **layout)
         self.key = list(key)
         self._precedence = list(precedence)
-        self._layout = {"key": self.key, "precedence": self._precedence, "time": time}
+        self._layout |= {"key": self.key, "precedence": self._precedence}
+        self._settles = True
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, facts: dict | None = None
+    ) -> DataFrame:
         """Insert the rows of new keys and replace those of stored ones."""
-        return self.append(rows, label)
-
-    def read(self) -> DataFrame:
-        rows, challengers = self._contenders()
-        if challengers is None or not self.time:
-            return self._unbeaten(rows, challengers)
-        touched = TimeSpans.of(challengers, self.time).hold(self.time)
-        untouched = rows.where(~touched).drop(_COMMIT_NUMBER)
-        return untouched.union(self._unbeaten(rows.where(touched), challengers))
-
-    def read_times(self, wanted: Column) -> DataFrame:
-        rows, challengers = self._contenders()
-        return self._unbeaten(rows.where(wanted), challengers and challengers.where(wanted))
-
-    def _contenders(self) -> tuple[DataFrame, DataFrame | None]:
-        """All written rows, and those among them that may replace others."""
-        commits = self._log.current()
-        rows = self._load(commits)
-        if len(commits) == 1:
-            return rows, None
-        return rows, self._load(commits if self._precedence else commits[1:])
-
-    def _unbeaten(self, rows: DataFrame, challengers: DataFrame | None) -> DataFrame:
-        if challengers is not None:
-            rank = F.struct(*self._precedence, _COMMIT_NUMBER)
-            by_key = challengers.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.key])
-            winners = by_key.agg(F.max(rank).alias("_winner"))
-            same_key = [F.col(k) == F.col(f"_key_{k}") for k in self.key]
-            rows = rows.join(winners, [*same_key, rank < F.col("_winner")], "left_anti")
-        return rows.drop(_COMMIT_NUMBER)
-
-    def _write(
-        self, rows: DataFrame, replaces: bool, label: str | None, partition_by: str | None = None
+        return self.append(rows, label, facts)
+
+    def read(self, spans: TimeSpans | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those within the spans and with one of the keys."""
+
+        def load(paths: list[str]) -> DataFrame:
+            rows = self._load(paths, spans)
+            return rows if keys is None else rows.join(keys, self.key, "semi").select(*rows.columns)
+
+        settled, folders = self._parts(spans)
+        files = [file.path for file in settled]
+        if spans or not self.time or len(folders) < 2 - bool(files):
+            return self._combined(files, folders, load)
+        # Rows from times that no upsert has touched need no join.
+        touched = TimeSpans.of(load(folders if files else folders[1:]), self.time).hold(self.time)
+        contested = self._combined(files, folders, lambda paths: load(paths).where(touched))
+        return load(files + folders).where(~touched).union(contested)
+
+    def _combined(
+        self, files: list[str], folders: list[str], load: Callable[[list[str]], DataFrame]
     ) -> DataFrame:
-        numbered = rows.withColumn(_COMMIT_NUMBER, F.lit(len(self._log)))
-        return super()._write(numbered, replaces, label, partition_by).drop(_COMMIT_NUMBER)
+        layers = [paths for paths in (files, *([folder] for folder in folders)) if paths]
+        if len(layers) < 2:
+            return load(files + folders)
+        writes = [load(paths).withColumn(_WRITE_NUMBER, F.lit(n)) for n, paths in enumerate(layers)]
+        challengers = reduce(DataFrame.union, writes if self._precedence else writes[1:])
+        rank = F.struct(*self._precedence, _WRITE_NUMBER)
+        by_key = challengers.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.key])
+        winners = by_key.agg(F.max(rank).alias("_winner"))
+        beaten = [*(F.col(k) == F.col(f"_key_{k}") for k in self.key), rank < F.col("_winner")]
+        return reduce(DataFrame.union, writes).join(winners, beaten, "anti").drop(_WRITE_NUMBER)
 
 
 def open_table(root: Location) -> Table:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import tempfile
 from collections.abc import Iterator
+from contextlib import ExitStack
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from threading import Lock
@@ -67,11 +68,25 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     the smaller side of a join: Spark then knows its true size before it shuffles the other
     side, and broadcasts it only if that is under ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    spark = rows.sparkSession
-    path = scratch(spark).fresh("rows").path
-    with with_defaults(spark, PARQUET_SETTINGS):
-        rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _copy(rows, scratch(rows.sparkSession).fresh("rows"), partition_by)
+
+
+def _copy(rows: DataFrame, folder: Location, partition_by: str | None = None) -> DataFrame:
+    with with_defaults(folder.spark, PARQUET_SETTINGS):
+        rows.write.parquet(folder.path, partitionBy=partition_by)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
+class WorkingCopy(ExitStack):
+    """Materialized rows that last only until they are replaced, or their ``with`` block ends."""
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows, which may derive from the present copy, and then remove that one."""
+        folder = scratch(rows.sparkSession).fresh("rows")
+        copy = _copy(rows, folder)
+        self.close()
+        self.callback(folder.remove)
+        return copy
 
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.candles import NUMBERS, latest_candle
-from wickline.functions.times import HOUR, bucket_start, shifted
 from wickline.operators.incremental import unseen, with_stored
 from wickline.operators.resample import (
     distinct_trades,
@@ -62,47 +61,6 @@ class DistinctCandles(MessageJob):
         return self.candles.read()
 
 
-def _merge_window_totals(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("symbol", "window_start").agg(
-        *[F.sum(name).alias(name) for name in ("messages", "close", "volume")],
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-    )
-
-
-class SlidingStatistics(MessageJob):
-    """Statistics per symbol over windows of many hours that begin on every full hour."""
-
-    def __init__(self, folder: Location, hours: int = 24):
-        super().__init__(folder)
-        self.hours = hours
-        self.totals = KeyedTable(folder / "totals", ["symbol", "window_start"], time="window_start")
-
-    def process(self, candles: DataFrame, label: str) -> None:
-        """Messages are totalled by hour first; only those totals are copied into each window."""
-        hour = {"window_start": bucket_start("ts", "1h"), "messages": F.lit(1)}
-        with cached(_merge_window_totals(candles.withColumns(hour))) as hourly:
-            shares = (
-                hourly.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(self.hours - 1))))
-                .withColumn("window_start", shifted("window_start", F.col("age") * -HOUR))
-                .drop("age")
-            )
-            merged = _merge_window_totals(with_stored(shares, self.totals))
-            self.totals.upsert(merged, label)
-
-    def result(self) -> DataFrame:
-        messages = F.col("messages")
-        return self.totals.read().select(
-            "symbol",
-            "window_start",
-            messages.alias("num_messages"),
-            (F.col("close") / messages).alias("avg_close"),
-            (F.col("volume") / messages).alias("avg_volume"),
-            (F.col("high") - F.col("low")).alias("price_range"),
-            F.col("volume").alias("total_volume"),
-        )
-
-
 class TradeCandles(StreamJob):
     """Candles from a stream of trades, corrected when trades come late."""
 
@@ -110,7 +68,7 @@ class TradeCandles(StreamJob):
         super().__init__(folder)
         self.interval = interval
         self.totals = KeyedTable(folder / "totals", ["symbol", "ts"], time="ts")
-        self.counted = Table(folder / "counted_trades", time="traded_at")
+        self.counted = Table(folder / "counted_trades", time="traded_at", private=True)
 
     def flows(self, ticks: DataFrame) -> list[Flow]:
         return [Flow("trades", ticks, self._handle)]

@@ -13,7 +13,7 @@ from wickline.operators.history import newest_candles
 from wickline.operators.series import Series
 from wickline.session import cached
 from wickline.storage.files import Location
-from wickline.storage.table import Table
+from wickline.storage.table import KeyedTable, Table
 from wickline.streaming.job import MessageJob
 
 
@@ -28,14 +28,15 @@ def _with_lateness(rows: DataFrame) -> DataFrame:
 class LiveIndicators(MessageJob):
     """Gives every message its ten indicators, or marks it as late.
 
-    Each symbol's last candles are kept in the ``recent`` table and put in front of the next
-    batch. Unlike a per-key state function, that lets a busy symbol's batch use many tasks.
+    Each symbol's last candles are kept in the ``recent`` table. A batch puts those of its own
+    symbols in front of it and replaces only them. Unlike a per-key state function, that lets a
+    busy symbol's batch use many tasks.
     """
 
     def __init__(self, folder: Location):
         super().__init__(folder)
         self.rows = Table(folder / "rows")
-        self.recent = Table(folder / "recent")
+        self.recent = KeyedTable(folder / "recent", ["symbol"], private=True)
 
     def output(self, on_time: DataFrame, late: DataFrame) -> DataFrame:
         """What is written for a batch's candles with indicators and for its late ones."""
@@ -45,13 +46,14 @@ class LiveIndicators(MessageJob):
     def process(self, candles: DataFrame, label: str) -> None:
         rows = candles.withColumn("is_new", F.lit(True))
         if self.recent.exists():
-            rows = rows.unionByName(self.recent.read().withColumn("is_new", F.lit(False)))
+            past = self.recent.read(keys=candles.select("symbol").distinct())
+            rows = rows.unionByName(past.withColumn("is_new", F.lit(False)))
         with cached(_with_lateness(rows)) as judged:
             on_time = judged.where(~F.col("late"))
             features = with_indicators(on_time, indicator_series(on_time, order=("ts",)))
             self.rows.append(self.output(features.where("is_new"), judged.where("late")), label)
             recent = newest_candles(on_time, CLOSE_LOOKBACK, "message_id")
-            self.recent.replace(recent.select(*candles.columns), label)
+            self.recent.upsert(recent.select(*candles.columns), label)
 
     def result(self) -> DataFrame:
         return self.rows.read()

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.session import cached, configure, with_defaults
+from wickline.session import cached, concurrently, configure, with_defaults
 from wickline.sources.messages import decode_payloads, message_candles, refused_messages
 from wickline.storage.files import Location
 from wickline.storage.table import Table
@@ -18,10 +18,6 @@ from wickline.storage.workspace import runs_locally
 DEFAULT_TRIGGER = "10 seconds"
 
 
-class OutOfOrderInput(RuntimeError):
-    """Messages came so far out of arrival order that their windows were already closed."""
-
-
 @dataclass(frozen=True)
 class Flow:
     """One streaming query. ``handle`` gets each batch and a label that a replayed batch repeats."""
@@ -33,20 +29,10 @@ class Flow:
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, object]:
-    """What a query takes along when it starts.
-
-    Sessions are merged before the shuffle, or all messages of a busy symbol would go to one
-    task. State stores never coalesce, so one machine gets one per core rather than 200.
-    """
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
+    """State stores never coalesce, so one machine gets one per core rather than 200."""
     if runs_locally(spark):
-        return {**settings, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    return settings
-
-
-def _dropped_rows(query: StreamingQuery) -> int:
-    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-    return sum(operator.numRowsDroppedByWatermark for operator in operators)
+        return {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    return {}
 
 
 class StreamJob(ABC):
@@ -85,14 +71,6 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        if any(map(_dropped_rows, queries)):
-            raise OutOfOrderInput(f"the results in {self.folder} lack messages that came too late")
-
-    def compact(self) -> None:
-        """Fold each table's many batches into one write. Call this while the job is stopped."""
-        for table in vars(self).values():
-            if isinstance(table, Table):
-                table.compact()
 
     def _start(self, flow: Flow, trigger: dict) -> StreamingQuery:
         return (
@@ -115,10 +93,17 @@ class MessageJob(StreamJob):
     def process(self, candles: DataFrame, label: str) -> None:
         """Handle the decoded candles of one batch."""
 
+    def judged(self, records: DataFrame) -> DataFrame:
+        """The decoded records, with a ``reason`` for those that the job sets aside."""
+        return decode_payloads(records)
+
     def flows(self, records: DataFrame) -> list[Flow]:
-        return [Flow("messages", decode_payloads(records), self._handle)]
+        return [Flow("messages", self.judged(records), self._handle)]
 
     def _handle(self, decoded: DataFrame, label: str) -> None:
         with cached(decoded):
-            self.quarantine.append(refused_messages(decoded), label)
-            self.process(message_candles(decoded), label)
+            concurrently(
+                self.spark,
+                lambda: self.quarantine.append(refused_messages(decoded), label),
+                lambda: self.process(message_candles(decoded), label),
+            )

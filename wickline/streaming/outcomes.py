@@ -32,7 +32,7 @@ class LiveOutcomes(StreamJob):
         super().__init__(folder)
         self.horizon = horizon
         self.forecasts = KeyedTable(folder / "forecasts", ["file_id"], time="written_at")
-        self.candles = Table(folder / "candles", time="ts")
+        self.candles = Table(folder / "candles", time="ts", private=True)
 
     def flows(self, files: DataFrame, records: DataFrame) -> list[Flow]:
         forecasts = issued(readable(parse_documents(files)), "predicted_price").select(*_FORECAST)
@@ -47,14 +47,14 @@ class LiveOutcomes(StreamJob):
             self.candles.append(candles, label)
             forecasts = batch.where(is_forecast).select(*_FORECAST)
             if self.forecasts.exists():
-                reopened = TimeSpans.of(candles, "ts").hold("written_at", earlier=self.horizon)
-                forecasts = forecasts.unionByName(self.forecasts.read_times(reopened).drop(MATCH))
+                reopened = TimeSpans.of(candles, "ts").widened(earlier=self.horizon)
+                forecasts = forecasts.unionByName(self.forecasts.read(reopened).drop(MATCH))
             with cached(forecasts):
                 self.forecasts.upsert(self._settled(forecasts), label)
 
     def _settled(self, forecasts: DataFrame) -> DataFrame:
-        in_reach = TimeSpans.of(forecasts, "written_at").hold("ts", later=self.horizon)
-        candles = self.candles.read_times(in_reach)
+        in_reach = TimeSpans.of(forecasts, "written_at").widened(later=self.horizon)
+        candles = self.candles.read(in_reach).join(forecasts, "symbol", "left_semi")
         matched = first_after(forecasts, candles, ["symbol"], "written_at", F.struct(*_CANDLE))
         soon_enough = micros_between("written_at", F.col(MATCH)["ts"]) <= self.horizon
         return matched.withColumn(MATCH, F.when(soon_enough, F.col(MATCH)))

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.statistics import quantiles
-from wickline.functions.times import DAY, shifted
-from wickline.sources.messages import HEARTBEAT
+from wickline.session import fingerprint
 from wickline.sources.tables import spread
 from wickline.sources.topic import Inbox
 from wickline.storage.files import Location
@@ -23,7 +22,7 @@ class ArchiveChanged(RuntimeError):
     """A replay was resumed on another archive than the one that it began with."""
 
 
-def _batch_number(archive: DataFrame, size: int, arrival: Column, min_batches: int) -> Column:
+def batch_number(archive: DataFrame, size: int, arrival: Column, min_batches: int) -> Column:
     """Cut the archive into batches of about equal size, none too large for the cluster."""
     spark = archive.sparkSession
     per_core = int(spark.conf.get(ROWS_PER_CORE_SETTING, str(DEFAULT_ROWS_PER_CORE)))
@@ -42,15 +41,16 @@ class Feed:
     """
 
     def __init__(self, archive: DataFrame, arrival: Column, folder: Location, min_batches: int):
-        self._inbox, self._staged, size = Inbox(folder), folder / "staged", archive.count()
+        self._inbox, self._staged = Inbox(folder), folder / "staged"
+        size, content = archive.agg(F.count("*"), fingerprint(archive)).first()
         if not self._staged.exists():
-            number = _batch_number(archive, size, arrival, min_batches)
+            number = batch_number(archive, size, arrival, min_batches)
             numbered, draft = spread(archive).withColumn("batch", number), folder.fresh("rows")
             numbered.write.parquet(draft.path, partitionBy="batch")
-            (draft / "_size").create_text(str(size))
+            (draft / "_fingerprint").create_text(content)
             draft.move_to(self._staged)
-        elif int((self._staged / "_size").read_text()) != size:
-            raise ArchiveChanged(f"{folder} replays an archive of another size; use a new folder")
+        elif (self._staged / "_fingerprint").read_text() != content:
+            raise ArchiveChanged(f"{folder} replays an archive of other rows; use a new folder")
         staged = [name.partition("=")[2] for name in self._staged.names() if "=" in name]
         self._waiting = sorted(map(int, staged))
         if not self._waiting:
@@ -67,14 +67,6 @@ class Feed:
             self._inbox.take(self._staged / f"batch={number}", f"batch-{number}")
 
 
-def with_closing_heartbeat(records: DataFrame) -> DataFrame:
-    """End an archive of the topic with a heartbeat a day later, which closes its last windows."""
-    heartbeat = records.agg(shifted(F.max("arrived_at"), DAY).alias("arrived_at")).dropna()
-    return records.unionByName(
-        heartbeat.withColumn("payload", F.lit(HEARTBEAT)), allowMissingColumns=True
-    )
-
-
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     """Run a job over its feeds to their end, and return its result.
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wickline.functions.candles import batch_statistics, latest_candle
 from wickline.models.answers import forecast_latest
 from wickline.models.forecaster import Forecaster
-from wickline.operators.ingest import accepted_messages, refusals
-from wickline.session import cached
+from wickline.operators.ingest import accepted_messages, batch_reports, refusals
+from wickline.session import cached, concurrently
 from wickline.sources.requests import ADD, BATCH, decode_requests
 from wickline.sources.results import result_document
 from wickline.sources.topic import Topic
@@ -19,20 +19,32 @@ from wickline.streaming.job import Flow, MessageJob, StreamJob
 
 
 class Ingest(StreamJob):
-    """Validates ingest requests as they arrive and publishes their good candles."""
+    """Validates ingest requests as they arrive and publishes their good candles.
+
+    A message arrives on the topic at the time its request was received. Each upload's counts and
+    errors go to ``reports``.
+    """
 
     def __init__(self, folder: Location, topic: Topic):
         super().__init__(folder)
         self.topic = topic
         self.quarantine = Table(folder / "quarantine")
+        self.reports = Table(folder / "reports")
 
     def flows(self, requests: DataFrame) -> list[Flow]:
         return [Flow("requests", decode_requests(requests, ADD, BATCH), self._handle)]
 
     def _handle(self, decoded: DataFrame, label: str) -> None:
+        messages = accepted_messages(decoded, "received_at")
+        messages = messages.withColumnRenamed("received_at", "arrived_at")
+        reports = batch_reports(decoded.where(F.col("route") == BATCH), "received_at")
         with cached(decoded):
-            self.topic.publish(accepted_messages(decoded), f"{self.folder}/{label}")
-            self.quarantine.append(refusals(decoded), label)
+            self.topic.publish(messages, f"{self.folder}/{label}")
+            concurrently(
+                self.spark,
+                lambda: self.quarantine.append(refusals(decoded), label),
+                lambda: self.reports.append(reports, label),
+            )
 
     def result(self) -> DataFrame:
         """What was refused. The accepted candles are on the topic."""
@@ -42,8 +54,8 @@ class Ingest(StreamJob):
 class TriggerForecasts(MessageJob):
     """Forecasts once per trigger, from the latest of the candles that have come since the last.
 
-    This answers at once even if the topic then falls silent, but how messages are grouped
-    depends on the clock. ``BatchForecasts`` is the counterpart that can be reproduced.
+    How messages are grouped depends on the clock. ``BatchForecasts`` is the counterpart that can
+    be reproduced.
     """
 
     def __init__(self, folder: Location, model: Forecaster):

@@ -1,87 +1,107 @@
-"""Time windows over the topic, held in Spark's state store and written once, when they close.
+"""Time windows over the topic, kept as totals that every batch of messages is merged into.
 
-A window closes when a later message or a heartbeat moves the watermark past it.
+There is no watermark. A window's row is current after each batch, so a quiet topic holds nothing
+back, and a message that is read late, however late, corrects the one row of its window.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.candles import STATISTICS, batch_statistics, latest_candle
+from wickline.functions.candles import NUMBERS, STATISTICS
 from wickline.functions.signals import FORECAST
-from wickline.functions.times import HOUR, MINUTE, micros_between
+from wickline.functions.times import HOUR, SECOND, micros_between, shifted, span_start
 from wickline.models.answers import forecast_latest
 from wickline.models.forecaster import Forecaster
-from wickline.sources.messages import HEARTBEAT, decode_payloads, message_candles, refused_messages
+from wickline.operators.incremental import with_stored
+from wickline.operators.series import so_far
+from wickline.session import cached, concurrently
+from wickline.sources.messages import decode_payloads
 from wickline.sources.results import result_document
+from wickline.sources.topic import ORIGIN
 from wickline.storage.files import Location
-from wickline.storage.table import Table, json_table
-from wickline.streaming.job import Flow, StreamJob
+from wickline.storage.table import JSON_LINES, KeyedTable
+from wickline.streaming.job import MessageJob
 
-BATCH_SPAN = "10 seconds"
+BATCH_SPAN = 10 * SECOND
 MAX_CANDLE_DELAY = 2 * HOUR
-MAX_SILENCE = "2 hours"
-
-# How far the topic's partitions may be read out of step with each other.
-ARRIVAL_DISORDER = MINUTE
-
-
-class WindowJob(StreamJob):
-    """Appends each closed window to ``windows``, and what it cannot use to ``quarantine``."""
-
-    def __init__(self, folder: Location, disorder: int = ARRIVAL_DISORDER):
+MAX_SILENCE = 2 * HOUR
+
+# How the totals of a window are merged. One message is a total too.
+_MERGES = {
+    "num_messages": F.sum,
+    "close": F.sum,
+    "volume": F.sum,
+    "high": F.max,
+    "low": F.min,
+    "latest": F.max,
+    "first_arrival": F.min,
+    "last_arrival": F.max,
+    "first_ts": F.min,
+    "last_ts": F.max,
+}
+
+
+def _statistics() -> dict[str, Column]:
+    return {
+        "avg_close": F.col("close") / F.col("num_messages"),
+        "avg_volume": F.col("volume") / F.col("num_messages"),
+        "price_range": F.col("high") - F.col("low"),
+        "total_volume": F.col("volume"),
+    }
+
+
+class WindowJob(MessageJob):
+    """Keeps ``totals`` per ``key``, whose last column starts a ``span`` of the ``clock`` column."""
+
+    key: tuple[str, ...] = ("symbol", "window_start")
+    clock, span = "ts", HOUR
+
+    def __init__(self, folder: Location):
         super().__init__(folder)
-        self.disorder = disorder
-        self.windows = Table(folder / "windows")
-        self.quarantine = Table(folder / "quarantine")
-
-    @abstractmethod
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        """The watermarked aggregation."""
+        self.totals = KeyedTable(folder / "totals", self.key, time=self.key[-1])
 
-    def judged(self, records: DataFrame) -> DataFrame:
-        """The decoded records, with a ``reason`` for those that the job sets aside."""
-        return decode_payloads(records)
+    def measures(self, candles: DataFrame) -> list[Column | str]:
+        """What one message adds to its window, beside its count.
 
-    def write(self, closed: DataFrame, label: str) -> None:
-        self.windows.append(closed, label)
+        The latest candle is that of the greatest time, then of the last request and place in it
+        if the topic says so, then of the greatest message id.
+        """
+        origin = [name for name in ORIGIN if name in candles.columns]
+        latest = F.struct("ts", *origin, "message_id", *NUMBERS, "symbol").alias("latest")
+        return ["close", "volume", "high", "low", latest]
 
-    def by_arrival(self, records: DataFrame) -> DataFrame:
-        """The candles, under a watermark that every record moves, even an unreadable one."""
-        clocked = records.withWatermark("arrived_at", f"{self.disorder} microseconds")
-        return message_candles(self.judged(clocked))
+    def merged(self, totals: DataFrame) -> DataFrame:
+        names = totals.drop(*self.key).columns
+        return totals.groupBy(*self.key).agg(*[_MERGES[name](name).alias(name) for name in names])
 
-    def flows(self, records: DataFrame) -> list[Flow]:
-        return [
-            Flow("windows", self.aggregate(records), self.write),
-            Flow("quarantine", refused_messages(self.judged(records)), self.quarantine.append),
-        ]
+    def batch_totals(self, candles: DataFrame) -> DataFrame:
+        windows = candles.withColumn(self.key[-1], span_start(self.clock, self.span))
+        one = F.lit(1).alias("num_messages")
+        return self.merged(windows.select(*self.key, one, *self.measures(candles)))
 
-    def result(self) -> DataFrame:
-        return self.windows.read()
+    def process(self, candles: DataFrame, label: str) -> None:
+        with cached(self.batch_totals(candles)) as totals:
+            changed = self.totals.upsert(self.merged(with_stored(totals, self.totals)), label)
+        self.follow_up(changed, label)
 
+    def follow_up(self, changed: DataFrame, label: str) -> None:
+        """Act on the new totals of the windows that a batch has changed."""
 
-def _summaries(candles: DataFrame, time: str, span: str, start: str, *keys: str) -> DataFrame:
-    """Statistics and the ``latest`` candle per window, which begins at column ``start``."""
-    grouped = candles.groupBy(F.window(time, span), *keys).agg(
-        *batch_statistics(), latest_candle("ts", "message_id", also=("symbol",))
-    )
-    return grouped.where(F.col("num_messages") > 0).select(
-        F.col("window.start").alias(start), *keys, *STATISTICS, "latest"
-    )
+    def summaries(self, *more: Column) -> DataFrame:
+        return self.totals.read().withColumns(_statistics()).select(*self.key, *STATISTICS, *more)
 
 
 class BatchStatistics(WindowJob):
     """Statistics and the latest candle per symbol and ten-second span of arrival."""
 
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        candles = self.by_arrival(records)
-        summaries = _summaries(candles, "arrived_at", BATCH_SPAN, "batch_start", "symbol")
-        latest = {"latest_ts": F.col("latest.ts"), "latest_close": F.col("latest.close")}
-        return summaries.withColumns(latest).drop("latest")
+    key, clock, span = ("symbol", "batch_start"), "arrived_at", BATCH_SPAN
+
+    def result(self) -> DataFrame:
+        latest = [F.col(f"latest.{name}").alias(f"latest_{name}") for name in ("ts", "close")]
+        summaries = self.summaries(*latest)
+        return summaries.select("batch_start", *summaries.drop("batch_start").columns)
 
 
 class HourlyStatistics(WindowJob):
@@ -92,73 +112,93 @@ class HourlyStatistics(WindowJob):
         untimely = F.when(delay < 0, "ahead_of_time").when(delay > MAX_CANDLE_DELAY, "too_late")
         return decode_payloads(records).withColumn("reason", F.coalesce("reason", untimely))
 
-    def hours(self, records: DataFrame) -> DataFrame:
-        """No on-time candle is older than the newest one seen by more than the allowed delay.
+    def result(self) -> DataFrame:
+        return self.summaries(F.col("latest.close").alias("latest_close"))
+
 
-        So the watermark drops nothing. Heartbeats move it too, and count as no message.
-        """
-        counted = F.col("reason").isNull() | (F.col("payload") == HEARTBEAT)
-        clocked = (
-            self.judged(records)
-            .where(counted)
-            .withColumn("ts", F.coalesce("ts", "arrived_at"))
-            .withWatermark("ts", f"{MAX_CANDLE_DELAY + self.disorder} microseconds")
-        )
-        return _summaries(clocked, "ts", "1 hour", "window_start", "symbol")
+class SlidingStatistics(WindowJob):
+    """Statistics per symbol over windows of many hours that begin on every full hour."""
+
+    def __init__(self, folder: Location, hours: int = 24):
+        super().__init__(folder)
+        self.hours = hours
+
+    def measures(self, candles: DataFrame) -> list[Column | str]:
+        return ["close", "volume", "high", "low"]
 
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        latest_close = F.col("latest.close").alias("latest_close")
-        return self.hours(records).select("symbol", "window_start", *STATISTICS, latest_close)
+    def batch_totals(self, candles: DataFrame) -> DataFrame:
+        """Messages are totalled by hour first; only those totals are copied into each window."""
+        ages = F.explode(F.sequence(F.lit(0), F.lit(self.hours - 1)))
+        shares = super().batch_totals(candles).withColumn("age", ages)
+        start = shifted("window_start", F.col("age") * -HOUR)
+        return shares.withColumn("window_start", start).drop("age")
+
+    def result(self) -> DataFrame:
+        return self.summaries()
 
 
 class FeedSessions(WindowJob):
-    """The periods in which each symbol's messages kept coming."""
+    """The periods in which each symbol's messages kept coming.
 
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        sessions = self.by_arrival(records).groupBy(
-            "symbol", F.session_window("arrived_at", MAX_SILENCE)
+    No session ends within a span as long as the allowed silence, so sessions are runs of such
+    spans, of which a symbol has no more than the calendar allows.
+    """
+
+    clock, span = "arrived_at", MAX_SILENCE
+
+    def measures(self, candles: DataFrame) -> list[Column | str]:
+        times = {"arrival": "arrived_at", "ts": "ts"}
+        return [F.col(times[n]).alias(f"{end}_{n}") for n in times for end in ("first", "last")]
+
+    def result(self) -> DataFrame:
+        in_order = Window.partitionBy("symbol").orderBy("window_start")
+        silence = micros_between(F.lag("last_arrival").over(in_order), "first_arrival")
+        opens = F.when(F.coalesce(silence > MAX_SILENCE, F.lit(True)), F.col("window_start"))
+        spans = self.totals.read().withColumn("opens", opens)
+        spans = spans.withColumn("window_start", F.max("opens").over(so_far(in_order)))
+        count = F.col("num_messages").alias("n_messages")
+        return self.merged(spans.drop("opens")).select(
+            "symbol", "first_arrival", "last_arrival", count, "first_ts", "last_ts"
         )
-        return sessions.agg(
-            F.min("arrived_at").alias("first_arrival"),
-            F.max("arrived_at").alias("last_arrival"),
-            F.count("*").alias("n_messages"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        ).drop("session_window")
 
 
 class ForecastJob(WindowJob):
-    """A job that forecasts per window, and also writes a result document for each."""
+    """Keeps a forecast per window in ``windows``, and its result document in ``documents``.
 
-    identity: tuple[str, ...]
+    A document is dated at the end of its window, so every run writes the same one.
+    """
 
-    def __init__(self, folder: Location, model: Forecaster, disorder: int = ARRIVAL_DISORDER):
-        super().__init__(folder, disorder)
+    def __init__(self, folder: Location, model: Forecaster, results: Location | None = None):
+        super().__init__(folder)
         self.model = model
-        self.documents = json_table(folder / "documents")
+        self.windows = KeyedTable(folder / "windows", self.key, time=self.key[-1])
+        self.documents = KeyedTable(
+            results or folder / "documents", ["batch_id"], time="timestamp", **JSON_LINES
+        )
+
+    def follow_up(self, changed: DataFrame, label: str) -> None:
+        summaries = changed.withColumns(_statistics()).select(*self.key, *STATISTICS, "latest")
+        document = result_document(*self.key).withField(
+            "timestamp", shifted(self.key[-1], self.span)
+        )
+        with cached(forecast_latest(self.model, summaries)) as forecasts:
+            documents = forecasts.select(document.alias("document")).select("document.*")
+            concurrently(
+                self.spark,
+                lambda: self.windows.upsert(forecasts, label),
+                lambda: self.documents.upsert(documents, label),
+            )
 
-    def write(self, closed: DataFrame, label: str) -> None:
-        forecasts = self.windows.append(closed, label)
-        if not forecasts.isEmpty():
-            documents = forecasts.select(result_document(*self.identity).alias("document"))
-            self.documents.append(documents.select("document.*"), label)
+    def result(self) -> DataFrame:
+        columns = dict.fromkeys([*self.key, *STATISTICS, "symbol", *FORECAST])
+        return self.windows.read().select(*columns)
 
 
 class BatchForecasts(ForecastJob):
     """One forecast per ten-second span of arrival, from the latest candle of any symbol."""
 
-    identity = ("batch_start",)
-
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        summaries = _summaries(self.by_arrival(records), "arrived_at", BATCH_SPAN, "batch_start")
-        return forecast_latest(self.model, summaries)
+    key, clock, span = ("batch_start",), "arrived_at", BATCH_SPAN
 
 
 class HourlyForecasts(ForecastJob, HourlyStatistics):
     """One forecast per symbol and hour of candle time, from its latest on-time candle."""
-
-    identity = ("symbol", "window_start")
-
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        forecasts = forecast_latest(self.model, self.hours(records))
-        return forecasts.select(*self.identity, *STATISTICS, *FORECAST)
