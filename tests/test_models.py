@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.building import at, candle, csv_text, wave, write_tables
 from tests.comparing import assert_same_rows, in_series, rows_of, sql_rows, values_of
 from wickline.functions.indicators import FEATURES
-from wickline.models import small_trees
+from wickline.models import per_symbol
 from wickline.models.forecaster import Forecaster, NoTrainingRows
+from wickline.models.histogram_trees import Trees
 from wickline.models.per_symbol import SymbolModels
 from wickline.models.store import ModelStore, ModelUnavailable
 from wickline.plans import features, forecasts, training
@@ -20,6 +21,7 @@ from wickline.plans.trained import history_rows, start_forecaster
 from wickline.settings import Boosting
 from wickline.storage.files import Location
 from wickline.storage.table import CommitLog, Table
+from wickline.storage.workspace import checkpoint_root
 
 QUICK = Boosting(trees=3)
 
@@ -248,9 +250,9 @@ def test_a_model_of_returns_beats_predicting_no_change(spark, data, out):
     assert ModelStore(out / "returns").load().n_train == (rows.split == "train").sum()
 
 
-def test_short_and_long_symbols_get_models_of_their_own(spark, data, scores, out):
+def test_every_symbol_gets_a_model_of_its_own(spark, data, scores, out):
     settings = Boosting(trees=4, learning_rate=0.5)
-    report = rows_of(training.per_symbol_models(spark, data, out.path, settings, max_task_rows=200))
+    report = rows_of(training.per_symbol_models(spark, data, out.path, settings))
     means = scores.query("split == 'train'").groupby("symbol").label.mean()
     groups = scores[scores.symbol.isin(means.index)].groupby(["symbol", "split"])
     assert len(report) == len(groups)
@@ -261,11 +263,32 @@ def test_short_and_long_symbols_get_models_of_their_own(spark, data, scores, out
         assert row["symbol"] not in ("A", "B") or row["mae"] < row["mean_mae"] / 3
     models = SymbolModels(out)
     assert models.load("A").mean_label == pytest.approx(means["A"])
-    assert models.load("B")["mean_label"] == pytest.approx(means["B"])
+    assert models.load("B").mean_label == pytest.approx(means["B"])
     with pytest.raises(KeyError):
         models.load("TWO")
 
 
+def test_a_symbol_gets_the_same_trees_whether_or_not_it_is_split(spark, data, out, monkeypatch):
+    monkeypatch.setattr(per_symbol, "_TREES_PER_COPY", 2)
+    monkeypatch.setattr(per_symbol, "BINNING_ROWS", 100)
+    settings = Boosting(trees=3, max_depth=2, learning_rate=0.5)
+    whole = training.per_symbol_models(spark, data, f"{out}/whole", settings)
+    split = training.per_symbol_models(spark, data, f"{out}/split", settings, part_rows=50)
+    assert_same_rows(split, whole)
+    shape = "symbol", "cuts", "split_inputs", "split_bins", "leaves"
+    models = [SymbolModels(out / name).table.read() for name in ("whole", "split")]
+    assert values_of(models[0], *shape) == values_of(models[1], *shape)
+
+
+def test_training_leaves_no_copy_of_its_rows_behind(spark, data, out):
+    def files() -> set[Path]:
+        return set(Path(checkpoint_root(spark).removeprefix("file:")).rglob("part-*"))
+
+    before = files()
+    training.train_from_csv(spark, data, out.path, f"{out}/model", QUICK)
+    assert files() <= before
+
+
 def exhaustive_tree(inputs: np.ndarray, targets: np.ndarray, depth: int) -> np.ndarray:
     """The fitted values of the regression tree that tries every possible split."""
 
@@ -281,17 +304,27 @@ def exhaustive_tree(inputs: np.ndarray, targets: np.ndarray, depth: int) -> np.n
     return fitted
 
 
-def test_small_trees_equal_exhaustive_boosting():
+def boosted(inputs: np.ndarray, labels: np.ndarray, settings: Boosting) -> np.ndarray:
+    """The fitted values of trees that grow from the summed histograms of two halves of the rows."""
+    inputs = np.pad(inputs, [(0, 0), (0, len(FEATURES) - inputs.shape[1])])
+    trees = Trees.start(inputs, len(labels), labels.mean(), np.ptp(labels), settings)
+    binned = trees.binned(inputs)
+    while trees.n_trees < settings.trees:
+        residuals = trees.targets(labels) - trees.outputs(binned)
+        trees.grow(*np.sum([trees.histogram(binned[:, n::2], residuals[n::2]) for n in (0, 1)], 0))
+    return trees.predict(inputs)
+
+
+def test_histogram_trees_equal_exhaustive_boosting():
     rng = np.random.default_rng(0)
     inputs = np.column_stack([rng.normal(size=80), rng.integers(0, 4, 80), np.ones(80)])
     labels = np.sin(inputs[:, 0]) * inputs[:, 1] + rng.normal(size=80)
     expected = np.full(80, labels.mean())
     for _ in range(6):
         expected += 0.3 * exhaustive_tree(inputs, labels - expected, depth=3)
-    model = small_trees.fit(inputs, labels, trees=6, depth=3, rate=0.3, bins=256)
-    assert small_trees.predict(model, inputs) == pytest.approx(expected)
+    fitted = boosted(inputs, labels, Boosting(trees=6, max_depth=3, learning_rate=0.3))
+    assert fitted == pytest.approx(expected, abs=1e-6)
 
 
-def test_small_trees_cope_with_one_row():
-    model = small_trees.fit(np.ones((1, 2)), np.array([7.0]), trees=2, depth=5, rate=0.1, bins=4)
-    assert list(small_trees.predict(model, np.array([[-9.0, 9.0]]))) == [7.0]
+def test_histogram_trees_cope_with_one_row():
+    assert boosted(np.ones((1, 2)), np.array([7.0]), Boosting(trees=2, bins=4)).tolist() == [7.0]

@@ -24,16 +24,19 @@ from wickline.storage.workspace import checkpoint_root
 _RAW, _SCALED, _OUTPUT = "_raw_inputs", "_scaled_inputs", "_model_output"
 
 # Boosting runs one job per tree level. Fewer rows than this aren't worth a task in each of
-# them, and more would strain an executor's cache.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 15_000, 1_000_000
+# them, and more would strain an executor's cache. Between the two, the tasks stay this many.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 15_000, 250_000
+_USUAL_TASKS = 8
 
 
 class NoTrainingRows(ValueError):
     """A model was asked for, but there is nothing to fit it on."""
 
 
-def _task_count(rows: int, cores: int) -> int:
-    return max(min(cores, math.ceil(rows / _MIN_TASK_ROWS)), math.ceil(rows / _MAX_TASK_ROWS))
+def _task_count(rows: int) -> int:
+    """Spark samples split points per task, so the cluster's size must have no say in this."""
+    most, fewest = (math.ceil(rows / size) for size in (_MIN_TASK_ROWS, _MAX_TASK_ROWS))
+    return max(min(_USUAL_TASKS, most), fewest)
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ class Forecaster:
         row_id: Sequence[str] = ("seq",),
         inputs: Sequence[str] = FEATURES,
     ) -> Forecaster:
-        """Fit scaler and trees to ``label`` on all given rows, which are read twice.
+        """Fit scaler and trees to ``label`` on all given rows, which are read three times.
 
         Spark picks split points from a seeded sample of each partition. Arranging the rows by
         their ``row_id`` makes the model the same however they happen to be stored.
@@ -62,10 +65,9 @@ class Forecaster:
         if not n_train:
             raise NoTrainingRows("there are no train rows to fit a model on")
         checkpoint_root(train.sparkSession)
-        tasks = _task_count(n_train, train.sparkSession.sparkContext.defaultParallelism)
-        arranged = train.repartition(tasks, *row_id).sortWithinPartitions(*row_id)
+        arranged = train.repartition(_task_count(n_train), *row_id).sortWithinPartitions(*row_id)
         assembler = VectorAssembler(inputCols=list(inputs), outputCol=_RAW, handleInvalid="keep")
-        examples = assembler.transform(arranged).select(_RAW, "label").checkpoint()
+        examples = assembler.transform(arranged).select(_RAW, "label")
         scaler = StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True).fit(examples)
         # Spark fits trees to twice the residual, so half the step gives the stated learning rate.
         trees = GBTRegressor(

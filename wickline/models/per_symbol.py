@@ -1,134 +1,197 @@
-"""One next-close model for every symbol.
+"""One next-close model for every symbol, all fitted together from mergeable histograms.
 
-Most symbols are short, and each of those is fitted inside one task, all side by side. A symbol
-with more rows than a task should hold is fitted by Spark ML across the cluster instead.
+A symbol's train rows are cut into parts of bounded size. Each level of each tree totals every
+part by node, input and bin, Spark adds the totals up by symbol, and each symbol's model grows by
+that level. A symbol of one part has nothing to add up, so its task takes all these steps at once.
+The steps and their arithmetic are the same either way, and so is the model.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickline.functions.indicators import FEATURES
 from wickline.functions.numbers import whole_quotient
-from wickline.models import small_trees
-from wickline.models.evaluation import stacked
-from wickline.models.forecaster import Forecaster
+from wickline.models.histogram_trees import MAX_PART_ROWS, SCHEMA, Trees
 from wickline.operators.features import TRAIN, in_split
-from wickline.operators.series import LENGTH, POSITION
-from wickline.session import concurrently
+from wickline.operators.series import POSITION
 from wickline.settings import Boosting
 from wickline.storage.files import Location
 from wickline.storage.table import Table
-from wickline.storage.workspace import materialize
+from wickline.storage.workspace import WorkingCopy, materialize, ship_library
 
-# Sends the module along with the tasks, so that executors don't need this package installed.
-cloudpickle.register_pickle_by_value(small_trees)
+PART_ROWS = 250_000
 
-MAX_TASK_ROWS = 500_000
+# Bin borders come from at most this many evenly spaced rows of a symbol. All rows are fitted.
+BINNING_ROWS = 65_536
 
-_SMALL_MODEL = (
-    "symbol string, depth int, mean_label double, "
-    "split_inputs array<int>, split_values array<double>, leaves array<double>"
-)
-_SHELF, _SHORT_SERIES = "shelf", "short"
+# Tasks apply up to this many trees to their stored residuals before those are stored anew.
+_TREES_PER_COPY = 10
 
+_INPUTS = list(FEATURES)
+_MODELS = f"symbol string, {SCHEMA}"
+_PARTS = "symbol string, binned binary, residuals binary, n_applied int"
+_CELLS = "symbol string, cell int, n bigint, total bigint"
 
-def _shelf_of(symbol: Column) -> Column:
-    return F.concat(F.lit("long-"), F.hex(F.xxhash64(symbol)))
 
+def _model_row(symbol: str, trees: Trees) -> pd.DataFrame:
+    return pd.DataFrame([{"symbol": symbol, **vars(trees)}])
 
-def _of_long_symbol(rows: DataFrame, symbol: str) -> DataFrame:
-    return rows.where((F.col(_SHELF) == _shelf_of(F.lit(symbol))) & (F.col("symbol") == symbol))
 
+def _part_row(symbol: str, trees: Trees, binned: np.ndarray, residuals: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame([(symbol, binned.tobytes(), residuals.tobytes(), trees.n_trees)])
 
-def shelved(rows: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
-    """Store labelled rows with a folder for each long symbol, so that its fit reads no other."""
-    is_long = F.col(LENGTH) > max_task_rows
-    shelf = F.when(is_long, _shelf_of(F.col("symbol"))).otherwise(_SHORT_SERIES).alias(_SHELF)
-    columns = ["symbol", POSITION, "split", "close", "label", *FEATURES, shelf]
-    return materialize(rows.select(*columns), partition_by=_SHELF)
+
+def _start(rows: DataFrame, settings: Boosting) -> DataFrame:
+    def start(spaced: pd.DataFrame) -> pd.DataFrame:
+        first = spaced.iloc[0]
+        facts = int(first.n_rows), first.mean_label, first.spread
+        return _model_row(first.symbol, Trees.start(spaced[_INPUTS].to_numpy(), *facts, settings))
+
+    return rows.groupBy("symbol").applyInPandas(start, _MODELS)
+
+
+def _bin(rows: pd.DataFrame, trees: Trees) -> pd.DataFrame:
+    binned, targets = trees.binned(rows[_INPUTS].to_numpy()), trees.targets(rows.label.to_numpy())
+    return _part_row(rows.symbol.iloc[0], trees, binned, targets)
+
+
+def _cells(symbol: str, trees: Trees, binned: np.ndarray, residuals: np.ndarray) -> pd.DataFrame:
+    counts, sums = trees.histogram(binned, residuals)
+    cell = np.flatnonzero(counts)
+    return pd.DataFrame({"symbol": symbol, "cell": cell, "n": counts[cell], "total": sums[cell]})
+
+
+def _grow(cells: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    trees = Trees.of_row(model.iloc[0])
+    counts, sums = np.zeros((2, np.prod(trees.histogram_shape)), np.int64)
+    counts[cells.cell], sums[cells.cell] = cells.n, cells.total
+    trees.grow(counts, sums)
+    return _model_row(model.symbol.iloc[0], trees)
+
+
+def _grow_alone(
+    n_trees: int, symbol: str, trees: Trees, binned: np.ndarray, residuals: np.ndarray
+) -> pd.DataFrame:
+    for tree in range(n_trees):
+        for _ in range(trees.depth):
+            trees.grow(*trees.histogram(binned, residuals))
+        residuals = residuals - trees.outputs(binned, tree)
+    return _model_row(symbol, trees)
 
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Fix the number of tasks. Spark would go by the bytes, but here the work is in the trees."""
-    return rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, 2 * spark.sparkContext.defaultParallelism), *keys)
+
+
+def _with_model(
+    rows: DataFrame, models: DataFrame, step: Callable[..., pd.DataFrame], schema: StructType | str
+) -> DataFrame:
+    """Apply ``step`` to the rows of each ``part`` of a symbol that has a model, and that model."""
+
+    def apply(part: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame() if model.empty else step(part, Trees.of_row(model.iloc[0]))
+
+    keys = "symbol", "part"
+    copies = rows.select(*keys).distinct().join(models, "symbol")
+    left, right = (_spread(s, *keys).groupBy(*keys) for s in (rows, copies.toDF(*copies.columns)))
+    return left.cogroup(right).applyInPandas(apply, schema)
+
+
+def _map_parts(parts: DataFrame, step: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``step`` to the symbol, model, bins and current residuals of parts with their model."""
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in (row for batch in batches for row in batch.to_dict("records")):
+            trees = Trees.of_row(part)
+            binned = np.frombuffer(part["binned"], np.uint16).reshape(len(FEATURES), -1)
+            residuals = np.frombuffer(part["residuals"], np.int64)
+            residuals = residuals - trees.outputs(binned, part["n_applied"])
+            yield step(part["symbol"], trees, binned, residuals)
+
+    return parts.mapInPandas(apply, schema)
+
+
+def _grow_together(parts: DataFrame, models: DataFrame, settings: Boosting) -> DataFrame:
+    """One pass over the parts of all symbols for each level of each tree."""
+    with WorkingCopy() as stored_parts, WorkingCopy() as stored_models:
+        for tree in range(settings.trees):
+            if tree and tree % _TREES_PER_COPY == 0:
+                updated = _map_parts(parts.join(models, "symbol"), _part_row, _PARTS)
+                parts = stored_parts.replace(updated)
+            for _ in range(settings.max_depth):
+                totals = (
+                    _map_parts(parts.join(models, "symbol"), _cells, _CELLS)
+                    .groupBy("symbol", "cell")
+                    .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+                )
+                by_symbol = totals.groupBy("symbol").cogroup(models.groupBy("symbol"))
+                models = stored_models.replace(by_symbol.applyInPandas(_grow, _MODELS))
+        return materialize(models)
 
 
 class SymbolModels:
-    """A table with one row per symbol, which holds its trees or names its Spark ML model."""
+    """A table with one row per symbol, which holds its trees.
 
-    def __init__(self, root: Location):
-        self.root = root
+    ``part_rows`` bounds the rows of one symbol that a task holds. It never affects a model.
+    """
+
+    def __init__(self, root: Location, part_rows: int = PART_ROWS):
+        ship_library(root.spark)
         self.table = Table(root / "symbols")
+        self._part_rows = min(part_rows, MAX_PART_ROWS)
+
+    def _in_parts(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", whole_quotient(F.col(POSITION), self._part_rows))
 
     def fit(self, rows: DataFrame, settings: Boosting = Boosting()) -> None:
-        """Fit and save a model for each symbol on its train rows, which must be ``shelved``."""
-        inputs = list(FEATURES)
-        shape = (settings.trees, settings.max_depth, settings.learning_rate, settings.bins)
-        spark, train = rows.sparkSession, rows.where(in_split(TRAIN))
-
-        def fit_short(series: pd.DataFrame) -> pd.DataFrame:
-            series = series.sort_values(POSITION)
-            model = small_trees.fit(series[inputs].to_numpy(), series["label"].to_numpy(), *shape)
-            return pd.DataFrame([{"symbol": series["symbol"].iloc[0], **model}])
-
-        def fit_long(symbol: str) -> tuple[str, str]:
-            folder = self.root.fresh("model")
-            Forecaster.fit(_of_long_symbol(train, symbol), settings, (POSITION,)).write(folder)
-            return symbol, folder.name
-
-        is_short = F.col(_SHELF) == _SHORT_SERIES
-        short = _spread(train.where(is_short), "symbol").groupBy("symbol")
-        long_symbols = train.where(~is_short).select("symbol").distinct().collect()
-        short_models, *saved = concurrently(
-            spark,
-            partial(materialize, short.applyInPandas(fit_short, _SMALL_MODEL)),
-            *[partial(fit_long, symbol) for (symbol,) in long_symbols],
+        """Fit and save a model for each symbol on its train rows, which are read three times."""
+        train = self._in_parts(rows.where(in_split(TRAIN)))
+        facts = materialize(
+            train.groupBy("symbol").agg(
+                F.count("*").alias("n_rows"),
+                F.avg("label").alias("mean_label"),
+                (F.max("label") - F.min("label")).alias("spread"),
+            )
         )
-        long_models = spark.createDataFrame(saved, "symbol string, folder string")
-        self.table.replace(short_models.unionByName(long_models, allowMissingColumns=True))
-
-    def load(self, symbol: str) -> Forecaster | dict:
-        """One symbol's model: a ``Forecaster``, or the trees for ``small_trees.predict``."""
+        spacing = F.ceil(F.col("n_rows") / BINNING_ROWS)
+        spaced = train.join(facts, "symbol").where(F.col(POSITION) % spacing == 0)
+        models = materialize(_start(spaced, settings))
+        parts = materialize(_with_model(train, models, _bin, _PARTS))
+
+        divided = facts.where(F.col("n_rows") > self._part_rows)
+        lone_parts = _spread(parts.join(divided, "symbol", "anti").join(models, "symbol"), "symbol")
+        fitted = _map_parts(lone_parts, partial(_grow_alone, settings.trees), _MODELS)
+        if not divided.isEmpty():
+            growing = materialize(models.join(divided, "symbol", "semi"))
+            fitted = fitted.union(_grow_together(parts, growing, settings))
+        self.table.replace(fitted)
+
+    def load(self, symbol: str) -> Trees:
+        """One symbol's model."""
         row = self.table.read().where(F.col("symbol") == symbol).first()
         if row is None:
             raise KeyError(symbol)
-        return Forecaster.read(self.root / row.folder) if row.folder else row.asDict()
+        return Trees.of_row(row)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_price`` and ``mean_label`` to the rows whose symbol has a model.
-
-        The rows must be ``shelved`` with the limit that was used for fitting.
-        """
-        inputs, part = list(FEATURES), ["symbol", "_part"]
-        parts = rows.withColumn("_part", whole_quotient(F.col(POSITION), MAX_TASK_ROWS))
-
-        def score_short(series: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-            if model.empty:
-                return pd.DataFrame()
-            trees = model.iloc[0].to_dict()
-            predicted = small_trees.predict(trees, series[inputs].to_numpy())
-            return series.assign(predicted_price=predicted, mean_label=trees["mean_label"])
-
-        def score_long(symbol: str, folder: str) -> DataFrame:
-            model = Forecaster.read(self.root / folder)
-            scored = model.predict(_of_long_symbol(parts, symbol))
-            return scored.withColumn("mean_label", F.lit(model.mean_label))
-
-        models = self.table.read()
-        long = models.where(F.col("folder").isNotNull()).select("symbol", "folder")
-        short_parts = parts.join(long, "symbol", "left_anti")
-        models_by_part = short_parts.select(*part).distinct().join(models, "symbol")
+        """Add ``predicted_price`` and ``mean_label`` to the rows whose symbol has a model."""
+
+        def score(part: pd.DataFrame, trees: Trees) -> pd.DataFrame:
+            predicted = trees.predict(part[_INPUTS].to_numpy())
+            return part.assign(predicted_price=predicted, mean_label=trees.mean_label)
+
+        parts = self._in_parts(rows)
         outputs = dict.fromkeys(("predicted_price", "mean_label"), F.lit(None).cast("double"))
-        short = (
-            _spread(short_parts, *part)
-            .groupBy(*part)
-            .cogroup(_spread(models_by_part.toDF(*models_by_part.columns), *part).groupBy(*part))
-            .applyInPandas(score_short, parts.withColumns(outputs).schema)
-        )
-        return stacked([short, *[score_long(*row) for row in long.collect()]]).drop("_part")
+        schema = parts.withColumns(outputs).schema
+        return _with_model(parts, self.table.read(), score, schema).drop("part")

@@ -11,7 +11,7 @@ from wickline.operators.incremental import stored_near
 from wickline.operators.ingest import CLOSE_OUT_OF_RANGE
 from wickline.session import cached, concurrently
 from wickline.settings import CsvFormat, Limits
-from wickline.sources.history_csv import CsvExport, load_history
+from wickline.sources.history_csv import CsvExport, parse_history, usable_lines
 from wickline.sources.messages import decode_payloads, refused_messages
 from wickline.sources.tables import read_table, read_texts, read_usable_candles
 from wickline.sources.topic import FolderTopic, Topic
@@ -27,7 +27,9 @@ def load_history_csv(
     dialect: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Read the CSV history, or the files at ``csv_path``. Writes ``lines`` and ``quarantine``."""
-    return load_history(spark, data_dir, output_folder(spark, output_dir), csv_path, dialect)
+    folder = output_folder(spark, output_dir)
+    parsed = Table(folder / "lines").replace(parse_history(spark, data_dir, csv_path, dialect))
+    return usable_lines(parsed, folder)
 
 
 def export_history_csv(

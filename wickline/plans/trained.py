@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +13,12 @@ from wickline.models.forecaster import Forecaster
 from wickline.models.store import ModelStore
 from wickline.operators.features import TRAIN, in_split, labelled
 from wickline.operators.series import Series
-from wickline.settings import Boosting
-from wickline.sources.history_csv import load_history
+from wickline.session import cached
+from wickline.settings import Boosting, CsvFormat
+from wickline.sources.history_csv import parse_history, usable_lines
 from wickline.sources.tables import read_usable_candles, table_path
 from wickline.storage.files import Location
-from wickline.storage.workspace import materialize, output_folder, scratch
+from wickline.storage.workspace import WorkingCopy, output_folder, scratch
 
 _CSV_ROW = ("file_id", "line_no")
 
@@ -30,13 +33,25 @@ def model_store(
     return ModelStore(scratch(spark) / f"models-{sha256(recipe.encode()).hexdigest()}")
 
 
+@contextmanager
 def csv_rows(
-    spark: SparkSession, data_dir: str, folder: Location, csv_path: str | None = None
-) -> DataFrame:
-    """The labelled rows of the CSV history. Each file is one series, in the order of its lines."""
-    lines = load_history(spark, data_dir, folder, csv_path).drop("symbol", "ts")
-    series = Series.cut(lines, ("file_id",), ("line_no",), lookback=CLOSE_LOOKBACK)
-    return materialize(labelled(lines, series))
+    spark: SparkSession,
+    data_dir: str,
+    folder: Location,
+    csv_path: str | None = None,
+    dialect: CsvFormat = CsvFormat(),
+) -> Iterator[DataFrame]:
+    """The labelled rows of the CSV history, stored for the duration of a ``with`` block.
+
+    Each file is one series, in the order of its lines.
+    """
+    parsed = parse_history(spark, data_dir, csv_path, dialect).drop("symbol", "ts")
+    with WorkingCopy() as copy:
+        with cached(parsed):
+            lines = usable_lines(parsed, folder)
+            series = Series.cut(lines, ("file_id",), ("line_no",), lookback=CLOSE_LOOKBACK)
+            rows = copy.replace(labelled(lines, series))
+        yield rows
 
 
 def fit_csv_rows(rows: DataFrame, settings: Boosting) -> Forecaster:
@@ -48,19 +63,23 @@ def start_forecaster(
     data_dir: str,
     model_dir: str | None = None,
     settings: Boosting = Boosting(),
+    csv_path: str | None = None,
+    dialect: CsvFormat = CsvFormat(),
 ) -> tuple[Forecaster, str]:
     """Load the serving model or, if none loads, train and save one from the CSV history.
 
-    Returns the model and ``loaded`` or ``trained``. Jobs call this before they start a stream,
-    so a failed training stops them with its error.
+    That is the file or folder at ``csv_path`` if one is given. Returns the model and ``loaded``
+    or ``trained``. Jobs call this before they start a stream, so a failed training stops them
+    with its error.
     """
 
     def train() -> Forecaster:
-        rows = csv_rows(spark, data_dir, output_folder(spark, model_dir) / "input")
-        return fit_csv_rows(rows, settings)
+        folder = output_folder(spark, model_dir) / "input"
+        with csv_rows(spark, data_dir, folder, csv_path, dialect) as rows:
+            return fit_csv_rows(rows, settings)
 
-    store = model_store(spark, model_dir, table_path(data_dir, "history_files"), settings)
-    return store.load_or_train(train)
+    source = csv_path or table_path(data_dir, "history_files")
+    return model_store(spark, model_dir, source, settings).load_or_train(train)
 
 
 def serving_model(
@@ -83,8 +102,9 @@ def history_model(
     """Load the model of the stored history or, if none loads, train and save one."""
 
     def train() -> Forecaster:
-        rows = history_rows(spark, data_dir)
-        return Forecaster.fit(materialize(rows.where(in_split(TRAIN))), settings)
+        with WorkingCopy() as copy:
+            rows = copy.replace(history_rows(spark, data_dir).where(in_split(TRAIN)))
+            return Forecaster.fit(rows, settings)
 
     store = model_store(spark, model_dir, table_path(data_dir, "candles"), settings)
     return store.load_or_train(train)[0]

@@ -6,13 +6,19 @@ from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wickline.functions.candles import close_in_range
+from wickline.functions.indicators import FEATURES
 from wickline.functions.signals import FORECAST
 from wickline.models import evaluation, horizons
 from wickline.models.forecaster import Forecaster
-from wickline.models.per_symbol import MAX_TASK_ROWS, SymbolModels, shelved
+from wickline.models.per_symbol import PART_ROWS, SymbolModels
 from wickline.models.store import ModelStore
+from wickline.operators.collector import KLINE_KEY, latest_klines
 from wickline.operators.features import TEST, TRAIN, in_split
+from wickline.operators.ingest import CLOSE_OUT_OF_RANGE
+from wickline.operators.series import POSITION
 from wickline.plans.trained import (
     csv_rows,
     fit_csv_rows,
@@ -21,9 +27,12 @@ from wickline.plans.trained import (
     model_store,
     start_forecaster,
 )
-from wickline.session import concurrently
-from wickline.settings import Boosting
-from wickline.sources.tables import table_path
+from wickline.session import cached, concurrently
+from wickline.settings import Boosting, CsvFormat
+from wickline.sources.history_csv import CsvExport
+from wickline.sources.klines import decode_replies, display_symbol
+from wickline.sources.tables import read_texts, table_path
+from wickline.storage.files import Location
 from wickline.storage.table import Table
 from wickline.storage.workspace import materialize, output_folder
 
@@ -31,6 +40,27 @@ TUNED_DEPTHS = (3, 5)
 TUNED_RATES = (0.1, 0.3)
 
 
+def _train_on_csv(
+    folder: Location,
+    data_dir: str,
+    model_dir: str | None,
+    settings: Boosting,
+    csv_path: str | None,
+    dialect: CsvFormat,
+) -> DataFrame:
+    spark, source = folder.spark, csv_path or table_path(data_dir, "history_files")
+    with csv_rows(spark, data_dir, folder, csv_path, dialect) as rows:
+        model = fit_csv_rows(rows, settings)
+        series = rows.groupBy("split").agg(F.count_distinct("file_id").alias("n_series"))
+        errors = series.join(evaluation.model_errors(model, rows, "split"), "split")
+        _, report = concurrently(
+            spark,
+            lambda: model_store(spark, model_dir, source, settings).save(model),
+            lambda: Table(folder / "report").replace(errors),
+        )
+    return report
+
+
 def train_from_csv(
     spark: SparkSession,
     data_dir: str,
@@ -38,17 +68,41 @@ def train_from_csv(
     model_dir: str | None = None,
     settings: Boosting = Boosting(),
     csv_path: str | None = None,
+    dialect: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Train and save the serving model on the CSV history, or on the files at ``csv_path``.
 
     Writes each split's errors to ``report``, and unusable files and lines to ``quarantine``.
     """
     folder = output_folder(spark, output_dir)
-    rows = csv_rows(spark, data_dir, folder, csv_path)
-    model = fit_csv_rows(rows, settings)
-    source = csv_path or table_path(data_dir, "history_files")
-    model_store(spark, model_dir, source, settings).save(model)
-    return Table(folder / "report").replace(evaluation.model_errors(model, rows, "split"))
+    return _train_on_csv(folder, data_dir, model_dir, settings, csv_path, dialect).drop("n_series")
+
+
+def fetch_and_train(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: Boosting = Boosting(),
+    dialect: CsvFormat = CsvFormat(),
+) -> DataFrame:
+    """Give a new installation its first model, from nothing but the exchange's replies.
+
+    Saves each pair's candles of each interval as one series of training files in ``csv``, and
+    trains on those files. What cannot be used goes to ``unusable_replies`` and ``failed_candles``.
+    """
+    folder = output_folder(spark, output_dir)
+    with cached(decode_replies(read_texts(spark, data_dir, "kline_responses"))) as replies:
+        unusable = replies.where(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason")
+        Table(folder / "unusable_replies").replace(unusable.drop("klines"))
+        candles = materialize(latest_klines(replies))
+    failed = candles.where(~close_in_range()).withColumn("reason", F.lit(CLOSE_OUT_OF_RANGE))
+    Table(folder / "failed_candles").replace(failed)
+    stored = {"symbol": display_symbol("exchange_symbol"), "seq": F.col("response_id")}
+    export = CsvExport(folder / "csv", dialect)
+    export.write(candles.where(close_in_range()).withColumns(stored), series=KLINE_KEY[:-1])
+    (csv_path,), dialect = export.table.folders(), replace(dialect, series_per_folder=True)
+    return _train_on_csv(folder, data_dir, model_dir, settings, csv_path, dialect)
 
 
 def score_history(
@@ -96,11 +150,12 @@ def per_symbol_models(
     data_dir: str,
     model_dir: str | None = None,
     settings: Boosting = Boosting(),
-    max_task_rows: int = MAX_TASK_ROWS,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """Train and save a model of its own for every symbol, and report the errors of each."""
-    rows = shelved(history_rows(spark, data_dir), max_task_rows)
-    models = SymbolModels(output_folder(spark, model_dir))
+    columns = ["symbol", POSITION, "split", "close", "label", *FEATURES]
+    rows = materialize(history_rows(spark, data_dir).select(*columns))
+    models = SymbolModels(output_folder(spark, model_dir), part_rows)
     models.fit(rows, settings)
     return evaluation.error_report(models.predict(rows), "symbol", "split")
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +33,10 @@ _LINE_END = r"\r?\n"
 _LAYOUT = ("places", "width", "fault")
 
 
+def _fast_listing(spark: SparkSession) -> AbstractContextManager:
+    return with_defaults(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism})
+
+
 def _split_fields(line: Column, dialect: CsvFormat) -> Column:
     """The fields of one line, still quoted. Lines without quotes take a cheaper way."""
     delimiter, quote = (rf"\x{{{ord(c):x}}}" for c in (dialect.delimiter, dialect.quote))
@@ -36,7 +44,7 @@ def _split_fields(line: Column, dialect: CsvFormat) -> Column:
     field = F.lit(f"({quoted}|[^{delimiter}]*+){delimiter}")
     terminated = F.concat(line, F.lit(dialect.delimiter))
     return F.when(line.contains(dialect.quote), F.regexp_extract_all(terminated, field)).otherwise(
-        F.split(line, "\\" + dialect.delimiter)
+        F.split(line, re.escape(dialect.delimiter))
     )
 
 
@@ -69,39 +77,51 @@ def _lines_of_texts(files: DataFrame, dialect: CsvFormat) -> DataFrame:
     return lines.withColumn("line_no", F.coalesce("place", F.lit(0)) + 1)
 
 
+def _raw_lines(spark: SparkSession, path: str, dialect: CsvFormat) -> DataFrame:
+    """Each line with its file, its block of the file, and a counter that rises within the block.
+
+    A file whose encoding has no one-byte line end, such as UTF-16, is a single block.
+    """
+    whole = "\n".encode(dialect.encoding) != b"\n"
+    texts = spark.read.text(path, whole, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    text = F.decode(F.col("value").cast("binary"), dialect.encoding)
+    return texts.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block"),
+        (F.explode(F.split(text, _LINE_END)) if whole else text).alias("line"),
+    ).withColumn("counter", F.monotonically_increasing_id())
+
+
 def _lines_of_files(spark: SparkSession, path: str, dialect: CsvFormat) -> DataFrame:
-    """The same for the CSV files at or below a path, of which a large one is read by many tasks.
+    """The numbered lines of the CSV files at or below a path; many tasks read a large one.
 
     Each task numbers the lines of its blocks, and one summary per block supplies the rest: the
-    number of lines before it, and the header. The encoding must be a superset of ASCII, and
-    ``file_id`` is the ``xxhash64`` of the path.
+    number of lines before it, and the header. ``file_id`` is the ``xxhash64`` of a series' path.
     """
-    texts = spark.read.text(path, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    lines = materialize(
-        texts.select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("counter"),
-            F.decode(F.col("value").cast("binary"), dialect.encoding).alias("line"),
-        )
-    )
-    summaries = lines.groupBy("file_id", "block").agg(
+    with _fast_listing(spark):
+        lines = materialize(_raw_lines(spark, path, dialect))
+    series = F.regexp_replace("file_path", "[^/]+$" if dialect.series_per_folder else "^", "")
+    summaries = lines.groupBy("file_path", "block").agg(
+        F.xxhash64(series).alias("file_id"),
         F.count("*").alias("length"),
         F.max("counter").alias("last_counter"),
         F.min_by("line", "counter").alias("first_line"),
     )
-    in_file = so_far(Window.partitionBy("file_id").orderBy("block"))
+    in_series = Window.partitionBy("file_id").orderBy(F.length("file_path"), "file_path", "block")
     blocks = summaries.withColumns(
         {
-            "header": F.first("first_line").over(in_file),
-            "shift": F.sum("length").over(in_file) - F.col("last_counter"),
+            "header": F.first("first_line").over(so_far(in_series)),
+            "shift": F.sum("length").over(so_far(in_series)) - F.col("last_counter"),
+            "opening": F.when(F.col("block") == 0, F.col("last_counter") - F.col("length") + 1),
         }
     )
     described = _with_layout(blocks, F.col("header"), dialect)
-    located = lines.join(
-        materialize(described.select("file_id", "block", "shift", *_LAYOUT)), ["file_id", "block"]
+    facts = described.select("file_path", "block", "file_id", "shift", "opening", *_LAYOUT)
+    return (
+        lines.join(materialize(facts), ["file_path", "block"])
+        .withColumn("line_no", F.col("counter") + F.col("shift"))
+        .where((F.col("line_no") == 1) | ~F.col("counter").eqNullSafe(F.col("opening")))
     )
-    return located.withColumn("line_no", F.col("counter") + F.col("shift"))
 
 
 def _parse(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
@@ -137,23 +157,21 @@ def _parse(lines: DataFrame, dialect: CsvFormat) -> DataFrame:
     )
 
 
-def load_history(
-    spark: SparkSession,
-    data_dir: str,
-    folder: Location,
-    csv_path: str | None = None,
-    dialect: CsvFormat = CsvFormat(),
+def parse_history(
+    spark: SparkSession, data_dir: str, csv_path: str | None, dialect: CsvFormat
 ) -> DataFrame:
-    """The candle rows of the ``history_files`` table or, if given, of the files at ``csv_path``.
+    """The judged lines of the ``history_files`` table or, if given, of the files at ``csv_path``.
 
-    What is unusable goes to ``quarantine`` in the folder. Spark's CSV reader cannot do this
-    job: it binds all files by position to one header, and it does not number lines.
+    Spark's CSV reader cannot do this job: it binds all files by position to one header, and it
+    does not number lines.
     """
     if csv_path:
-        lines = _lines_of_files(configure(spark), csv_path, dialect)
-    else:
-        lines = _lines_of_texts(read_texts(spark, data_dir, "history_files"), dialect)
-    parsed = Table(folder / "lines").replace(_parse(lines, dialect))
+        return _parse(_lines_of_files(configure(spark), csv_path, dialect), dialect)
+    return _parse(_lines_of_texts(read_texts(spark, data_dir, "history_files"), dialect), dialect)
+
+
+def usable_lines(parsed: DataFrame, folder: Location) -> DataFrame:
+    """The candle rows among judged lines. The others go to ``quarantine`` in the folder."""
     refused = F.col("reason").isNotNull()
     Table(folder / "quarantine").replace(
         parsed.where(refused).select("file_id", "line_no", "reason", "line")
@@ -162,7 +180,7 @@ def load_history(
 
 
 class CsvExport:
-    """The candle history as CSV files with headers, in a folder of its own for each symbol."""
+    """The candle history as CSV files with headers, in a folder of its own for each series."""
 
     def __init__(self, root: Location, dialect: CsvFormat = CsvFormat()):
         options = {
@@ -179,20 +197,19 @@ class CsvExport:
         }
         self.table = Table(root, "csv", options)
 
-    def write(self, candles: DataFrame) -> DataFrame:
+    def write(self, candles: DataFrame, series: Sequence[str] = ("symbol",)) -> DataFrame:
         """Replace the export, and return its files' rows as ``read`` would.
 
         A long series is spread over many tasks and files, each in order. Folder names pair a
         readable stem with a hash, since symbols may be too long for a file system or differ
         only in case and punctuation.
         """
-        stem = F.left(F.regexp_replace("symbol", "[^A-Za-z0-9]+", ""), F.lit(32))
-        pair = F.concat_ws("_", stem, F.hex(F.xxhash64("symbol")))
-        folders = materialize(candles.select("symbol").distinct().withColumn("pair", pair))
-        ordered = candles.join(folders, "symbol").orderBy("pair", "ts", "seq")
+        stem = F.left(F.regexp_replace(F.concat(*series), "[^A-Za-z0-9]+", ""), F.lit(32))
+        pair = F.concat_ws("_", stem, F.hex(F.xxhash64(*series)))
+        folders = materialize(candles.select(*series).distinct().withColumn("pair", pair))
+        ordered = candles.join(folders, list(series)).orderBy("pair", "ts", "seq")
         lines = ordered.select(format_iso("ts").alias("timestamp"), "symbol", *NUMBERS, "pair")
-        spark = candles.sparkSession
-        with with_defaults(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        with _fast_listing(candles.sparkSession):
             return _as_candles(self.table.replace(lines, partition_by="pair"))
 
     def read(self) -> DataFrame:
