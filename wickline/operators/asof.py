@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.times import bucket_start
 from wickline.operators.series import Series
+from wickline.storage.workspace import materialize
 
 MATCH = "match"
 
@@ -44,6 +46,35 @@ def first_after(
     return matched.where("_asks").select(*keys, "_row.*", MATCH)
 
 
+def possible_successors(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event: Column
+) -> DataFrame:
+    """Of many events, the few among which ``first_after`` finds the same, as column ``event``.
+
+    Of a day in which a key has no row, only its first event can be a match, and likewise of such
+    an hour. Each task reduces its own events so, before anything is shuffled.
+    """
+    offered = events.select(*keys, event.alias("event"))
+    event_time = F.col("event")[offered.schema["event"].dataType.names[0]]
+    earliest = F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.min(time))).first()[0] or 0))
+    asked = materialize(
+        rows.groupBy(*keys, bucket_start(time, "1d").alias("_day")).agg(
+            F.collect_set(bucket_start(time, "1h")).alias("_hours")
+        )
+    )
+    hour = bucket_start(event_time, "1h")
+    in_asked_hour = F.array_contains("_hours", hour)
+    slot = F.when(in_asked_hour, event_time).when(~in_asked_hour, hour).otherwise(F.col("_day"))
+    return materialize(
+        offered.where(event_time > earliest)
+        .withColumn("_day", bucket_start(event_time, "1d"))
+        .join(asked, [*keys, "_day"], "left")
+        .groupBy(*keys, slot.alias("_slot"))
+        .agg(F.min("event").alias("event"))
+        .drop("_slot")
+    )
+
+
 def last_until(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event: Column
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import all_of, is_finite
 from wickline.functions.signals import BUY_SIGNALS, SELL_SIGNALS, change_pct, trading_signal
-from wickline.operators.asof import MATCH, first_after
+from wickline.operators.asof import MATCH, first_after, possible_successors
 from wickline.operators.series import SLICE, Series, before, so_far
 from wickline.storage.workspace import materialize
 
@@ -30,7 +30,8 @@ def with_outcomes(documents: DataFrame, candles: DataFrame) -> DataFrame:
     columns = ["file_id", "symbol", "written_at", *prices, "trading_signal"]
     forecasts = materialize(issued(documents, *prices).select(*columns))
     latest_version_first = F.struct("ts", F.bitwise_not("seq").alias("age"), "close")
-    matched = first_after(forecasts, candles, ["symbol"], "written_at", latest_version_first)
+    events = possible_successors(forecasts, candles, ["symbol"], "written_at", latest_version_first)
+    matched = first_after(forecasts, events, ["symbol"], "written_at", F.col("event"))
     change = change_pct("current_price", "actual_close")
     return matched.select(
         *columns, F.col(MATCH)["ts"].alias("actual_ts"), F.col(MATCH)["close"].alias("actual_close")
