@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparing import values_of
 from tests.llm.building import ODD_TEXTS, documents, prose, with_clashes
-from wickline.llm.boosting import fit_classifier, isotonic_curve
+from wickline.llm.boosting import Growth, fit_classifier, isotonic_curve
 from wickline.llm.frames import let
 from wickline.llm.toxicity import drop_toxic, fit_toxicity_model, with_toxicity
 from wickline.llm.toxicity_features import FEATURES, Lexicon, Prose
@@ -47,7 +47,7 @@ def test_trees_learn_calibrated_probabilities_and_sql_gives_the_same(spark):
     rows = random.random((6000, 3))
     chance = np.where((rows[:, 0] > 0.3) & (rows[:, 1] < 0.6), 0.8, 0.1)
     labels, folds = (random.random(6000) < chance).astype(int), np.arange(6000) % 3
-    classifier, _ = fit_classifier(rows[500:], labels[500:], folds[500:], 12, 2)
+    classifier, _ = fit_classifier(rows[500:], labels[500:], folds[500:], Growth(12, 2))
     unseen = classifier.probabilities(rows[:500])
     assert np.abs(unseen - chance[:500]).mean() < 0.04
     sql = let(classifier.probability_sql("m"), m=classifier.margin_sql(["a", "b", "c"]))

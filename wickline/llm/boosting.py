@@ -44,6 +44,16 @@ class Tree:
         return f"if({test}, {self.sql(features, 2 * node + 2)}, {below})"
 
 
+@dataclass(frozen=True)
+class Growth:
+    """The size of a model. If ``rising``, a split must give the higher values the higher odds."""
+
+    n_trees: int
+    depth: int
+    rate: float = 0.3
+    rising: bool = False
+
+
 def _candidate_cuts(values: np.ndarray) -> np.ndarray:
     """Points between quantiles of the distinct values. Infinity fills unused places."""
     distinct = np.unique(values)
@@ -54,11 +64,11 @@ def _candidate_cuts(values: np.ndarray) -> np.ndarray:
 
 
 def _grow(
-    bins: np.ndarray, cuts: np.ndarray, slope: np.ndarray, bend: np.ndarray, depth: int
+    bins: np.ndarray, cuts: np.ndarray, slope: np.ndarray, bend: np.ndarray, growth: Growth
 ) -> Tree:
     """One Newton step of the loss as a tree, grown level by level from histograms."""
     node, index = np.zeros(len(slope), int), np.arange(len(slope))
-    features, chosen_cuts = [], []
+    features, chosen_cuts, depth = [], [], growth.depth
     for level in range(depth):
         cells = node * _BINS + bins
         left = [
@@ -70,6 +80,8 @@ def _grow(
         right = [sums[..., -1:] - sums for sums in left]
         gain = left[0] ** 2 / (left[1] + _RIDGE) + right[0] ** 2 / (right[1] + _RIDGE)
         gain = (gain - gain[..., -1:]) * (np.minimum(left[2], right[2]) >= _MIN_LEAF_ROWS)
+        if growth.rising:
+            gain *= right[0] / (right[1] + _RIDGE) > left[0] / (left[1] + _RIDGE)
         gain = gain.transpose(1, 0, 2).reshape(1 << level, -1)
         feature, cut = np.divmod(np.where(gain.max(1) > 1e-9, gain.argmax(1), _BINS - 1), _BINS)
         features.append(feature)
@@ -79,16 +91,15 @@ def _grow(
     return Tree(np.concatenate(features), np.concatenate(chosen_cuts), leaves)
 
 
-def boost(
-    rows: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, rate: float = 0.3
-) -> list[Tree]:
+def boost(rows: np.ndarray, labels: np.ndarray, growth: Growth) -> list[Tree]:
     """Trees whose values add up to the log-odds of label 1."""
     cuts = np.array([_candidate_cuts(column) for column in rows.T])
     bins = np.array([np.searchsorted(points, column) for points, column in zip(cuts, rows.T)])
     trees, margin = [], np.zeros(len(labels))
-    for _ in range(n_trees):
+    for _ in range(growth.n_trees):
         chance = 1 / (1 + np.exp(-margin))
-        trees.append(_grow(bins, cuts, rate * (labels - chance), chance * (1 - chance), depth))
+        slope, bend = growth.rate * (labels - chance), chance * (1 - chance)
+        trees.append(_grow(bins, cuts, slope, bend, growth))
         margin += trees[-1].values(rows)
     return trees
 
@@ -132,7 +143,7 @@ class Classifier:
 
 
 def fit_classifier(
-    rows: np.ndarray, labels: np.ndarray, folds: np.ndarray, n_trees: int, depth: int
+    rows: np.ndarray, labels: np.ndarray, folds: np.ndarray, growth: Growth
 ) -> tuple[Classifier, np.ndarray]:
     """A calibrated classifier, and each row's probability by trees that did not see its fold.
 
@@ -143,8 +154,8 @@ def fit_classifier(
     margins = np.zeros(len(labels))
     for fold in np.unique(folds):
         others = order[folds[order] != fold]
-        trees = boost(rows[others], labels[others], n_trees, depth)
+        trees = boost(rows[others], labels[others], growth)
         margins[folds == fold] = sum(tree.values(rows[folds == fold]) for tree in trees)
     knots, levels = isotonic_curve(margins, labels)
-    classifier = Classifier(boost(rows[order], labels[order], n_trees, depth), knots, levels)
+    classifier = Classifier(boost(rows[order], labels[order], growth), knots, levels)
     return classifier, np.interp(margins, knots, levels)

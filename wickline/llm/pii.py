@@ -14,13 +14,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.boosting import Classifier, fit_classifier
+from wickline.llm.boosting import Classifier, Growth, fit_classifier
 from wickline.llm.frames import bounded_sample, let, save
 from wickline.llm.pii_candidates import KINDS, N_FEATURES, candidates_sql, running
 
 MAX_TRAINING_SPANS = 50_000
 
-_FOLDS, _TREES, _DEPTH = 3, 24, 4
+_FOLDS = 3
+_GROWTH = Growth(n_trees=24, depth=4)
 _NEVER = 2.0
 
 # How far the ``selected`` spans before each one reach, and then how far all of them do.
@@ -69,7 +70,7 @@ def fit_span_model(
     rows = sample.collect()
     features = np.array([row["features"] for row in rows]).reshape(-1, N_FEATURES)
     labels, ranks, folds = np.array([row[1:4] for row in rows], int).reshape(-1, 3).T
-    classifier, held_out = fit_classifier(features, labels, folds, _TREES, _DEPTH)
+    classifier, held_out = fit_classifier(features, labels, folds, _GROWTH)
     of_kind = (ranks == rank for rank in range(len(KINDS)))
     thresholds = tuple(_threshold(held_out[rows], labels[rows], precision) for rows in of_kind)
     return SpanModel(classifier, thresholds)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import changes, portion_slices, portions
-from wickline.llm.boosting import Classifier, fit_classifier
+from wickline.llm.boosting import Classifier, Growth, fit_classifier
 from wickline.llm.frames import (
     Batches,
     Columns,
@@ -35,8 +35,8 @@ MAX_TRAINING_ROWS = 30_000
 MAX_LEXICON_TERMS = 50_000
 
 _FOLDS = range(4)
-_TREES, _DEPTH = 40, 3
-_MIN_TOXIC_TEXTS = 2
+_GROWTH = Growth(n_trees=30, depth=2, rising=True)
+_MIN_TOXIC_FOLDS = 2
 _PORTION_BYTES = 1 << 19
 
 # Texts are counted by label and fold.
@@ -58,8 +58,15 @@ class ToxicityModel:
         return scores
 
 
+def _fold() -> Column:
+    """By the least hash of a text's long words, so that near copies mostly share their fold."""
+    long_words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{8,}+"), 0)
+    hashes = F.transform(F.array_append(long_words, F.col("text")), lambda word: F.xxhash64(word))
+    return F.pmod(F.array_min(hashes), F.lit(len(_FOLDS)))
+
+
 def _training_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """A repeatable sample of labelled texts. Copies count once, so none is in two folds."""
+    """A repeatable sample of labelled texts. Copies count once."""
     known = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     drawn = bounded_sample(known, F.xxhash64("doc_id"), max_rows, known.count())
@@ -70,7 +77,7 @@ def _training_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
         .agg(F.max("text").alias("text"))
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
-        .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(len(_FOLDS))))
+        .withColumn("fold", _fold())
     )
 
 
@@ -89,13 +96,17 @@ def _count_terms(batches: Batches) -> Iterator[Columns]:
 
 
 def _weight(folds: list[int], n_texts: np.ndarray) -> Column:
-    """A term's log ratio of toxic to clean frequency in these folds, less one standard error."""
+    """A term's log ratio of toxic to clean frequency in these folds, less one standard error.
+
+    A term that is toxic in one fold only may just be a rare word of a much-copied text.
+    """
     clean = sum(F.col(f"clean_{fold}") for fold in folds)
     toxic = sum(F.col(f"toxic_{fold}") for fold in folds)
     n_clean, n_toxic = (n_texts[:, folds].sum(1) + 1).tolist()
     ratio = (toxic / n_toxic) / ((clean + 0.5) / n_clean)
     error = F.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
-    return F.when(toxic >= _MIN_TOXIC_TEXTS, F.greatest(F.log(ratio) - error, F.lit(0.0)))
+    n_folds = sum(F.sign(f"toxic_{fold}") for fold in folds)
+    return F.when(n_folds >= _MIN_TOXIC_FOLDS, F.greatest(F.log(ratio) - error, F.lit(0.0)))
 
 
 def _learn_lexicons(training: DataFrame) -> list[Lexicon]:
@@ -142,7 +153,7 @@ def fit_toxicity_model(
     schema = "toxic int, fold bigint, " + ", ".join(f"{name} double" for name in FEATURES)
     described = map_batches(training, describe, schema).toArrow()
     toxic, folds, *features = (column.to_numpy() for column in described.columns)
-    classifier, _ = fit_classifier(np.column_stack(features), toxic, folds, _TREES, _DEPTH)
+    classifier, _ = fit_classifier(np.column_stack(features), toxic, folds, _GROWTH)
     return ToxicityModel(lexicon, classifier)
 
 

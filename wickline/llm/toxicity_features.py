@@ -26,7 +26,7 @@ SEED_LEXICONS = {
         "wichser merde putain connard salope mierda puta cabrón gilipollas"
     ),
     "threat": (
-        "kill murder die shoot stab strangle destroy hate töten umbringen hasse tuer crève "
+        "kill murder shoot stab strangle destroy hate töten umbringen hasse tuer crève "
         "déteste matar muere odio"
     ),
 }
