@@ -37,7 +37,8 @@ def test_rates_are_an_exponential_tilt_that_keeps_the_strata_and_copies_meet_the
         (n, ("x " if random.random() < (0.8 if s == "hot" else 0.3) else "y ") * size, s)
         for n, (s, size) in enumerate((s, 1 + int(random.lognormvariate(3, 1))) for s in sources)
     ]
-    weights = spark.createDataFrame([("hot", 1), ("b", 1), ("c", 1), ("d", 5)], ["source", "weight"])
+    given = {"hot": 1, "b": 1, "c": 1, "absent": 5}
+    weights = spark.createDataFrame(list(given.items()), ["source", "weight"])
 
     def mix(table):
         mixed = mix_sources(table, lambda _: weights, budget=0.6, strata=F.left("text", F.lit(1)))
@@ -53,8 +54,8 @@ def test_rates_are_an_exponential_tilt_that_keeps_the_strata_and_copies_meet_the
         assert sum(row["rate"] * row["size"] for row in members) == pytest.approx(target)
         assert sum(row["copies"] * row["size"] for row in members) == pytest.approx(target, 0.005)
     for members in grouped(mixed, "letter").values():
-        before = sum(row["size"] for row in members)
-        assert sum(row["rate"] * row["size"] for row in members) == pytest.approx(0.6 * before, 0.02)
+        share = 0.6 * sum(row["size"] for row in members)
+        assert sum(row["rate"] * row["size"] for row in members) == pytest.approx(share, 0.02)
     rates = {(row["source"], row["letter"]): row["rate"] for row in mixed}
     tilts = [rates[source, "x"] / rates[source, "y"] for source in ("hot", "b", "c")]
     assert np.allclose(tilts, tilts[0]) and tilts[0] > 1.3
