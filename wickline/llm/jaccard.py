@@ -45,7 +45,8 @@ _TOKENS_PER_SET = 8192
 _ROWS_PER_BATCH = 10_000
 
 _SUMMARIES = (
-    f"node {IDENTITY}, key bigint, check bigint, size bigint, n_indexed int, prefix array<bigint>"
+    f"node {IDENTITY}, key bigint, check bigint, "
+    "size bigint, n_indexed int, n_probed int, n_needed int, prefix array<bigint>"
 )
 _OUTCOMES = f"home bigint, node {IDENTITY}, root {IDENTITY}, n_links bigint"
 
@@ -80,9 +81,14 @@ class _Shingling:
         for nodes, sets in self._sets(batches):
             digests = b"".join(blake2b(tokens, digest_size=16).digest() for tokens in sets)
             key, check = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-            sizes = [len(tokens) for tokens in sets]
-            prefixes = [s[: self.threshold.probe_prefix(len(s))].view(np.int64) for s in sets]
-            yield nodes, key, check, sizes, list(map(self.threshold.index_prefix, sizes)), prefixes
+            yield nodes, key, check, *map(list, zip(*map(self._summary, sets)))
+
+    def _summary(self, tokens: np.ndarray) -> tuple:
+        """The extended prefix, of which a similar set's has at least ``n_needed`` tokens."""
+        size, rule = len(tokens), self.threshold
+        n_probed, n_needed = rule.probe_prefix(size), 1 + rule.extension(rule.least_size(size))
+        prefix = tokens[: n_probed + rule.extension(size)].view(np.int64)
+        return size, rule.index_prefix(size), n_probed, n_needed, prefix
 
     def whole_sets(self, batches: Batches) -> Iterator[Columns]:
         for nodes, sets in self._sets(batches):
@@ -122,24 +128,41 @@ def _join_tiles(threshold: Threshold, count_links: bool, batches: Batches) -> It
         yield [list(column) for column in zip(*rows)]
 
 
-def _visits(distinct: DataFrame, threshold: Threshold) -> DataFrame:
-    """The homes to which each set must go, with the positions of their tokens in it."""
-    postings = distinct.select("*", F.posexplode("prefix").alias("position", "token"))
+def _shared_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """The prefix tokens that another set has too, each with its ``position`` and ``home``."""
+    postings = sets.select("*", F.posexplode("prefix").alias("position", "token"))
     sizes_fit = F.min("size") * threshold.below >= F.max("size") * threshold.above
     has_pair = (F.count("*") > 2) | ((F.count("*") == 2) & sizes_fit)
-    is_indexed = F.bool_or(F.col("position") < F.col("n_indexed"))
+    is_indexed = F.bool_or(F.col("position") < F.col("n_indexed")).alias("is_indexed")
     homes = save(
         postings.groupBy("token")
-        .agg(F.min("key").alias("home"), (has_pair & is_indexed).alias("is_needed"))
-        .where("is_needed")
-        .select("token", "home")
+        .agg(F.min("key").alias("home"), is_indexed, has_pair.alias("has_pair"))
+        .where("has_pair")
+        .drop("has_pair")
+    )
+    return postings.join(broadcast_if_small(homes, homes.count()), "token")
+
+
+def _visits(distinct: DataFrame, threshold: Threshold) -> DataFrame:
+    """The homes to which each set must go, with the positions of their tokens in it.
+
+    A set that shares too few prefix tokens with all others together, such as a long text with one
+    borrowed passage, is similar to none. It goes nowhere, and no home is named after it.
+    """
+    hopeful = (
+        _shared_postings(distinct, threshold)
+        .groupBy("key", "n_needed")
+        .count()
+        .where(F.col("count") >= F.col("n_needed"))
     )
+    sets = save(distinct.join(hopeful, "key", "left_semi"))
     load = (1 + F.col("size") / _TOKENS_PER_SET).alias("load")
     return save(
-        postings.join(broadcast_if_small(homes, homes.count()), "token")
+        _shared_postings(sets, threshold)
+        .where(F.col("is_indexed") & (F.col("position") < F.col("n_probed")))
         .groupBy("key", "size", "home")
         .agg(F.collect_set("position").alias("positions"))
-        .join(distinct, ["key", "size"])
+        .join(sets, ["key", "size"])
         .select("home", "key", "node", "n_copies", "positions", load)
     )
 
@@ -221,7 +244,7 @@ def _classes(
     shingling = _Shingling(n_words, threshold, levels)
     texts = documents.select(identity().alias("node"), "text")
     summaries = save(map_batches(texts, shingling.summaries, _SUMMARIES))
-    alike = [F.any_value(name).alias(name) for name in ("size", "n_indexed", "prefix")]
+    alike = [F.any_value(name).alias(name) for name in summaries.columns[3:]]
     distinct = save(
         summaries.where(F.col("size") > 0)
         .groupBy("key", "check")

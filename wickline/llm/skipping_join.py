@@ -43,14 +43,22 @@ class Threshold:
         """The least number of common tokens of two similar sets."""
         return -(-self.above * (size + other_size) // (self.above + self.below))
 
+    def least_size(self, size: int) -> int:
+        """The size of the smallest similar set."""
+        return -(-self.above * size // self.below)
+
     def probe_prefix(self, size: int) -> int:
         """Among this many first tokens is the first one shared with any similar set."""
-        return size + (-self.above * size) // self.below + 1
+        return size - self.least_size(size) + 1
 
     def index_prefix(self, size: int) -> int:
         """The same, for similar sets that are no smaller."""
         return size - self.overlap(size, size) + 1
 
+    def extension(self, size: int) -> int:
+        """A few tokens more: prefixes that are all longer by ``n`` share ``n + 1`` tokens."""
+        return size * self.above * (self.below - self.above) // (3 * self.below**2)
+
 
 def _holds(tokens: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return tokens.take(tokens.searchsorted(wanted), mode="clip") == wanted
