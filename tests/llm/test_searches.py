@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import values_of
 from tests.llm.brute_force import nearest_rows
 from tests.llm.building import with_clashes
-from wickline.llm import pivot_search
+from wickline.llm import neighbours, pivot_search
 from wickline.llm.multiprobe import Hashing, probe_order
 from wickline.llm.neighbours import exact_neighbours, nearest_neighbours
 from wickline.llm.pivot_search import top_inner_products
@@ -73,13 +73,16 @@ def test_probes_start_at_the_own_bucket_and_go_on_across_the_nearest_borders():
     assert len(set(probes)) == len(probes) == 9
 
 
-@pytest.mark.parametrize("shape", ["uniform", "clustered"])
-def test_hashing_finds_most_true_neighbours_and_ranks_them_by_exact_distance(spark, shape):
+@pytest.mark.parametrize("shape, block_rows", [("uniform", 20_000), ("clustered", 500)])
+def test_hashing_alone_finds_most_true_neighbours(spark, monkeypatch, shape, block_rows):
     uniform = np.random.default_rng(2).normal(size=(3000, 32))
     vectors = uniform if shape == "uniform" else clusters(3000, 32)
     vectors[1::3] = vectors[1]
     table = table_of(spark, vectors, [*UNUSABLE, (-5, [0.0, -0.0]), (-6, [])])
-    found = values_of(nearest_neighbours(table, every(table, 25), 10, block_rows=500), *RESULT)
+    with monkeypatch.context() as patch:
+        patch.delattr(neighbours, "_brute_force")
+        result = nearest_neighbours(table, every(table, 25), 10, block_rows=block_rows)
+    found = values_of(result, *RESULT)
     truth = nearest_rows(vectors, 25, 10, by_distance=True)
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert recall(found, truth) >= 0.93

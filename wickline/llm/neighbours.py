@@ -93,15 +93,18 @@ class _Tables:
             yield keys[first] % self.n_cells, keys[first], who["vec_id"], who["embedding"], probes
 
     def probe(self, queries: pa.RecordBatch, block: pa.RecordBatch) -> Iterator[Columns]:
+        """A vector that several tables have put in the block is still only one candidate."""
         buckets = block["key"].to_numpy()
+        _, rows, vector = np.unique(block["vec_id"], return_index=True, return_inverse=True)
+        vectors = block.take(rows)
         for asking in few_at_a_time([queries]):
             keys = asking["probes"].flatten().to_numpy()
             query = np.repeat(np.arange(len(asking)), asking["probes"].value_lengths())
             first = buckets.searchsorted(keys)
             sizes = buckets.searchsorted(keys, "right") - first
-            is_candidate = np.zeros((len(asking), len(block)), bool)
-            is_candidate[np.repeat(query, sizes), ranges(first, sizes)] = True
-            yield _rerank(asking, block, is_candidate, self.dimension, self.k)
+            is_candidate = np.zeros((len(asking), len(vectors)), bool)
+            is_candidate[np.repeat(query, sizes), vector[ranges(first, sizes)]] = True
+            yield _rerank(asking, vectors, is_candidate, self.dimension, self.k)
 
 
 def _non_zero(table: DataFrame) -> DataFrame:
