@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparing import rows_of, values_of
 from tests.llm.building import ODD_TEXTS, documents, edited, prose, with_clashes
-from wickline.llm import skipping_join
+from wickline.llm import jaccard, skipping_join
 from wickline.llm.components import least_connected
 from wickline.llm.jaccard import drop_near_duplicates, jaccard_join
 from wickline.llm.skipping_join import SkippingJoin, Threshold
@@ -76,10 +76,12 @@ def test_near_copies_derive_their_overlaps_instead_of_intersecting(monkeypatch):
     assert len(calls) < 3 * 80
 
 
-def test_components_of_long_paths_and_stars(spark):
+@pytest.mark.parametrize("run_length", [5, 1000])
+def test_components_of_long_paths_and_stars(spark, run_length):
     path = Random(1).sample(range(100, 140), 40)
     edges = [*zip(path, path[1:]), *((50, leaf) for leaf in range(40, 60)), (7, 7), (1, 2), (2, 1)]
-    roots = dict(values_of(least_connected(spark.createDataFrame(edges)), "node", "root"))
+    table = spark.createDataFrame(edges).selectExpr("struct(_1 AS id) a", "struct(_2 AS id) b")
+    roots = {row.node.id: row.root.id for row in least_connected(table, run_length).collect()}
     assert roots == dict.fromkeys(range(101, 140), 100) | dict.fromkeys(range(41, 60), 40) | {2: 1}
 
 
@@ -87,7 +89,8 @@ def test_components_of_long_paths_and_stars(spark):
     "n_words, percent, count_links, chunk_sets",
     [(3, 90, False, 4), (3, 90, True, 7), (5, 80, True, 128)],
 )
-def test_the_join_equals_all_pairs(spark, n_words, percent, count_links, chunk_sets):
+def test_the_join_equals_all_pairs(spark, monkeypatch, n_words, percent, count_links, chunk_sets):
+    monkeypatch.setattr(jaccard, "_COPIES_PER_RUN", 3)
     rows = near_copies()
     table = with_clashes(documents(spark, rows))
     joined = rows_of(jaccard_join(table, n_words, percent / 100, count_links, chunk_sets))

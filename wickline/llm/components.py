@@ -1,11 +1,47 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+
+Before each pass, tasks contract bounded runs of links with a union-find, as a combiner would.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.frames import save
+from wickline.llm.frames import Batches, Columns, map_batches, save
+
+CONTRACTED_TOGETHER = 100_000
+
+
+def _contract(run_length: int, batches: Batches) -> Iterator[Columns]:
+    """Link every node of a run of links to the least one that it reaches within the run."""
+    parents: dict[tuple, tuple] = {}
+
+    def root_of(node: tuple) -> tuple:
+        while node in parents:
+            grandparent = parents.get(parents[node], parents[node])
+            parents[node], node = grandparent, grandparent
+        return node
+
+    links = (link.values() for batch in batches for link in batch.to_pylist())
+    while run := [[tuple(end.values()) for end in link] for link in islice(links, run_length)]:
+        for link in run:
+            least, other = sorted(map(root_of, link))
+            if least != other:
+                parents[other] = least
+        yield list(parents), [root_of(node) for node in parents]
+        parents.clear()
+
+
+def _contracted(links: DataFrame, n_links: int, run_length: int) -> DataFrame:
+    kind = links.schema[0].dataType.simpleString()
+    runs = links.toDF("node", "root").where("node != root").coalesce(1 + n_links // run_length)
+    stars = map_batches(runs, partial(_contract, run_length), f"node {kind}, root {kind}")
+    return save(stars.distinct())
 
 
 def _rewire(neighbours: DataFrame, moved: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -20,26 +56,23 @@ def _rewire(neighbours: DataFrame, moved: DataFrame) -> tuple[DataFrame, DataFra
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node has at most one root, and no root has one."""
-    ends = links.select("node", F.lit(True).alias("is_leaf")).union(
-        links.select("root", F.lit(False))
-    )
+    leaves = links.select("node", F.lit(True).alias("is_leaf"))
+    ends = leaves.union(links.select("root", F.lit(False)))
     roles = ends.groupBy("node").agg(F.bool_or("is_leaf").alias("is_leaf"), F.count("*").alias("n"))
     return roles.where(F.col("is_leaf") & (F.col("n") > 1)).count() == 0
 
 
-def least_connected(edges: DataFrame) -> DataFrame:
+def least_connected(edges: DataFrame, run_length: int = CONTRACTED_TOGETHER) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for all nodes but those least ones.
 
-    ``edges`` has two columns of one orderable type. Loops and repeated edges are ignored.
+    ``edges`` has two columns of one struct type. Loops and repeated edges are ignored.
     """
-    ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
-    is_proper = F.col("node") != F.col("root")
-    links = save(edges.select(*ends).where(is_proper).distinct())
+    links = _contracted(edges, edges.count(), run_length)
     while not _is_star_forest(links):
         downward = links.toDF("centre", "neighbour")
         upward = links.toDF("neighbour", "centre")
         _, links = _rewire(downward.unionByName(upward), upward)
         downward = save(links).toDF("centre", "neighbour")
         roots, links = _rewire(downward, downward)
-        links = save(links.union(roots).where(is_proper).distinct())
+        links = _contracted(links.union(roots), downward.count(), run_length)
     return links

@@ -43,10 +43,11 @@ CHUNK_SETS = 128
 # A set counts once more towards its chunk for every so many tokens.
 _TOKENS_PER_SET = 8192
 _ROWS_PER_BATCH = 10_000
+_COPIES_PER_RUN = 4096
 
 _SUMMARIES = (
     f"node {IDENTITY}, key bigint, check bigint, "
-    "size bigint, n_indexed int, n_probed int, n_needed int, prefix array<bigint>"
+    "size bigint, n_indexed int, n_probed int, n_posted int, n_needed int, prefix array<bigint>"
 )
 _OUTCOMES = f"home bigint, node {IDENTITY}, root {IDENTITY}, n_links bigint"
 
@@ -88,7 +89,7 @@ class _Shingling:
         size, rule = len(tokens), self.threshold
         n_probed, n_needed = rule.probe_prefix(size), 1 + rule.extension(rule.least_size(size))
         prefix = tokens[: n_probed + rule.extension(size)].view(np.int64)
-        return size, rule.index_prefix(size), n_probed, n_needed, prefix
+        return size, rule.index_prefix(size), n_probed, len(prefix), n_needed, prefix
 
     def whole_sets(self, batches: Batches) -> Iterator[Columns]:
         for nodes, sets in self._sets(batches):
@@ -128,38 +129,41 @@ def _join_tiles(threshold: Threshold, count_links: bool, batches: Batches) -> It
         yield [list(column) for column in zip(*rows)]
 
 
-def _shared_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The prefix tokens that another set has too, each with its ``position`` and ``home``."""
-    postings = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-    sizes_fit = F.min("size") * threshold.below >= F.max("size") * threshold.above
-    has_pair = (F.count("*") > 2) | ((F.count("*") == 2) & sizes_fit)
-    is_indexed = F.bool_or(F.col("position") < F.col("n_indexed")).alias("is_indexed")
-    homes = save(
-        postings.groupBy("token")
-        .agg(F.min("key").alias("home"), is_indexed, has_pair.alias("has_pair"))
-        .where("has_pair")
-        .drop("has_pair")
-    )
-    return postings.join(broadcast_if_small(homes, homes.count()), "token")
+def _postings(sets: DataFrame) -> DataFrame:
+    return sets.select("*", F.posexplode("prefix").alias("position", "token"))
 
 
-def _visits(distinct: DataFrame, threshold: Threshold) -> DataFrame:
-    """The homes to which each set must go, with the positions of their tokens in it.
+def _hopeful(distinct: DataFrame) -> DataFrame:
+    """The sets that share enough prefix tokens with all others together to be similar to one.
 
-    A set that shares too few prefix tokens with all others together, such as a long text with one
-    borrowed passage, is similar to none. It goes nowhere, and no home is named after it.
+    This rules out a long text with one borrowed passage, before any set is moved.
     """
-    hopeful = (
-        _shared_postings(distinct, threshold)
-        .groupBy("key", "n_needed")
+    unshared = (
+        _postings(distinct)
+        .groupBy("token")
+        .agg(F.min("key").alias("key"), F.count("*").alias("n_holders"))
+        .where(F.col("n_holders") == 1)
+        .groupBy("key")
         .count()
-        .where(F.col("count") >= F.col("n_needed"))
     )
-    sets = save(distinct.join(hopeful, "key", "left_semi"))
+    n_shared = F.col("n_posted") - F.coalesce("count", F.lit(0))
+    keys = (
+        distinct.groupBy("key")
+        .agg(F.sum("n_posted").alias("n_posted"), F.min("n_needed").alias("n_needed"))
+        .join(unshared, "key", "left")
+        .where(n_shared >= F.col("n_needed"))
+    )
+    return save(distinct.join(keys, "key", "left_semi"))
+
+
+def _visits(sets: DataFrame) -> DataFrame:
+    """The homes to which each set must go, with the positions of their tokens in it."""
+    postings = _postings(sets).where(F.col("position") < F.col("n_probed"))
+    has_pair = (F.count("*") > 1) & F.bool_or(F.col("position") < F.col("n_indexed"))
+    homes = postings.groupBy("token").agg(F.min("key").alias("home"), has_pair.alias("has_pair"))
     load = (1 + F.col("size") / _TOKENS_PER_SET).alias("load")
     return save(
-        _shared_postings(sets, threshold)
-        .where(F.col("is_indexed") & (F.col("position") < F.col("n_probed")))
+        postings.join(save(homes.where("has_pair")), "token")
         .groupBy("key", "size", "home")
         .agg(F.collect_set("position").alias("positions"))
         .join(sets, ["key", "size"])
@@ -169,7 +173,7 @@ def _visits(distinct: DataFrame, threshold: Threshold) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Homes:
-    """The rounds in which the sets that visit a home are joined."""
+    """The passes in which the sets that visit a home are joined."""
 
     visits: DataFrame
     sets: DataFrame
@@ -181,15 +185,20 @@ class _Homes:
 
     def _join(self, chunked: DataFrame, count_links: bool = False) -> DataFrame:
         """Let each of a home's first ``n_open`` chunks meet all of its ``n_chunks``."""
-        n_partners = F.when(F.col("chunk") < F.col("n_open"), F.col("n_chunks"))
-        partner = F.explode(F.sequence(F.lit(0), n_partners.otherwise(F.col("n_open")) - 1))
+        is_open = F.col("chunk") < F.col("n_open")
+        last = F.when(is_open, F.col("n_chunks")).otherwise(F.col("n_open")) - 1
+        # A set's copies are made in runs, so that no one task makes all those for a huge home.
+        runs = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
+        partner = F.explode(F.sequence("run", F.least(F.col("run") + _COPIES_PER_RUN - 1, last)))
         members = (
             chunked.join(self.sets, "node")
+            .withColumn("run", runs)
+            .repartition("key", "run")
             .withColumn("partner", partner)
             .withColumn("low", F.least("chunk", "partner"))
             .withColumn("high", F.greatest("chunk", "partner"))
             .select(*_Member._fields)
-            .repartition("home", "low", "high")
+            .repartitionByRange("home", "low", "high")
             .sortWithinPartitions("home", "low", "high", F.length("tokens"), "key")
         )
         task = partial(_join_tiles, self.threshold, count_links)
@@ -251,7 +260,7 @@ def _classes(
         .agg(F.min("node").alias("node"), F.count("*").alias("n_copies"), *alike)
     )
 
-    visits = _visits(distinct, threshold)
+    visits = _visits(_hopeful(distinct))
     visitors = broadcast_if_small(visits.select("node"), visits.count())
     wanted = texts.join(visitors, "node", "left_semi").dropDuplicates(["node"])
     sets = map_batches(wanted, shingling.whole_sets, f"node {IDENTITY}, tokens binary")

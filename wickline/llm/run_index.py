@@ -26,7 +26,7 @@ def joined_text(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _suffix_array(text: np.ndarray) -> np.ndarray:
-    """Prefix doubling that sorts, in each round, only the suffixes that are still tied."""
+    """Prefix doubling that sorts, in each step, only the suffixes that are still tied."""
     padded, keys = np.pad(text, (0, _SYMBOLS_PER_KEY)), np.zeros(len(text), np.int64)
     for shift in range(_SYMBOLS_PER_KEY):
         keys <<= _SYMBOL_BITS
