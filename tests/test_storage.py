@@ -1,5 +1,6 @@
 """Tables change in atomic steps, and scratch space lies in the shared checkpoint folder."""
 
+from contextlib import ExitStack
 from dataclasses import replace
 from pathlib import Path
 
@@ -108,6 +109,16 @@ def test_stored_times_have_statistics_and_the_session_keeps_its_settings(spark,
     assert all(spark.conf.get(name, None) is None for name in workspace.PARQUET_SETTINGS)
 
 
+def test_a_default_lasts_until_the_last_overlapping_block_ends(spark):
+    first, second = ExitStack(), ExitStack()
+    for block in first, second:
+        block.enter_context(with_defaults(spark, {"spark.made.up": "on"}))
+    first.close()
+    assert spark.conf.get("spark.made.up") == "on"
+    second.close()
+    assert spark.conf.get("spark.made.up", None) is None
+
+
 def test_one_very_late_row_does_not_widen_what_a_batch_reads(spark, out):
     days = spark.range(400).select("id", F.timestamp_seconds(F.col("id") * 86_400).alias("ts"))
     Table(out).append(days)

@@ -47,12 +47,15 @@ def _train_on_csv(
     settings: Boosting,
     csv_path: str | None,
     dialect: CsvFormat,
+    count_series: bool = False,
 ) -> DataFrame:
     spark, source = folder.spark, csv_path or table_path(data_dir, "history_files")
     with csv_rows(spark, data_dir, folder, csv_path, dialect) as rows:
         model = fit_csv_rows(rows, settings)
-        series = rows.groupBy("split").agg(F.count_distinct("file_id").alias("n_series"))
-        errors = series.join(evaluation.model_errors(model, rows, "split"), "split")
+        errors = evaluation.model_errors(model, rows, "split")
+        if count_series:
+            series = rows.groupBy("split").agg(F.count_distinct("file_id").alias("n_series"))
+            errors = series.join(errors, "split")
         _, report = concurrently(
             spark,
             lambda: model_store(spark, model_dir, source, settings).save(model),
@@ -75,7 +78,7 @@ def train_from_csv(
     Writes each split's errors to ``report``, and unusable files and lines to ``quarantine``.
     """
     folder = output_folder(spark, output_dir)
-    return _train_on_csv(folder, data_dir, model_dir, settings, csv_path, dialect).drop("n_series")
+    return _train_on_csv(folder, data_dir, model_dir, settings, csv_path, dialect)
 
 
 def fetch_and_train(
@@ -101,8 +104,8 @@ def fetch_and_train(
     stored = {"symbol": display_symbol("exchange_symbol"), "seq": F.col("response_id")}
     export = CsvExport(folder / "csv", dialect)
     export.write(candles.where(close_in_range()).withColumns(stored), series=KLINE_KEY[:-1])
-    (csv_path,), dialect = export.table.folders(), replace(dialect, series_per_folder=True)
-    return _train_on_csv(folder, data_dir, model_dir, settings, csv_path, dialect)
+    (path,), dialect = export.table.folders(), replace(dialect, series_per_folder=True)
+    return _train_on_csv(folder, data_dir, model_dir, settings, path, dialect, count_series=True)
 
 
 def score_history(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +33,9 @@ APPLICATION_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_default_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+_defaults_lock = Lock()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library's results depend on to an existing session."""
@@ -46,15 +52,25 @@ def build_session(app_name: str = "wickline") -> SparkSession:
 
 @contextmanager
 def with_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply those settings that the user has left open, for the duration of a ``with`` block."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+    """Apply those settings that the user has left open, for the duration of a ``with`` block.
+
+    Blocks may overlap, also in several threads; a setting stays until the last of them ends.
+    """
+    with _defaults_lock:
+        users = _default_users.setdefault(spark, Counter())
+        applied = [name for name in settings if users[name] or spark.conf.get(name, None) is None]
+        for name in applied:
+            if not users[name]:
+                spark.conf.set(name, settings[name])
+        users.update(applied)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            users.subtract(applied)
+            for name in applied:
+                if not users[name]:
+                    spark.conf.unset(name)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
