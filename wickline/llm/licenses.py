@@ -19,6 +19,7 @@ from wickline.llm.frames import let, literal_table, sql_string
 from wickline.llm.license_templates import TEMPLATES, Template
 
 _MAX_PARAGRAPHS = 4
+_ROUNDING_ERROR = 1e-9
 _NON_WORD = r"[^\p{L}\p{N}]++"
 _PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
 _SENTENCE_BREAK = r"\.[^\p{L}\p{N}\s.]*+\s"
@@ -50,7 +51,7 @@ def _compile(
         bigrams = sorted(set(pairwise(words[text])))
         if not bigrams:
             raise ValueError(f"a template of {license_id} has fewer than two words")
-        n_needed = math.floor(len(bigrams) * min_dice / (2 - min_dice))
+        n_needed = math.ceil(len(bigrams) * min_dice / (2 - min_dice) - _ROUNDING_ERROR)
         longer_words = sorted((max(bigram, key=len) for bigram in bigrams), key=len)
         keys.update(longer_words[max(n_needed - 1, 0) :])
         names = f"'license', {sql_string(license_id)}, 'category', {sql_string(category)}"
