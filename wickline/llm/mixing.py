@@ -216,14 +216,22 @@ def _with_cuts(classes: DataFrame, n_classes: int, measured: DataFrame) -> DataF
     """
     keys = ["key", "stratum", "size_class"]
     drawn = measured.withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
-    up_to = F.sum("count").over(Window.partitionBy(*keys).orderBy("bucket"))
+    start = F.struct(F.col("n_extra").alias("wanted"), F.lit(None).cast("bigint").alias("bucket"))
+
+    def pass_bucket(search: Column, entry: Column) -> Column:
+        return (
+            F.when(search.bucket.isNotNull(), search)
+            .when(search.wanted <= entry.n, search.withField("bucket", entry.bucket))
+            .otherwise(search.withField("wanted", search.wanted - entry.n))
+        )
+
     buckets = (
         drawn.groupBy(*keys, "bucket")
-        .count()
-        .join(classes, keys)
-        .withColumn("wanted", F.col("n_extra") - up_to + F.col("count"))
-        .where(F.col("wanted").between(1, F.col("count")))
-        .select(*keys, "bucket", "wanted")
+        .agg(F.count("*").alias("n"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("counts"))
+        .join(classes.where(F.col("n_extra") > 0), keys)
+        .select(*keys, F.inline(F.array(F.aggregate("counts", start, pass_bucket))))
     )
     in_bucket = Window.partitionBy(*keys, "bucket").orderBy("draw")
     cuts = (
