@@ -99,7 +99,11 @@ class _Shingling:
 def _join_tile(members: list[_Member], threshold: Threshold, count_links: bool) -> Iterator[tuple]:
     """For each member, the root of its class within the tile and its links that count here."""
     sets = [np.frombuffer(member.tokens, np.int64) for member in members]
-    join = SkippingJoin(sets, [member.positions for member in members], threshold)
+    positions = [
+        [p for p in (member.positions if count_links else range(n_probed)) if p < n_probed]
+        for member, n_probed in zip(members, map(threshold.probe_prefix, map(len, sets)))
+    ]
+    join = SkippingJoin(sets, positions, threshold)
     chunks, keys, copies = np.array([(m.chunk, m.key, m.n_copies) for m in members]).T
     # Roots come from the lower chunk if they can, so that tiles which share it agree on them.
     by_rank = np.lexsort([keys, chunks])
@@ -156,72 +160,85 @@ def _hopeful(distinct: DataFrame) -> DataFrame:
     return save(distinct.join(keys, "key", "left_semi"))
 
 
-def _visits(sets: DataFrame) -> DataFrame:
-    """The homes to which each set must go, with the positions of their tokens in it."""
-    postings = _postings(sets).where(F.col("position") < F.col("n_probed"))
-    has_pair = (F.count("*") > 1) & F.bool_or(F.col("position") < F.col("n_indexed"))
-    homes = postings.groupBy("token").agg(F.min("key").alias("home"), has_pair.alias("has_pair"))
-    load = (1 + F.col("size") / _TOKENS_PER_SET).alias("load")
-    return save(
-        postings.join(save(homes.where("has_pair")), "token")
+def _visits(sets: DataFrame, count_links: bool) -> DataFrame:
+    """The homes to which each set must go, with the positions of their tokens in it.
+
+    Similar sets share ``n_needed`` prefix tokens, so they still meet if each stays away from the
+    homes of fewer than half as many. Only counting needs them in the home of their first one.
+    """
+    postings = _postings(sets)
+    homes = postings.groupBy("token").agg(F.min("key").alias("home"), F.count("*").alias("n"))
+    visits = (
+        postings.join(save(homes.where(F.col("n") > 1).drop("n")), "token")
         .groupBy("key", "size", "home")
         .agg(F.collect_set("position").alias("positions"))
-        .join(sets, ["key", "size"])
-        .select("home", "key", "node", "n_copies", "positions", load)
+        .join(sets.drop("prefix"), ["key", "size"])
     )
+    if not count_links:
+        n_tokens = F.size("positions")
+        fewest_first = Window.partitionBy("key", "size", "check").orderBy(n_tokens, "home")
+        visits = visits.withColumn("n_left_out", F.sum(n_tokens).over(fewest_first))
+        visits = visits.where(2 * F.col("n_left_out") >= F.col("n_needed"))
+    load = (1 + F.col("size") / _TOKENS_PER_SET).alias("load")
+    return save(visits.select("home", "key", "node", "n_copies", "positions", load))
 
 
-@dataclass(frozen=True)
 class _Homes:
     """The passes in which the sets that visit a home are joined."""
 
-    visits: DataFrame
-    sets: DataFrame
-    threshold: Threshold
-    chunk_sets: int
+    def __init__(self, visits: DataFrame, texts: DataFrame, shingling: _Shingling, chunk_sets: int):
+        self.visits, self.texts, self.shingling = visits, texts, shingling
+        self.chunk_sets = chunk_sets
+        n_chunks = self._n_chunks(F.col("load")).alias("n_chunks")
+        sizes = visits.groupBy("home").agg(n_chunks, F.count("*").alias("n_visits"))
+        self.sizes = save(sizes.where(F.col("n_visits") > 1))
+        totals = self.sizes.agg(F.sum("n_visits"), F.max("n_chunks")).fillna(0)
+        self.n_visits, self.most_chunks = totals.first()
 
     def _n_chunks(self, load: Column) -> Column:
         return F.ceil(F.sum(load) / self.chunk_sets)
 
+    def _with_tokens(self, visits: DataFrame) -> DataFrame:
+        visitors = broadcast_if_small(visits.select("node"), self.n_visits)
+        wanted = self.texts.join(visitors, "node", "left_semi")
+        sets = map_batches(wanted, self.shingling.whole_sets, f"node {IDENTITY}, tokens binary")
+        return visits.join(sets.dropDuplicates(["node"]), "node")
+
     def _join(self, chunked: DataFrame, count_links: bool = False) -> DataFrame:
         """Let each of a home's first ``n_open`` chunks meet all of its ``n_chunks``."""
         is_open = F.col("chunk") < F.col("n_open")
         last = F.when(is_open, F.col("n_chunks")).otherwise(F.col("n_open")) - 1
         # A set's copies are made in runs, so that no one task makes all those for a huge home.
-        runs = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
+        run = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
+        runs = self._with_tokens(chunked).withColumn("run", run)
+        if self.most_chunks > _COPIES_PER_RUN:
+            runs = runs.repartition("key", "run")
         partner = F.explode(F.sequence("run", F.least(F.col("run") + _COPIES_PER_RUN - 1, last)))
         members = (
-            chunked.join(self.sets, "node")
-            .withColumn("run", runs)
-            .repartition("key", "run")
-            .withColumn("partner", partner)
+            runs.withColumn("partner", partner)
             .withColumn("low", F.least("chunk", "partner"))
             .withColumn("high", F.greatest("chunk", "partner"))
             .select(*_Member._fields)
             .repartitionByRange("home", "low", "high")
             .sortWithinPartitions("home", "low", "high", F.length("tokens"), "key")
         )
-        task = partial(_join_tiles, self.threshold, count_links)
+        task = partial(_join_tiles, self.shingling.threshold, count_links)
         return save(map_batches(members, task, _OUTCOMES))
 
-    def _chunked(self) -> tuple[DataFrame, DataFrame]:
-        n_chunks = self._n_chunks(F.col("load")).alias("n_chunks")
-        sizes = save(self.visits.groupBy("home").agg(n_chunks))
-        chunk = F.pmod("key", "n_chunks")
-        return sizes, self.visits.join(sizes, "home").withColumn("chunk", chunk)
+    def _chunked(self, n_open: Column) -> DataFrame:
+        places = {"chunk": F.pmod("key", "n_chunks"), "n_open": n_open}
+        return self.visits.join(self.sizes, "home").withColumns(places)
 
     def count_links(self) -> DataFrame:
         """All chunks meet, and each link counts in exactly one tile."""
-        _, chunked = self._chunked()
-        return self._join(chunked.withColumn("n_open", F.col("n_chunks")), count_links=True)
+        return self._join(self._chunked(F.col("n_chunks")), count_links=True)
 
     def connect(self) -> DataFrame:
         """Chunks meet unless all their sets are known to be in one class."""
-        sizes, chunked = self._chunked()
-        first = self._join(chunked.withColumn("n_open", F.lit(1)))
-        crowded = sizes.where(F.col("n_chunks") > 2).select("home")
-        if crowded.isEmpty():
+        first = self._join(self._chunked(F.lit(1)))
+        if self.most_chunks <= 2:
             return first
+        crowded = self.sizes.where(F.col("n_chunks") > 2).select("home")
         main_roots = save(
             first.groupBy("home", "root")
             .count()
@@ -260,11 +277,7 @@ def _classes(
         .agg(F.min("node").alias("node"), F.count("*").alias("n_copies"), *alike)
     )
 
-    visits = _visits(_hopeful(distinct))
-    visitors = broadcast_if_small(visits.select("node"), visits.count())
-    wanted = texts.join(visitors, "node", "left_semi").dropDuplicates(["node"])
-    sets = map_batches(wanted, shingling.whole_sets, f"node {IDENTITY}, tokens binary")
-    homes = _Homes(visits, sets, threshold, chunk_sets)
+    homes = _Homes(_visits(_hopeful(distinct), count_links), texts, shingling, chunk_sets)
     outcomes = homes.count_links() if count_links else homes.connect()
 
     classes = distinct.join(least_connected(outcomes.select("node", "root")), "node", "left")
