@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
+from itertools import islice, repeat
 from pathlib import Path
 
 import numpy as np
@@ -13,16 +15,23 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wickline.llm.arrays import binary_column, bounds_of, flat_bytes, portion_slices, ranges
+from wickline.llm.words import byte_set
 
 # Ids travel between operators as binary columns of this type.
 ID_TYPE = np.dtype("<u4")
 
-_MAX_KNOWN_WORDS = 600_000
-_MAX_KNOWN_BYTES = 1 << 24
+_MAX_KNOWN_WORDS = 1_000_000
+_MAX_KNOWN_IDS = 1 << 23
 _CALL_BYTES = 1 << 13
 
-# A tokenizer that gives this text the same ids whole and word by word splits at spaces.
-_PROBE = "It's one of the  2024 tests, isn't it? \n\n In the end: Éa ü (b)\t\tc . 1 000 New York "
+# The bytes before which a text may be cut into words, from the most to none. A tokenizer gets the
+# first choice under which it gives the probe the same ids word by word as whole.
+_CUTS = (b" \n.,", b" ", b"")
+_PROBE = (
+    "It's one of the  2024 tests, isn't it?\n \n\n In the end: Éa ü (b)\t\tc . 1 000 New York.\n"
+    "See e.g. www.example.com,and so on...\n\nThe,\nend "
+)
+_IS_LETTER = byte_set(string.ascii_letters.encode())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,44 +44,46 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The spaces that follow a character which cannot be white space."""
-    spaces = np.flatnonzero(data[1:] == 0x20) + 1
-    before = spaces - 1
+def _word_starts(data: np.ndarray, cuts: bytes) -> np.ndarray:
+    """Where these bytes stand: signs after a letter, white space after what cannot be any."""
+    places = np.flatnonzero(byte_set(cuts)[data[1:]]) + 1
+    before = places - 1
     for _ in range(3):
         before -= data[before] >> 6 == 0b10
     lead = data[before]
     # In UTF-8, all white space beyond ASCII starts with C2, E1, E2 or E3.
-    return spaces[(lead > 0x20) & (lead != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))]
+    is_visible = (lead > 0x20) & (lead != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))
+    return places[np.where(data[places] <= 0x20, is_visible, _IS_LETTER[lead])]
 
 
 class WordTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    No token reaches across the space before a word, so a text's ids are those of its words, and
-    a bounded cache knows most of them. A vocabulary of which that is not true gets whole texts.
+    No token reaches across the start of a word, so a text's ids are those of its words, and a
+    bounded cache knows most of them. A vocabulary of which that is not true gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.binary())
+        self._entries: dict[str, int] = {}
         self._ids = np.empty(0, ID_TYPE)
         self._bounds = np.zeros(1, np.int64)
-        self._by_words = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_words = self.encode(pa.array([_PROBE]), 0)[0].tolist() == [*whole, 0]
+        for cuts in _CUTS:
+            self._cuts = cuts
+            if self.encode(pa.array([_PROBE]), 0)[0].tolist() == [*whole, 0]:
+                break
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of the texts, each followed by ``end_id``. A null is empty."""
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        if self._by_words:
-            is_cut[_word_starts(data)] = True
+        is_cut[bounds] = is_cut[_word_starts(data, self._cuts)] = True
         cuts = np.flatnonzero(is_cut)
-        entries = self._look_up(binary_column(data, cuts))
+        words = binary_column(data, cuts).dictionary_encode()
+        entries = self._look_up(words.dictionary.cast(pa.string()))[words.indices.to_numpy()]
         starts = self._bounds[entries]
         lengths = self._bounds[entries + 1] - starts
         ends = bounds_of(lengths)[np.searchsorted(cuts, bounds)]
@@ -80,24 +91,25 @@ class WordTokenizer:
         return ids, ends + np.arange(len(ends))
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The cache entry of every word, after adding the new ones."""
+        """The cache entry of each of these distinct words, after adding the new ones."""
         # Frequent words are met first, so the later half of a full cache is the one to forget.
-        while len(self._words) > _MAX_KNOWN_WORDS or self._words.nbytes > _MAX_KNOWN_BYTES:
-            kept = len(self._words) // 2
-            self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
+        while len(self._entries) > _MAX_KNOWN_WORDS or len(self._ids) > _MAX_KNOWN_IDS:
+            self._entries = dict(islice(self._entries.items(), len(self._entries) // 2))
+            self._bounds = self._bounds[: len(self._entries) + 1]
             self._ids = self._ids[: self._bounds[-1]]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_words = coded.dictionary[known:].cast(pa.string())
+        texts = words.to_numpy(zero_copy_only=False)
+        entries = np.fromiter(map(self._entries.get, texts, repeat(-1)), np.int64, len(texts))
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._entries) + np.arange(len(new))
         ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for part in portion_slices(new_words, _CALL_BYTES):
-            texts = new_words[part].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        for part in portion_slices(words.take(new), _CALL_BYTES):
+            some = texts[new[part]].tolist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(texts)))
-        self._words, self._ids = coded.dictionary, np.concatenate(ids)
-        self._bounds = bounds_of(np.concatenate(lengths))
-        return coded.indices.to_numpy()[known:]
+            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+        self._entries.update(zip(texts[new], entries[new].tolist()))
+        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
+        return entries
 
 
 @lru_cache(maxsize=1)
