@@ -1,4 +1,4 @@
-"""The next-close model: a scaler and gradient-boosted trees, fitted and applied by Spark ML."""
+"""The next-close model: a scaler and gradient-boosted trees, as a Spark ML pipeline."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wickline.functions.candles import NUMBERS
 from wickline.functions.indicators import FEATURES, proxy_indicators
 from wickline.functions.signals import FORECAST, change_pct, trading_signal
+from wickline.models.pooled import fit_pooled
 from wickline.session import evaluate_once
 from wickline.settings import Boosting
 from wickline.storage.files import Location
@@ -23,9 +24,11 @@ from wickline.storage.workspace import checkpoint_root
 
 _RAW, _SCALED, _OUTPUT = "_raw_inputs", "_scaled_inputs", "_model_output"
 
-# Boosting runs one job per tree level. Fewer rows than this aren't worth a task in each of
-# them, and more would strain an executor's cache. Between the two, the tasks stay this many.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 15_000, 250_000
+# Trees for more train rows than this grow from compact histograms, not in ``GBTRegressor``.
+LARGE_FIT_ROWS = 250_000
+
+# Boosting runs one job per tree level. Fewer rows than this aren't worth a task in each of them.
+_MIN_TASK_ROWS = 15_000
 _USUAL_TASKS = 8
 
 
@@ -35,8 +38,20 @@ class NoTrainingRows(ValueError):
 
 def _task_count(rows: int) -> int:
     """Spark samples split points per task, so the cluster's size must have no say in this."""
-    most, fewest = (math.ceil(rows / size) for size in (_MIN_TASK_ROWS, _MAX_TASK_ROWS))
-    return max(min(_USUAL_TASKS, most), fewest)
+    return min(_USUAL_TASKS, math.ceil(rows / _MIN_TASK_ROWS))
+
+
+def _regressor(settings: Boosting) -> GBTRegressor:
+    """Spark fits trees to twice the residual, so half the step gives the stated learning rate."""
+    return GBTRegressor(
+        featuresCol=_SCALED,
+        predictionCol=_OUTPUT,
+        maxIter=settings.trees,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate / 2,
+        maxBins=settings.bins,
+        seed=settings.seed,
+    )
 
 
 @dataclass(frozen=True)
@@ -56,7 +71,7 @@ class Forecaster:
         row_id: Sequence[str] = ("seq",),
         inputs: Sequence[str] = FEATURES,
     ) -> Forecaster:
-        """Fit scaler and trees to ``label`` on all given rows, which are read three times.
+        """Fit scaler and trees to ``label`` on all given rows, which are read several times.
 
         Spark picks split points from a seeded sample of each partition. Arranging the rows by
         their ``row_id`` makes the model the same however they happen to be stored.
@@ -65,20 +80,18 @@ class Forecaster:
         if not n_train:
             raise NoTrainingRows("there are no train rows to fit a model on")
         checkpoint_root(train.sparkSession)
-        arranged = train.repartition(_task_count(n_train), *row_id).sortWithinPartitions(*row_id)
         assembler = VectorAssembler(inputCols=list(inputs), outputCol=_RAW, handleInvalid="keep")
-        examples = assembler.transform(arranged).select(_RAW, "label")
-        scaler = StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True).fit(examples)
-        # Spark fits trees to twice the residual, so half the step gives the stated learning rate.
-        trees = GBTRegressor(
-            featuresCol=_SCALED,
-            predictionCol=_OUTPUT,
-            maxIter=settings.trees,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate / 2,
-            maxBins=settings.bins,
-            seed=settings.seed,
-        ).fit(scaler.transform(examples))
+        scaling = StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True)
+        if n_train > LARGE_FIT_ROWS:
+            scaler = scaling.fit(assembler.transform(train))
+            trees = fit_pooled(train, n_train, scaler, settings, row_id, inputs)
+            trees.setFeaturesCol(_SCALED).setPredictionCol(_OUTPUT)
+        else:
+            dealt = train.repartition(_task_count(n_train), *row_id)
+            examples = assembler.transform(dealt.sortWithinPartitions(*row_id))
+            examples = examples.select(_RAW, "label")
+            scaler = scaling.fit(examples)
+            trees = _regressor(settings).fit(scaler.transform(examples))
         return cls(PipelineModel([assembler, scaler, trees]), settings, n_train, mean_label)
 
     @property

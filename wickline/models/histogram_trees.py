@@ -10,7 +10,7 @@ Trees are complete and stored level by level: the children of node ``n`` are ``2
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 
@@ -50,6 +50,8 @@ class Trees:
     split_bins: np.ndarray
     leaves: np.ndarray
 
+    n_inputs = len(FEATURES)
+
     @classmethod
     def start(
         cls, inputs: np.ndarray, n_rows: int, mean_label: float, spread: float, settings: Boosting
@@ -74,49 +76,89 @@ class Trees:
     def histogram_shape(self) -> tuple[int, int, int]:
         """The nodes of the level that grows next, by inputs, by bins."""
         n_nodes = len(self.split_bins) % (2**self.depth - 1) + 1
-        return int(n_nodes), len(FEATURES), len(self.cuts) // len(FEATURES)
+        return int(n_nodes), self.n_inputs, len(self.cuts) // self.n_inputs
+
+    @property
+    def bin_type(self) -> np.dtype:
+        return np.min_scalar_type(self.histogram_shape[-1] - 1)
+
+    @property
+    def weight(self) -> float:
+        """The share of its leaves' mean residuals that the growing tree adds to the model."""
+        return self.rate
+
+    def since(self, tree: int) -> Trees:
+        """The trees from this one on, for residuals from which the earlier ones are taken."""
+        splits = slice(tree * (2**self.depth - 1), None)
+        inputs, bins = self.split_inputs[splits], self.split_bins[splits]
+        leaves = self.leaves[tree << self.depth :]
+        return replace(self, split_inputs=inputs, split_bins=bins, leaves=leaves)
 
     def binned(self, inputs: np.ndarray) -> np.ndarray:
         """For each input, the bin of every row."""
-        cuts = self.cuts.reshape(len(FEATURES), -1)
-        return np.array([np.searchsorted(*pair) for pair in zip(cuts, inputs.T)], np.uint16)
+        cuts = self.cuts.reshape(self.n_inputs, -1)
+        return np.array([np.searchsorted(*pair) for pair in zip(cuts, inputs.T)], self.bin_type)
 
     def targets(self, labels: np.ndarray) -> np.ndarray:
         return np.rint((labels - self.mean_label) / self.unit).astype(np.int64)
 
     def _descend(self, binned: np.ndarray, tree: int, levels: int) -> np.ndarray:
         """Each row's place among the nodes so many levels down a tree."""
-        rows, root = np.arange(binned.shape[1]), tree * (2**self.depth - 1)
-        node = np.zeros_like(rows)
-        for _ in range(levels):
-            split = root + node
-            node = 2 * node + 1 + (binned[self.split_inputs[split], rows] > self.split_bins[split])
-        return node - (2**levels - 1)
+        node = np.zeros(binned.shape[1], np.min_scalar_type(2**levels - 1))
+        for level in range(levels):
+            first = tree * (2**self.depth - 1) + 2**level - 1
+            splits = slice(first, first + 2**level)
+            inputs, bins = self.split_inputs[splits].tolist(), self.split_bins[splits].tolist()
+            goes_right = np.zeros(len(node), bool)
+            for place, (chosen, last_left) in enumerate(zip(inputs, bins)):
+                goes_right |= (node == place) & (binned[chosen] > last_left)
+            node += node + goes_right.view(np.uint8)
+        return node
 
     def outputs(self, binned: np.ndarray, first_tree: int = 0) -> np.ndarray:
         """What the finished trees from this one on add up to for each row, in units."""
         total = np.zeros(binned.shape[1], np.int64)
         for tree in range(first_tree, self.n_trees):
-            total += self.leaves[(tree << self.depth) + self._descend(binned, tree, self.depth)]
+            total += self.leaves[tree << self.depth :].take(self._descend(binned, tree, self.depth))
         return total
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The next close for each row of ``FEATURES``."""
         return self.mean_label + self.unit * self.outputs(self.binned(inputs))
 
-    def histogram(self, binned: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of these rows and the sum of their residuals in each cell, flattened."""
+    def histogram(
+        self,
+        binned: np.ndarray,
+        residuals: np.ndarray,
+        nodes: np.ndarray | None = None,
+        applied: bool = True,
+    ) -> np.ndarray:
+        """The number of these rows and the sum of their residuals in each cell, flattened.
+
+        Given ``nodes``, one of each pair of siblings, it has only the cells of those. Unless the
+        finished trees are ``applied`` to the residuals already, that is done here.
+        """
         n_nodes, n_inputs, width = self.histogram_shape
         node = self._descend(binned, self.n_trees, n_nodes.bit_length() - 1)
-        cells = (binned + width * (n_inputs * node + np.arange(n_inputs)[:, None])).ravel()
-        counts = np.bincount(cells, minlength=n_nodes * n_inputs * width)
-        sums = np.bincount(cells, np.tile(residuals.astype(float), n_inputs), len(counts))
-        return counts, sums.astype(np.int64)
-
-    def grow(self, counts: np.ndarray, sums: np.ndarray) -> None:
+        if nodes is not None:
+            rows = np.flatnonzero((node == nodes.astype(node.dtype)[:, None]).any(0))
+            binned, residuals = binned.take(rows, axis=1), residuals.take(rows)
+            n_nodes, node = len(nodes), node.take(rows) // 2
+        if not applied:
+            residuals = residuals - self.outputs(binned)
+        first_cell, weights = width * node.astype(np.intp), residuals.astype(float)
+        totals = np.empty((2, n_nodes, n_inputs, width), np.int64)
+        for place, bins in enumerate(binned):
+            cells = first_cell + bins
+            totals[0, :, place] = np.bincount(cells, None, n_nodes * width).reshape(-1, width)
+            totals[1, :, place] = np.bincount(cells, weights, n_nodes * width).reshape(-1, width)
+        return totals.reshape(2, -1)
+
+    def grow(self, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Split each node where most squared error goes, given the histogram of all rows.
 
         A node that no split improves sends all of its rows left. The last level also sets leaves.
+        Returns the number of rows and the sum of residuals on both sides of each split.
         """
         n_nodes, _, width = shape = self.histogram_shape
         left_rows, left_sums = counts.reshape(shape).cumsum(2), sums.reshape(shape).cumsum(2)
@@ -127,9 +169,10 @@ class Trees:
         chosen, last_left = np.divmod(np.where(gains.any(1), gains.argmax(1), width - 1), width)
         self.split_inputs = np.append(self.split_inputs, chosen)
         self.split_bins = np.append(self.split_bins, last_left)
+        at = np.arange(n_nodes), chosen, last_left
+        sizes = np.column_stack([left_rows[at], rows.ravel() - left_rows[at]])
+        errors = np.column_stack([left_sums[at], total.ravel() - left_sums[at]])
         if 2 * n_nodes == 2**self.depth:
-            at = np.arange(n_nodes), chosen, last_left
-            sizes = np.column_stack([left_rows[at], rows.ravel() - left_rows[at]])
-            errors = np.column_stack([left_sums[at], total.ravel() - left_sums[at]])
-            steps = self.rate * errors / np.maximum(sizes, 1)
+            steps = self.weight * errors / np.maximum(sizes, 1)
             self.leaves = np.append(self.leaves, steps.astype(np.int64))
+        return sizes, errors

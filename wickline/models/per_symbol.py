@@ -114,7 +114,7 @@ def _map_parts(parts: DataFrame, step: Callable[..., pd.DataFrame], schema: str)
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in (row for batch in batches for row in batch.to_dict("records")):
             trees = Trees.of_row(part)
-            binned = np.frombuffer(part["binned"], np.uint16).reshape(len(FEATURES), -1)
+            binned = np.frombuffer(part["binned"], trees.bin_type).reshape(len(FEATURES), -1)
             residuals = np.frombuffer(part["residuals"], np.int64)
             residuals = residuals - trees.outputs(binned, part["n_applied"])
             yield step(part["symbol"], trees, binned, residuals)
