@@ -78,3 +78,10 @@ def test_tuning_on_a_large_history(spark, data, count_as_large, out):
     (best,) = [row for row in rows if row["best"]]
     assert best["valid_mae"] == min(row["valid_mae"] for row in rows)
     assert best["test_mae"] < ModelStore(out).load().mean_label / 10
+
+
+def test_walking_forward_on_a_large_history(spark, data, count_as_large):
+    count_as_large()
+    folds = rows_of(training.walk_forward_validation(spark, data, QUICK))
+    assert [row["n_train"] for row in folds] == [92, 184, 276, 368]
+    assert all(row["mae"] < row["mean_mae"] / 2 for row in folds)
