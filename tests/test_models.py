@@ -280,6 +280,22 @@ def test_a_symbol_gets_the_same_trees_whether_or_not_it_is_split(spark, data, ou
     assert values_of(models[0], *shape) == values_of(models[1], *shape)
 
 
+def test_a_level_of_a_divided_symbol_takes_one_job(spark, data, out):
+    rows, context = history_rows(spark, data), spark.sparkContext
+
+    def jobs(n_trees: int) -> int:
+        group = f"divided-{n_trees}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            SymbolModels(out / group, part_rows=200).fit(rows, Boosting(n_trees, max_depth=2))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    further_levels = 2 * 5
+    assert further_levels / 2 < jobs(6) - jobs(1) < 2 * further_levels
+
+
 def test_training_leaves_no_copy_of_its_rows_behind(spark, data, out):
     def files() -> set[Path]:
         return set(Path(checkpoint_root(spark).removeprefix("file:")).rglob("part-*"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
+from itertools import pairwise
 
 import numpy as np
 
@@ -26,6 +27,9 @@ SCHEMA = (
 _RESOLUTION = 2**28
 MAX_PART_ROWS = 2**22
 
+# So few rows are totalled for all inputs at once; more fit the processor's cache only one by one.
+_FEW_ROWS = 4096
+
 
 def _split_points(values: np.ndarray, bins: int) -> np.ndarray:
     """Midpoints between neighbouring values, thinned to quantiles if there are too many."""
@@ -66,7 +70,9 @@ class Trees:
 
     @classmethod
     def of_row(cls, row: Mapping) -> Trees:
-        return cls(*(np.asarray(row[field.name])[()] for field in fields(cls)))
+        *facts, cuts, inputs, bins, leaves = (row[field.name] for field in fields(cls))
+        nodes = (np.asarray(values, np.int64) for values in (inputs, bins, leaves))
+        return cls(*facts, np.asarray(cuts, float), *nodes)
 
     @property
     def n_trees(self) -> int:
@@ -147,6 +153,11 @@ class Trees:
         if not applied:
             residuals = residuals - self.outputs(binned)
         first_cell, weights = width * node.astype(np.intp), residuals.astype(float)
+        if len(node) <= _FEW_ROWS:
+            cells = (n_inputs * first_cell + width * np.arange(n_inputs)[:, None] + binned).ravel()
+            counts = np.bincount(cells, minlength=n_nodes * n_inputs * width)
+            sums = np.bincount(cells, np.tile(weights, n_inputs), len(counts))
+            return np.array([counts, sums], np.int64)
         totals = np.empty((2, n_nodes, n_inputs, width), np.int64)
         for place, bins in enumerate(binned):
             cells = first_cell + bins
@@ -160,18 +171,30 @@ class Trees:
         A node that no split improves sends all of its rows left. The last level also sets leaves.
         Returns the number of rows and the sum of residuals on both sides of each split.
         """
-        n_nodes, _, width = shape = self.histogram_shape
-        left_rows, left_sums = counts.reshape(shape).cumsum(2), sums.reshape(shape).cumsum(2)
-        rows, total = left_rows[:, :1, -1:], left_sums[:, :1, -1:]
-        gains = np.square(left_sums - left_rows * (total / np.maximum(rows, 1)))
-        balance = left_rows * (rows - left_rows).astype(float)
-        gains = (gains / np.where(balance > 0, balance, np.inf)).reshape(n_nodes, -1)
-        chosen, last_left = np.divmod(np.where(gains.any(1), gains.argmax(1), width - 1), width)
-        self.split_inputs = np.append(self.split_inputs, chosen)
-        self.split_bins = np.append(self.split_bins, last_left)
-        at = np.arange(n_nodes), chosen, last_left
-        sizes = np.column_stack([left_rows[at], rows.ravel() - left_rows[at]])
-        errors = np.column_stack([left_sums[at], total.ravel() - left_sums[at]])
+        n_nodes, n_inputs, width = shape = self.histogram_shape
+        rows, total = counts.reshape(shape)[:, 0].sum(1), sums.reshape(shape)[:, 0].sum(1)
+        # Only a bin with rows can end a left side. A line is the bins of one node and input.
+        cells = np.flatnonzero(counts > 0)
+        starts = cells.searchsorted(width * np.arange(n_nodes * n_inputs + 1))
+        per_line, per_node = np.diff(starts), np.diff(starts[::n_inputs])
+
+        def running(values: np.ndarray, of_node: np.ndarray) -> np.ndarray:
+            of_line = of_node.repeat(n_inputs)
+            return values.take(cells).cumsum() - (of_line.cumsum() - of_line).repeat(per_line)
+
+        left_rows, left_sums = running(counts, rows).astype(float), running(sums, total)
+        gains = np.square(left_sums - left_rows * (total / np.maximum(rows, 1)).repeat(per_node))
+        balance = left_rows * (rows.astype(float).repeat(per_node) - left_rows)
+        gains /= np.where(balance > 0, balance, np.inf)
+        best_cell, best_rows, best_sums = np.full(n_nodes, width - 1), rows.copy(), total.copy()
+        for node, (first, end) in enumerate(pairwise(starts[::n_inputs].tolist())):
+            if first < end and gains[best := first + gains[first:end].argmax()]:
+                best_cell[node] = cells[best] % (n_inputs * width)
+                best_rows[node], best_sums[node] = left_rows[best], left_sums[best]
+        self.split_inputs = np.append(self.split_inputs, best_cell // width)
+        self.split_bins = np.append(self.split_bins, best_cell % width)
+        sizes = np.column_stack([best_rows, rows - best_rows])
+        errors = np.column_stack([best_sums, total - best_sums])
         if 2 * n_nodes == 2**self.depth:
             steps = self.weight * errors / np.maximum(sizes, 1)
             self.leaves = np.append(self.leaves, steps.astype(np.int64))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -19,13 +20,14 @@ from pyspark.sql.types import StructType
 
 from wickline.functions.indicators import FEATURES
 from wickline.functions.numbers import whole_quotient
+from wickline.models.growth import Growth, grow_together
 from wickline.models.histogram_trees import MAX_PART_ROWS, SCHEMA, Trees
 from wickline.operators.features import TRAIN, in_split
 from wickline.operators.series import POSITION
 from wickline.settings import Boosting
 from wickline.storage.files import Location
 from wickline.storage.table import Table
-from wickline.storage.workspace import WorkingCopy, materialize, ship_library
+from wickline.storage.workspace import materialize, ship_library
 
 PART_ROWS = 250_000
 
@@ -35,20 +37,18 @@ BINNING_ROWS = 65_536
 # Tasks apply up to this many trees to their stored residuals before those are stored anew.
 _TREES_PER_COPY = 10
 
+# The driver holds the growing trees and one level's histogram for at most so many symbols.
+_SYMBOLS_AT_ONCE = 128
+
 _INPUTS = list(FEATURES)
 _MODELS = f"symbol string, {SCHEMA}"
-_PARTS = "symbol string, binned binary, residuals binary, n_applied int"
-_CELLS = "symbol string, cell int, n bigint, total bigint"
+_PARTS = "symbol string, binned binary, residuals binary"
 
 
 def _model_row(symbol: str, trees: Trees) -> pd.DataFrame:
     return pd.DataFrame([{"symbol": symbol, **vars(trees)}])
 
 
-def _part_row(symbol: str, trees: Trees, binned: np.ndarray, residuals: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame([(symbol, binned.tobytes(), residuals.tobytes(), trees.n_trees)])
-
-
 def _start(rows: DataFrame, settings: Boosting) -> DataFrame:
     def start(spaced: pd.DataFrame) -> pd.DataFrame:
         first = spaced.iloc[0]
@@ -60,21 +60,7 @@ def _start(rows: DataFrame, settings: Boosting) -> DataFrame:
 
 def _bin(rows: pd.DataFrame, trees: Trees) -> pd.DataFrame:
     binned, targets = trees.binned(rows[_INPUTS].to_numpy()), trees.targets(rows.label.to_numpy())
-    return _part_row(rows.symbol.iloc[0], trees, binned, targets)
-
-
-def _cells(symbol: str, trees: Trees, binned: np.ndarray, residuals: np.ndarray) -> pd.DataFrame:
-    counts, sums = trees.histogram(binned, residuals)
-    cell = np.flatnonzero(counts)
-    return pd.DataFrame({"symbol": symbol, "cell": cell, "n": counts[cell], "total": sums[cell]})
-
-
-def _grow(cells: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-    trees = Trees.of_row(model.iloc[0])
-    counts, sums = np.zeros((2, np.prod(trees.histogram_shape)), np.int64)
-    counts[cells.cell], sums[cells.cell] = cells.n, cells.total
-    trees.grow(counts, sums)
-    return _model_row(model.symbol.iloc[0], trees)
+    return pd.DataFrame([(rows.symbol.iloc[0], binned.tobytes(), targets.tobytes())])
 
 
 def _grow_alone(
@@ -109,35 +95,30 @@ def _with_model(
 
 
 def _map_parts(parts: DataFrame, step: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``step`` to the symbol, model, bins and current residuals of parts with their model."""
+    """Apply ``step`` to the symbol, model, bins and targets of parts with their model."""
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in (row for batch in batches for row in batch.to_dict("records")):
             trees = Trees.of_row(part)
             binned = np.frombuffer(part["binned"], trees.bin_type).reshape(len(FEATURES), -1)
             residuals = np.frombuffer(part["residuals"], np.int64)
-            residuals = residuals - trees.outputs(binned, part["n_applied"])
             yield step(part["symbol"], trees, binned, residuals)
 
     return parts.mapInPandas(apply, schema)
 
 
-def _grow_together(parts: DataFrame, models: DataFrame, settings: Boosting) -> DataFrame:
-    """One pass over the parts of all symbols for each level of each tree."""
-    with WorkingCopy() as stored_parts, WorkingCopy() as stored_models:
-        for tree in range(settings.trees):
-            if tree and tree % _TREES_PER_COPY == 0:
-                updated = _map_parts(parts.join(models, "symbol"), _part_row, _PARTS)
-                parts = stored_parts.replace(updated)
-            for _ in range(settings.max_depth):
-                totals = (
-                    _map_parts(parts.join(models, "symbol"), _cells, _CELLS)
-                    .groupBy("symbol", "cell")
-                    .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-                )
-                by_symbol = totals.groupBy("symbol").cogroup(models.groupBy("symbol"))
-                models = stored_models.replace(by_symbol.applyInPandas(_grow, _MODELS))
-        return materialize(models)
+def _grow_divided(parts: DataFrame, models: DataFrame, n_trees: int) -> Iterator[DataFrame]:
+    """Finish these models, with ``n_rows`` each. The parts of other symbols are left behind."""
+    spark, waiting = parts.sparkSession, models.toLocalIterator()
+    while rows := list(islice(waiting, _SYMBOLS_AT_ONCE)):
+        growing = {row.symbol: Growth(Trees.of_row(row)) for row in rows}
+        own_parts = parts.where(F.col("symbol").isin(*growing))
+        grow_together(own_parts, growing, sum(row.n_rows for row in rows), n_trees, _TREES_PER_COPY)
+        grown = [
+            (symbol, *[np.asarray(value).tolist() for value in vars(model.trees).values()])
+            for symbol, model in growing.items()
+        ]
+        yield materialize(spark.createDataFrame(grown, _MODELS))
 
 
 class SymbolModels:
@@ -172,9 +153,9 @@ class SymbolModels:
         divided = facts.where(F.col("n_rows") > self._part_rows)
         lone_parts = _spread(parts.join(divided, "symbol", "anti").join(models, "symbol"), "symbol")
         fitted = _map_parts(lone_parts, partial(_grow_alone, settings.trees), _MODELS)
-        if not divided.isEmpty():
-            growing = materialize(models.join(divided, "symbol", "semi"))
-            fitted = fitted.union(_grow_together(parts, growing, settings))
+        growing = models.join(divided.select("symbol", "n_rows"), "symbol")
+        for grown in _grow_divided(parts, growing, settings.trees):
+            fitted = fitted.union(grown)
         self.table.replace(fitted)
 
     def load(self, symbol: str) -> Trees:
