@@ -85,3 +85,16 @@ def test_walking_forward_on_a_large_history(spark, data, count_as_large):
     folds = rows_of(training.walk_forward_validation(spark, data, QUICK))
     assert [row["n_train"] for row in folds] == [92, 184, 276, 368]
     assert all(row["mae"] < row["mean_mae"] / 2 for row in folds)
+
+
+@pytest.mark.parametrize(
+    ("job", "output"),
+    [
+        (training.retrain_and_promote, "mae"),
+    ],
+)
+def test_jobs_train_on_large_tables(spark, data, count_as_large, job, output):
+    count_as_large()
+    rows = rows_of(job(spark, data, settings=Boosting(trees=2, max_depth=2)))
+    outputs = np.array([row[output] for row in rows], float)
+    assert np.isfinite(outputs).all() and outputs.any()
