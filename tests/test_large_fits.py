@@ -10,7 +10,7 @@ from tests.comparing import rows_of, values_of
 from wickline.models import forecaster, growth, pooled
 from wickline.models.forecaster import Forecaster
 from wickline.models.store import ModelStore
-from wickline.plans import training
+from wickline.plans import forecasts, training
 from wickline.settings import Boosting
 
 QUICK = Boosting(trees=2)
@@ -91,6 +91,7 @@ def test_walking_forward_on_a_large_history(spark, data, count_as_large):
     ("job", "output"),
     [
         (training.retrain_and_promote, "mae"),
+        (forecasts.forecast_intervals, "predicted_price"),
     ],
 )
 def test_jobs_train_on_large_tables(spark, data, count_as_large, job, output):
