@@ -93,6 +93,7 @@ def test_walking_forward_on_a_large_history(spark, data, count_as_large):
         (training.retrain_and_promote, "mae"),
         (forecasts.forecast_intervals, "predicted_price"),
         (training.proxy_vs_history_error, "proxy_mae"),
+        (training.feature_importance, "importance"),
     ],
 )
 def test_jobs_train_on_large_tables(spark, data, count_as_large, job, output):
