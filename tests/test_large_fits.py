@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from tests.building import at, candle, csv_text, wave, write_tables
+from tests.building import at, candle, csv_text, kline, wave, write_tables
 from tests.comparing import rows_of, values_of
+from tests.test_forecasts import runs_with_replies
 from wickline.models import forecaster, growth, pooled
 from wickline.models.forecaster import Forecaster
 from wickline.models.store import ModelStore
-from wickline.plans import forecasts, training
+from wickline.plans import collector, forecasts, training
 from wickline.settings import Boosting
 
 QUICK = Boosting(trees=2)
@@ -43,6 +44,7 @@ def data(spark, tmp_path_factory) -> str:
         tmp_path_factory.mktemp("large"),
         candles=[candle(seq, at(n), symbol=s, **row) for seq, (s, n, row) in enumerate(rows)],
         history_files=[(1, "a.csv", csv_text(wave(600)))],
+        **runs_with_replies(False, run1=[kline(at(hours=n), 10.0 + n % 9) for n in range(40)]),
     )
 
 
@@ -94,6 +96,7 @@ def test_walking_forward_on_a_large_history(spark, data, count_as_large):
         (forecasts.forecast_intervals, "predicted_price"),
         (training.proxy_vs_history_error, "proxy_mae"),
         (training.feature_importance, "importance"),
+        (collector.collect_ingest_forecast, "predicted_price"),
     ],
 )
 def test_jobs_train_on_large_tables(spark, data, count_as_large, job, output):
