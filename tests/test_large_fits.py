@@ -97,6 +97,7 @@ def test_walking_forward_on_a_large_history(spark, data, count_as_large):
         (training.proxy_vs_history_error, "proxy_mae"),
         (training.feature_importance, "importance"),
         (collector.collect_ingest_forecast, "predicted_price"),
+        (training.score_history, "predicted_price"),
     ],
 )
 def test_jobs_train_on_large_tables(spark, data, count_as_large, job, output):
