@@ -98,6 +98,7 @@ def test_walking_forward_on_a_large_history(spark, data, count_as_large):
         (training.feature_importance, "importance"),
         (collector.collect_ingest_forecast, "predicted_price"),
         (training.score_history, "predicted_price"),
+        (training.boosting_curve, "rmse"),
     ],
 )
 def test_jobs_train_on_large_tables(spark, data, count_as_large, job, output):
