@@ -99,6 +99,7 @@ def test_walking_forward_on_a_large_history(spark, data, count_as_large):
         (collector.collect_ingest_forecast, "predicted_price"),
         (training.score_history, "predicted_price"),
         (training.boosting_curve, "rmse"),
+        (forecasts.multi_step_forecast, "predicted_price"),
     ],
 )
 def test_jobs_train_on_large_tables(spark, data, count_as_large, job, output):
