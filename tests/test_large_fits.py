@@ -1,11 +1,13 @@
 """Fits on large tables. The size from which a table counts as large is lowered to a few rows."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from tests.building import at, candle, csv_text, kline, wave, write_tables
+from tests.building import at, candle, csv_text, kline, wave, wire, write_tables
 from tests.comparing import rows_of, values_of
 from tests.test_forecasts import runs_with_replies
 from wickline.models import forecaster, growth, pooled
@@ -44,6 +46,7 @@ def data(spark, tmp_path_factory) -> str:
         tmp_path_factory.mktemp("large"),
         candles=[candle(seq, at(n), symbol=s, **row) for seq, (s, n, row) in enumerate(rows)],
         history_files=[(1, "a.csv", csv_text(wave(600)))],
+        api_requests=[(1, at(), "/predict", json.dumps({"ohlcv_data": [wire()]}))],
         **runs_with_replies(False, run1=[kline(at(hours=n), 10.0 + n % 9) for n in range(40)]),
     )
 
@@ -100,6 +103,7 @@ def test_walking_forward_on_a_large_history(spark, data, count_as_large):
         (training.score_history, "predicted_price"),
         (training.boosting_curve, "rmse"),
         (forecasts.multi_step_forecast, "predicted_price"),
+        (forecasts.request_forecast, "predicted_price"),
     ],
 )
 def test_jobs_train_on_large_tables(spark, data, count_as_large, job, output):
