@@ -105,6 +105,7 @@ def test_walking_forward_on_a_large_history(spark, data, count_as_large):
         (forecasts.multi_step_forecast, "predicted_price"),
         (forecasts.request_forecast, "predicted_price"),
         (forecasts.symbol_forecasts, "predicted_price"),
+        (training.fetch_and_train, "mae"),
     ],
 )
 def test_jobs_train_on_large_tables(spark, data, count_as_large, job, output):
