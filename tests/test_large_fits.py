@@ -106,6 +106,7 @@ def test_walking_forward_on_a_large_history(spark, data, count_as_large):
         (forecasts.request_forecast, "predicted_price"),
         (forecasts.symbol_forecasts, "predicted_price"),
         (training.fetch_and_train, "mae"),
+        (training.return_forecast, "expected_change_pct"),
     ],
 )
 def test_jobs_train_on_large_tables(spark, data, count_as_large, job, output):
