@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,16 +12,23 @@ from wickline.functions.candles import PRICES
 from wickline.functions.numbers import all_of, is_finite, whole_quotient
 from wickline.functions.times import INTERVALS, bucket_start, micros_between, shifted
 from wickline.operators.history import latest_versions
+from wickline.operators.series import SLICE
 
+# A task keeps all its buckets in memory, several for each candle. Spark would size the tasks by
+# their compressed input, so they are sized here, to about this many candles.
+TASK_CANDLES = 131_072
 
-def _merged_candle() -> list[Column]:
+_BUCKET = ("symbol", "interval_code", "bucket_start")
+
+
+def _merged_candle(order: str = "ts", count: Column | None = None) -> list[Column]:
     return [
-        F.min_by("open", "ts").alias("open"),
+        F.min_by("open", order).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", "ts").alias("close"),
+        F.max_by("close", order).alias("close"),
         F.sum("volume").alias("volume"),
-        F.count("*").alias("n_candles"),
+        (F.count("*") if count is None else count).alias("n_candles"),
     ]
 
 
@@ -39,14 +47,25 @@ def in_buckets(candles: DataFrame, intervals: Iterable[str]) -> DataFrame:
     return candles.select("*", F.inline(F.array(*buckets)))
 
 
-def merge_buckets(bucketed: DataFrame) -> DataFrame:
-    """One candle per symbol, interval and bucket, from rows as ``in_buckets`` gives them."""
-    return bucketed.groupBy("symbol", "interval_code", "bucket_start").agg(*_merged_candle())
+def bucket_tasks(candles: DataFrame) -> int:
+    """How many tasks it takes to resample these candles in bounded memory. Counts them."""
+    cores = candles.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(candles.count() / TASK_CANDLES))
+
+
+def merge_buckets(bucketed: DataFrame, tasks: int) -> DataFrame:
+    """One candle per symbol, interval and bucket, from sliced rows as ``in_buckets`` gives them.
+
+    Each slice merges its own candles first, so one row per slice and bucket is shuffled.
+    """
+    pieces = bucketed.groupBy(*_BUCKET, SLICE).agg(*_merged_candle()).repartition(tasks, *_BUCKET)
+    return pieces.groupBy(*_BUCKET).agg(*_merged_candle(SLICE, F.sum("n_candles")))
 
 
 def resample_all(candles: DataFrame, intervals: Iterable[str] = INTERVALS) -> DataFrame:
-    """As ``resample``, for several intervals in one pass over the history."""
-    return merge_buckets(in_buckets(latest_versions(candles), intervals))
+    """As ``resample``, for several intervals at once."""
+    tasks = bucket_tasks(candles)
+    return merge_buckets(in_buckets(latest_versions(candles, tasks), intervals), tasks)
 
 
 def bridge_gaps(buckets: DataFrame, interval: str, longest_gap: int) -> DataFrame:

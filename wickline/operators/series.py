@@ -56,13 +56,15 @@ class Series:
 
     Use ``Series.cut``, or construct it directly for series known to be short. Keys and order
     columns must not be null. ``marks`` lists for each long series the places at which, in turn,
-    an overlap and a slice begin; ``most_marks`` is the length of the longest list.
+    an overlap and a slice begin; ``most_marks`` is the length of the longest list. ``tasks``
+    fixes how many tasks look up neighbours, for work that is larger than the rows' bytes suggest.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     marks: DataFrame | None = None
     most_marks: int = 0
+    tasks: int | None = None
 
     @classmethod
     def cut(
@@ -129,7 +131,11 @@ class Series:
         """
         window = self.within_slice
         columns = {name: function.over(window) for name, function in functions.items()}
-        return self._overlapped(rows).withColumns(columns).where(_OWN).drop(_OWN)
+        overlapped = self._overlapped(rows)
+        if self.tasks:
+            keys = self.slice_keys if self.is_cut else self.keys
+            overlapped = overlapped.repartition(self.tasks, *keys)
+        return overlapped.withColumns(columns).where(_OWN).drop(_OWN)
 
     def numbered(self, rows: DataFrame, functions: Mapping[str, Column] | None = None) -> DataFrame:
         """As ``with_neighbours``, plus the ``POSITION`` from 0 and the series' ``LENGTH``."""

@@ -9,7 +9,7 @@ from wickline.functions.candles import NUMBERS
 from wickline.functions.times import INTERVALS, bucket_start, shifted
 from wickline.operators.asof import MATCH, last_until
 from wickline.operators.history import latest_versions
-from wickline.operators.resample import in_buckets, merge_buckets
+from wickline.operators.resample import bucket_tasks, in_buckets, merge_buckets
 from wickline.storage.workspace import materialize
 
 _CHART = ["symbol", "interval_code"]
@@ -20,10 +20,12 @@ def _numbered_buckets(candles: DataFrame, charts: DataFrame) -> DataFrame:
 
     The window holds one row per bucket, so the calendar bounds it however busy the symbol is.
     """
-    wanted = latest_versions(candles.join(charts, "symbol", "left_semi"))
-    buckets = merge_buckets(in_buckets(wanted, INTERVALS).join(charts, _CHART, "left_semi"))
+    wanted = candles.join(charts, "symbol", "left_semi")
+    tasks = bucket_tasks(wanted)
+    bucketed = in_buckets(latest_versions(wanted, tasks), INTERVALS)
+    buckets = merge_buckets(bucketed.join(charts, _CHART, "left_semi"), tasks)
     in_time = Window.partitionBy(*_CHART).orderBy("bucket_start")
-    return buckets.withColumn("bucket_no", F.row_number().over(in_time))
+    return buckets.repartition(tasks, *_CHART).withColumn("bucket_no", F.row_number().over(in_time))
 
 
 def serve_pairs(pairs: DataFrame, candles: DataFrame) -> DataFrame:
@@ -45,7 +47,8 @@ def serve_pairs(pairs: DataFrame, candles: DataFrame) -> DataFrame:
             shifted(unfinished, -1).alias("until"),
         )
     )
-    buckets = materialize(_numbered_buckets(candles, asked.select(*_CHART).distinct()))
+    charts = materialize(asked.select(*_CHART).distinct())
+    buckets = materialize(_numbered_buckets(candles, charts))
     located = last_until(asked, buckets, _CHART, "until", F.struct("bucket_start", "bucket_no"))
     last = F.col(MATCH)["bucket_no"]
     first = F.greatest(last - F.col("candle_limit") + 1, F.lit(1))
