@@ -1,8 +1,15 @@
 """Resampling takes more tasks for more candles, so that no task's memory grows with them."""
 
+from pyspark.sql import functions as F
+
+from tests.building import at, candle
 from tests.comparing import assert_same_rows, sql_rows
-from wickline.operators import serving
-from wickline.plans import collector
+from wickline.operators import resample, serving
+from wickline.plans import collector, market
+
+
+def most_rows_in_a_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
 def test_served_buckets_are_numbered_in_bounded_tasks(spark, odd_data, monkeypatch):
@@ -17,3 +24,11 @@ def test_served_buckets_are_numbered_in_bounded_tasks(spark, odd_data, monkeypat
     assert_same_rows(served, sql_rows(odd_data, "serve_fetch_specs"))
     (buckets,) = numbered
     assert len(buckets.inputFiles()) > 1
+
+
+def test_a_task_builds_a_bounded_number_of_buckets(spark, tables, tiny_slices, monkeypatch):
+    monkeypatch.setattr(resample, "TASK_CANDLES", 25)
+    data = tables(candles=[candle(n, at(7 * (n % 500)), 10.0 + n % 13) for n in range(600)])
+    buckets = market.resample_candles(spark, data)
+    assert_same_rows(buckets, sql_rows(data, "resample_candles"))
+    assert most_rows_in_a_task(buckets) <= 9 * 25
