@@ -53,6 +53,24 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
     assert ids.tolist() == [*tokenizer.encode("one two three").ids, 0]
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_plain_words_go_straight_to_the_model(name):
+    cached, text = WordTokenizer(Path(tokenizer_file(name)).read_text()), "Straße Été señor qzx A"
+    cached._tokenizer = None
+    assert cached.encode(pa.array([text]), 7)[0].tolist() == [*token_ids(name)(text), 7]
+
+
+@pytest.mark.parametrize("rule", ["added word", "respelling"])
+def test_rules_for_particular_words_apply_to_plain_words_too(rule):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file(BYTE_BPE)), "a quizzqx word"
+    if rule == "added word":
+        tokenizer.add_tokens(["zqx"])
+    else:
+        tokenizer.normalizer = normalizers.Replace("zqx", "es")
+    ids, _ = WordTokenizer(tokenizer.to_str()).encode(pa.array([text]), 0)
+    assert ids.tolist() == [*tokenizer.encode(text).ids, 0]
+
+
 @pytest.mark.parametrize("n_ids", [0, 1, 2, 511, 512, 513, 40_000])
 @pytest.mark.parametrize("alphabet", [1, 3, 1 << ID_BITS])
 def test_blocks_round_trip(n_ids, alphabet):

@@ -2,7 +2,7 @@
 
 A block is cut into lanes of consecutive ids. All lanes advance in step, each with its own coder
 state, and teach one shared model, so every operation works on a whole array of lanes. The model
-starts empty in each block and uses only integers: a block decodes alone, on any machine.
+starts empty in each block and computes exactly: a block decodes alone, on any machine.
 
 Layout, little-endian: the CRC-32 of all that follows; the number of ids, the size of the alphabet
 and the CRC-32 of the ids, 32 bits each; each lane's number of code words, 16 bits each; the code
@@ -47,12 +47,14 @@ class _MixingModel:
     Order 0 gives every id a share by its count so far. Orders 1 and 2 each name the id that
     holds the majority after the last one or two ids, with a trust counter. The weights are
     learned, for each case of trusts and agreement, from the credit that each order has earned.
+
+    Its numbers fit 32 bits, and dividing them as doubles gives the exact whole quotient, sooner.
     """
 
     def __init__(self, alphabet: int, lanes: int):
         self._counts = np.zeros(alphabet, np.int64)
         self._uncounted: list[np.ndarray] = []
-        self._table = np.zeros(alphabet + _PAIR_SLOTS, np.int64)
+        self._table = np.zeros(alphabet + _PAIR_SLOTS, np.int32)
         self._slots = np.zeros((2, lanes), np.int64)
         self._credit = np.full((2, _CASES), 1 << _WEIGHT_BITS - 2, np.int64)
         self._trials = np.ones(_CASES, np.int64)
@@ -62,39 +64,42 @@ class _MixingModel:
 
     def _scale_counts(self) -> None:
         counts = 16 * self._counts + 1
-        self._share = 1 + counts * ((1 << _BASE_BITS) - len(counts)) // counts.sum()
-        self._below = bounds_of(self._share)
+        share = 1 + counts * ((1 << _BASE_BITS) - len(counts)) // counts.sum()
+        self._share, self._below = share.astype(np.int32), bounds_of(share).astype(np.int32)
         self._id_at: np.ndarray | None = None
 
     def _predict(self) -> None:
         self._entries = self._table.take(self._slots) & (1 << ID_BITS + _TRUST_BITS) - 1
         self._guesses, self._trust = self._entries >> _TRUST_BITS, self._entries & _MAX_TRUST
         agree = self._guesses[0] == self._guesses[1]
-        self._case = (self._trust[0] << _TRUST_BITS | self._trust[1]) << 1 | agree
-        weights = self._credit // (self._trials + 1)
-        self._base_weight = ((1 << _WEIGHT_BITS) - weights.sum(0)).take(self._case)
-        self._masses = (weights << _BASE_BITS).take(self._case, axis=1)
+        self._case = ((self._trust[0] << _TRUST_BITS | self._trust[1]) << 1 | agree).astype(np.intp)
+        by_case = (self._credit // (self._trials + 1)).astype(np.int32)
+        weights = by_case.take(self._case, axis=1, mode="wrap")
+        self._base_weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
+        self._masses = weights << _BASE_BITS
 
     def id_at(self, points: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's point."""
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(len(self._share), dtype=np.int32), self._share)
+            ids = np.arange(len(self._share), dtype=np.min_scalar_type(len(self._share)))
+            self._id_at = np.repeat(ids, self._share)
         first_is_lower = self._guesses[0] <= self._guesses[1]
         inside = points - self._base_weight * self._below.take(self._guesses)
         inside[0] -= self._masses[1] * ~first_is_lower
         inside[1] -= self._masses[0] * first_is_lower
         guessed = np.minimum(np.maximum(inside, 0), self._masses)
-        base_points = (points - guessed[0] - guessed[1]) // self._base_weight
-        return self._id_at.take(base_points).astype(np.int64)
+        base_points = (points - guessed[0] - guessed[1]) / self._base_weight
+        return self._id_at.take(base_points.astype(np.intp)).astype(np.int64)
 
     def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of each id's interval. The model then learns from the ids."""
-        hits = self._guesses == ids
-        earned, passed = self._masses * hits, self._masses * (self._guesses < ids)
+        narrow = ids.astype(np.int32)
+        hits = (self._guesses == narrow).astype(np.int32)
+        earned, passed = self._masses * hits, self._masses * (self._guesses < narrow)
         start = self._base_weight * self._below.take(ids) + passed[0] + passed[1]
         width = self._base_weight * self._share.take(ids) + earned[0] + earned[1]
         self._step += 1
-        self._learn_weights((earned << _WEIGHT_BITS) // width)
+        self._learn_weights(np.floor(earned.astype(float) / (width * 2.0**-_WEIGHT_BITS)))
         self._learn_successors(ids, hits)
         self._learn_counts(ids)
         self._predict()
@@ -106,10 +111,11 @@ class _MixingModel:
             total += np.bincount(self._case, credit, _CASES).astype(np.int64)
 
     def _learn_successors(self, ids: np.ndarray, hits: np.ndarray) -> None:
-        voted = self._entries + (hits & (self._trust < _MAX_TRUST)) - ~hits
-        entries = np.where(hits | (self._trust > 0), voted, ids << _TRUST_BITS)
+        voted = self._entries + hits + (hits & (self._trust < _MAX_TRUST)) - 1
+        fresh = ids.astype(np.int32) << _TRUST_BITS
+        entries = fresh + (voted - fresh) * ((hits | self._trust) > 0)
         # Of lanes that share a slot the greatest entry wins; the step outranks older entries.
-        entries |= self._step << ID_BITS + _TRUST_BITS
+        entries |= self._step - 1 << ID_BITS + _TRUST_BITS
         np.maximum.at(self._table, self._slots.ravel(), entries.ravel())
         pairs = (self._slots[0] * 0x9E3779B1 >> 8) + ids & _PAIR_SLOTS - 1
         self._slots[0], self._slots[1] = ids, len(self._counts) + pairs
@@ -181,7 +187,7 @@ def decode_block(block: bytes) -> np.ndarray:
     model, grid = _MixingModel(alphabet, lanes), np.empty((steps, lanes), ID_TYPE)
     for step in range(steps):
         span >>= _TOTAL_BITS
-        grid[step] = step_ids = model.id_at(value // span)
+        grid[step] = step_ids = model.id_at((value // span).astype(np.int32))
         start, width = model.advance(step_ids)
         value -= span * start
         span *= width

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import string
 from functools import lru_cache
 from itertools import islice, repeat
@@ -10,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -33,6 +36,11 @@ _PROBE = (
 )
 _IS_LETTER = byte_set(string.ascii_letters.encode())
 
+# A plain word is one of these leads, a letter, and then only small letters.
+_LEADS = (" ", "\n", "")
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_SMALL_LETTERS = "".join(filter(str.islower, _LETTERS))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -56,6 +64,61 @@ def _word_starts(data: np.ndarray, cuts: bytes) -> np.ndarray:
     return places[np.where(data[places] <= 0x20, is_visible, _IS_LETTER[lead])]
 
 
+def _ignores_spelling(step: dict | None) -> bool:
+    """Whether a normalizer or pre-tokenizer is known to have no rule for particular words."""
+    if step is None or step["type"] in ("NFC", "Lowercase", "ByteLevel"):
+        return True
+    if step["type"] == "Sequence":
+        return all(map(_ignores_spelling, step.get("normalizers") or step.get("pretokenizers", [])))
+    if step["type"] in ("Replace", "Split") and "Regex" in step["pattern"]:
+        literals = re.sub(r"\\p\{[LN]\}|\\s|'[a-z]+", "", step["pattern"]["Regex"])
+        return set(literals) <= set("[]^+| ")
+    return False
+
+
+class _PlainWords:
+    """The words that reach the vocabulary's model as one piece, respelled letter by letter.
+
+    Normalizing and splitting such a word would take the library longer than merging its tokens.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, definition: dict):
+        def pieces(text: str) -> list[str]:
+            if tokenizer.normalizer is not None:
+                text = tokenizer.normalizer.normalize_str(text)
+            if tokenizer.pre_tokenizer is None:
+                return [text]
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        def stays_whole(lead: str) -> bool:
+            words = [lead + first + rest for first in _LETTERS for rest in ("", _SMALL_LETTERS)]
+            return all(pieces(word) == [word.translate(self._spelling)] for word in words)
+
+        self._tokenize = tokenizer.model.tokenize
+        self._spelling = ["".join(pieces(chr(code))) for code in range(0x100)]
+        signs = set(_LETTERS).union(_LEADS)
+        added = definition.get("added_tokens", [])
+        has_word_tokens = any(set(token["content"]) <= signs for token in added)
+        steps = definition.get("normalizer"), definition.get("pre_tokenizer")
+        applies = all(map(_ignores_spelling, steps)) and not has_word_tokens
+        self._leads = list(filter(stays_whole, _LEADS)) if applies else []
+
+    def among(self, words: pa.Array) -> np.ndarray:
+        """Marks the plain ones of these words."""
+        if not self._leads:
+            return np.zeros(len(words), bool)
+        pattern = rf"\A(?:{'|'.join(self._leads)})[{_LETTERS}][{_SMALL_LETTERS}]*\z"
+        return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+
+    def encode(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words, and how many each has."""
+        ids, bounds = [], [0]
+        for word in words:
+            ids += [token.id for token in self._tokenize(word.translate(self._spelling))]
+            bounds.append(len(ids))
+        return np.array(ids, ID_TYPE), np.diff(bounds)
+
+
 class WordTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
@@ -67,6 +130,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._plain = _PlainWords(self._tokenizer, json.loads(definition))
         self._entries: dict[str, int] = {}
         self._ids = np.empty(0, ID_TYPE)
         self._bounds = np.zeros(1, np.int64)
@@ -100,15 +164,20 @@ class WordTokenizer:
         texts = words.to_numpy(zero_copy_only=False)
         entries = np.fromiter(map(self._entries.get, texts, repeat(-1)), np.int64, len(texts))
         new = np.flatnonzero(entries < 0)
+        is_plain = self._plain.among(words.take(new))
+        plain, others = new[is_plain], new[~is_plain]
+        new = np.concatenate([plain, others])
         entries[new] = len(self._entries) + np.arange(len(new))
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for part in portion_slices(words.take(new), _CALL_BYTES):
-            some = texts[new[part]].tolist()
+        plain_ids, plain_lengths = self._plain.encode(texts[plain])
+        ids, lengths = [self._ids, plain_ids], [plain_lengths]
+        for part in portion_slices(words.take(others), _CALL_BYTES):
+            some = texts[others[part]].tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, ID_TYPE))
             lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
         self._entries.update(zip(texts[new], entries[new].tolist()))
-        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
+        self._bounds = np.append(self._bounds, len(self._ids) + np.concatenate(lengths).cumsum())
+        self._ids = np.concatenate(ids)
         return entries
 
 
