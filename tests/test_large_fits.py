@@ -1,10 +1,12 @@
 """Fits on large tables. The size from which a table counts as large is lowered to a few rows."""
 
+import gc
 import json
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.regression import GBTRegressor
 
 from tests.building import at, candle, csv_text, kline, wave, wire, write_tables
@@ -12,9 +14,11 @@ from tests.comparing import rows_of, values_of
 from tests.test_forecasts import runs_with_replies
 from wickline.models import forecaster, growth, pooled
 from wickline.models.forecaster import Forecaster
+from wickline.models.histogram_trees import Trees
 from wickline.models.store import ModelStore
 from wickline.plans import collector, forecasts, training
 from wickline.settings import Boosting
+from wickline.storage.workspace import ship_library
 
 QUICK = Boosting(trees=2)
 INPUTS = ["smooth", "stepped", "constant"]
@@ -77,6 +81,69 @@ def test_a_large_fit_does_not_depend_on_the_layout(examples, count_as_large, mon
     assert predictions(model, examples) == predictions(expected, examples)
 
 
+@pytest.mark.parametrize("depth", [1, 5])
+def test_only_the_first_root_totals_all_rows(depth, monkeypatch):
+    inputs = np.random.default_rng(0).normal(size=(12_000, Trees.n_inputs)).round(1)
+    labels = np.sin(inputs[:, 0]) * inputs[:, 1] + inputs[:, 2]
+    facts = inputs, len(labels), labels.mean(), np.ptp(labels), Boosting(max_depth=depth)
+    expected, model = Trees.start(*facts), growth.Growth(Trees.start(*facts))
+    binned, targets = expected.binned(inputs), expected.targets(labels)
+    while expected.n_trees < 4:
+        expected.grow(*expected.histogram(binned, targets - expected.outputs(binned)))
+    totalled, totals = [], Trees.totals
+
+    def counted(trees, binned, *more):
+        totalled[-1] += binned.shape[1]
+        return totals(trees, binned, *more)
+
+    monkeypatch.setattr(Trees, "totals", counted)
+    monkeypatch.setattr(growth, "_BATCH_ROWS", 5000)
+    parts = [("", binned[:, n::7], targets[n::7]) for n in range(7)]
+    while model.trees.n_trees < 4:
+        totalled.append(0)
+        model.add_level(model.tally(0).over(parts))
+    assert totalled[0] == len(labels) and max(totalled[1:]) <= len(labels) / 2
+    for name in ("split_inputs", "split_bins", "leaves"):
+        assert np.array_equal(getattr(model.trees, name), getattr(expected, name))
+
+
+def test_a_worker_exempts_its_modules_from_garbage_searches_once(spark):
+    def exempt_after_each_level(_):
+        for _ in range(2):
+            alive = [[] for _ in range(1000)]
+            alive += growth._total({}, iter([]))
+            yield gc.get_freeze_count(), any(found is alive for found in gc.get_objects())
+
+    ship_library(spark)
+    task = spark.sparkContext.parallelize([0], 1).flatMap(exempt_after_each_level)
+    (n_exempt, _), (_, later_objects_are_searched) = task.collect()
+    assert n_exempt > 10_000 and later_objects_are_searched
+
+
+def test_a_large_fit_standardizes_by_all_rows_without_a_vector_for_each(
+    examples, count_as_large, monkeypatch
+):
+    vectors, fit = [], StandardScaler.fit
+
+    def counted(scaler, rows):
+        vectors.append(rows.count())
+        return fit(scaler, rows)
+
+    count_as_large()
+    monkeypatch.setattr(StandardScaler, "fit", counted)
+    scaler = Forecaster.fit(examples, Boosting(1, 1), inputs=INPUTS).stages.stages[1]
+    inputs = examples.toPandas()[INPUTS]
+    assert scaler.mean.toArray() == pytest.approx(inputs.mean().to_numpy(), rel=1e-12)
+    assert scaler.std.toArray() == pytest.approx(inputs.std().to_numpy(), rel=1e-12)
+    assert vectors == [3]
+
+
+def test_a_large_fit_refuses_missing_inputs(examples, count_as_large):
+    count_as_large()
+    with pytest.raises(ValueError, match="finite"):
+        Forecaster.fit(examples.replace(4.0, None, "stepped"), QUICK, inputs=INPUTS)
+
+
 def test_tuning_on_a_large_history(spark, data, count_as_large, out):
     count_as_large()
     rows = rows_of(training.tune_model(spark, data, out.path, QUICK))

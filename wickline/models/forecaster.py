@@ -7,6 +7,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -54,6 +56,20 @@ def _regressor(settings: Boosting) -> GBTRegressor:
     )
 
 
+def _same_moments(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Three rows whose inputs have the mean and sample deviation of all rows, if those are finite.
+
+    A scaler learns nothing else, and would build a vector for every row to find them.
+    """
+    columns = [F.coalesce(name, F.lit(math.nan)) for name in inputs]
+    moments = [F.array(*map(moment, columns)) for moment in (F.avg, F.stddev_samp)]
+    mean, deviation = found = np.array(rows.agg(*moments).first(), float)
+    if not np.isfinite(found).all():
+        return rows
+    values = np.column_stack([mean - deviation, mean, mean + deviation])
+    return rows.sparkSession.createDataFrame(pa.table(list(values), list(inputs))).coalesce(1)
+
+
 @dataclass(frozen=True)
 class Forecaster:
     """A fitted model with its scaler, its settings and a summary of what it was fitted on."""
@@ -83,7 +99,7 @@ class Forecaster:
         assembler = VectorAssembler(inputCols=list(inputs), outputCol=_RAW, handleInvalid="keep")
         scaling = StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True)
         if n_train > LARGE_FIT_ROWS:
-            scaler = scaling.fit(assembler.transform(train))
+            scaler = scaling.fit(assembler.transform(_same_moments(train, inputs)))
             trees = fit_pooled(train, n_train, scaler, settings, row_id, inputs)
             trees.setFeaturesCol(_SCALED).setPredictionCol(_OUTPUT)
         else:

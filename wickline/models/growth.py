@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import math
-from collections.abc import Iterator, Mapping
-from functools import partial
-from operator import add
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import cache, partial
+from itertools import groupby
+from operator import add, itemgetter
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -19,34 +22,79 @@ _MIN_TASK_ROWS = 400_000
 # More histograms of a level than this are added up by the executors instead of being collected.
 _MAX_COLLECTED = 64
 
+# The rows picked from several parts are totalled together, up to this many at a time.
+_BATCH_ROWS = 65_536
+
 _Part = tuple[str, np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Tally:
+    """What a model needs from the next pass: the totals of some ``nodes``, or else of all rows.
+
+    ``trees`` are those not yet taken from the residuals, up to the growing one. With
+    ``of_leaves`` they are one finished tree instead, and rows are only counted.
+    """
+
+    trees: Trees
+    nodes: np.ndarray | None
+    of_leaves: bool = False
+
+    def over(self, parts: Iterable[_Part]) -> np.ndarray:
+        if self.nodes is None:
+            return sum(self.trees.histogram(binned, residuals) for _, binned, residuals in parts)
+        return sum(self._total(*map(np.hstack, zip(*batch))) for batch in self._picked(parts))
+
+    def _picked(self, parts: Iterable[_Part]) -> Iterator[list[tuple]]:
+        tree, batch, n_rows = 0 if self.of_leaves else self.trees.n_trees, [], 0
+        for _, binned, residuals in parts:
+            rows, node = self.trees.rows_in(binned, tree, self.nodes)
+            if batch and n_rows + len(rows) > _BATCH_ROWS:
+                yield batch
+                batch, n_rows = [], 0
+            batch.append((binned.take(rows, axis=1), residuals.take(rows), node))
+            n_rows += len(rows)
+        yield batch
+
+    def _total(self, binned: np.ndarray, residuals: np.ndarray, node: np.ndarray) -> np.ndarray:
+        values = [] if self.of_leaves else [residuals - self.trees.outputs(binned)]
+        return self.trees.totals(binned, node, len(self.nodes), *values)
+
+
 class Growth:
     """A growing model. Only the smaller child of a node is totalled; the other is what remains.
 
-    ``nodes`` are those whose histogram is needed next, or none at the root. ``sides`` keeps what
-    ``Trees.grow`` returned for each level.
+    All rows are totalled just once, for the first root. A tree takes the same step from every
+    residual in a leaf, so each later root follows from counting the smaller leaves before it.
+    ``sides`` keeps what ``Trees.grow`` returned for each level.
     """
 
     def __init__(self, trees: Trees):
         self.trees = trees
-        self.nodes: np.ndarray | None = None
         self.sides: list[tuple[np.ndarray, np.ndarray]] = []
+        self._nodes: np.ndarray | None = None
         self._parents: np.ndarray | None = None
 
-    def add_level(self, histogram: np.ndarray) -> None:
-        """Grow by one level, given the histogram of ``nodes`` over all rows."""
+    def tally(self, n_applied: int) -> Tally:
+        """What the next level needs, of residuals from which so many trees are taken."""
+        if self.trees.n_trees and self.trees.histogram_shape[0] == 1:
+            return Tally(self.trees.since(self.trees.n_trees - 1), self._nodes, of_leaves=True)
+        return Tally(self.trees.since(n_applied), self._nodes)
+
+    def add_level(self, totals: np.ndarray) -> None:
+        """Grow by one level, given the ``tally`` over all rows."""
         n_nodes, n_inputs, width = self.trees.histogram_shape
-        level = totalled = histogram.reshape(2, -1, n_inputs * width)
-        if self.nodes is not None:
-            level = np.empty((2, n_nodes, n_inputs * width), np.int64)
-            level[:, self.nodes], level[:, self.nodes ^ 1] = totalled, self._parents - totalled
+        level = smaller = totals.reshape(len(totals), -1, n_inputs * width)
+        if self._nodes is not None:
+            level = smaller.repeat(2, axis=1)
+            level[:, self._nodes ^ 1] = self._parents[: len(totals)] - smaller
+            if n_nodes == 1:
+                taken = self.trees.leaves[-(2**self.trees.depth) :] @ level[0]
+                level = self._parents.sum(1, keepdims=True)
+                level[1] -= taken
         sizes, errors = self.trees.grow(*level)
         self.sides.append((sizes, errors))
-        is_finished = 2 * n_nodes == 2**self.trees.depth
-        self.nodes = None if is_finished else 2 * np.arange(n_nodes) + sizes.argmin(1)
-        self._parents = level
+        self._nodes, self._parents = 2 * np.arange(n_nodes) + sizes.argmin(1), level
 
 
 def _unpack(bin_types: Mapping[str, np.dtype], row: Row) -> _Part:
@@ -60,13 +108,24 @@ def _catch_up(recent: Mapping[str, Trees], part: _Part) -> _Part:
     return name, binned, residuals - recent[name].outputs(binned)
 
 
+@cache
+def _settle_worker() -> None:
+    """Exempt what a Python worker has loaded so far from the search for garbage, once.
+
+    A worker makes a full search after every task. Going through all imported modules takes longer
+    than a level's own work, and a fit has thousands of tasks.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _total(
-    recent: Mapping[str, Trees], nodes: Mapping[str, np.ndarray | None], parts: Iterator[_Part]
+    tallies: Mapping[str, Tally], parts: Iterator[_Part]
 ) -> Iterator[tuple[str, np.ndarray]]:
+    _settle_worker()
     totals = {}
-    for name, binned, residuals in parts:
-        histogram = recent[name].histogram(binned, residuals, nodes[name], applied=False)
-        totals[name] = totals.get(name, 0) + histogram
+    for name, own_parts in groupby(parts, itemgetter(0)):
+        totals[name] = totals.get(name, 0) + tallies[name].over(own_parts)
     yield from totals.items()
 
 
@@ -88,18 +147,15 @@ def grow_together(
     bin_types = {name: model.trees.bin_type for name, model in models.items()}
     (depth,) = {model.trees.depth for model in models.values()}
     copies, n_applied = [_kept(parts.repartition(tasks).rdd.map(partial(_unpack, bin_types)))], 0
-
-    def recent() -> dict[str, Trees]:
-        return {name: model.trees.since(n_applied) for name, model in models.items()}
-
     try:
         for tree in range(n_trees):
             if tree - n_applied == trees_per_copy:
-                copies.append(_kept(copies[-1].map(partial(_catch_up, recent()))))
+                recent = {name: model.trees.since(n_applied) for name, model in models.items()}
+                copies.append(_kept(copies[-1].map(partial(_catch_up, recent))))
                 n_applied = tree
             for _ in range(depth):
-                nodes = {name: model.nodes for name, model in models.items()}
-                totals = copies[-1].mapPartitions(partial(_total, recent(), nodes))
+                tallies = {name: model.tally(n_applied) for name, model in models.items()}
+                totals = copies[-1].mapPartitions(partial(_total, tallies))
                 if tasks * len(models) > _MAX_COLLECTED:
                     totals = totals.reduceByKey(add, min(tasks, len(models)))
                 for name, histogram in totals.reduceByKeyLocally(add).items():

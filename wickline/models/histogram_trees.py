@@ -132,38 +132,38 @@ class Trees:
         """The next close for each row of ``FEATURES``."""
         return self.mean_label + self.unit * self.outputs(self.binned(inputs))
 
-    def histogram(
-        self,
-        binned: np.ndarray,
-        residuals: np.ndarray,
-        nodes: np.ndarray | None = None,
-        applied: bool = True,
+    def rows_in(
+        self, binned: np.ndarray, tree: int, nodes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows in ``nodes``, one of each pair of siblings on a level, and each row's pair."""
+        node = self._descend(binned, tree, len(nodes).bit_length())
+        rows = np.flatnonzero((node == nodes.astype(node.dtype)[:, None]).any(0))
+        return rows, node.take(rows) // 2
+
+    def totals(
+        self, binned: np.ndarray, node: np.ndarray, n_nodes: int, *values: np.ndarray
     ) -> np.ndarray:
-        """The number of these rows and the sum of their residuals in each cell, flattened.
-
-        Given ``nodes``, one of each pair of siblings, it has only the cells of those. Unless the
-        finished trees are ``applied`` to the residuals already, that is done here.
-        """
-        n_nodes, n_inputs, width = self.histogram_shape
-        node = self._descend(binned, self.n_trees, n_nodes.bit_length() - 1)
-        if nodes is not None:
-            rows = np.flatnonzero((node == nodes.astype(node.dtype)[:, None]).any(0))
-            binned, residuals = binned.take(rows, axis=1), residuals.take(rows)
-            n_nodes, node = len(nodes), node.take(rows) // 2
-        if not applied:
-            residuals = residuals - self.outputs(binned)
-        first_cell, weights = width * node.astype(np.intp), residuals.astype(float)
+        """The number of rows in each cell, flattened, and below it the sums of any ``values``."""
+        _, n_inputs, width = self.histogram_shape
+        first_cell = width * node.astype(np.intp)
+        weights = [None, *(some.astype(float) for some in values)]
         if len(node) <= _FEW_ROWS:
             cells = (n_inputs * first_cell + width * np.arange(n_inputs)[:, None] + binned).ravel()
-            counts = np.bincount(cells, minlength=n_nodes * n_inputs * width)
-            sums = np.bincount(cells, np.tile(weights, n_inputs), len(counts))
-            return np.array([counts, sums], np.int64)
-        totals = np.empty((2, n_nodes, n_inputs, width), np.int64)
+            weights[1:] = [np.tile(some, n_inputs) for some in weights[1:]]
+            n_cells = n_nodes * n_inputs * width
+            return np.array([np.bincount(cells, some, n_cells) for some in weights], np.int64)
+        totals = np.empty((len(weights), n_nodes, n_inputs, width), np.int64)
         for place, bins in enumerate(binned):
             cells = first_cell + bins
-            totals[0, :, place] = np.bincount(cells, None, n_nodes * width).reshape(-1, width)
-            totals[1, :, place] = np.bincount(cells, weights, n_nodes * width).reshape(-1, width)
-        return totals.reshape(2, -1)
+            for total, some in zip(totals, weights):
+                total[:, place] = np.bincount(cells, some, n_nodes * width).reshape(-1, width)
+        return totals.reshape(len(weights), -1)
+
+    def histogram(self, binned: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """The number of these rows and the sum of their residuals in each cell, flattened."""
+        n_nodes = self.histogram_shape[0]
+        node = self._descend(binned, self.n_trees, n_nodes.bit_length() - 1)
+        return self.totals(binned, node, n_nodes, residuals)
 
     def grow(self, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Split each node where most squared error goes, given the histogram of all rows.

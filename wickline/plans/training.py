@@ -34,7 +34,7 @@ from wickline.sources.klines import decode_replies, display_symbol
 from wickline.sources.tables import read_texts, table_path
 from wickline.storage.files import Location
 from wickline.storage.table import Table
-from wickline.storage.workspace import materialize, output_folder
+from wickline.storage.workspace import WorkingCopy, materialize, output_folder
 
 TUNED_DEPTHS = (3, 5)
 TUNED_RATES = (0.1, 0.3)
@@ -167,7 +167,9 @@ def walk_forward_validation(
     spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Test the model on four periods in turn, each time trained on the periods before."""
-    return evaluation.walk_forward(materialize(history_rows(spark, data_dir)), settings)
+    rows = history_rows(spark, data_dir).drop("symbol", "ts", "split")
+    with WorkingCopy() as copy:
+        return evaluation.walk_forward(copy.replace(rows), settings)
 
 
 def tune_model(
