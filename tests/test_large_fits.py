@@ -16,7 +16,7 @@ from wickline.models import forecaster, growth, pooled
 from wickline.models.forecaster import Forecaster
 from wickline.models.histogram_trees import Trees
 from wickline.models.store import ModelStore
-from wickline.plans import collector, forecasts, training
+from wickline.plans import collector, forecasts, trained, training
 from wickline.settings import Boosting
 from wickline.storage.workspace import ship_library
 
@@ -181,3 +181,25 @@ def test_jobs_train_on_large_tables(spark, data, count_as_large, job, output):
     rows = rows_of(job(spark, data, settings=Boosting(trees=2, max_depth=2)))
     outputs = np.array([row[output] for row in rows], float)
     assert np.isfinite(outputs).all() and outputs.any()
+
+
+@pytest.fixture
+def derivations(monkeypatch) -> list:
+    """Gains an entry whenever a job sets out to derive features from the stored candles."""
+    calls, read = [], trained.read_usable_candles
+    monkeypatch.setattr(trained, "read_usable_candles", lambda *a: calls.append(a) or read(*a))
+    return calls
+
+
+def test_retraining_derives_the_features_once(spark, data, derivations, out):
+    report = training.retrain_and_promote(spark, data, out.path, Boosting(1, 1))
+    assert [row["n_test"] for row in rows_of(report)] == [92, 92] and len(derivations) == 1
+
+
+def test_a_new_model_is_judged_on_the_copy_that_it_was_trained_from(spark, data, out):
+    arguments = spark, data, out.path, Boosting(1, 1)
+    with trained.history_model_and_rows(*arguments) as (model, rows):
+        assert not any("candles" in file for file in rows.inputFiles())
+        expected = predictions(model, rows)
+    with trained.history_model_and_rows(*arguments) as (loaded, rows):
+        assert len(expected) == 92 and predictions(loaded, rows) == expected

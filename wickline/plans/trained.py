@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from hashlib import sha256
 
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.indicators import CLOSE_LOOKBACK
 from wickline.models.forecaster import Forecaster
-from wickline.models.store import ModelStore
-from wickline.operators.features import TRAIN, in_split, labelled
+from wickline.models.store import LOADED, ModelStore
+from wickline.operators.features import TEST, TRAIN, in_split, labelled
 from wickline.operators.series import Series
 from wickline.session import cached
 from wickline.settings import Boosting, CsvFormat
@@ -108,3 +108,31 @@ def history_model(
 
     store = model_store(spark, model_dir, table_path(data_dir, "candles"), settings)
     return store.load_or_train(train)[0]
+
+
+@contextmanager
+def history_model_and_rows(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None,
+    settings: Boosting,
+    splits: Sequence[str] = (TEST,),
+    reread: bool = False,
+) -> Iterator[tuple[Forecaster, DataFrame]]:
+    """The ``history_model`` and the labelled rows of some splits, for a ``with`` block.
+
+    If the model has to be trained, one copy of the rows serves both. Otherwise they are stored
+    only for a caller that will ``reread`` them.
+    """
+    rows = history_rows(spark, data_dir).drop("ts")
+    store = model_store(spark, model_dir, table_path(data_dir, "candles"), settings)
+    with WorkingCopy() as copy:
+
+        def train() -> Forecaster:
+            nonlocal rows
+            rows = copy.replace(rows)
+            return Forecaster.fit(rows.where(in_split(TRAIN)), settings)
+
+        model, origin = store.load_or_train(train)
+        wanted = rows.where(rows["split"].isin(*splits))
+        yield model, copy.replace(wanted) if reread and origin == LOADED else wanted

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import replace
 from itertools import product
 
@@ -23,6 +24,7 @@ from wickline.plans.trained import (
     csv_rows,
     fit_csv_rows,
     history_model,
+    history_model_and_rows,
     history_rows,
     model_store,
     start_forecaster,
@@ -200,18 +202,21 @@ def retrain_and_promote(
     both versions whichever wins.
     """
     store = ModelStore(output_folder(spark, model_dir))
-    (current, _), retrained, test = concurrently(
-        spark,
-        lambda: store.load_or_train(lambda: start_forecaster(spark, data_dir, None, settings)[0]),
-        lambda: history_model(spark, data_dir, None, settings),
-        lambda: materialize(history_rows(spark, data_dir).where(in_split(TEST))),
-    )
-    version, old, new = concurrently(
-        spark,
-        lambda: store.stage(retrained),
-        evaluation.model_errors(current, test).first,
-        evaluation.model_errors(retrained, test).first,
-    )
+    history = history_model_and_rows(spark, data_dir, None, settings, reread=True)
+
+    def first_model() -> Forecaster:
+        return start_forecaster(spark, data_dir, None, settings)[0]
+
+    with ExitStack() as stack:
+        (current, _), (retrained, test) = concurrently(
+            spark, lambda: store.load_or_train(first_model), lambda: stack.enter_context(history)
+        )
+        version, old, new = concurrently(
+            spark,
+            lambda: store.stage(retrained),
+            evaluation.model_errors(current, test).first,
+            evaluation.model_errors(retrained, test).first,
+        )
     promoted = new.mae < old.mae
     if promoted:
         store.promote(version)
