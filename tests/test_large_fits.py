@@ -203,3 +203,8 @@ def test_a_new_model_is_judged_on_the_copy_that_it_was_trained_from(spark, data,
         expected = predictions(model, rows)
     with trained.history_model_and_rows(*arguments) as (loaded, rows):
         assert len(expected) == 92 and predictions(loaded, rows) == expected
+
+
+def test_bands_derive_the_features_once(spark, data, derivations, out):
+    bands = forecasts.forecast_intervals(spark, data, out.path, Boosting(1, 1))
+    assert len(rows_of(bands)) == 92 and len(derivations) == 1

@@ -11,7 +11,7 @@ from wickline.models.answers import answer_requests
 from wickline.models.forecaster import Forecaster
 from wickline.operators.features import indicators_from_past, latest_with_past
 from wickline.operators.history import symbol_statistics
-from wickline.plans.trained import history_model, history_rows, serving_model
+from wickline.plans.trained import history_model, history_model_and_rows, serving_model
 from wickline.settings import Boosting
 from wickline.sources.requests import PREDICT, PREDICT_SINGLE, decode_requests
 from wickline.sources.results import forecast_replies
@@ -101,5 +101,5 @@ def forecast_intervals(
     percent: int = 90,
 ) -> DataFrame:
     """Put a band around each later test forecast, as wide as its symbol's earlier errors."""
-    model = history_model(spark, data_dir, model_dir, settings)
-    return horizons.with_bands(model, history_rows(spark, data_dir), percent)
+    with history_model_and_rows(spark, data_dir, model_dir, settings) as (model, test):
+        return horizons.with_bands(model, test, percent)
