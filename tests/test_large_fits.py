@@ -208,3 +208,9 @@ def test_a_new_model_is_judged_on_the_copy_that_it_was_trained_from(spark, data,
 def test_bands_derive_the_features_once(spark, data, derivations, out):
     bands = forecasts.forecast_intervals(spark, data, out.path, Boosting(1, 1))
     assert len(rows_of(bands)) == 92 and len(derivations) == 1
+
+
+def test_the_cost_of_proxies_derives_the_features_once(spark, data, derivations, out):
+    report = training.proxy_vs_history_error(spark, data, out.path, Boosting(1, 1))
+    assert values_of(report, "symbol", "n_rows") == [("A", 60), ("B", 32)]
+    assert len(derivations) == 1

@@ -17,7 +17,7 @@ from wickline.models.forecaster import Forecaster
 from wickline.models.per_symbol import PART_ROWS, SymbolModels
 from wickline.models.store import ModelStore
 from wickline.operators.collector import KLINE_KEY, latest_klines
-from wickline.operators.features import TEST, TRAIN, in_split
+from wickline.operators.features import TRAIN, in_split
 from wickline.operators.ingest import CLOSE_OUT_OF_RANGE
 from wickline.operators.series import POSITION
 from wickline.plans.trained import (
@@ -258,5 +258,5 @@ def proxy_vs_history_error(
     settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Show on the test rows what it costs to forecast from a candle without its past."""
-    model = history_model(spark, data_dir, model_dir, settings)
-    return evaluation.proxy_cost(model, history_rows(spark, data_dir).where(in_split(TEST)))
+    with history_model_and_rows(spark, data_dir, model_dir, settings) as (model, test):
+        return materialize(evaluation.proxy_cost(model, test))
