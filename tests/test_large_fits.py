@@ -12,13 +12,14 @@ from pyspark.ml.regression import GBTRegressor
 from tests.building import at, candle, csv_text, kline, wave, wire, write_tables
 from tests.comparing import rows_of, values_of
 from tests.test_forecasts import runs_with_replies
+from wickline.functions.indicators import FEATURES
 from wickline.models import forecaster, growth, pooled
 from wickline.models.forecaster import Forecaster
 from wickline.models.histogram_trees import Trees
 from wickline.models.store import ModelStore
 from wickline.plans import collector, forecasts, trained, training
 from wickline.settings import Boosting
-from wickline.storage.workspace import ship_library
+from wickline.storage import workspace
 
 QUICK = Boosting(trees=2)
 INPUTS = ["smooth", "stepped", "constant"]
@@ -114,7 +115,7 @@ def test_a_worker_exempts_its_modules_from_garbage_searches_once(spark):
             alive += growth._total({}, iter([]))
             yield gc.get_freeze_count(), any(found is alive for found in gc.get_objects())
 
-    ship_library(spark)
+    workspace.ship_library(spark)
     task = spark.sparkContext.parallelize([0], 1).flatMap(exempt_after_each_level)
     (n_exempt, _), (_, later_objects_are_searched) = task.collect()
     assert n_exempt > 10_000 and later_objects_are_searched
@@ -214,3 +215,21 @@ def test_the_cost_of_proxies_derives_the_features_once(spark, data, derivations,
     report = training.proxy_vs_history_error(spark, data, out.path, Boosting(1, 1))
     assert values_of(report, "symbol", "n_rows") == [("A", 60), ("B", 32)]
     assert len(derivations) == 1
+
+
+@pytest.fixture
+def copied_columns(monkeypatch) -> list[set[str]]:
+    """Gains the columns of every copy that a job writes to the scratch space."""
+    columns, copy = [], workspace._copy
+
+    def watched(rows, *more):
+        columns.append(set(rows.columns))
+        return copy(rows, *more)
+
+    monkeypatch.setattr(workspace, "_copy", watched)
+    return columns
+
+
+def test_training_alone_stores_only_what_a_fit_reads(spark, data, copied_columns, out):
+    training.feature_importance(spark, data, out.path, Boosting(1, 1))
+    assert copied_columns == [{"seq", "label", *FEATURES}]

@@ -8,7 +8,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.functions.indicators import CLOSE_LOOKBACK
+from wickline.functions.indicators import CLOSE_LOOKBACK, FEATURES
 from wickline.models.forecaster import Forecaster
 from wickline.models.store import LOADED, ModelStore
 from wickline.operators.features import TEST, TRAIN, in_split, labelled
@@ -103,8 +103,8 @@ def history_model(
 
     def train() -> Forecaster:
         with WorkingCopy() as copy:
-            rows = copy.replace(history_rows(spark, data_dir).where(in_split(TRAIN)))
-            return Forecaster.fit(rows, settings)
+            rows = history_rows(spark, data_dir).where(in_split(TRAIN))
+            return Forecaster.fit(copy.replace(rows.select("seq", *FEATURES, "label")), settings)
 
     store = model_store(spark, model_dir, table_path(data_dir, "candles"), settings)
     return store.load_or_train(train)[0]
