@@ -233,3 +233,9 @@ def copied_columns(monkeypatch) -> list[set[str]]:
 def test_training_alone_stores_only_what_a_fit_reads(spark, data, copied_columns, out):
     training.feature_importance(spark, data, out.path, Boosting(1, 1))
     assert copied_columns == [{"seq", "label", *FEATURES}]
+
+
+def test_scoring_stores_only_what_it_reads(spark, data, copied_columns, out):
+    scores = training.score_history(spark, data, None, out.path, Boosting(1, 1))
+    assert len(rows_of(scores)) == 458
+    assert copied_columns == [{"seq", "symbol", "split", "close", "label", *FEATURES}]

@@ -19,7 +19,7 @@ from wickline.models.store import ModelStore
 from wickline.operators.collector import KLINE_KEY, latest_klines
 from wickline.operators.features import TRAIN, in_split
 from wickline.operators.ingest import CLOSE_OUT_OF_RANGE
-from wickline.operators.series import POSITION
+from wickline.operators.series import LENGTH, POSITION
 from wickline.plans.trained import (
     csv_rows,
     fit_csv_rows,
@@ -118,11 +118,12 @@ def score_history(
     settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Train and save a model on the stored history, and write its forecasts to ``scores``."""
-    rows = materialize(history_rows(spark, data_dir))
     store = model_store(spark, model_dir, table_path(data_dir, "candles"), settings)
-    store.save(Forecaster.fit(rows.where(in_split(TRAIN)), settings))
-    scores = store.load().forecast(rows).select("seq", "symbol", "split", "label", *FORECAST)
-    return Table(output_folder(spark, output_dir) / "scores").replace(scores)
+    with WorkingCopy() as copy:
+        rows = copy.replace(history_rows(spark, data_dir).drop("ts", POSITION, LENGTH))
+        store.save(Forecaster.fit(rows.where(in_split(TRAIN)), settings))
+        scores = store.load().forecast(rows).select("seq", "symbol", "split", "label", *FORECAST)
+        return Table(output_folder(spark, output_dir) / "scores").replace(scores)
 
 
 def return_forecast(
