@@ -239,3 +239,9 @@ def test_scoring_stores_only_what_it_reads(spark, data, copied_columns, out):
     scores = training.score_history(spark, data, None, out.path, Boosting(1, 1))
     assert len(rows_of(scores)) == 458
     assert copied_columns == [{"seq", "symbol", "split", "close", "label", *FEATURES}]
+
+
+def test_the_boosting_curve_derives_the_features_once(spark, data, derivations, out):
+    curve = training.boosting_curve(spark, data, out.path, Boosting(1, 1))
+    assert values_of(curve, "split", "n_rows") == [("test", 92), ("train", 366)]
+    assert len(derivations) == 1

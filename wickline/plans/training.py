@@ -17,7 +17,7 @@ from wickline.models.forecaster import Forecaster
 from wickline.models.per_symbol import PART_ROWS, SymbolModels
 from wickline.models.store import ModelStore
 from wickline.operators.collector import KLINE_KEY, latest_klines
-from wickline.operators.features import TRAIN, in_split
+from wickline.operators.features import TEST, TRAIN, in_split
 from wickline.operators.ingest import CLOSE_OUT_OF_RANGE
 from wickline.operators.series import LENGTH, POSITION
 from wickline.plans.trained import (
@@ -248,8 +248,10 @@ def boosting_curve(
     settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Show how that model's train and test errors change with every further tree."""
-    model = history_model(spark, data_dir, model_dir, settings)
-    return evaluation.errors_by_tree(model, materialize(history_rows(spark, data_dir)))
+    splits = TRAIN, TEST
+    history = history_model_and_rows(spark, data_dir, model_dir, settings, splits, reread=True)
+    with history as (model, rows):
+        return evaluation.errors_by_tree(model, rows)
 
 
 def proxy_vs_history_error(
