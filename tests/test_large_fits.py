@@ -245,3 +245,9 @@ def test_the_boosting_curve_derives_the_features_once(spark, data, derivations,
     curve = training.boosting_curve(spark, data, out.path, Boosting(1, 1))
     assert values_of(curve, "split", "n_rows") == [("test", 92), ("train", 366)]
     assert len(derivations) == 1
+
+
+def test_a_model_of_returns_stores_only_the_features_it_uses(spark, data, copied_columns, out):
+    assert len(rows_of(training.return_forecast(spark, data, out.path, Boosting(1, 1)))) == 458
+    (columns,) = copied_columns
+    assert columns & set(FEATURES) == {"price_change_pct", "ma_5", "ma_10", "ma_20"}

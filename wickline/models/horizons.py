@@ -24,6 +24,9 @@ from wickline.storage.workspace import materialize
 # Moves are clipped to this many percent, so that bad prints don't dominate a squared error.
 MOVE_BOUND = 5.0
 
+# The columns from which a model of returns derives its inputs.
+RETURN_SOURCES = ("close", "price_change_pct", *(f"ma_{rows}" for rows in AVERAGE_ROWS))
+
 
 def roll_forward(model: Forecaster, candles: DataFrame, steps: int = 10) -> DataFrame:
     """Forecast several candles ahead per symbol, each from a candle made of the last forecast.

@@ -136,7 +136,8 @@ def return_forecast(
 
     It is saved below ``returns``, so that it is never mistaken for a model of prices.
     """
-    rows = horizons.with_return_target(materialize(history_rows(spark, data_dir)))
+    columns = ["seq", "symbol", "split", "label", *horizons.RETURN_SOURCES]
+    rows = horizons.with_return_target(materialize(history_rows(spark, data_dir).select(*columns)))
     model = horizons.fit_returns(rows, settings)
     ModelStore(output_folder(spark, model_dir) / "returns").save(model)
     return horizons.forecast_returns(model, rows).select(
