@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from tests.building import at, candle
 from tests.comparing import assert_same_rows, sql_rows
 from wickline.operators import resample, serving
+from wickline.operators.series import SLICE_ROWS_SETTING
 from wickline.plans import collector, market
+from wickline.session import with_defaults
 
 
 def most_rows_in_a_task(rows) -> int:
@@ -32,3 +34,18 @@ def test_a_task_builds_a_bounded_number_of_buckets(spark, tables, tiny_slices, m
     buckets = market.resample_candles(spark, data)
     assert_same_rows(buckets, sql_rows(data, "resample_candles"))
     assert most_rows_in_a_task(buckets) <= 9 * 25
+
+
+def test_slices_of_a_busy_symbol_do_not_pile_up_in_one_task(spark, tables, monkeypatch):
+    fullest, in_buckets = [], resample.in_buckets
+
+    def watched(candles, intervals):
+        fullest.append(most_rows_in_a_task(candles))
+        return in_buckets(candles, intervals)
+
+    monkeypatch.setattr(resample, "in_buckets", watched)
+    monkeypatch.setattr(resample, "TASK_CANDLES", 256)
+    data = tables(candles=[candle(n, at(n), 10.0 + n % 13) for n in range(40 * 256)])
+    with with_defaults(spark, {SLICE_ROWS_SETTING: 256}):
+        market.resample_candles(spark, data)
+    assert 256 <= fullest[0] < 2 * 256

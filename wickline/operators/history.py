@@ -14,14 +14,17 @@ from wickline.operators.series import SLICE, Series
 from wickline.storage.workspace import materialize
 
 
-def latest_versions(candles: DataFrame, tasks: int | None = None) -> DataFrame:
+def latest_versions(
+    candles: DataFrame, tasks: int | None = None, run_rows: int | None = None
+) -> DataFrame:
     """Of each symbol and time, the candle with the greatest ``seq``.
 
     The rows leave in runs of one symbol and rising time, so an aggregation into time buckets
     that follows shrinks them before its shuffle. Given a number of ``tasks``, they leave in so
-    many, and with the ``SLICE`` that tells the runs of a symbol apart.
+    many, and with the ``SLICE`` that tells the runs of a symbol apart. ``run_rows`` asks for
+    runs that are shorter than usual.
     """
-    series = replace(Series.cut(candles), tasks=tasks)
+    series = replace(Series.cut(candles, most_rows=run_rows), tasks=tasks)
     rows = series.with_neighbours(candles, {"_next_ts": F.lead("ts")})
     latest = rows.where(~F.col("ts").eqNullSafe(F.col("_next_ts"))).drop("_next_ts")
     return latest if tasks else latest.drop(SLICE)

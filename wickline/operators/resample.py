@@ -18,6 +18,9 @@ from wickline.operators.series import SLICE
 # their compressed input, so they are sized here, to about this many candles.
 TASK_CANDLES = 131_072
 
+# Slices reach tasks by a hash. If one could fill a task, the fullest would hold several times that.
+_SLICES_PER_TASK = 16
+
 _BUCKET = ("symbol", "interval_code", "bucket_start")
 
 
@@ -53,6 +56,11 @@ def bucket_tasks(candles: DataFrame) -> int:
     return max(cores, math.ceil(candles.count() / TASK_CANDLES))
 
 
+def evenly_sliced(candles: DataFrame, tasks: int) -> DataFrame:
+    """The latest versions of the candles, in slices so short that all tasks get about as many."""
+    return latest_versions(candles, tasks, math.ceil(TASK_CANDLES / _SLICES_PER_TASK))
+
+
 def merge_buckets(bucketed: DataFrame, tasks: int) -> DataFrame:
     """One candle per symbol, interval and bucket, from sliced rows as ``in_buckets`` gives them.
 
@@ -65,7 +73,7 @@ def merge_buckets(bucketed: DataFrame, tasks: int) -> DataFrame:
 def resample_all(candles: DataFrame, intervals: Iterable[str] = INTERVALS) -> DataFrame:
     """As ``resample``, for several intervals at once."""
     tasks = bucket_tasks(candles)
-    return merge_buckets(in_buckets(latest_versions(candles, tasks), intervals), tasks)
+    return merge_buckets(in_buckets(evenly_sliced(candles, tasks), intervals), tasks)
 
 
 def bridge_gaps(buckets: DataFrame, interval: str, longest_gap: int) -> DataFrame:

@@ -73,15 +73,18 @@ class Series:
         keys: Sequence[str] = ("symbol",),
         order: Sequence[str] = ("ts", "seq"),
         lookback: int = 1,
+        most_rows: int | None = None,
     ) -> Series:
         """Choose cuts for ``rows`` in one scan, so that windows may look ``lookback`` rows back.
 
         Every overlap spans ``lookback`` sampled rows, and so at least as many real ones.
+        ``most_rows`` asks for slices that are shorter than usual.
         """
         setting = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))
         slice_rows = max(int(setting), lookback + 1)
         if estimated_bytes(rows) <= slice_rows * _ROW_BYTES:
             return cls(keys, order)
+        slice_rows = min(slice_rows, max(most_rows or slice_rows, lookback + 1))
         step = min(slice_rows, max(SAMPLES_PER_SLICE, 4 * lookback))
         with cached(rows.select(*keys, *order).sample(step / slice_rows, seed=0)) as sample:
             sizes = sample.groupBy(*keys).count()

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.candles import NUMBERS
 from wickline.functions.times import INTERVALS, bucket_start, shifted
 from wickline.operators.asof import MATCH, last_until
-from wickline.operators.history import latest_versions
-from wickline.operators.resample import bucket_tasks, in_buckets, merge_buckets
+from wickline.operators.resample import bucket_tasks, evenly_sliced, in_buckets, merge_buckets
 from wickline.storage.workspace import materialize
 
 _CHART = ["symbol", "interval_code"]
@@ -22,7 +21,7 @@ def _numbered_buckets(candles: DataFrame, charts: DataFrame) -> DataFrame:
     """
     wanted = candles.join(charts, "symbol", "left_semi")
     tasks = bucket_tasks(wanted)
-    bucketed = in_buckets(latest_versions(wanted, tasks), INTERVALS)
+    bucketed = in_buckets(evenly_sliced(wanted, tasks), INTERVALS)
     buckets = merge_buckets(bucketed.join(charts, _CHART, "left_semi"), tasks)
     in_time = Window.partitionBy(*_CHART).orderBy("bucket_start")
     return buckets.repartition(tasks, *_CHART).withColumn("bucket_no", F.row_number().over(in_time))
