@@ -105,19 +105,23 @@ def latest_klines(decoded: DataFrame, *keys: Column) -> DataFrame:
     return last.select("*", *fields).drop("latest")
 
 
-def run_candles(fetched: DataFrame) -> DataFrame:
-    """One row per fetched candle, with its ``idx`` among its run's ``n_fetched`` candles.
+def numbered_pairs(fetched: DataFrame) -> DataFrame:
+    """Add the ``offset`` of each pair's candles among its run's ``n_fetched`` candles.
 
     The numbering adds up one count per pair, before the lists are unpacked.
     """
-    run, count = Window.partitionBy("run_id"), F.sum(F.size("candles"))
-    pairs = fetched.where(F.col("candles").isNotNull()).withColumns(
+    run, count = Window.partitionBy("run_id"), F.sum(F.array_size("candles"))
+    return fetched.withColumns(
         {
             "offset": F.coalesce(count.over(before(run.orderBy("pair_idx"))), F.lit(0)),
             "n_fetched": count.over(run),
         }
     )
-    rows = pairs.select("*", F.posexplode("candles").alias("place", "candle"))
+
+
+def run_candles(numbered: DataFrame) -> DataFrame:
+    """One row per candle of ``numbered_pairs``, with its ``idx`` in its run."""
+    rows = numbered.select("*", F.posexplode("candles").alias("place", "candle"))
     idx = (F.col("offset") + F.col("place")).cast("int").alias("idx")
     return rows.select("run_id", idx, "pair_idx", "symbol", "candle.*", "n_fetched")
 

@@ -134,10 +134,11 @@ class Collection:
         pairs = collector.pairs_to_fetch(runs, catalog)
         self.fetched, _ = concurrently(
             folder.spark,
-            lambda: materialize(collector.fetched_pairs(pairs, replies)),
+            lambda: materialize(collector.numbered_pairs(collector.fetched_pairs(pairs, replies))),
             lambda: self._write("refused_runs", self.runs.where(F.col("status") != "ok")),
         )
-        self._write("empty_pairs", self.fetched.where(F.col("outcome") != "ok").drop("candles"))
+        empty = self.fetched.where(F.col("outcome") != "ok")
+        self._write("empty_pairs", empty.drop("candles", "offset", "n_fetched"))
         self.candles = collector.run_candles(self.fetched)
 
     @classmethod
