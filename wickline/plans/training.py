@@ -104,9 +104,9 @@ def fetch_and_train(
     failed = candles.where(~close_in_range()).withColumn("reason", F.lit(CLOSE_OUT_OF_RANGE))
     Table(folder / "failed_candles").replace(failed)
     stored = {"symbol": display_symbol("exchange_symbol"), "seq": F.col("response_id")}
-    export = CsvExport(folder / "csv", dialect)
-    export.write(candles.where(close_in_range()).withColumns(stored), series=KLINE_KEY[:-1])
-    (path,), dialect = export.table.folders(), replace(dialect, series_per_folder=True)
+    valid = candles.where(close_in_range()).withColumns(stored)
+    path = CsvExport(folder / "csv", dialect).save(valid, series=KLINE_KEY[:-1]).path
+    dialect = replace(dialect, series_per_folder=True)
     return _train_on_csv(folder, data_dir, model_dir, settings, path, dialect, count_series=True)
 
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import codecs
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
+from functools import partial
+from itertools import count, groupby, islice
+from operator import itemgetter
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.candles import NUMBERS, numbers_are_finite
@@ -18,7 +24,7 @@ from wickline.settings import CsvFormat
 from wickline.sources.tables import read_texts
 from wickline.storage.files import Location
 from wickline.storage.table import Table
-from wickline.storage.workspace import materialize
+from wickline.storage.workspace import materialize, ship_library
 
 HEADER = ("timestamp", "symbol", *NUMBERS)
 
@@ -28,6 +34,12 @@ MAX_LINES_PER_FILE = 250_000
 # By default Spark lists a table's folders with one task each, which is slow for many symbols.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# By default Spark counts every file as 4 MB more, so a task would read at most 32 short series.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": 64 * 1024}
+
+# The start of a file and its byte order as Spark writes them, where Python would choose otherwise.
+_WIDE_ENCODINGS = {"utf-16": ("\ufeff", "utf-16-be"), "utf-32": ("", "utf-32-be")}
+
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 _LINE_END = r"\r?\n"
 _LAYOUT = ("places", "width", "fault")
@@ -98,7 +110,7 @@ def _lines_of_files(spark: SparkSession, path: str, dialect: CsvFormat) -> DataF
     Each task numbers the lines of its blocks, and one summary per block supplies the rest: the
     number of lines before it, and the header. ``file_id`` is the ``xxhash64`` of a series' path.
     """
-    with _fast_listing(spark):
+    with _fast_listing(spark), with_defaults(spark, _SMALL_FILES):
         lines = materialize(_raw_lines(spark, path, dialect))
     series = F.regexp_replace("file_path", "[^/]+$" if dialect.series_per_folder else "^", "")
     summaries = lines.groupBy("file_path", "block").agg(
@@ -179,26 +191,52 @@ def usable_lines(parsed: DataFrame, folder: Location) -> DataFrame:
     return parsed.where(~refused).drop("reason", "line")
 
 
+def _write_series(
+    root: str, header: str, encoding: str, most_lines: int, rows: Iterator[Row]
+) -> None:
+    """Write a task's lines into the folders of their series, which arrive one after another.
+
+    A file appears whole or not at all, and another attempt of the task gives it the same name.
+    """
+    task = TaskContext.get()
+    mark, encoding = _WIDE_ENCODINGS.get(codecs.lookup(encoding).name, ("", encoding))
+    for pair, own_rows in groupby(rows, itemgetter(0)):
+        folder, numbers = Path(root, f"pair={pair}"), count()
+        folder.mkdir(exist_ok=True)
+        draft = folder / f"_attempt-{task.taskAttemptId()}"
+        while lines := "".join(f"{line}\n" for _, line in islice(own_rows, most_lines)):
+            draft.write_bytes(f"{mark}{header}\n{lines}".encode(encoding, "replace"))
+            draft.replace(folder / f"part-{task.partitionId():05d}.c{next(numbers):03d}.csv")
+
+
 class CsvExport:
     """The candle history as CSV files with headers, in a folder of its own for each series."""
 
     def __init__(self, root: Location, dialect: CsvFormat = CsvFormat()):
-        options = {
-            "header": True,
-            "encoding": dialect.encoding,
+        self._line_options = {
             "sep": dialect.delimiter,
             "quote": dialect.quote,
             "escape": dialect.quote,
             "lineSep": "\n",
-            "multiLine": True,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
+        }
+        self._options = self._line_options | {
+            "header": True,
+            "encoding": dialect.encoding,
+            "multiLine": True,
             "maxRecordsPerFile": MAX_LINES_PER_FILE,
         }
-        self.table = Table(root, "csv", options)
+        self.table = Table(root, "csv", self._options)
 
     def write(self, candles: DataFrame, series: Sequence[str] = ("symbol",)) -> DataFrame:
-        """Replace the export, and return its files' rows as ``read`` would.
+        """Replace the export, and return its files' rows as ``read`` would."""
+        self.save(candles, series)
+        with _fast_listing(candles.sparkSession):
+            return self.read()
+
+    def save(self, candles: DataFrame, series: Sequence[str] = ("symbol",)) -> Location:
+        """Replace the export, and return the folder that holds it.
 
         A long series is spread over many tasks and files, each in order. Folder names pair a
         readable stem with a hash, since symbols may be too long for a file system or differ
@@ -209,8 +247,24 @@ class CsvExport:
         folders = materialize(candles.select(*series).distinct().withColumn("pair", pair))
         ordered = candles.join(folders, list(series)).orderBy("pair", "ts", "seq")
         lines = ordered.select(format_iso("ts").alias("timestamp"), "symbol", *NUMBERS, "pair")
-        with _fast_listing(candles.sparkSession):
-            return _as_candles(self.table.replace(lines, partition_by="pair"))
+        return self.table.replace_files(partial(self._write_files, lines), lines.schema)
+
+    def _write_files(self, lines: DataFrame, folder: Location) -> None:
+        """On a mounted file system the tasks create the files themselves.
+
+        Without its native library, Hadoop starts a ``chmod`` process there for every folder, file
+        and checksum. That takes far longer than writing a short series.
+        """
+        if not folder.mounted_path:
+            lines.write.save(folder.path, "csv", partitionBy="pair", **self._options)
+            return
+        names = F.to_csv(F.struct(*map(F.lit, HEADER)), self._line_options)
+        (header,) = folder.spark.range(0, 1, numPartitions=1).select(names).first()
+        layout = header, self._options["encoding"], self._options["maxRecordsPerFile"]
+        ship_library(folder.spark)
+        folder.make_folder()
+        texts = lines.select("pair", F.to_csv(F.struct(*HEADER), self._line_options))
+        texts.foreachPartition(partial(_write_series, folder.mounted_path, *layout))
 
     def read(self) -> DataFrame:
         return _as_candles(self.table.read())

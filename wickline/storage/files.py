@@ -40,6 +40,12 @@ class Location:
         """The absolute path with its file system, for readers that assume a local one."""
         return self._system.makeQualified(self._path).toUri().toString()
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The absolute path, if the operating system's own file functions can open it."""
+        uri = self._system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def fresh(self, prefix: str) -> Location:
         """A child whose name nobody has used."""
         child = self / f"{prefix}-{uuid4().hex}"

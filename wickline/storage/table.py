@@ -183,6 +183,14 @@ class Table:
         """Make these rows the whole table."""
         return self._write(rows, True, label, facts, partition_by)
 
+    def replace_files(self, write: Callable[[Location], None], schema: StructType) -> Location:
+        """Make the files that ``write`` puts in a new folder the whole table, and return that."""
+        number, folder = len(self._log), self.root.fresh("data")
+        write(folder)
+        details = {"schema": schema.jsonValue(), "layout": self._layout, "facts": self.facts()}
+        self._log.add(Commit(folder.name, replaces=True, **details), number)
+        return folder
+
     def compact(self) -> None:
         """Settle the recent writes now. Without a ``time``, that rewrites the whole table."""
         self._remove_unused()
