@@ -13,6 +13,7 @@ from wickline.functions.numbers import whole_quotient
 from wickline.functions.signals import change_pct, trading_signal
 from wickline.functions.statistics import mean_absolute_error, r_squared
 from wickline.models.forecaster import Forecaster
+from wickline.models.staged import error_sums
 from wickline.operators.features import TEST, TRAIN, in_split, train_count
 from wickline.operators.series import LENGTH, POSITION
 from wickline.session import concurrently
@@ -52,21 +53,12 @@ def importances(spark: SparkSession, model: Forecaster) -> DataFrame:
 
 def errors_by_tree(model: Forecaster, rows: DataFrame) -> DataFrame:
     """Per split, the errors of the model cut to its first 1, 2, 3... trees."""
-
-    def curve(split: str, n_rows: int) -> list[tuple]:
-        examples = model.scaled(rows.where(in_split(split)))
-        absolute = model.trees.evaluateEachIteration(examples, "absolute")
-        squared = model.trees.evaluateEachIteration(examples, "squared")
-        return [
-            (n_trees, split, n_rows, mae, mse**0.5)
-            for n_trees, (mae, mse) in enumerate(zip(absolute, squared), 1)
-        ]
-
-    spark = rows.sparkSession
-    splits = rows.groupBy("split").count().collect()
-    curves = concurrently(spark, *[partial(curve, *split) for split in splits])
-    return spark.createDataFrame(
-        [point for points in curves for point in points],
+    sums, n_rows = error_sums(model, rows), F.sum("n_rows")
+    curves = sums.groupBy("n_trees", "split").agg(
+        n_rows, F.sum("absolute") / n_rows, F.sqrt(F.sum("squared") / n_rows)
+    )
+    return rows.sparkSession.createDataFrame(
+        sorted(curves.collect(), key=lambda point: (point.split, point.n_trees)),
         "n_trees int, split string, n_rows bigint, mae double, rmse double",
     )
 
