@@ -251,3 +251,9 @@ def test_a_model_of_returns_stores_only_the_features_it_uses(spark, data, copied
     assert len(rows_of(training.return_forecast(spark, data, out.path, Boosting(1, 1)))) == 458
     (columns,) = copied_columns
     assert columns & set(FEATURES) == {"price_change_pct", "ma_5", "ma_10", "ma_20"}
+
+
+def test_training_for_requests_stores_only_what_a_fit_reads(spark, data, copied_columns, out):
+    model, _ = trained.start_forecaster(spark, data, out.path, Boosting(1, 1))
+    assert model.n_train == 479
+    assert copied_columns == [{"file_id", "line_no", "split", "label", *FEATURES}]

@@ -40,17 +40,22 @@ def csv_rows(
     folder: Location,
     csv_path: str | None = None,
     dialect: CsvFormat = CsvFormat(),
+    only_to_fit: bool = False,
 ) -> Iterator[DataFrame]:
     """The labelled rows of the CSV history, stored for the duration of a ``with`` block.
 
-    Each file is one series, in the order of its lines.
+    Each file is one series, in the order of its lines. With ``only_to_fit``, just the rows and
+    columns that ``fit_csv_rows`` reads are derived and stored.
     """
     parsed = parse_history(spark, data_dir, csv_path, dialect).drop("symbol", "ts")
     with WorkingCopy() as copy:
         with cached(parsed):
             lines = usable_lines(parsed, folder)
             series = Series.cut(lines, ("file_id",), ("line_no",), lookback=CLOSE_LOOKBACK)
-            rows = copy.replace(labelled(lines, series))
+            rows = labelled(lines, series)
+            if only_to_fit:
+                rows = rows.where(in_split(TRAIN)).select(*_CSV_ROW, *FEATURES, "label", "split")
+            rows = copy.replace(rows)
         yield rows
 
 
@@ -75,7 +80,7 @@ def start_forecaster(
 
     def train() -> Forecaster:
         folder = output_folder(spark, model_dir) / "input"
-        with csv_rows(spark, data_dir, folder, csv_path, dialect) as rows:
+        with csv_rows(spark, data_dir, folder, csv_path, dialect, only_to_fit=True) as rows:
             return fit_csv_rows(rows, settings)
 
     source = csv_path or table_path(data_dir, "history_files")
