@@ -108,24 +108,36 @@ class Trees:
     def targets(self, labels: np.ndarray) -> np.ndarray:
         return np.rint((labels - self.mean_label) / self.unit).astype(np.int64)
 
-    def _descend(self, binned: np.ndarray, tree: int, levels: int) -> np.ndarray:
-        """Each row's place among the nodes so many levels down a tree."""
+    def _descend(self, binned: np.ndarray, tree: int, levels: int) -> tuple[np.ndarray, list[int]]:
+        """Each row's place among the nodes so many levels down a tree, and the places reached.
+
+        Rows that are stored together have similar prices, so most nodes get none and are skipped.
+        """
         node = np.zeros(binned.shape[1], np.min_scalar_type(2**levels - 1))
+        sizes = {0: len(node)}
         for level in range(levels):
             first = tree * (2**self.depth - 1) + 2**level - 1
             splits = slice(first, first + 2**level)
             inputs, bins = self.split_inputs[splits].tolist(), self.split_bins[splits].tolist()
-            goes_right = np.zeros(len(node), bool)
-            for place, (chosen, last_left) in enumerate(zip(inputs, bins)):
-                goes_right |= (node == place) & (binned[chosen] > last_left)
-            node += node + goes_right.view(np.uint8)
-        return node
+            child, child_sizes = node + node, {}
+            for place, size in sizes.items():
+                goes_right = binned[inputs[place]] > bins[place]
+                if len(sizes) > 1:
+                    goes_right &= node == place
+                if n_right := np.count_nonzero(goes_right):
+                    child += goes_right.view(np.uint8)
+                    child_sizes[2 * place + 1] = n_right
+                if n_right < size:
+                    child_sizes[2 * place] = size - n_right
+            node, sizes = child, child_sizes
+        return node, list(sizes)
 
     def outputs(self, binned: np.ndarray, first_tree: int = 0) -> np.ndarray:
         """What the finished trees from this one on add up to for each row, in units."""
         total = np.zeros(binned.shape[1], np.int64)
         for tree in range(first_tree, self.n_trees):
-            total += self.leaves[tree << self.depth :].take(self._descend(binned, tree, self.depth))
+            leaf, reached = self._descend(binned, tree, self.depth)
+            total += self.leaves[tree << self.depth :].take(reached if len(reached) == 1 else leaf)
         return total
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
@@ -136,8 +148,11 @@ class Trees:
         self, binned: np.ndarray, tree: int, nodes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows in ``nodes``, one of each pair of siblings on a level, and each row's pair."""
-        node = self._descend(binned, tree, len(nodes).bit_length())
-        rows = np.flatnonzero((node == nodes.astype(node.dtype)[:, None]).any(0))
+        node, reached = self._descend(binned, tree, len(nodes).bit_length())
+        wanted = np.zeros(len(node), bool)
+        for place in set(reached).intersection(nodes.tolist()):
+            wanted |= node == place
+        rows = np.flatnonzero(wanted)
         return rows, node.take(rows) // 2
 
     def totals(
@@ -162,7 +177,7 @@ class Trees:
     def histogram(self, binned: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         """The number of these rows and the sum of their residuals in each cell, flattened."""
         n_nodes = self.histogram_shape[0]
-        node = self._descend(binned, self.n_trees, n_nodes.bit_length() - 1)
+        node, _ = self._descend(binned, self.n_trees, n_nodes.bit_length() - 1)
         return self.totals(binned, node, n_nodes, residuals)
 
     def grow(self, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
