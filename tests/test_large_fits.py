@@ -257,3 +257,11 @@ def test_training_for_requests_stores_only_what_a_fit_reads(spark, data, copied_
     model, _ = trained.start_forecaster(spark, data, out.path, Boosting(1, 1))
     assert model.n_train == 479
     assert copied_columns == [{"file_id", "line_no", "split", "label", *FEATURES}]
+
+
+def test_a_large_fit_reads_its_rows_four_times(spark, examples, count_as_large):
+    count_as_large()
+    reads = spark.sparkContext.accumulator(0)
+    counted = examples.rdd.map(lambda row: reads.add(1) or row).toDF(examples.schema)
+    assert Forecaster.fit(counted, QUICK, inputs=INPUTS).n_train == 3001
+    assert reads.value == 4 * 3001

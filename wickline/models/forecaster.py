@@ -92,7 +92,8 @@ class Forecaster:
         Spark picks split points from a seeded sample of each partition. Arranging the rows by
         their ``row_id`` makes the model the same however they happen to be stored.
         """
-        n_train, mean_label = train.agg(F.count("*"), F.avg("label")).first()
+        summary = train.agg(F.count("*"), F.avg("label"), F.min("label"), F.max("label"))
+        n_train, mean_label, *label_range = summary.first()
         if not n_train:
             raise NoTrainingRows("there are no train rows to fit a model on")
         checkpoint_root(train.sparkSession)
@@ -100,7 +101,7 @@ class Forecaster:
         scaling = StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True)
         if n_train > LARGE_FIT_ROWS:
             scaler = scaling.fit(assembler.transform(_same_moments(train, inputs)))
-            trees = fit_pooled(train, n_train, scaler, settings, row_id, inputs)
+            trees = fit_pooled(train, n_train, label_range, scaler, settings, row_id, inputs)
             trees.setFeaturesCol(_SCALED).setPredictionCol(_OUTPUT)
         else:
             dealt = train.repartition(_task_count(n_train), *row_id)

@@ -141,6 +141,7 @@ def _spark_model(spark: SparkSession, growth: Growth, thresholds: np.ndarray) ->
 def fit_pooled(
     train: DataFrame,
     n_rows: int,
+    label_range: Sequence[float],
     scaler: StandardScalerModel,
     settings: Boosting,
     row_id: Sequence[str],
@@ -152,7 +153,7 @@ def fit_pooled(
     are the same however the rows are stored.
     """
     spark, mean, deviation = train.sparkSession, scaler.mean.toArray(), scaler.std.toArray()
-    lowest, highest = train.agg(F.min("label"), F.max("label")).first()
+    lowest, highest = label_range
     if not np.isfinite([lowest, highest, *mean]).all():
         raise ValueError("the inputs and labels of train rows must be finite")
     ship_library(spark)
